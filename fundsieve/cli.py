@@ -1,4 +1,4 @@
-"""The command line: one command per stage, and one for the whole run."""
+"""The command line: a command per stage, one for the whole run, and the ready-made jobs."""
 
 import argparse
 import logging
@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from fundsieve.jobs import ready_made_jobs
 from fundsieve.manifest import load_manifest
 from fundsieve.plans.full_run import RunFailed, run_all
 from fundsieve.plans.ingest import ingest_manifest
 from fundsieve.plans.stages import write_features, write_ranks, write_scores
 from fundsieve.session import build_session
-from fundsieve.sources.tables import STORAGE_FORMATS
+from fundsieve.sources.tables import STORAGE_FORMATS, write_table
 
 log = logging.getLogger("fundsieve")
 
@@ -21,6 +22,7 @@ _STAGES = {
     "scores": (write_scores, "Append standardised scores to a feature table."),
     "ranks": (write_ranks, "Append a score and a rank per profile to a scored table."),
 }
+_TABLE_HELP = "table to write: CSV if it ends in .csv, else Parquet"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -36,19 +38,29 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", "Fetch the archives and store their rows.", "folder of datasets")
     for name, (_, purpose) in _STAGES.items():
-        stage = command(name, purpose, "table to write: CSV if it ends in .csv, else Parquet")
+        stage = command(name, purpose, _TABLE_HELP)
         stage.add_argument("--input", required=True, help="output of the stage before")
     run = command("run", "Run all four stages.", "folder for the datasets and the three tables")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are complete")
     for options in (ingest, run):
-        options.add_argument("--reference-date", help="yyyy-MM-dd to stamp rows with; default today")
+        options.add_argument("--reference-date", help="yyyy-MM-dd for all rows; default today")
         options.add_argument("--storage", choices=STORAGE_FORMATS, default="parquet")
+
+    commands.add_parser("jobs", help="List the ready-made jobs.")
+    job = commands.add_parser("job", help="Run a ready-made job on a data folder.")
+    job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
+    job.add_argument("--data", required=True, help="folder with the input tables")
+    job.add_argument("--output", required=True, help=_TABLE_HELP)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     args = build_parser().parse_args(arguments)
+    if args.command == "jobs":
+        for name, job in ready_made_jobs().items():
+            print(f"{name}: {job.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -60,13 +72,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.command == "run":
+    if args.command == "job":
+        write_table(ready_made_jobs()[args.name](spark, args.data), args.output)
+    elif args.command == "run":
         options = {"storage": args.storage, "resume": args.resume}
         run_all(spark, args.manifest, args.output, args.reference_date, **options)
-        return
-    manifest = load_manifest(spark, args.manifest)
-    if args.command == "ingest":
+    elif args.command == "ingest":
+        manifest = load_manifest(spark, args.manifest)
         ingest_manifest(spark, manifest, args.output, args.reference_date, storage=args.storage)
     else:
         write, _ = _STAGES[args.command]
-        write(spark, args.input, manifest, args.output)
+        write(spark, args.input, load_manifest(spark, args.manifest), args.output)

@@ -43,9 +43,8 @@ def recorded_document(data_dir: str) -> dict:
     return {"ingest": section, **STANDARD_DOCUMENT}
 
 
-def holdings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_plan(feeds: DataFrame) -> DataFrame:
     """The planned portfolio archives."""
-    feeds = load(spark, data_dir, "fetch_sources")
     return planned_archives(feeds.where(F.col("dataset") == HOLDINGS))
 
 
@@ -100,8 +99,8 @@ def ingest_every_member(spark: SparkSession, data_dir: str, pattern: str = "*.cs
 
     The members that are not ``is_first`` are what the default ingest leaves out.
     """
-    output = new_folder(spark, "raw")
-    each_once = holdings_plan(spark, data_dir).withColumn("n_listings", F.lit(1))
+    output, plan = new_folder(spark, "raw"), holdings_plan(load(spark, data_dir, "fetch_sources"))
+    each_once = plan.withColumn("n_listings", F.lit(1))
     fetch = partial(recorded_archives, responses=load(spark, data_dir, "archive_responses"))
     ingested = ingest(
         each_once, output, RECORDED_ON, fetch=fetch, expected=_EXPECTED_COLUMNS, members=pattern
@@ -132,7 +131,7 @@ def backfill_periods(
 
     Returns what the store then holds per feed and period, and from which of the two runs.
     """
-    output, plan = new_folder(spark, "raw"), holdings_plan(spark, data_dir)
+    output, plan = new_folder(spark, "raw"), holdings_plan(load(spark, data_dir, "fetch_sources"))
     latest = partial(recorded_archives, responses=load(spark, data_dir, "archive_responses"))
     run = partial(ingest, output=output, expected=_EXPECTED_COLUMNS)
     run(plan, reference_date=first_fetched_on, fetch=partial(latest, choose=F.min_by))

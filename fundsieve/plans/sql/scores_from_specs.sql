@@ -2,7 +2,7 @@
 WITH RECURSIVE known AS (
     SELECT sheet_id, period, NULL::INT AS spec_no,
         unnest(['taxa_adm', 'taxa_saida', 'prazo_resgate', 'duracao', 'carrego']) AS name,
-        unnest([nullif(x, 'NaN')
+        unnest([if(isnan(x), NULL, x)
             FOR x IN [taxa_adm, taxa_saida, prazo_resgate, duracao, carrego]]) AS x
     FROM fund_factsheets
     UNION ALL

@@ -9,6 +9,6 @@ SELECT strftime(make_timestamp(micros), '%Y%m') AS event_month,
     count(DISTINCT event_id) AS n_shown,
     count(DISTINCT event_id) FILTER (invested_id IS NOT NULL) AS n_converted,
     n_converted / n_shown AS conversion_rate,
-    coalesce(sum(nullif(invested, 'NaN')), 0) AS amount
+    coalesce(sum(invested) FILTER (NOT isnan(invested)), 0) AS amount
 FROM traceable_events LEFT JOIN credits USING (event_id)
 WHERE event_kind = 'shown' GROUP BY 1, 2, 3

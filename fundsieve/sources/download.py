@@ -2,9 +2,11 @@
 
 import hashlib
 import http.client
+import logging
 import posixpath
 import time
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 from uuid import uuid4
@@ -14,14 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.columns import PERIOD
-from fundsieve.scratch import materialize
+from fundsieve.scratch import materialize_measuring
 from fundsieve.sources.files import Location, task_filesystem
 
+log = logging.getLogger(__name__)
+
 TIMEOUT_SECONDS = 60
 
 _SCHEMES = ("file", "http", "https")
 _CHUNK_BYTES = 1 << 20
-_OUTCOME = {"path": "string", "n_bytes": "bigint", "sha256": "string", "error": "string"}
+
+
+class Landing(NamedTuple):
+    """How a download ended: with a file, or with an error."""
+
+    path: str | None = None
+    n_bytes: int | None = None
+    sha256: str | None = None
+    error: str | None = None
 
 
 class _DownloadFailed(Exception):
@@ -40,19 +52,27 @@ def download(plan: DataFrame, landing: str, timeout: float = TIMEOUT_SECONDS) ->
     filename = F.format_string("archive-%s-%d-%s.zip", *name_parts)
     target = F.concat(F.lit(Location(spark, landing).qualified() + "/"), filename)
 
-    @F.pandas_udf(", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME.items()))
+    @F.pandas_udf("path string, n_bytes bigint, sha256 string, error string")
     def fetch(urls: pd.Series, targets: pd.Series) -> pd.DataFrame:
-        outcomes = [_land(url, path, timeout) for url, path in zip(urls, targets)]
-        return pd.DataFrame(outcomes, columns=list(_OUTCOME), dtype=object)
+        outcomes = [land(url, path, timeout) for url, path in zip(urls, targets)]
+        return pd.DataFrame(outcomes, columns=Landing._fields, dtype=object)
 
     fetched = plan.repartition(spark.sparkContext.defaultParallelism, "url").withColumn(
         "outcome", fetch.asNondeterministic()("url", target)
     )
     failure = F.when(F.col("outcome.error").isNotNull(), "http_error")
-    return materialize(fetched.select(*plan.columns, "outcome.*", failure.alias("failure")))
+    archives, seen = materialize_measuring(
+        fetched.select(*plan.columns, "outcome.*", failure.alias("failure")),
+        n_failed=F.count("error"),
+        example=F.min("error"),
+    )
+    if seen["n_failed"]:
+        log.warning("%(n_failed)d downloads failed, one of them with: %(example)s", seen)
+    return archives
 
 
-def _land(url: str, target: str, timeout: float) -> tuple:
+def land(url: str, target: str, timeout: float) -> Landing:
+    """Stream one URL to a qualified path, giving up after ``timeout`` seconds."""
     filesystem, path = task_filesystem(target)
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/_download-{uuid4().hex}"
@@ -66,9 +86,9 @@ def _land(url: str, target: str, timeout: float) -> tuple:
                 n_bytes += len(chunk)
     except _DownloadFailed as failure:
         filesystem.delete_file(unfinished)
-        return None, None, None, str(failure)
+        return Landing(error=str(failure))
     filesystem.move(unfinished, path)
-    return target, n_bytes, digest.hexdigest(), None
+    return Landing(target, n_bytes, digest.hexdigest())
 
 
 def _chunks(url: str, timeout: float) -> Iterator[bytes]:

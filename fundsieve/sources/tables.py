@@ -19,7 +19,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Null is written as an empty field and empty text as "". Spark's reader keeps the two apart only
 # if its null marker is something else, so it gets noncharacters that real text does not hold.
-_CSV_READ = {**_CSV_DIALECT, "multiLine": True, "nullValue": "￿￾￿"}
+_CSV_READ = {**_CSV_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF) * 3}
 
 _WRITE_OPTIONS = {
     "parquet": {},

@@ -60,7 +60,7 @@ class ArchiveIngest(StreamJob):
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded responses into a store, and tell which one each archive ended with."""
-    job = partial(ArchiveIngest, plan=holdings_plan(spark, data_dir))
+    job = partial(ArchiveIngest, plan=holdings_plan(load(spark, data_dir, "fetch_sources")))
     return (
         replay(load(spark, data_dir, "archive_responses"), job)
         .groupBy(*_RESPONSE_KEY)
