@@ -1,51 +1,56 @@
 """Issuer concentration seen through the funds that a fund holds.
 
-Only the weight that moves between funds is propagated. The issuers come in once, at the end, when
-it is known how much of each fund's own issuers, its *portfolio*, every fund has come to own.
+Only the weight that moves between funds is propagated. It ends as *stakes* in *blocks*: lists of
+issuer weights that many funds share, each named by a ``held`` fund and a ``layer``.
+
+* Layer 0 is a fund's own issuers, without the funds that it holds.
+* Layer n exists only for a hub, a fund that holds many funds. It is all that becomes of weight
+  which the hub gets to pass on in step n, worked out once instead of for each of its holders.
+
+A fund's largest block is never unfolded: its figures are known, and the fund's other issuers are
+only looked up in it. So neither a hub nor a huge master fund is copied to all of its holders.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import or_zero
+from fundsieve.operators.absorption import HUB_LINKS
 from fundsieve.portfolios.composition import long_positions
-from fundsieve.scratch import materialize
+from fundsieve.scratch import materialize, materialize_measuring
 from fundsieve.sources.catalog import load
 
+_BLOCK = ["held", PERIOD, "layer"]
+
+# The layers of weight that still lies on a fund, or on a hub, and is yet to be passed on.
+_ON_FUND, _ON_HUB = -1, -2
 
-def concentration_through_funds(holdings: DataFrame, depth: int = 5) -> DataFrame:
+
+def concentration_through_funds(
+    holdings: DataFrame, depth: int = 5, hub_links: int = HUB_LINKS
+) -> DataFrame:
     """Per fund and period, concentration before and after passing weight on ``depth`` times.
 
     An issuer is *open* if it is itself a fund with positions in that period. ``open_weight`` is
     what still lies on such issuers at the end, and ``n_issuers`` counts the others.
     """
     direct = materialize(_direct_weights(holdings))
-    square, is_closed = F.pow("weight", 2), ~F.col("is_open")
-    funds = materialize(
-        direct.groupBy(*FUND_MONTH).agg(
-            F.sum(square).alias("direct_hhi"),
-            or_zero(F.sum(F.when(is_closed, square))).alias("squares"),
-            F.count_if(is_closed).alias("n_issuers"),
-        )
-    )
-    stakes = materialize(_stakes(direct.where("is_open"), funds, depth))
-    still_open = (
-        stakes.where("is_open")
-        .groupBy(*FUND_MONTH)
-        .agg(F.sum(F.pow("stake", 2)).alias("squares"), F.sum("stake").alias("open_weight"))
-    )
-    closed = _blend(stakes.where(is_closed), direct.where(is_closed), funds)
-    totals = (
-        closed.unionByName(still_open, allowMissingColumns=True)
-        .groupBy(*FUND_MONTH)
-        .agg(
-            F.sum("squares").alias("lookthrough_hhi"),
-            F.sum("n_issuers").alias("n_issuers"),
-            or_zero(F.sum("open_weight")).alias("open_weight"),
-        )
-    )
-    return funds.select(*FUND_MONTH, "direct_hhi").join(totals, list(FUND_MONTH))
+    portfolios = direct.where("NOT is_open").withColumnRenamed(FUND, "held")
+    funds, seen = materialize_measuring(_fund_figures(direct), most_links=F.max("n_links"))
+    has_hubs = (seen["most_links"] or 0) > hub_links
+    hubs = funds.where(F.lit(has_hubs) & (F.col("n_links") > hub_links))
+    stakes = materialize(_stakes(direct.where("is_open"), funds, hubs, depth))
+
+    blocks = portfolios.withColumn("layer", F.lit(0))
+    figures = funds.withColumnRenamed(FUND, "held").drop("direct_hhi", "n_links")
+    if has_hubs:
+        entering = _unfolded(stakes.where("entry > 0"), blocks, "entry")
+        hub_blocks = materialize(entering.withColumnsRenamed({FUND: "held", "entry": "layer"}))
+        blocks = blocks.unionByName(hub_blocks)
+        figures = figures.unionByName(_hub_figures(blocks, hubs))
+    blends = _blends(stakes.where("entry = 0"), blocks, figures)
+    return funds.select(*FUND_MONTH, "direct_hhi").join(blends, list(FUND_MONTH))
 
 
 def _direct_weights(holdings: DataFrame) -> DataFrame:
@@ -58,59 +63,129 @@ def _direct_weights(holdings: DataFrame) -> DataFrame:
         .select(
             *FUND_MONTH,
             ISSUER,
-            (F.col("value") / F.col("total")).alias("weight"),
             F.col("own_total").isNotNull().alias("is_open"),
+            (F.col("value") / F.col("total")).alias("weight"),
         )
     )
 
 
-def _stakes(links: DataFrame, funds: DataFrame, depth: int) -> DataFrame:
-    """Each fund's ``stake`` in ``held`` funds: in their portfolios, or open and to be passed on."""
-    in_own_portfolio = funds.select(*FUND_MONTH, FUND, F.lit(False), F.lit(1.0))
-    in_other_funds = links.select(*FUND_MONTH, ISSUER, "is_open", "weight")
-    stakes = in_other_funds.union(in_own_portfolio).toDF(*FUND_MONTH, "held", "is_open", "stake")
-    step = stakes.toDF("held", PERIOD, "next_held", "next_is_open", "share")
-    step = step.withColumn("is_open", F.lit(True))
-    for _ in range(depth):
+def _fund_figures(direct: DataFrame) -> DataFrame:
+    """Each fund's direct concentration and links, and the ``_hub_figures`` of its layer 0."""
+    square, is_closed = F.pow("weight", 2), ~F.col("is_open")
+    return direct.groupBy(*FUND_MONTH).agg(
+        F.sum(square).alias("direct_hhi"),
+        F.count_if("is_open").alias("n_links"),
+        F.lit(0).alias("layer"),
+        F.lit(0).alias("other_layer"),
+        or_zero(F.sum(F.when(is_closed, square))).alias("product"),
+        F.count_if(is_closed).alias("size"),
+        F.count_if(is_closed).alias("n_issuers"),
+        F.lit(0.0).alias("open_weight"),
+    )
+
+
+def _hub_figures(blocks: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The dot ``product`` of any two layers of a hub; a layer with itself also gives its totals."""
+    layers = blocks.join(hubs.withColumnRenamed(FUND, "held"), ["held", PERIOD], "semi")
+    others = layers.withColumnsRenamed({"layer": "other_layer", "weight": "other_weight"})
+    return (
+        layers.join(others, ["held", PERIOD, ISSUER, "is_open"])
+        .where("layer > 0 OR other_layer > 0")
+        .groupBy(*_BLOCK, "other_layer")
+        .agg(
+            F.sum(F.col("weight") * F.col("other_weight")).alias("product"),
+            F.count("*").alias("size"),
+            F.count_if(~F.col("is_open")).alias("n_issuers"),
+            F.sum(F.when(F.col("is_open"), F.col("weight"))).alias("open_weight"),
+        )
+    )
+
+
+def _stakes(links: DataFrame, funds: DataFrame, hubs: DataFrame, depth: int) -> DataFrame:
+    """The final stakes of each fund, with ``entry`` 0, and of a unit entering a hub in step n."""
+
+    def stake(on: DataFrame, held: str, layer: Column | int, weight: Column | float) -> DataFrame:
+        chosen = on.select(*FUND_MONTH, held, F.lit(layer), F.lit(weight))
+        return chosen.toDF(*FUND_MONTH, "held", "layer", "stake")
+
+    to_hubs = links.join(hubs.withColumnRenamed(FUND, ISSUER), [ISSUER, PERIOD], "left")
+    lies_on = F.when(F.isnull("n_links"), _ON_FUND).otherwise(_ON_HUB)
+    direct = stake(to_hubs, ISSUER, lies_on, F.col("weight")).union(stake(funds, FUND, 0, 1.0))
+    step = direct.toDF("held", PERIOD, "next_held", "next_layer", "share")
+    step = step.withColumn("layer", F.lit(_ON_FUND))
+
+    stakes, layer = direct.withColumn("entry", F.lit(0)), F.col("layer")
+    for number in range(1, depth + 1):
+        at_hub = F.when(F.col("entry") == 0, number).otherwise(_ON_FUND)
         stakes = (
-            stakes.join(step, ["held", PERIOD, "is_open"], "left")
+            stakes.withColumn("layer", F.when(layer == _ON_HUB, at_hub).otherwise(layer))
+            .unionByName(stake(hubs, FUND, _ON_FUND, 1.0).withColumn("entry", F.lit(number)))
+            .join(step, _BLOCK, "left")
             .groupBy(
                 *FUND_MONTH,
+                "entry",
                 F.coalesce("next_held", "held").alias("held"),
-                F.coalesce("next_is_open", "is_open").alias("is_open"),
+                F.coalesce("next_layer", "layer").alias("layer"),
             )
             .agg(F.sum(F.col("stake") * F.coalesce("share", F.lit(1.0))).alias("stake"))
         )
     return stakes
 
 
-def _blend(stakes: DataFrame, portfolios: DataFrame, funds: DataFrame) -> DataFrame:
-    """Rows whose ``squares`` and ``n_issuers`` add up to those of each fund's blend of portfolios.
+def _unfolded(stakes: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
+    """Each fund's ``weight`` per issuer; a fund on which weight still lies is an open issuer."""
+    return (
+        stakes.join(blocks, _BLOCK, "left")
+        .where("layer < 0 OR weight IS NOT NULL")
+        .fillna({"is_open": True, "weight": 1.0})
+        .groupBy(*FUND_MONTH, *carried, F.coalesce(ISSUER, "held").alias(ISSUER), "is_open")
+        .agg(F.sum(F.col("stake") * F.col("weight")).alias("weight"))
+    )
 
-    The largest portfolio in a blend is never unfolded: its own figures are known, and the issuers
-    of the others are only looked up in it. So a huge master fund is not copied to all its feeders.
+
+def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each fund's final figures: those of its ``main`` holding, plus what the others add.
+
+    The layers of a main holding are listed widest first; that one has all the others' issuers.
     """
-    sized = stakes.join(funds.withColumnRenamed(FUND, "held"), ["held", PERIOD])
-    largest = F.max(F.struct("n_issuers", "held", "stake", "squares")).alias("main")
-    mains = materialize(sized.groupBy(*FUND_MONTH).agg(largest))
-    weights = portfolios.select(F.col(FUND).alias("held"), PERIOD, ISSUER, "weight")
-
-    in_main = F.col("main_stake") * or_zero("weight")
-    from_the_others = (
-        stakes.join(mains, list(FUND_MONTH))
-        .where("held != main.held")
-        .join(weights, ["held", PERIOD])
-        .groupBy(*FUND_MONTH, ISSUER, "main.held", F.col("main.stake").alias("main_stake"))
-        .agg(F.sum(F.col("stake") * F.col("weight")).alias("added"))
-        .join(weights, ["held", PERIOD, ISSUER], "left")
-        .select(
+    layers = F.sort_array(F.collect_list(F.struct("n_issuers", "layer", "stake")), asc=False)
+    mains = materialize(
+        stakes.join(figures.where("layer = other_layer"), _BLOCK)
+        .groupBy(*FUND_MONTH, "held")
+        .agg(F.max("size").alias("size"), layers.alias("layers"))
+        .groupBy(*FUND_MONTH)
+        .agg(F.max(F.struct("size", "held", "layers")).alias("largest"))
+        .select(*FUND_MONTH, F.col("largest.held").alias("main"), "largest.layers")
+    )
+    main_layers = mains.select("*", F.posexplode("layers").alias("index", "own")).selectExpr(
+        *FUND_MONTH, "main AS held", "own.layer", "own.stake", "index = 0 AS is_widest", "layers"
+    )
+    of_the_main = (
+        main_layers.withColumn("other", F.explode("layers"))
+        .withColumn("other_layer", F.col("other.layer"))
+        .join(figures, [*_BLOCK, "other_layer"])
+        .selectExpr(
+            *FUND_MONTH,
+            "stake * other.stake * product AS lookthrough_hhi",
+            "if(is_widest AND layer = other_layer, n_issuers, 0) AS n_issuers",
+            "if(layer = other_layer, stake * open_weight, 0) AS open_weight",
+        )
+    )
+    others = stakes.join(mains, list(FUND_MONTH)).where("held != main OR layer < 0")
+    of_the_others = (
+        _unfolded(others, blocks)
+        .withColumnRenamed("weight", "added")
+        .join(main_layers, list(FUND_MONTH))
+        .join(blocks, [*_BLOCK, ISSUER, "is_open"], "left")
+        .selectExpr(
             *FUND_MONTH,
-            (F.col("added") * (F.col("added") + 2 * in_main)).alias("squares"),
-            F.isnull("weight").cast("long").alias("n_issuers"),
+            "added * (if(is_widest, added, 0) + 2 * stake * zeroifnull(weight)) AS lookthrough_hhi",
+            "if(is_widest AND NOT is_open AND weight IS NULL, 1, 0) AS n_issuers",
+            "if(is_widest AND is_open, added, 0) AS open_weight",
         )
     )
-    own_squares = (F.pow("main.stake", 2) * F.col("main.squares")).alias("squares")
-    return mains.select(*FUND_MONTH, own_squares, "main.n_issuers").unionByName(from_the_others)
+    sums = [or_zero(F.sum(n)).alias(n) for n in ("lookthrough_hhi", "n_issuers", "open_weight")]
+    return of_the_main.unionByName(of_the_others).groupBy(*FUND_MONTH).agg(*sums)
 
 
 def lookthrough_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Components and indirect exposure against brute force."""
+"""Components, look-through and indirect exposure against brute force."""
 
 import random
 from collections import defaultdict
@@ -9,10 +9,12 @@ import pytest
 
 from fundsieve.definitions import definition
 from fundsieve.network.credit_exposure import indirect_credit_exposure
+from fundsieve.network.lookthrough import concentration_through_funds
 from fundsieve.operators.absorption import absorbed_share
 from fundsieve.operators.components import component_roots
+from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import literal_table
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
 
 def solved_shares(parts: list[tuple]) -> dict[tuple, tuple[float, float]]:
@@ -62,6 +64,13 @@ def test_absorption_through_hubs_chains_and_closed_cliques(spark):
         assert found.get(node, 0.0) == pytest.approx(full, abs=1e-7)
 
 
+@pytest.mark.parametrize("hub_links", [0, 1])
+def test_lookthrough_is_the_same_whichever_funds_count_as_hubs(spark, awkward_dir, hub_links):
+    holdings = load(spark, awkward_dir, "fund_holdings")
+    found = concentration_through_funds(holdings, hub_links=hub_links)
+    assert_matches_sql(found, awkward_dir, definition("lookthrough_concentration"))
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_indirect_credit_exposure(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
