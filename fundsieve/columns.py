@@ -15,6 +15,6 @@ RELATED_PARTY = "emissor_ligado"
 PERIOD = "period"
 REFERENCE_DATE = "reference_date"
 
-FUND_MONTH = (FUND, PERIOD)
+FUND_MONTH = [FUND, PERIOD]
 
 INVESTOR = "investor_id"

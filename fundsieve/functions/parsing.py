@@ -11,7 +11,6 @@ from fundsieve.functions.names import column
 
 # Spark's casts alone are too lenient: they accept "7.00D", "NaN", "0x1p3" and "2025-1".
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_PLAIN_DIGITS = r"\A[-.0-9]{1,99}+\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SERIAL_NUMBER = r"\A[0-9]{1,18}\z"
 
@@ -24,9 +23,12 @@ def parse_number(text: Column | str) -> Column:
     """Finite decimal text, with an optional sign, point, exponent and outer spaces, as a double."""
     text = _as_column(text)
     number = text.try_cast("double")
-    is_finite_decimal = text.rlike(_NUMBER) & (F.abs(number) < math.inf)
-    # Nearly all values are plain digits, for which the cast alone is strict enough.
-    return F.when(text.rlike(_PLAIN_DIGITS), number).when(is_finite_decimal, number)
+    checked = F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    # A shortcut past the regex for nearly all values: short text that starts with no blank still
+    # parses with an exponent appended only if it is plain decimal digits.
+    is_short_and_bare = (F.octet_length(text) < 100) & (text >= "+")
+    plain = F.when(is_short_and_bare, F.concat(text, F.lit("e0")).try_cast("double"))
+    return F.coalesce(plain, checked)
 
 
 def parse_day(text: Column | str) -> Column:

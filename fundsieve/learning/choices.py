@@ -51,7 +51,7 @@ def labelled_events(feedback: DataFrame, scores: DataFrame) -> DataFrame:
     converts = F.col("next_investment") - F.col("micros") <= CONVERSION_MICROS
     month_before = shift_month(month_of(utc_day(F.col("micros"))), -1)
     labelled = events.withColumns({"label": or_zero(converts.cast("int")), PERIOD: month_before})
-    return labelled.drop("next_investment").join(scores, list(FUND_MONTH), "left")
+    return labelled.drop("next_investment").join(scores, FUND_MONTH, "left")
 
 
 def investment_probabilities(

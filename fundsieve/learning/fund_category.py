@@ -39,7 +39,7 @@ def fixed_income_probabilities(
     label = (category() == FIXED_INCOME).cast("int").alias("label")
     examples = materialize(
         compute_features(holdings, FUND_MONTH, shares)
-        .join(latest_sheets(sheets, "classe"), list(FUND_MONTH), "left")
+        .join(latest_sheets(sheets, "classe"), FUND_MONTH, "left")
         .select(*FUND_MONTH, label, input_array(inputs))
     )
     training, later = examples.where(is_training).dropna(), examples.where(~is_training)

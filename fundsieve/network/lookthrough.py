@@ -50,7 +50,7 @@ def concentration_through_funds(
         blocks = blocks.unionByName(hub_blocks)
         figures = figures.unionByName(_hub_figures(blocks, hubs))
     blends = _blends(stakes.where("entry = 0"), blocks, figures)
-    return funds.select(*FUND_MONTH, "direct_hhi").join(blends, list(FUND_MONTH))
+    return funds.select(*FUND_MONTH, "direct_hhi").join(blends, FUND_MONTH)
 
 
 def _direct_weights(holdings: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _direct_weights(holdings: DataFrame) -> DataFrame:
     totals = positions.groupBy(*FUND_MONTH).agg(F.sum("value").alias("total"))
     as_issuers = totals.toDF(ISSUER, PERIOD, "own_total")
     return (
-        positions.join(totals, list(FUND_MONTH))
+        positions.join(totals, FUND_MONTH)
         .join(as_issuers, [ISSUER, PERIOD], "left")
         .select(
             *FUND_MONTH,
@@ -171,11 +171,11 @@ def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFra
             "if(layer = other_layer, stake * open_weight, 0) AS open_weight",
         )
     )
-    others = stakes.join(mains, list(FUND_MONTH)).where("held != main OR layer < 0")
+    others = stakes.join(mains, FUND_MONTH).where("held != main OR layer < 0")
     of_the_others = (
         _unfolded(others, blocks)
         .withColumnRenamed("weight", "added")
-        .join(main_layers, list(FUND_MONTH))
+        .join(main_layers, FUND_MONTH)
         .join(blocks, [*_BLOCK, ISSUER, "is_open"], "left")
         .selectExpr(
             *FUND_MONTH,

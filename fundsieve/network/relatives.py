@@ -24,7 +24,7 @@ def families(holdings: DataFrame, scored: DataFrame, score: str) -> DataFrame:
     links = held.dropna().distinct().join(known, [ISSUER, PERIOD], "semi")
     roots = component_roots(links, PERIOD, FUND, ISSUER).withColumnRenamed("node", FUND)
     members = materialize(
-        scored.join(roots, list(FUND_MONTH), "left").select(
+        scored.join(roots, FUND_MONTH, "left").select(
             *FUND_MONTH, F.coalesce("root", FUND).alias("family_id"), score
         )
     )

@@ -60,9 +60,10 @@ def _contracted(links: DataFrame, group: str) -> DataFrame:
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = batch.melt(group, ["node", "root"], value_name="id")[[group, "id"]]
-            numbers, nodes = pd.MultiIndex.from_frame(ends).factorize(sort=True)
-            stars = nodes.to_frame(index=False, name=[group, "node"])
-            stars["root"] = stars["node"].to_numpy()[_roots(*np.split(numbers, 2), len(nodes))]
+            numbers = ends.groupby([group, "id"], sort=True).ngroup().to_numpy()
+            nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+            roots = nodes["id"].to_numpy()[_roots(*np.split(numbers, 2), len(nodes))]
+            stars = nodes.rename(columns={"id": "node"}).assign(root=roots)
             yield stars[stars["node"] != stars["root"]]
 
     neighbours_together = links.distinct().sortWithinPartitions(group, "root")

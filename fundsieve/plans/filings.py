@@ -8,7 +8,7 @@ from fundsieve.functions.arithmetic import net_sum
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.parsing import parse_day, parse_number, parse_serial_number
 from fundsieve.plans.monthly import split_at_latest
-from fundsieve.scratch import materialize_measuring, new_folder, scratch_scope
+from fundsieve.scratch import materialize, materialize_measuring, new_folder, scratch_scope
 from fundsieve.sources.catalog import load
 from fundsieve.sources.partitioned import PartitionedTable
 
@@ -16,14 +16,14 @@ REPORT_DATE = "report_date"
 REPORT_MONTH = "report_month"
 
 # A fund reports on a day, perhaps in several filings.
-REPORT_KEY = (FUND, REPORT_DATE)
-FILING_KEY = (*REPORT_KEY, FILING)
+REPORT_KEY = [FUND, REPORT_DATE]
+FILING_KEY = [*REPORT_KEY, FILING]
 
 
 def usable_lines(holdings: DataFrame) -> DataFrame:
     """The lines that name their fund, day and filing, with the last two typed."""
     typed = {REPORT_DATE: parse_day(REPORTED_DAY), FILING: parse_serial_number(FILING)}
-    lines = holdings.withColumns(typed).dropna(subset=list(FILING_KEY))
+    lines = holdings.withColumns(typed).dropna(subset=FILING_KEY)
     return lines.withColumn(REPORT_MONTH, month_of(REPORT_DATE))
 
 
@@ -37,10 +37,9 @@ def unusable_lines(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("reason", reason).dropna(subset="reason")
 
 
-def of_latest_filings(rows: DataFrame, filings: DataFrame) -> DataFrame:
-    """The rows that belong to the greatest filing number that ``filings`` has for their report."""
-    latest = filings.groupBy(*REPORT_KEY).agg(F.max(FILING).alias(FILING))
-    return rows.join(latest, list(FILING_KEY), "semi").select(*rows.columns)
+def latest_filings(filings: DataFrame) -> DataFrame:
+    """The key of each report's filing with the greatest number."""
+    return filings.groupBy(*REPORT_KEY).agg(F.max(FILING).alias(FILING))
 
 
 class CurrentHoldings:
@@ -53,7 +52,9 @@ class CurrentHoldings:
     def __init__(self, folder: str, like: DataFrame):
         spark, lines = like.sparkSession, usable_lines(like)
         self._spark = spark
-        self.lines = PartitionedTable(spark, f"{folder}/current", REPORT_MONTH, lines.schema)
+        self.lines = PartitionedTable(
+            spark, f"{folder}/current", REPORT_MONTH, lines.schema, rebalance=False
+        )
         self.ledger = PartitionedTable(spark, f"{folder}/ledger", schema=_sizes(lines).schema)
         self.quarantine = PartitionedTable(
             spark, f"{folder}/quarantine", schema=unusable_lines(like).schema
@@ -71,13 +72,15 @@ class CurrentHoldings:
                 _sizes(arrivals), periods=F.collect_set(PERIOD), months=F.collect_set(REPORT_MONTH)
             )
             self.ledger.replace_partitions(sizes)
-        filings = self.ledger.read().where(F.col(REPORT_MONTH).isin(seen["months"]))
+            filings = self.ledger.read().where(F.col(REPORT_MONTH).isin(seen["months"]))
+            # Few filings are superseded. Stored, their size is known, and lines need no shuffle.
+            superseded = materialize(filings.join(latest_filings(filings), FILING_KEY, "anti"))
 
-        def resolve(stored: DataFrame) -> DataFrame:
-            from_other_periods = stored.where(~F.col(PERIOD).isin(seen["periods"]))
-            return of_latest_filings(from_other_periods.unionByName(arrivals), filings)
+            def resolve(stored: DataFrame) -> DataFrame:
+                lines = stored.where(~F.col(PERIOD).isin(seen["periods"])).unionByName(arrivals)
+                return lines.join(superseded, FILING_KEY, "anti").select(*lines.columns)
 
-        self.lines.rewrite(seen["months"], resolve)
+            self.lines.rewrite(seen["months"], resolve)
 
     def summary(self) -> DataFrame:
         """Per report: its latest filing with its lines and value, and what that superseded."""
@@ -89,13 +92,14 @@ class CurrentHoldings:
         value = net_sum(parse_number(MARKET_VALUE)).alias("total_posicao")
         current = self.lines.read().groupBy(*FILING_KEY).agg(F.count("*").alias("n_rows"), value)
         superseded = (F.col("n_seen") - F.col("n_rows")).alias("n_superseded")
-        return current.join(seen, list(REPORT_KEY)).select(
+        return current.join(seen, REPORT_KEY).select(
             *FILING_KEY, "n_filings", "n_rows", superseded, "total_posicao"
         )
 
 
 def _sizes(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*FILING_KEY, REPORT_MONTH, PERIOD).agg(F.count("*").alias("n_lines"))
+    sizes = lines.groupBy(*FILING_KEY, PERIOD).agg(F.count("*").alias("n_lines"))
+    return sizes.withColumn(REPORT_MONTH, month_of(REPORT_DATE))
 
 
 def merge_refiled_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def ingest(
         audit = _store_reports(audit_archives(archives, members), f"{output}/_reports/{stamp}")
         stored = {}
         for dataset, header in _summarise(audit).items():
-            table = PartitionedTable(spark, dataset_path(output, dataset), storage=storage)
+            path = dataset_path(output, dataset)
+            table = PartitionedTable(spark, path, storage=storage, rebalance=False)
             existing = table.read().columns if table.exists() else []
             names = _stored_names([*(expected or {}).get(dataset, ()), *header], existing)
             of_dataset = F.col("dataset") == dataset

@@ -110,6 +110,6 @@ def refresh_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(store.add_periods(history).select(*FUND_MONTH, rank.alias("rank_before")))
     return (
         store.add_periods(latest)
-        .join(before, list(FUND_MONTH), "left")
+        .join(before, FUND_MONTH, "left")
         .select(*FUND_MONTH, "score_balanced", "rank_before", rank.alias("rank_after"))
     )

@@ -77,8 +77,9 @@ class QuoteStore:
         """Merge whole periods of raw rows, in any order and any number of times."""
         self.quarantine.replace_partitions(unusable_quotes(raw))
         arrivals = _with_month(usable_quotes(raw))
+        days = raw.select(REPORTED_DAY).distinct().select(parse_day(REPORTED_DAY).alias(QUOTE_DATE))
         self.quotes.rewrite(
-            partition_values(arrivals, QUOTE_MONTH),
+            partition_values(_with_month(days), QUOTE_MONTH),
             lambda stored: _with_month(winning_quotes(stored.unionByName(arrivals))),
         )
 

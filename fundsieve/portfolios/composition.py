@@ -29,7 +29,7 @@ def weights_by_issuer(holdings: DataFrame) -> DataFrame:
     total = netted(F.sum("position_value"), F.sum("gross"))
     totals = positions.groupBy(*FUND_MONTH).agg(total.alias("total"))
     weight = ratio(F.col("position_value"), F.col("total"))
-    return positions.join(totals, list(FUND_MONTH)).select(
+    return positions.join(totals, FUND_MONTH).select(
         *FUND_MONTH, ISSUER, "position_value", weight.alias("weight")
     )
 

@@ -47,7 +47,7 @@ def sum_of_maxima(rows: DataFrame, name: str, by: str) -> Measure:
 def manager_features(holdings: DataFrame, sheets: DataFrame) -> DataFrame:
     """The standard features of each manager's pooled holdings, per period."""
     managers = latest_sheets(sheets, MANAGER).dropna(subset=MANAGER)
-    managed = holdings.join(managers, list(FUND_MONTH))
+    managed = holdings.join(managers, FUND_MONTH)
     methods = {**BUILT_IN, "sum_of_max": RollupMethod(sum_of_maxima)}
     return compute_features(managed, [MANAGER, PERIOD], MANAGER_FEATURES, methods)
 

@@ -19,7 +19,7 @@ def category() -> Column:
 def latest_sheets(sheets: DataFrame, *names: str) -> DataFrame:
     """Per fund and period, the named columns of its last revised factsheet."""
     latest = F.max_by(F.struct(*names), "sheet_id").alias("sheet")
-    identified = sheets.dropna(subset=list(FUND_MONTH))
+    identified = sheets.dropna(subset=FUND_MONTH)
     return identified.groupBy(*FUND_MONTH).agg(latest).select(*FUND_MONTH, "sheet.*")
 
 

@@ -1,6 +1,6 @@
 """Checks on the stored datasets, for the flaws that the feature job passes over in silence."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ def _lacks_key() -> Column:
     return F.col(FUND).isNull() | F.col(FUND_NAME).isNull()
 
 
+def _fingerprint(names: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a row of text columns, so that long texts need not be shuffled."""
+    # The hash skips nulls, so the lengths say which columns have a value.
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in names]
+    return [F.xxhash64(F.lit(half), *lengths, *names).alias(half) for half in ("high", "low")]
+
+
 def store_typed(holdings: DataFrame, folder: str) -> DataFrame:
     """Store the holdings with typed amounts and flags, quarantining those without id or name."""
     typed = holdings.where(~_lacks_key()).select(
@@ -68,11 +75,9 @@ def flaws_by_period(holdings: DataFrame) -> DataFrame:
         "n_bad_net_assets": unparsable(NET_ASSETS),
         "n_no_issuer": F.col(ISSUER).isNull(),
     }
-    # Repeats are found by a SHA-256 of the whole row, so that long descriptions are not shuffled.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*holdings.columns)), 256))
     checked = holdings.select(
         PERIOD,
-        digest.alias("digest"),
+        *_fingerprint(holdings.columns),
         F.when(_lacks_key(), parse_number(MARKET_VALUE)).alias("dropped"),
         *(flaw.alias(name) for name, flaw in flaws.items()),
     )
@@ -123,7 +128,7 @@ def reconciled_reports(
             net_sum(parse_number(MARKET_VALUE)).alias("positions"),
         )
         .withColumn(REPORT_DATE, parse_day(REPORTED_DAY))
-        .dropna(subset=list(REPORT_KEY))
+        .dropna(subset=REPORT_KEY)
         .select(
             *REPORT_KEY, filed, F.when(filed > 0, F.col("positions") / filed).alias("position_ratio")
         )

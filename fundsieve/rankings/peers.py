@@ -24,7 +24,7 @@ def scores_among_peers(features: DataFrame, sheets: DataFrame) -> DataFrame:
     """The six scores within each period and category; null for a fund without a category."""
     peer_group = [PERIOD, "classe"]
     categories = latest_sheets(sheets, "classe").withColumn("classe", category())
-    scored = with_criteria(features.join(categories, list(FUND_MONTH), "left"), peer_group)
+    scored = with_criteria(features.join(categories, FUND_MONTH, "left"), peer_group)
     sizes = scored.groupBy(*peer_group).agg(F.count("*").alias("n_peers"))
     with_sizes = scored.join(sizes, peer_group, "left")
     return with_sizes.select(*FUND_MONTH, "classe", "n_peers", *CRITERIA)

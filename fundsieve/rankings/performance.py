@@ -24,7 +24,7 @@ BLENDED = ProfileSpec("blended", (("score_balanced", 0.8), ("sharpe_score", 0.2)
 def blended_with_sharpe(features: DataFrame, performance: DataFrame) -> DataFrame:
     """The balanced ranking beside one that also weights the month's realised Sharpe ratio."""
     realised = performance.select(FUND, F.col(QUOTE_MONTH).alias(PERIOD), "sharpe")
-    table = materialize(features.join(realised, list(FUND_MONTH), "left"))
+    table = materialize(features.join(realised, FUND_MONTH, "left"))
     scored = add_scores(table, [*MONTHLY_MODEL.scores, SHARPE_SCORE], [PERIOD])
     return add_profile_ranks(scored, [standard_profile("balanced"), BLENDED], [PERIOD]).select(
         *FUND_MONTH,

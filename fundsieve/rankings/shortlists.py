@@ -40,8 +40,8 @@ def top_funds_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """The stored shortlist of recommended funds, by name, for every month and standard profile."""
     holdings = load(spark, data_dir, "fund_holdings")
     leaders = materialize(leading_funds(rankable_funds(holdings), MONTHLY_MODEL.profiles, k))
-    names = usual_names(holdings.join(leaders, list(FUND_MONTH), "semi"))
-    shortlist = leaders.join(names, list(FUND_MONTH), "left").select(
+    names = usual_names(holdings.join(leaders, FUND_MONTH, "semi"))
+    shortlist = leaders.join(names, FUND_MONTH, "left").select(
         PERIOD, "profile", "place", FUND, FUND_NAME, "profile_score", "profile_rank"
     )
     return publish(shortlist, new_folder(spark, "shortlist"))

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write a year of partitions from one task without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording a Python call site for every expression makes wide models slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

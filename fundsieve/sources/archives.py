@@ -8,15 +8,16 @@ records in bounded batches straight to where they are stored, without a staged c
 import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, zip_longest
+from itertools import batched
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
+from fundsieve.functions.names import column
 from fundsieve.scratch import materialize
 from fundsieve.sources.files import task_filesystem
 from fundsieve.sources.zipped_csv import LOADED, Member, Rejected, read_members
@@ -48,19 +49,12 @@ MEMBER_KEY = ("member_no", "member_name")
 
 _RECORDS_PER_BATCH = 4096
 _CONTENT = ("failure", "body", "path")
-_MEMBER_KEY_FIELDS = [("member_no", pa.int32()), ("member_name", pa.string())]
-_MEMBER_SUMMARY = pa.schema(
-    [
-        ("status", pa.string()),
-        *_MEMBER_KEY_FIELDS,
-        ("is_first", pa.bool_()),
-        ("header", pa.list_(pa.string())),
-        ("n_rows", pa.int64()),
-        ("n_rejected", pa.int64()),
-    ]
+_MEMBER_SCHEMA = "member_no int, member_name string"
+_FINDING_SCHEMA = (
+    "summary struct<status string, is_first boolean, header array<string>,"
+    " n_rows bigint, n_rejected bigint>,"
+    " rejection struct<line_no bigint, reason string, n_lines bigint, first_line string>"
 )
-_REJECTION = pa.schema(zip(Rejected._fields, [pa.int64(), pa.string(), pa.int64(), pa.string()]))
-_FINDING = pa.unify_schemas([_MEMBER_SUMMARY, _REJECTION])
 
 
 @dataclass(frozen=True)
@@ -84,11 +78,13 @@ class Audit:
 def audit_archives(archives: DataFrame, pattern: str | None = None) -> Audit:
     """Examine the members that match the glob ``pattern``, by default only the first CSV."""
     carried = [name for name in archives.columns if name not in _CONTENT]
-    findings = materialize(_map_members(archives, carried, pattern, _finding_batches, _FINDING))
-    return Audit(
-        findings.dropna(subset="status").select(*carried, *_MEMBER_SUMMARY.names),
-        findings.dropna(subset="reason").select(*carried, *MEMBER_KEY, *_REJECTION.names),
+    schema = StructType.fromDDL(_FINDING_SCHEMA)
+    findings = materialize(_map_members(archives, carried, pattern, _findings, schema))
+    members, rejected = (
+        findings.dropna(subset=kind).select(*carried, *MEMBER_KEY, f"{kind}.*")
+        for kind in schema.names
     )
+    return Audit(members, rejected)
 
 
 def read_archives(
@@ -102,69 +98,67 @@ def read_archives(
     ``fields`` maps each result column to its exact name in the headers. Values are untrimmed text,
     and null where the header lacks the name, the record is short or it has a missing marker.
     """
-    schema = pa.schema([*_MEMBER_KEY_FIELDS, *((name, pa.string()) for name in fields)])
     wanted = list(fields.values())
 
-    def record_batches(member: Member) -> Iterator[pa.RecordBatch]:
-        markers = pa.array(MISSING_MARKERS)
-        kept = (record for record in member.records if not isinstance(record, Rejected))
-        for records in batched(kept, _RECORDS_PER_BATCH):
-            # Reversed, so that a name which the header repeats gets its first column.
-            by_name = dict(reversed(list(zip(member.header, zip_longest(*records)))))
-            absent = [None] * len(records)
-            texts = [pa.array(by_name.get(name, absent), pa.string()) for name in wanted]
-            values = [pc.if_else(pc.is_in(text, markers), None, text) for text in texts]
-            origin = [[member.member_no] * len(records), [member.member_name] * len(records)]
-            yield pa.record_batch([*origin, *values], schema=schema)
+    def records(member: Member) -> Iterator[tuple]:
+        header = member.header or []
+        padding = [None] * (len(header) + 1)
+        # The padding's last null stands in for absent columns, and makes even one field a tuple.
+        pick = itemgetter(*(header.index(name) if name in header else -1 for name in wanted), -1)
+        for record in member.records:
+            if not isinstance(record, Rejected):
+                yield pick(record + padding)[:-1]
 
     fetched = archives.where(F.col("failure").isNull())
-    return _map_members(fetched, carried, pattern, record_batches, schema)
-
+    schema = StructType([StructField(name, StringType()) for name in fields])
+    markers = [F.lit(marker) for marker in MISSING_MARKERS]
+    return _map_members(fetched, carried, pattern, records, schema).withColumns(
+        {name: F.when(~column(name).isin(markers), column(name)) for name in fields}
+    )
 
-def _finding_batches(member: Member) -> Iterator[pa.RecordBatch]:
-    def findings() -> Iterator[dict]:
-        origin = {"member_no": member.member_no, "member_name": member.member_name}
-        n_rows = n_rejected = 0
-        for record in member.records:
-            if isinstance(record, Rejected):
-                n_rejected += 1
-                yield origin | record._asdict()
-            else:
-                n_rows += 1
-        counts = {"n_rows": n_rows, "n_rejected": n_rejected} if member.status == LOADED else {}
-        yield member._asdict() | counts
 
-    for rows in batched(findings(), _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(rows, _FINDING)
+def _findings(member: Member) -> Iterator[tuple]:
+    n_rows = n_rejected = 0
+    for record in member.records:
+        if isinstance(record, Rejected):
+            n_rejected += 1
+            yield None, record
+        else:
+            n_rows += 1
+    counts = (n_rows, n_rejected) if member.status == LOADED else (None, None)
+    yield (member.status, member.is_first, member.header, *counts), None
 
 
 def _map_members(
     archives: DataFrame,
     carried: Sequence[str],
     pattern: str | None,
-    decode: Callable[[Member], Iterator[pa.RecordBatch]],
-    decoded: pa.Schema,
+    decode: Callable[[Member], Iterator[tuple]],
+    decoded: StructType,
 ) -> DataFrame:
-    """Run ``decode`` on every chosen member, and put the carried columns before its rows."""
-    schema = StructType([*(archives.schema[name] for name in carried), *from_arrow_schema(decoded)])
-    names = schema.names
+    """Run ``decode`` on every chosen member; its rows follow the carried and member columns."""
+    origin = [*(archives.schema[name] for name in carried), *StructType.fromDDL(_MEMBER_SCHEMA)]
+    schema = StructType([*origin, *decoded])
+    arrow_schema = to_arrow_schema(schema)
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                [archive] = batch.slice(row, 1).to_pylist()
-                for member in _members_of(archive, pattern):
-                    for rows in decode(member):
-                        origin = [pa.repeat(batch[name][row], len(rows)) for name in carried]
-                        yield pa.record_batch([*origin, *rows.columns], names=names)
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for number in range(batch.num_rows):
+                    [archive] = batch.slice(number, 1).to_pylist()
+                    for member in _members_of(archive, pattern):
+                        origin = (*map(archive.get, carried), member.member_no, member.member_name)
+                        yield from (origin + row for row in decode(member))
+
+        for some in batched(rows(), _RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     content = [name for name in _CONTENT if name in archives.columns]
-    return _one_share_per_task(archives.select(*carried, *content), carried).mapInArrow(
-        decode_partition, schema
-    )
+    spread = _spread_over_tasks(archives.select(*carried, *content), carried)
+    return spread.mapInArrow(decode_partition, schema)
 
 
-def _one_share_per_task(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _spread_over_tasks(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread archives by count: Spark would size tasks by rows that are tiny or compressed."""
     cores = archives.sparkSession.sparkContext.defaultParallelism
     return archives.repartition(max(cores, len(archives.inputFiles())), *keys)

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def partition_values(df: DataFrame, name: str = PERIOD) -> list[str]:
     """The sorted non-null values of a column that has as few of them as the calendar has months."""
-    return sorted(row[0] for row in df.select(name).dropna().distinct().collect())
+    return sorted(df.agg(F.collect_set(name)).first()[0])
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,8 @@ class PartitionedTable:
     """A folder with a subfolder per value of a non-null text column, for one writer at a time.
 
     With a ``schema`` the columns are fixed, and a table that does not exist yet is empty. Without
-    one they are taken from the files and may grow from write to write.
+    one they are taken from the files and may grow from write to write. Turn ``rebalance`` off for
+    bulk rows that come in few partitions per task, which need no shuffle to make whole files.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class PartitionedTable:
     partition_column: str = PERIOD
     schema: StructType | None = None
     storage: str = "parquet"
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether any row has been stored."""
@@ -54,13 +56,10 @@ class PartitionedTable:
             return rows
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> int:
-        """Store ``rows`` as the whole content of their partitions, and return their number.
-
-        Turn ``rebalance`` off for bulk rows whose tasks each see few partitions anyway.
-        """
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the whole content of their partitions, and return their number."""
         partition_by = [self.partition_column]
-        if rebalance:
+        if self.rebalance:
             rows = in_whole_files(rows, partition_by)
         return write_partitions(rows, self.path, partition_by, self.storage)
 
@@ -81,7 +80,7 @@ class PartitionedTable:
         if self.exists():
             self.rewrite(partition_values(keys, self.partition_column), resolve)
         else:
-            self.replace_partitions(rows, rebalance=keys is rows)
+            self.replace_partitions(rows)
 
     def rewrite(self, partitions: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions with what ``resolve`` makes of their stored rows.

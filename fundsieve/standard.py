@@ -5,7 +5,6 @@ from dataclasses import replace
 from fundsieve.columns import (
     ASSET,
     FUND,
-    FUND_MONTH,
     FUND_NAME,
     ISSUER,
     MARKET_VALUE,
@@ -94,7 +93,7 @@ STANDARD_MODEL = Manifest.from_document(STANDARD_DOCUMENT)
 
 # One row per fund and month; scored and ranked within the month.
 MONTHLY_MODEL = replace(
-    STANDARD_MODEL, group_keys=FUND_MONTH, cross_section=(PERIOD,), rank_within=(PERIOD,)
+    STANDARD_MODEL, group_keys=(FUND, PERIOD), cross_section=(PERIOD,), rank_within=(PERIOD,)
 )
 
 

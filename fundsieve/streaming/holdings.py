@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 
 from fundsieve.columns import FILING, FUND, FUND_MONTH, PERIOD
 from fundsieve.operators.features import IncrementalFeatures
-from fundsieve.plans.filings import REPORT_DATE, REPORT_MONTH, of_latest_filings, usable_lines
+from fundsieve.plans.filings import (
+    FILING_KEY,
+    REPORT_DATE,
+    REPORT_MONTH,
+    latest_filings,
+    usable_lines,
+)
 from fundsieve.plans.monthly import rank_features
-from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
 from fundsieve.sources.partitioned import PartitionedTable, partition_values
 from fundsieve.standard import HOLDINGS, MONTHLY_MODEL
@@ -41,8 +46,8 @@ class LiveFeatures(StreamJob):
         changed = self._log.add(self._model.subtotals(holdings), batch_id)
         changed_keys = changed.select(*FUND_MONTH).distinct()
         in_touched_periods = self._log.read(partition_values(changed))
-        subtotals = in_touched_periods.join(changed_keys, list(FUND_MONTH), "semi")
-        self.table.upsert(materialize(self._model.features(subtotals)), FUND_MONTH)
+        subtotals = in_touched_periods.join(changed_keys, FUND_MONTH, "semi")
+        self.table.upsert(self._model.features(subtotals), FUND_MONTH, keys=changed)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -66,7 +71,7 @@ class LiveRankings(StreamJob):
         """Score and rank anew the months that the batch's usable lines report on."""
         months = partition_values(self._log.add(self._by_filing(lines), batch_id), REPORT_MONTH)
         filings = self._log.read(months)
-        features = self._model.features(of_latest_filings(filings, filings))
+        features = self._model.features(filings.join(latest_filings(filings), FILING_KEY, "semi"))
         ranked = rank_features(features, [REPORT_MONTH], [REPORT_MONTH])
         self.table.replace_partitions(ranked.select(*self.table.schema.names))
 

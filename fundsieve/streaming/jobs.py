@@ -1,9 +1,10 @@
 """What the streaming jobs share: starting, per-batch logs, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -15,13 +16,28 @@ from fundsieve.sources.files import Location
 from fundsieve.sources.partitioned import PartitionedTable
 from fundsieve.sources.tables import in_whole_files, write_partitions
 
-# State outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts inside the block, where the session has none of its own.
+
+    State outgrows the heap, so it goes to RocksDB, in one store per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -45,14 +61,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start with a trigger, such as ``processingTime``; by default, stop once caught up."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        with _state_defaults(self.spark):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -109,7 +119,7 @@ def replay(
     """Feed a stored table through a job in a new folder, and return the job's final table.
 
     The rows are dealt at random into deliveries, which land in an inbox one by one. For each, the
-    job is built anew and runs from its checkpoint until it has caught up, as from a schedule.
+    job starts again from its checkpoint and stops once it has caught up, as under a scheduler.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "replay")
@@ -118,7 +128,8 @@ def replay(
     dealt.write.partitionBy("delivery").parquet(waiting)
     Location(spark, inbox).make_folder()
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    job = build_job(stream, f"{folder}/job")
     for delivery in stored_partitions(spark, waiting, "delivery"):
         Location(spark, f"{waiting}/delivery={delivery}").move_to(f"{inbox}/{delivery}")
-        build_job(stream, f"{folder}/job").start().awaitTermination()
-    return build_job(stream, f"{folder}/job").result()
+        job.start().awaitTermination()
+    return job.result()
