@@ -1,6 +1,7 @@
 """The command line: a command per stage, one for the whole run, and the ready-made jobs."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -51,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="folder with the input tables")
     job.add_argument("--output", required=True, help=_TABLE_HELP)
+    job.add_argument("--keep", help="where a job that keeps tables or a model should put them")
     return parser
 
 
@@ -73,7 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "job":
-        write_table(ready_made_jobs()[args.name](spark, args.data), args.output)
+        job = ready_made_jobs()[args.name]
+        options = {"output": args.keep} if "output" in inspect.signature(job).parameters else {}
+        write_table(job(spark, args.data, **options), args.output)
     elif args.command == "run":
         options = {"storage": args.storage, "resume": args.resume}
         run_all(spark, args.manifest, args.output, args.reference_date, **options)

@@ -53,6 +53,11 @@ def exact_mean(value: Column | str) -> Column:
     return clip(F.avg(value), F.min(value), F.max(value))
 
 
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: Pearson's correlation of two columns without nulls; null if one is constant."""
+    return clip(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), -1.0, 1.0)
+
+
 def zscore(value: Column, mean: Column, deviation: Column) -> Column:
     """How many deviations ``value`` lies above the mean; null if any of the three is missing."""
     return nan_to_null((value - mean) / (deviation + DEVIATION_FLOOR))

@@ -1,4 +1,8 @@
-"""The ready-made jobs: every public function that needs only ``(spark, data_dir)``."""
+"""The ready-made jobs: every public function that needs only ``(spark, data_dir)``.
+
+A job that keeps tables, a model or a manifest also takes their path as ``output``. Without one, it
+uses a new path in the session's shared folder.
+"""
 
 import importlib
 import inspect

@@ -137,14 +137,19 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_reranker(
-    spark: SparkSession, data_dir: str, hold_out_from: datetime.date = HOLD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hold_out_from: datetime.date = HOLD_OUT_FROM,
 ) -> DataFrame:
     """The chance that each recent showing leads to an investment, to reorder future lists by."""
-    model_path = new_folder(spark, "reranker_model")
+    model_path = output or new_folder(spark, "reranker_model")
     return investment_probabilities(_events(spark, data_dir), hold_out_from, model_path)
 
 
-def learn_profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_profile_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Weights for the standard profiles that are learned from what their investors chose."""
-    manifest_path = f"{new_folder(spark, 'learned_profiles')}/profiles.json"
+    manifest_path = output or new_folder(spark, "learned_profiles") + "/profiles.json"
     return fitted_profiles(_events(spark, data_dir), list(PROFILES), manifest_path)

@@ -134,12 +134,15 @@ def report_recall(lists: DataFrame, pairs: DataFrame, later_events: DataFrame) -
 
 
 def recommend_from_choices(
-    spark: SparkSession, data_dir: str, hold_out_from: datetime.date = HOLD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hold_out_from: datetime.date = HOLD_OUT_FROM,
 ) -> DataFrame:
     """The stored table of ten new funds per investor, from the choices of similar investors."""
     events = traceable_events(load(spark, data_dir, "fund_feedback"), SHOWN, OPENED, INVESTED)
     is_known = F.col("micros") < micros_at(hold_out_from)
     pairs = materialize(interactions(events.where(is_known)))
-    lists = publish(circle_recommendations(pairs), new_folder(spark, "recommendations"))
+    lists = publish(circle_recommendations(pairs), output or new_folder(spark, "recommendations"))
     report_recall(lists, pairs, events.where(~is_known))
     return lists

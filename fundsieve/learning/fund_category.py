@@ -49,9 +49,12 @@ def fixed_income_probabilities(
 
 
 def classify_fixed_income(
-    spark: SparkSession, data_dir: str, last_training_period: str = "202509"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    last_training_period: str = "202509",
 ) -> DataFrame:
     """The chance that each recent fund-month is fixed income, beside its factsheet's label."""
     holdings, sheets = (load(spark, data_dir, t) for t in ("fund_holdings", "fund_factsheets"))
-    model_path = new_folder(spark, "category_model")
+    model_path = output or new_folder(spark, "category_model")
     return fixed_income_probabilities(holdings, sheets, last_training_period, model_path)

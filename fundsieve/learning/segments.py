@@ -17,7 +17,7 @@ _N_STARTS = 3
 
 
 def segmented_investors(weights: DataFrame, manifest_path: str, k: int = 3) -> DataFrame:
-    """Each investor's ``segment`` and ``distance`` to its centre; the centres are saved as profiles.
+    """Each investor's ``segment`` and ``distance`` to its centre, which is saved as a profile.
 
     K-means runs on the distinct weight vectors, each weighted by its investors, so its cost does
     not grow with their number. Segments are numbered in the order of their first investor.
@@ -57,7 +57,8 @@ def _clustered(points: DataFrame, k: int) -> DataFrame:
     return best.transform(vectors).drop("features")
 
 
-def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def investor_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the investors into three segments by their questionnaire weights."""
     weights = investor_weights(load(spark, data_dir, "investor_answers"))
-    return segmented_investors(weights, f"{new_folder(spark, 'segment_profiles')}/profiles.json")
+    manifest_path = output or new_folder(spark, "segment_profiles") + "/profiles.json"
+    return segmented_investors(weights, manifest_path)

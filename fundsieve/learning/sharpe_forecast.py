@@ -84,9 +84,13 @@ def sharpe_forecasts(
 
 
 def forecast_sharpe(
-    spark: SparkSession, data_dir: str, last_training_month: str = "202508"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    last_training_month: str = "202508",
 ) -> DataFrame:
     """Each fund's predicted Sharpe ratio for the next month, and that prediction as a score."""
     portfolios = monthly_features(load(spark, data_dir, "fund_holdings"), PORTFOLIO_INPUTS)
-    performance, model_path = monthly_sharpe(spark, data_dir), new_folder(spark, "sharpe_model")
+    performance = monthly_sharpe(spark, data_dir)
+    model_path = output or new_folder(spark, "sharpe_model")
     return sharpe_forecasts(performance, portfolios, last_training_month, model_path)

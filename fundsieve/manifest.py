@@ -88,7 +88,11 @@ class IngestSpec:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A whole model. Each stage needs only its own sections."""
+    """A whole model. Each stage needs only its own sections.
+
+    Before ranking, ``fill_missing`` turns missing numbers into 0, so that every row gets a rank,
+    and ``normalize_weights`` scales each profile's weights to a sum of 1.
+    """
 
     ingest: IngestSpec = field(default_factory=IngestSpec)
     group_keys: tuple[str, ...] = ()
@@ -97,6 +101,8 @@ class Manifest:
     cross_section: tuple[str, ...] = (REFERENCE_DATE,)
     profiles: tuple[ProfileSpec, ...] = ()
     rank_within: tuple[str, ...] = ()
+    fill_missing: bool = False
+    normalize_weights: bool = False
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> "Manifest":
@@ -112,6 +118,8 @@ class Manifest:
             cross_section=_items(document.get("cross_section") or REFERENCE_DATE),
             profiles=parse_profiles(document.get("profile") or document.get("profiles")),
             rank_within=_items(document.get("rank_within")),
+            fill_missing=bool(document.get("fill_missing")),
+            normalize_weights=bool(document.get("normalize_weights")),
         )
 
 

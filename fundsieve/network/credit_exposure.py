@@ -32,7 +32,8 @@ def credit_through_funds(holdings: DataFrame, tolerance: float = 1e-8) -> DataFr
         .agg(direct_share)
         .join(absorbed_share(parts, PERIOD, tolerance), [PERIOD, "node"], "left")
         .withColumnRenamed("node", FUND)
-        .select(*FUND_MONTH, "direct_share", F.greatest("direct_share", "share").alias("full_share"))
+        .withColumn("full_share", F.greatest("direct_share", "share"))
+        .select(*FUND_MONTH, "direct_share", "full_share")
     )
 
 

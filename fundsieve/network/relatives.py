@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fundsieve.columns import ASSET, ASSET_CLASS, FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.operators.components import component_roots
-from fundsieve.operators.profiles import add_profile_scores
+from fundsieve.operators.ordering import top_per_group
+from fundsieve.operators.profiles import profile_score_rows
 from fundsieve.operators.similarity import similar_sets
 from fundsieve.plans.monthly import monthly_features, with_criteria
 from fundsieve.scratch import materialize
@@ -34,14 +35,28 @@ def families(holdings: DataFrame, scored: DataFrame, score: str) -> DataFrame:
         F.count("*").alias("family_size"), F.min(standing)[FUND].alias("best")
     )
     is_best = F.col(FUND).eqNullSafe(F.col("best")).alias("is_best")
-    return members.join(summaries, family).select(*FUND_MONTH, "family_id", "family_size", is_best)
+    return members.join(summaries, family).select(*members.columns, "family_size", is_best)
+
+
+def _scored_families(holdings: DataFrame, profile: str) -> DataFrame:
+    scores = with_criteria(monthly_features(holdings))
+    scored = profile_score_rows(scores, FUND_MONTH, [standard_profile(profile)])
+    return families(holdings, scored, "profile_score")
 
 
 def fund_families(spark: SparkSession, data_dir: str, profile: str = "balanced") -> DataFrame:
     """Each fund's family in each month, and whether it is the family's best for a profile."""
-    holdings, spec = load(spark, data_dir, "fund_holdings"), standard_profile(profile)
-    scored = add_profile_scores(with_criteria(monthly_features(holdings)), [spec])
-    return families(holdings, scored, spec.score_column)
+    return _scored_families(load(spark, data_dir, "fund_holdings"), profile).drop("profile_score")
+
+
+def shortlist_one_per_family(
+    spark: SparkSession, data_dir: str, profile: str = "balanced", k: int = 5
+) -> DataFrame:
+    """Each month's best funds for a profile, with no two that hold each other's portfolios."""
+    members = _scored_families(load(spark, data_dir, "fund_holdings"), profile)
+    best_first = [comparable("profile_score").desc(), FUND]
+    leaders = top_per_group(members.where("is_best"), [PERIOD], best_first, k)
+    return leaders.select(PERIOD, "place", FUND, "profile_score", "family_size")
 
 
 def similar_portfolios(

@@ -36,14 +36,15 @@ class _Slices:
         order_by: Ordering,
         windowed: Callable[[WindowSpec], Mapping[str, Column]],
     ):
-        keys = columns(partition_by)
-        slice_count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark, keys = df.sparkSession, columns(partition_by)
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
         # Ending the range key with the input partition lets one hot value span several slices.
         sliced = (
             df.withColumn(_SLICE, F.spark_partition_id())
             .repartitionByRange(*keys, *order_by, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionById(slice_count, _SLICE)
+            .repartitionById(n_tasks, _SLICE)
         )
         within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
         self.table, seen = materialize_measuring(

@@ -65,5 +65,7 @@ def _add_layer(df: DataFrame, specs: list[ScoreSpec], cross_section: Sequence[st
 
     joined = df
     if statistics:
-        joined = df.join(df.groupBy(*columns(sections)).agg(*statistics), sections, "left")
+        # Stored, their size is known: Spark broadcasts them if they fit, and ``df`` stays put.
+        by_section = materialize(df.groupBy(*columns(sections)).agg(*statistics))
+        joined = df.join(by_section, sections, "left")
     return joined.withColumns(scores).select(*columns(dict.fromkeys([*df.columns, *scores])))

@@ -102,10 +102,12 @@ def _sizes(lines: DataFrame) -> DataFrame:
     return sizes.withColumn(REPORT_MONTH, month_of(REPORT_DATE))
 
 
-def merge_refiled_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_refiled_holdings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the current holdings up to the latest period, merge that in, and summarise them."""
     holdings = load(spark, data_dir, "fund_holdings")
-    current = CurrentHoldings(new_folder(spark, "current_holdings"), like=holdings)
+    current = CurrentHoldings(output or new_folder(spark, "current_holdings"), like=holdings)
     for periods in split_at_latest(holdings):
         current.merge(periods)
     return current.summary()

@@ -117,7 +117,7 @@ def _stages(
     build = partial(write_features, methods=methods)
     add("features", build, FEATURE_TABLE, manifest.group_keys, manifest.features)
     add("scores", write_scores, SCORE_TABLE, manifest.scores, manifest.cross_section)
-    add("ranking", write_ranks, RANK_TABLE, manifest.profiles, manifest.rank_within)
+    add("ranking", write_ranks, RANK_TABLE, manifest)
     return stages
 
 
@@ -168,10 +168,13 @@ class _RunState:
 
 
 def archives_to_rankings(
-    spark: SparkSession, data_dir: str, reference_date: str | None = RECORDED_ON
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    reference_date: str | None = RECORDED_ON,
 ) -> DataFrame:
     """Run the standard model on the recorded archives and return the ranked table."""
-    folder = new_folder(spark, "full_run")
+    folder = output or new_folder(spark, "full_run")
     manifest_path, output = f"{folder}/manifest.json", f"{folder}/output"
     save_manifest(spark, recorded_document(data_dir), manifest_path)
     run_all(spark, manifest_path, output, reference_date)

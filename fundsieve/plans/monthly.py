@@ -84,28 +84,31 @@ class MonthlyStore:
         return PartitionedTable(self.spark, stage_path(self.folder, name), schema=like.schema)
 
 
-def features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_monthly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of the standard features per fund and month."""
     features = monthly_features(load(spark, data_dir, "fund_holdings"))
-    return publish(features, new_folder(spark, "features_monthly"))
+    return publish(features, output or new_folder(spark, "features_monthly"))
 
 
 def rankings_monthly(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     cross_section: Sequence[str] = MONTHLY_MODEL.cross_section,
     rank_within: Sequence[str] = MONTHLY_MODEL.rank_within,
 ) -> DataFrame:
     """The stored table of each fund's scores and its rank within the month for every profile."""
     features = monthly_features(load(spark, data_dir, "fund_holdings"))
     ranked = rank_features(features, cross_section, rank_within)
-    return publish(ranked, new_folder(spark, "rankings_monthly"))
+    return publish(ranked, output or new_folder(spark, "rankings_monthly"))
 
 
-def refresh_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_latest_month(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store all months but the latest, add that one, and show how the all-time ranks moved."""
     history, latest = split_at_latest(load(spark, data_dir, "fund_holdings"))
-    store = MonthlyStore(spark, new_folder(spark, "monthly_store"))
+    store = MonthlyStore(spark, output or new_folder(spark, "monthly_store"))
     rank = F.col("rank_balanced")
     before = materialize(store.add_periods(history).select(*FUND_MONTH, rank.alias("rank_before")))
     return (

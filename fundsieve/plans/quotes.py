@@ -97,18 +97,21 @@ def export_period(spark: SparkSession, store: str, target: str, period: str | No
     return write_table(read_dataset(spark, store).where(F.col(PERIOD) == period), target)
 
 
-def merge_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_daily_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the typed quotes up to the latest period, upsert that one, and return the table."""
     raw = load(spark, data_dir, "fund_quotes")
-    store = QuoteStore(new_folder(spark, "daily_quotes"), like=raw)
+    store = QuoteStore(output or new_folder(spark, "daily_quotes"), like=raw)
     for periods in split_at_latest(raw):
         store.upsert(periods)
     return store.quotes.read().drop(QUOTE_MONTH)
 
 
-def export_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_latest_period(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the raw quotes by period, hand the latest period over as CSV, and read that back."""
-    raw, folder = load(spark, data_dir, "fund_quotes"), new_folder(spark, "quote_export")
+    raw = load(spark, data_dir, "fund_quotes")
+    folder = output or new_folder(spark, "quote_export")
     write_partitions(raw, f"{folder}/store", [PERIOD])
     export_period(spark, f"{folder}/store", f"{folder}/export.csv")
     return read_table(spark, f"{folder}/export.csv").select(*raw.columns)

@@ -72,21 +72,29 @@ def _stored_holdings(spark: SparkSession, output: str, *further_columns: str) ->
 
 
 def ingest_holdings(
-    spark: SparkSession, data_dir: str, reference_date: str | None = RECORDED_ON
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    reference_date: str | None = RECORDED_ON,
 ) -> DataFrame:
     """Ingest the monthly portfolio archives and return their rows as stored."""
-    manifest, output = Manifest.from_document(recorded_document(data_dir)), new_folder(spark, "raw")
+    output = output or new_folder(spark, "raw")
+    manifest = Manifest.from_document(recorded_document(data_dir))
     ingest_manifest(spark, manifest, output, reference_date, datasets=[HOLDINGS])
     return _stored_holdings(spark, output)
 
 
 def ingest_all_datasets(
-    spark: SparkSession, data_dir: str, reference_date: str | None = RECORDED_ON
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    reference_date: str | None = RECORDED_ON,
 ) -> DataFrame:
     """Ingest every dataset with the columns its headers have, and tell how full each one is."""
     manifest = Manifest.from_document(recorded_document(data_dir))
     schemaless = replace(manifest, ingest=replace(manifest.ingest, columns={}))
-    ingested = ingest_manifest(spark, schemaless, new_folder(spark, "raw"), reference_date)
+    output = output or new_folder(spark, "raw")
+    ingested = ingest_manifest(spark, schemaless, output, reference_date)
     fills = [
         column_fill(stored).withColumn("dataset", F.lit(name))
         for name, stored in ingested.datasets.items()
@@ -94,12 +102,15 @@ def ingest_all_datasets(
     return union_by_name([literal_table(spark, [], _FILL_SCHEMA), *fills])
 
 
-def ingest_every_member(spark: SparkSession, data_dir: str, pattern: str = "*.csv") -> DataFrame:
+def ingest_every_member(
+    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = "*.csv"
+) -> DataFrame:
     """Ingest all matching members of each portfolio archive, and tell what each contributes.
 
     The members that are not ``is_first`` are what the default ingest leaves out.
     """
-    output, plan = new_folder(spark, "raw"), holdings_plan(load(spark, data_dir, "fetch_sources"))
+    output = output or new_folder(spark, "raw")
+    plan = holdings_plan(load(spark, data_dir, "fetch_sources"))
     each_once = plan.withColumn("n_listings", F.lit(1))
     fetch = partial(recorded_archives, responses=load(spark, data_dir, "archive_responses"))
     ingested = ingest(
@@ -125,13 +136,18 @@ def ingest_every_member(spark: SparkSession, data_dir: str, pattern: str = "*.cs
 
 
 def backfill_periods(
-    spark: SparkSession, data_dir: str, since: str = "202504", first_fetched_on: str = "2026-01-09"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: str = "202504",
+    first_fetched_on: str = "2026-01-09",
 ) -> DataFrame:
     """Store each archive as first published, then fetch the periods from ``since`` on again.
 
     Returns what the store then holds per feed and period, and from which of the two runs.
     """
-    output, plan = new_folder(spark, "raw"), holdings_plan(load(spark, data_dir, "fetch_sources"))
+    output = output or new_folder(spark, "raw")
+    plan = holdings_plan(load(spark, data_dir, "fetch_sources"))
     latest = partial(recorded_archives, responses=load(spark, data_dir, "archive_responses"))
     run = partial(ingest, output=output, expected=_EXPECTED_COLUMNS)
     run(plan, reference_date=first_fetched_on, fetch=partial(latest, choose=F.min_by))

@@ -13,9 +13,9 @@ from fundsieve.sources.tables import literal_table, read_table, write_table
 _LOG_SCHEMA = "attempt int, stage string, status string, n_rows bigint, n_ranked bigint"
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Crash the whole run while it writes its scores, resume it, and return the log of both."""
-    folder = new_folder(spark, "recovery_drill")
+    folder = output or new_folder(spark, "recovery_drill")
     manifest_path, output = f"{folder}/manifest.json", f"{folder}/output"
     save_manifest(spark, recorded_document(data_dir), manifest_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsieve.manifest import Manifest, ManifestError
 from fundsieve.operators.features import compute_feature_table
 from fundsieve.operators.methods import BUILT_IN, Methods
-from fundsieve.operators.profiles import add_profile_ranks
+from fundsieve.operators.profiles import add_profile_ranks, normalize_profiles
 from fundsieve.operators.scores import add_scores
 from fundsieve.scratch import scratch_scope
 from fundsieve.sources.datasets import dataset_path, read_dataset
@@ -55,12 +55,23 @@ def write_scores(spark: SparkSession, input_path: str, manifest: Manifest, outpu
 
 def write_ranks(spark: SparkSession, input_path: str, manifest: Manifest, output_path: str) -> int:
     """Append a score and a rank for each of the manifest's profiles to a stored scored table."""
-    if not manifest.profiles:
-        raise ManifestError("The manifest has no profiles.")
     scored = read_stage(spark, _apart_from(spark, input_path, output_path), manifest)
     with scratch_scope(spark):
-        ranked = add_profile_ranks(scored, manifest.profiles, manifest.rank_within)
-        return write_table(ranked, output_path)
+        return write_table(rank_by_manifest(scored, manifest), output_path)
+
+
+def rank_by_manifest(scored: DataFrame, manifest: Manifest) -> DataFrame:
+    """``add_profile_ranks`` with the profiles and ranking options of a manifest."""
+    profiles = manifest.profiles
+    if not profiles:
+        raise ManifestError("The manifest has no profiles.")
+    if manifest.normalize_weights:
+        profiles, refused = normalize_profiles(profiles, scored.columns)
+        if refused:
+            raise ManifestError(f"The weights of profile {refused[0].name!r} add up to 0.")
+    if manifest.fill_missing:
+        scored = scored.fillna(0)
+    return add_profile_ranks(scored, profiles, manifest.rank_within)
 
 
 def read_stage(spark: SparkSession, path: str, manifest: Manifest) -> DataFrame:

@@ -48,29 +48,33 @@ def standard_scores(holdings: DataFrame) -> DataFrame:
     return add_scores(materialize(features), STANDARD_MODEL.scores, STANDARD_MODEL.cross_section)
 
 
-def _run(spark: SparkSession, data_dir: str, up_to: str, storage: str = "parquet") -> DataFrame:
+def _run(
+    spark: SparkSession, data_dir: str, output: str | None, up_to: str, storage: str = "parquet"
+) -> DataFrame:
     holdings = load(spark, data_dir, "fund_holdings")
-    return run_on_holdings(holdings, new_folder(spark, "standard_run"), up_to, storage)
+    return run_on_holdings(holdings, output or new_folder(spark, "standard_run"), up_to, storage)
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Size, diversification, credit, related-party and concentration per fund and fetch date."""
-    return _run(spark, data_dir, FEATURE_TABLE)
+    return _run(spark, data_dir, output, FEATURE_TABLE)
 
 
-def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature table with six scores, each standardised among the funds of one fetch date."""
-    return _run(spark, data_dir, SCORE_TABLE)
+    return _run(spark, data_dir, output, SCORE_TABLE)
 
 
-def rank_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scored table with a weighted score and an overall rank for each standard profile."""
-    return _run(spark, data_dir, RANK_TABLE)
+    return _run(spark, data_dir, output, RANK_TABLE)
 
 
-def rankings_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def rankings_through_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """``rank_profiles`` with the holdings and every stage stored as CSV; the result is the same."""
-    return _run(spark, data_dir, RANK_TABLE, "csv")
+    return _run(spark, data_dir, output, RANK_TABLE, "csv")
 
 
 def score_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:

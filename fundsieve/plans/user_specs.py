@@ -147,28 +147,28 @@ def _scored_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_criteria(monthly_features(load(spark, data_dir, "fund_holdings")))
 
 
-def features_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_from_specs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute and store the features of ``feature_specs`` per fund and month."""
     datasets = {
         name: lambda table=table: load(spark, data_dir, table)
         for name, table in DATASET_TABLES.items()
     }
     features = declared_features(load(spark, data_dir, "feature_specs"), datasets, FUND_MONTH)
-    return publish(features, new_folder(spark, "declared_features"))
+    return publish(features, output or new_folder(spark, "declared_features"))
 
 
-def scores_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_from_specs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Standardise the factsheets within each month as ``score_specs`` says, and store that."""
     specs, sheets = load(spark, data_dir, "score_specs"), load(spark, data_dir, "fund_factsheets")
     scores = declared_scores(specs, sheets, ["sheet_id"], FACTSHEET_MEASURES, [PERIOD])
-    return publish(scores, new_folder(spark, "declared_scores"))
+    return publish(scores, output or new_folder(spark, "declared_scores"))
 
 
-def profiles_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_from_specs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score, rank and store all fund-months for each profile of ``profile_specs``."""
     specs, scored = load(spark, data_dir, "profile_specs"), _scored_months(spark, data_dir)
     ranked = declared_profiles(specs, scored, FUND_MONTH, [*FEATURES, *CRITERIA])
-    return publish(ranked, new_folder(spark, "declared_profiles"))
+    return publish(ranked, output or new_folder(spark, "declared_profiles"))
 
 
 def normalized_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,10 +68,10 @@ def approx_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_diversification(load(spark, data_dir, "fund_holdings"))
 
 
-def approx_issuer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_issuer_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many funds have held each issuer so far, estimated from stored monthly sketches."""
     sketches = holder_sketches(load(spark, data_dir, "fund_holdings"))
-    return estimated_reach(publish(sketches, new_folder(spark, "holder_sketches")))
+    return estimated_reach(publish(sketches, output or new_folder(spark, "holder_sketches")))
 
 
 def approx_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,24 @@ def periods_held(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return summaries.select("dataset", PERIOD, period_no.alias("period_no"), *measures)
 
 
+def unreported_months(holdings: DataFrame) -> DataFrame:
+    """One row per run of calendar months that a fund skipped between two of its reports."""
+    month, previous = F.col("month"), F.col("previous")
+    reported = (
+        holdings.select(FUND, F.trunc(parse_day(REPORTED_DAY), "month").alias("month"))
+        .dropna()
+        .distinct()
+        .withColumn("previous", F.lag(month).over(Window.partitionBy(FUND).orderBy(month)))
+    )
+    n_between = (F.year(month) - F.year(previous)) * 12 + F.month(month) - F.month(previous) - 1
+    return reported.where(n_between > 0).select(
+        FUND,
+        month_of(F.add_months(previous, 1)).alias("first_missing"),
+        month_of(F.add_months(month, -1)).alias("last_missing"),
+        n_between.alias("n_missing"),
+    )
+
+
 def reconciled_reports(
     holdings: DataFrame, quotes: DataFrame, max_age_days: int = 7, tolerance: float = 0.01
 ) -> DataFrame:
@@ -129,9 +147,8 @@ def reconciled_reports(
         )
         .withColumn(REPORT_DATE, parse_day(REPORTED_DAY))
         .dropna(subset=REPORT_KEY)
-        .select(
-            *REPORT_KEY, filed, F.when(filed > 0, F.col("positions") / filed).alias("position_ratio")
-        )
+        .withColumn("position_ratio", F.when(filed > 0, F.col("positions") / filed))
+        .select(*REPORT_KEY, filed, "position_ratio")
     )
     figures = quotes.dropna(subset="net_assets").select(
         FUND,
@@ -149,9 +166,10 @@ def reconciled_reports(
     )
 
 
-def typed_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_holdings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of holdings with typed amounts and credit and related-party flags."""
-    return store_typed(load(spark, data_dir, "fund_holdings"), new_folder(spark, "typed_holdings"))
+    holdings = load(spark, data_dir, "fund_holdings")
+    return store_typed(holdings, output or new_folder(spark, "typed_holdings"))
 
 
 def holdings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +182,11 @@ def period_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods_held({name: load(spark, data_dir, t) for name, t in DATASET_TABLES.items()})
 
 
+def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months for which a fund's filing never arrived, not even late, to ask for them."""
+    return unreported_months(load(spark, data_dir, "fund_holdings"))
+
+
 def reconcile_net_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each filing's net assets agree within 1% with a quote of the week before."""
     quotes = daily_quotes(load(spark, data_dir, "fund_quotes"))

@@ -1,10 +1,12 @@
 """Why a fund has its score, why it has none, and how the yardstick moves between months."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND_MONTH, PERIOD
-from fundsieve.functions.arithmetic import comparable, exact_mean, zscore
+from fundsieve.functions.arithmetic import comparable, correlation, exact_mean, zscore
 from fundsieve.manifest import ProfileSpec
 from fundsieve.operators.ordering import GROUP_SIZE, POSITION, quantile, with_position
 from fundsieve.operators.profiles import Profiles
@@ -12,7 +14,7 @@ from fundsieve.operators.reshape import melt
 from fundsieve.plans.monthly import monthly_features, rankable_funds
 from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
-from fundsieve.standard import FEATURES, MONTHLY_MODEL
+from fundsieve.standard import CRITERIA, FEATURES, MONTHLY_MODEL
 
 
 def contributions(scores: DataFrame, profiles: Profiles) -> DataFrame:
@@ -80,6 +82,21 @@ def monthly_statistics(features: DataFrame) -> DataFrame:
     return statistics.withColumn("mean_shift", zscore(F.col("mean"), *previous))
 
 
+def monthly_correlations(scores: DataFrame) -> DataFrame:
+    """Per period and pair of criteria, how closely their scores move together across the funds."""
+    pairs = [
+        F.struct(
+            F.lit(a).alias("metric_a"),
+            F.lit(b).alias("metric_b"),
+            F.count("*").alias("n_funds"),
+            correlation(a, b).alias("correlation"),
+        )
+        for a, b in combinations(sorted(CRITERIA), 2)
+    ]
+    by_period = scores.groupBy(PERIOD).agg(F.array(*pairs).alias("pairs"))
+    return by_period.select(PERIOD, F.inline("pairs"))
+
+
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each criterion adds to or takes from each ranked fund's profile scores."""
     scores = rankable_funds(load(spark, data_dir, "fund_holdings"))
@@ -94,3 +111,8 @@ def unranked_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly statistics that scores are standardised by, and how far they move."""
     return monthly_statistics(monthly_features(load(spark, data_dir, "fund_holdings")))
+
+
+def criteria_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which criteria say the same about the funds, so that a profile weights it twice over."""
+    return monthly_correlations(rankable_funds(load(spark, data_dir, "fund_holdings")))

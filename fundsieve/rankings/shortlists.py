@@ -36,7 +36,9 @@ def undominated(scores: DataFrame) -> DataFrame:
     return points.join(front, [PERIOD, *compared], "semi").select(*scores.columns)
 
 
-def top_funds_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_funds_per_month(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5
+) -> DataFrame:
     """The stored shortlist of recommended funds, by name, for every month and standard profile."""
     holdings = load(spark, data_dir, "fund_holdings")
     leaders = materialize(leading_funds(rankable_funds(holdings), MONTHLY_MODEL.profiles, k))
@@ -44,7 +46,7 @@ def top_funds_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     shortlist = leaders.join(names, FUND_MONTH, "left").select(
         PERIOD, "profile", "place", FUND, FUND_NAME, "profile_score", "profile_rank"
     )
-    return publish(shortlist, new_folder(spark, "shortlist"))
+    return publish(shortlist, output or new_folder(spark, "shortlist"))
 
 
 def undominated_funds(spark: SparkSession, data_dir: str) -> DataFrame:

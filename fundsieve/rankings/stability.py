@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, PERIOD
-from fundsieve.functions.arithmetic import clip, comparable
+from fundsieve.functions.arithmetic import comparable, correlation
 from fundsieve.manifest import ProfileSpec
 from fundsieve.operators.ordering import POSITION, so_far, with_position
 from fundsieve.operators.profiles import Profiles, profile_rank_rows, profile_score_rows
@@ -66,13 +66,11 @@ def agreement(scores: DataFrame, profiles: Profiles, top: int = 20) -> DataFrame
     )
 
     def compared(a: int, b: int) -> Column:
-        x, y = F.col("places")[a], F.col("places")[b]
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         return F.struct(
             F.lit(names[a]).alias("profile_a"),
             F.lit(names[b]).alias("profile_b"),
             F.count("*").alias("n_funds"),
-            clip(correlation, -1.0, 1.0).alias("rank_correlation"),
+            correlation(F.col("places")[a], F.col("places")[b]).alias("rank_correlation"),
             F.count_if(F.col("in_top")[a] & F.col("in_top")[b]).alias("top_overlap"),
         )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.columns import INVESTOR
-from fundsieve.functions.arithmetic import weighted_sum
+from fundsieve.functions.arithmetic import clip, weighted_sum
 from fundsieve.operators.reshape import melt
 from fundsieve.recommend.questionnaire import (
     MOST,
@@ -71,8 +71,7 @@ CROSS_RULES = (
 def memberships(answer: Column) -> dict[str, Column]:
     """How far an answer is low, medium and high; the three add up to 1."""
     lean = (answer - NEUTRAL) / (MOST - NEUTRAL)
-    zero = F.lit(0.0)
-    return {"low": F.greatest(-lean, zero), "medium": 1 - F.abs(lean), "high": F.greatest(lean, zero)}
+    return {"low": clip(-lean), "medium": 1 - F.abs(lean), "high": clip(lean)}
 
 
 def fuzzy_weights(answers: DataFrame, cross_rules: Sequence[Rule] = CROSS_RULES) -> DataFrame:
@@ -105,7 +104,9 @@ def fuzzy_weights(answers: DataFrame, cross_rules: Sequence[Rule] = CROSS_RULES)
     return melted.select(INVESTOR, "metric", "detail.*")
 
 
-def fuzzy_questionnaire_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_questionnaire_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored table of every investor's weights as the fuzzy rules infer them."""
     weights = fuzzy_weights(load(spark, data_dir, "investor_answers"))
-    return publish(weights, new_folder(spark, "fuzzy_weights"))
+    return publish(weights, output or new_folder(spark, "fuzzy_weights"))

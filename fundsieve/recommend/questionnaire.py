@@ -70,14 +70,16 @@ def personal_lists(answers: DataFrame, funds: DataFrame, k: int = 5) -> DataFram
     return investors.join(lists, "pattern").select(INVESTOR, "place", FUND, "utility")
 
 
-def questionnaire_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def questionnaire_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored table of every investor's own weights on the six criteria."""
     weights = weight_rows(load(spark, data_dir, "investor_answers"))
-    return publish(weights, new_folder(spark, "questionnaire_weights"))
+    return publish(weights, output or new_folder(spark, "questionnaire_weights"))
 
 
-def personal_top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_top_funds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of five current funds for every investor, by their own weights."""
     funds = current_funds(load(spark, data_dir, "fund_holdings"))
     lists = personal_lists(load(spark, data_dir, "investor_answers"), funds)
-    return publish(lists, new_folder(spark, "personal_top_funds"))
+    return publish(lists, output or new_folder(spark, "personal_top_funds"))

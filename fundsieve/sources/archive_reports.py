@@ -46,17 +46,17 @@ def _audit_recorded(spark: SparkSession, data_dir: str) -> Audit:
     return audit_archives(recorded_archives(plan, load(spark, data_dir, "archive_responses")))
 
 
-def archive_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every planned archive, whether it loaded and with how many rows, or why it did not."""
     details = ["dataset", "status", "response_id", "member_name", "n_rows", "n_rejected"]
     status = _audit_recorded(spark, data_dir).members.select(*ARCHIVE_KEY, *details)
-    return publish(status, new_folder(spark, "archive_status"))
+    return publish(status, output or new_folder(spark, "archive_status"))
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the malformed records that ingest drops, with their line and the reason."""
     rejected = _audit_recorded(spark, data_dir).rejected.select(*ARCHIVE_KEY, *Rejected._fields)
-    return publish(rejected, new_folder(spark, "rejected_records"))
+    return publish(rejected, output or new_folder(spark, "rejected_records"))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

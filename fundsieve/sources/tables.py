@@ -94,7 +94,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return Location(spark, f"{path}/_SUCCESS").exists()
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A few known rows, or none, as a table that is part of the plan and needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(schema.names, row)) for row in rows]

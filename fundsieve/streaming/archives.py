@@ -58,11 +58,13 @@ class ArchiveIngest(StreamJob):
         return self.store.read()
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the recorded responses into a store, and tell which one each archive ended with."""
     job = partial(ArchiveIngest, plan=holdings_plan(load(spark, data_dir, "fetch_sources")))
     return (
-        replay(load(spark, data_dir, "archive_responses"), job)
+        replay(load(spark, data_dir, "archive_responses"), job, output)
         .groupBy(*_RESPONSE_KEY)
         .agg(
             F.count("*").alias("n_rows"),

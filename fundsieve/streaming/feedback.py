@@ -92,11 +92,13 @@ class Conversions(StreamJob):
         return self.spark.read.schema(self.stream.schema).parquet(self._path)
 
 
-def stream_feedback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feedback_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily feedback counts per fund after all events, redelivered or late, have arrived."""
-    return replay(load(spark, data_dir, "fund_feedback"), FeedbackCounts)
+    return replay(load(spark, data_dir, "fund_feedback"), FeedbackCounts, output)
 
 
-def stream_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The investments matched to the showings before them, after all events have arrived."""
-    return replay(load(spark, data_dir, "fund_feedback"), Conversions)
+    return replay(load(spark, data_dir, "fund_feedback"), Conversions, output)

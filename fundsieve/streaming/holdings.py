@@ -82,11 +82,11 @@ class LiveRankings(StreamJob):
         return self._model.subtotals(lines, also_by=[REPORT_DATE, FILING])
 
 
-def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly feature table after all holdings have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_holdings"), LiveFeatures)
+    return replay(load(spark, data_dir, "fund_holdings"), LiveFeatures, output)
 
 
-def stream_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rankings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly rankings after all new, late and corrected filings have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_holdings"), LiveRankings)
+    return replay(load(spark, data_dir, "fund_holdings"), LiveRankings, output)

@@ -114,7 +114,10 @@ class BatchLog:
 
 
 def replay(
-    table: DataFrame, build_job: Callable[[DataFrame, str], StreamJob], n_deliveries: int = 3
+    table: DataFrame,
+    build_job: Callable[[DataFrame, str], StreamJob],
+    folder: str | None = None,
+    n_deliveries: int = 3,
 ) -> DataFrame:
     """Feed a stored table through a job in a new folder, and return the job's final table.
 
@@ -122,7 +125,7 @@ def replay(
     job starts again from its checkpoint and stops once it has caught up, as under a scheduler.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = folder or new_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
     dealt.write.partitionBy("delivery").parquet(waiting)

@@ -34,7 +34,8 @@ class LatestQuotes(StreamJob):
 
     def apply(self, quotes: DataFrame, _batch_id: int) -> None:
         """Merge a batch of typed quotes into the rows of their funds."""
-        arrived, seen = materialize_measuring(self._fund_rows(quotes), shards=F.collect_set("shard"))
+        by_fund = self._fund_rows(quotes)
+        arrived, seen = materialize_measuring(by_fund, shards=F.collect_set("shard"))
 
         def resolve(stored: DataFrame) -> DataFrame:
             return self._fund_rows(stored.unionByName(arrived).select(FUND, F.inline("days")))
@@ -86,11 +87,13 @@ class WeeklyFlows(AggregateJob):
         super().__init__(weekly_flows(stream), folder, entity=FUND, day="week_start")
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each fund's latest price and daily return after all quotes have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_quotes"), LatestQuotes)
+    return replay(load(spark, data_dir, "fund_quotes"), LatestQuotes, output)
 
 
-def stream_weekly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly money flows per fund after all quotes have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_quotes"), WeeklyFlows)
+    return replay(load(spark, data_dir, "fund_quotes"), WeeklyFlows, output)

@@ -8,9 +8,8 @@ from dataclasses import dataclass, field
 
 import pyarrow.parquet as pq
 
-MISSING = {"", "#N/A N/A"} | set(
-    "NA N/A n/a NULL null NaN nan -NaN -nan None <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()
-)
+MISSING = {"", "#N/A N/A", *"NA N/A n/a NULL null NaN nan -NaN -nan None <NA> #NA #N/A".split()}
+MISSING |= {"1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
 _FIELD = re.compile(r'"((?:[^"]|"")*+)("?)|[^;\r\n]*')
 _LINE_END = re.compile(r"\r\n|\r|\n|\Z")
 _NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
@@ -45,7 +44,8 @@ class ModelArchive:
         return self.source_id, self.period
 
     def members(self, choose=max) -> list[ModelMember]:
-        return self.responses.get(choose(self.responses, default=None), [ModelMember("no_response")])
+        chosen = choose(self.responses, default=None)
+        return self.responses.get(chosen, [ModelMember("no_response")])
 
     @property
     def first(self) -> ModelMember:

@@ -71,7 +71,7 @@ def _amount(dice: random.Random) -> str | None:
 def _holdings(dice: random.Random) -> Iterator[dict]:
     for fund in FUNDS:
         for period in dice.sample(MONTHS, 4):
-            month = _mostly(dice, period, *MONTHS)
+            day = f"2025-{_mostly(dice, period, *MONTHS)[4:]}-28"
             size = _mostly(dice, str(dice.randrange(1, 9) * 1000), "-1", "-5", "0", "N/D", None)
             name = _mostly(dice, f"Fund {fund}", *_NAMES)
             for _ in range(dice.choice([1, 2, 5, 9, 14])):
@@ -83,7 +83,7 @@ def _holdings(dice: random.Random) -> Iterator[dict]:
                     "Cotas de Fundos" if holds_fund else dice.choice(_CLASSES),
                     dice.choice(["S", "N", "N", "s", None]),
                     denom_social=_mostly(dice, name, *_NAMES),
-                    dt_comptc=_mostly(dice, f"2025-{month[4:]}-28", "2025-02-30", "2025-03-1", None),
+                    dt_comptc=_mostly(dice, day, "2025-02-30", "2025-03-1", None),
                     id_doc=_mostly(dice, "9", "10", "009", "8", "1" * 19, "-3", None),
                     vl_patrim_liq=size,
                     qt_pos_final=_amount(dice),
@@ -186,7 +186,8 @@ def _member(dice: random.Random) -> str:
     """CSV text with a drifting header and deliberately corrupted records."""
     header = list(HOLDINGS_HEADER)
     header = dice.choice([header, header[::-1], header[1:], [*header, "period", "a.b", "cd_ativo"]])
-    odd = ["NA", '""', '"N/A"', '"a;""b""\r\nc"', 'in"side', " ", "\x85", '"x"y', '"open', "x" * 131073]
+    odd = ["NA", '""', '"N/A"', '"a;""b""\r\nc"', 'in"side', " ", "\x85", '"x"y', '"open']
+    odd.append("x" * 131073)
     records = [header]
     for _ in range(dice.randrange(8)):
         values = {"CNPJ_FUNDO_CLASSE": dice.choice("PQRST"), "DENOM_SOCIAL": "Fundo É"}

@@ -1,9 +1,10 @@
 """Comparing tables as multisets of rows, with a tolerance for doubles."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from fundsieve.sources.catalog import SCHEMAS, table_path
@@ -11,6 +12,16 @@ from fundsieve.sources.catalog import SCHEMAS, table_path
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def of_jobs(*jobs: Callable) -> pytest.MarkDecorator:
+    """Run a test on the ``result`` of each of these ready-made jobs."""
+    return pytest.mark.parametrize("job", jobs)
+
+
+def on_folders(*fixtures: str) -> pytest.MarkDecorator:
+    """Run a test with each of these fixtures as its ``data_dir``."""
+    return pytest.mark.parametrize("folder", fixtures, scope="module")
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table."""
     connection = duckdb.connect()

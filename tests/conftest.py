@@ -1,9 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from fundsieve.scratch import materialize
 from fundsieve.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -41,6 +43,33 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def data_dir(request, folder):
+    """The data folder of a test that is parametrised with the name of a ``folder`` fixture."""
+    return request.getfixturevalue(folder)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(spark, request):
+    """Runs the jobs of a module's tests side by side, since each leaves most cores idle."""
+
+    def run(job, path):
+        return materialize(job(spark, path))
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    wanted = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    paths = {each["folder"]: request.getfixturevalue(each["folder"]) for each in wanted}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(w["job"], w["folder"]): pool.submit(run, w["job"], paths[w["folder"]]) for w in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, job, folder):
+    """What a job returns, for a test that is parametrised with ``job`` and ``folder``."""
+    return started_jobs[job, folder].result()
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Keep small data spread over many partitions, and join it without automatic broadcasts."""

@@ -14,12 +14,9 @@ from fundsieve.standard import HOLDINGS_HEADER
 from fundsieve.streaming.archives import stream_archive_ingest
 from tests.archive_model import model_archives
 from tests.builders import catalog_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, of_jobs, on_folders
 
-
-@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+pytestmark = on_folders("small_dir", "awkward_dir")
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +45,14 @@ def rankings(spark, holdings, tmp_path_factory):
     return run_on_holdings(table, str(tmp_path_factory.mktemp("expected"))).collect()
 
 
-def test_ingest_holdings(spark, data_dir, holdings):
+@of_jobs(recorded_feeds.ingest_holdings)
+def test_ingest_holdings(result, holdings):
     expected = [tuple(row.values()) for row in holdings]
-    assert_rows(recorded_feeds.ingest_holdings(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_ingest_all_datasets(spark, data_dir, archives):
+@of_jobs(recorded_feeds.ingest_all_datasets)
+def test_ingest_all_datasets(result, archives):
     names, records, expected = defaultdict(set), defaultdict(list), []
     for archive in archives:
         names[archive.dataset].update(archive.first.header)
@@ -62,10 +61,11 @@ def test_ingest_all_datasets(spark, data_dir, archives):
         for name in names[dataset] if rows else ():
             values = [row[name] for row in rows if name in row]
             expected.append((dataset, period, name, len(rows), len(values), len("".join(values))))
-    assert_rows(recorded_feeds.ingest_all_datasets(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_ingest_every_member(spark, data_dir, portfolios):
+@of_jobs(recorded_feeds.ingest_every_member)
+def test_ingest_every_member(result, portfolios):
     expected = []
     for archive in portfolios:
         for member in archive.members():
@@ -74,10 +74,11 @@ def test_ingest_every_member(spark, data_dir, portfolios):
                 place = member.number, member.name, member is archive.first
                 contents = len(member.records), len(funds), member.total()
                 expected.append((*archive.key, *place, *contents))
-    assert_rows(recorded_feeds.ingest_every_member(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_backfill_periods(spark, data_dir, portfolios):
+@of_jobs(recorded_feeds.backfill_periods)
+def test_backfill_periods(result, portfolios):
     expected = {}
     for choose, stamp, since in [(min, "2026-01-09", ""), (max, "2026-01-12", "202504")]:
         for archive in portfolios:
@@ -85,26 +86,29 @@ def test_backfill_periods(spark, data_dir, portfolios):
             if member.records and archive.period >= since:
                 contents = n * len(member.records), n * member.total()
                 expected[archive.key] = (*archive.key, stamp, *contents)
-    assert_rows(recorded_feeds.backfill_periods(spark, data_dir), expected.values())
+    assert_rows(result, expected.values())
 
 
-def test_archive_status(spark, data_dir, archives):
+@of_jobs(archive_status)
+def test_archive_status(result, archives):
     expected = []
     for archive in archives:
         member, response_id = archive.first, max(archive.responses, default=None)
         counts = (len(member.records), len(member.rejected)) if member.name else (None, None)
         outcome = member.status, response_id, member.name, *counts
         expected.append((*archive.key, archive.dataset, *outcome))
-    assert_rows(archive_status(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_rejected_records(spark, data_dir, archives):
+@of_jobs(rejected_records)
+def test_rejected_records(result, archives):
     expected = [(*archive.key, *fault) for archive in archives for fault in archive.first.rejected]
     assert expected
-    assert_rows(rejected_records(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_header_drift(spark, data_dir, archives):
+@of_jobs(header_drift)
+def test_header_drift(result, archives):
     expected = []
     for earlier, later in pairwise(archive for archive in archives if archive.first.header):
         old, new = ({n: i for i, n in enumerate(a.first.header, 1)} for a in (earlier, later))
@@ -113,28 +117,31 @@ def test_header_drift(spark, data_dir, archives):
                 change = "added" if name not in old else "removed" if name not in new else "moved"
                 places = old.get(name), new.get(name)
                 expected.append((*later.key, name, earlier.period, change, *places))
-    assert_rows(header_drift(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_stream_archive_ingest(spark, data_dir, portfolios):
+@of_jobs(stream_archive_ingest)
+def test_stream_archive_ingest(result, portfolios):
     expected = {
         archive.key: (*archive.key, response_id, len(member.records), member.total())
         for archive in portfolios
         for response_id, (member, *_) in archive.responses.items()
         if member.records
     }
-    assert_rows(stream_archive_ingest(spark, data_dir), expected.values())
+    assert_rows(result, expected.values())
 
 
-def test_archives_to_rankings(spark, data_dir, rankings):
-    assert_rows(archives_to_rankings(spark, data_dir), rankings)
+@of_jobs(archives_to_rankings)
+def test_archives_to_rankings(result, rankings):
+    assert_rows(result, rankings)
 
 
-def test_resume_stopped_run(spark, data_dir, holdings, rankings):
+@of_jobs(resume_stopped_run)
+def test_resume_stopped_run(result, holdings, rankings):
     n_lines, n_funds = len(holdings), len(rankings)
     n_ranked = sum(row.rank_conservative > 0 for row in rankings)
     assert_rows(
-        resume_stopped_run(spark, data_dir),
+        result,
         [
             (1, "ingest", "done", n_lines, None),
             (1, "features", "done", n_funds, None),

@@ -1,19 +1,11 @@
 """Every job that has a SQL definition returns exactly what that says."""
 
-import pytest
-
 from fundsieve.definitions import defined_names, definition
 from fundsieve.jobs import ready_made_jobs
-from tests.compare import assert_matches_sql
-
-DEFINED_JOBS = [name for name in ready_made_jobs() if name in defined_names()]
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, small_dir, name):
-    assert_matches_sql(ready_made_jobs()[name](spark, small_dir), small_dir, definition(name))
+from tests.compare import assert_matches_sql, of_jobs, on_folders
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(ready_made_jobs()[name](spark, awkward_dir), awkward_dir, definition(name))
+@of_jobs(*(job for name, job in ready_made_jobs().items() if name in defined_names()))
+@on_folders("small_dir", "awkward_dir")
+def test_job_matches_its_definition(job, data_dir, result):
+    assert_matches_sql(result, data_dir, definition(job.__name__))

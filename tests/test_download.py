@@ -41,7 +41,9 @@ def not_found(url, timeout):
         (lambda url, timeout: Answer(b"0123456789"), -1, "Not finished"),
     ],
 )
-def test_error_statuses_cut_answers_and_slow_hosts_fail(tmp_path, monkeypatch, host, timeout, error):
+def test_error_statuses_cut_answers_and_slow_hosts_fail(
+    tmp_path, monkeypatch, host, timeout, error
+):
     monkeypatch.setattr(downloads, "urlopen", host)
     outcome = downloads.land("https://host.example/a.zip", f"file:{tmp_path}/a.zip", timeout)
     assert error in outcome.error and not list(tmp_path.iterdir())

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from fundsieve.definitions import definition
 from fundsieve.portfolios import estimates
 from fundsieve.rankings.standings import approx_score_percentiles, estimated_percentile
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_rows, of_jobs, on_folders, sql_rows
 
-
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_both_folders = on_folders("medium_dir", "awkward_dir")
 
 
 def assert_counts_close(estimated, exact, error: float) -> None:
@@ -24,35 +21,41 @@ def assert_counts_close(estimated, exact, error: float) -> None:
         assert found[row[:2]] == pytest.approx(row[2:], rel=error)
 
 
-def test_diversification(spark, data_dir):
+@of_jobs(estimates.approx_diversification)
+@on_both_folders
+def test_diversification(result, data_dir):
     exact = """
         SELECT cnpj_fundo_classe, period, count(*), count(DISTINCT cd_ativo),
             count(DISTINCT cpf_cnpj_emissor)
         FROM fund_holdings WHERE cnpj_fundo_classe IS NOT NULL GROUP BY ALL
     """
-    estimated = estimates.approx_diversification(spark, data_dir)
+    estimated = result
     assert_counts_close(estimated, sql_rows(data_dir, exact), 0.05)
 
 
-def test_issuer_reach(spark, data_dir):
+@of_jobs(estimates.approx_issuer_reach)
+@on_both_folders
+def test_issuer_reach(result, data_dir):
     exact = """
         SELECT DISTINCT cpf_cnpj_emissor, period,
             count(DISTINCT cnpj_fundo_classe) OVER (PARTITION BY cpf_cnpj_emissor, period),
             count(DISTINCT cnpj_fundo_classe) OVER (PARTITION BY cpf_cnpj_emissor ORDER BY period)
         FROM fund_holdings WHERE cnpj_fundo_classe IS NOT NULL AND cpf_cnpj_emissor IS NOT NULL
     """
-    estimated = estimates.approx_issuer_reach(spark, data_dir)
+    estimated = result
     assert_counts_close(estimated, sql_rows(data_dir, exact), 0.05)
 
 
-def test_position_quantiles(spark, data_dir):
+@of_jobs(estimates.approx_position_quantiles)
+@on_both_folders
+def test_position_quantiles(result, data_dir):
     exact = f"""
         SELECT period, tp_aplic, list(vl_merc_pos_final::DOUBLE ORDER BY value)
         FROM ({definition("parsed_holdings")})
         WHERE value IS NOT NULL AND tp_aplic IS NOT NULL GROUP BY ALL
     """
     groups = {row[:2]: row[2] for row in sql_rows(data_dir, exact)}
-    rows = estimates.approx_position_quantiles(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([row[:3] for row in rows], [(*key, len(values)) for key, values in groups.items()])
     for period, asset_class, n, *quantiles in rows:
         values = groups[period, asset_class]
@@ -61,9 +64,12 @@ def test_position_quantiles(spark, data_dir):
             assert bisect_right(values, estimate) >= (q - 0.001) * n - 1
 
 
-def test_score_percentiles(spark, data_dir):
-    rows = approx_score_percentiles(spark, data_dir).collect()
-    exact = f"SELECT cnpj_fundo_classe, period, score_balanced FROM ({definition('rankings_monthly')})"
+@of_jobs(approx_score_percentiles)
+@on_both_folders
+def test_score_percentiles(result, data_dir):
+    rows = result.collect()
+    rankings = definition("rankings_monthly")
+    exact = f"SELECT cnpj_fundo_classe, period, score_balanced FROM ({rankings})"
     assert_rows([row[:3] for row in rows], sql_rows(data_dir, exact))
     assert all((row.score_balanced is None) == (row.percentile is None) for row in rows)
     scores, percentiles = zip(*sorted((round(s, 9), p) for *_, s, p in rows if s is not None))

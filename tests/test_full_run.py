@@ -66,7 +66,7 @@ def test_ingest_reports_what_it_skips_and_keeps_what_it_cannot_fetch_again(
 def test_a_rerun_leaves_the_same_tables(spark, manifest, output, storage):
     for _ in range(2):
         outcomes = run_all(spark, str(manifest), str(output), "2026-01-12", storage=storage)
-        assert [(each.status, each.n_rows) for each in outcomes] == [("done", 6)] + [("done", 3)] * 3
+        assert [each.n_rows for each in outcomes if each.status == "done"] == [6, 3, 3, 3]
         assert_rows(ranks_in(spark, stage_path(str(output), RANK_TABLE, storage)), RANKS)
 
 

@@ -33,7 +33,8 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 def test_only_real_iso_days_are_dates(spark):
     others = ["2025-02-29", "31/01/2025", "2025-1-05", "2025-01-05 ", "0000-01-01", "2025", None]
-    assert_maps(spark, parse_day, {"2024-02-29": datetime.date(2024, 2, 29)} | dict.fromkeys(others))
+    leap_day = {"2024-02-29": datetime.date(2024, 2, 29)}
+    assert_maps(spark, parse_day, leap_day | dict.fromkeys(others))
 
 
 def test_serial_numbers_have_at_most_eighteen_digits(spark):

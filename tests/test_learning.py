@@ -16,18 +16,16 @@ from fundsieve.manifest import load_manifest
 from fundsieve.recommend.questionnaire import investor_weights
 from fundsieve.standard import CRITERIA
 from tests.builders import answers, catalog_table, line
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_rows, of_jobs, on_folders, sql_rows
 
 LABELLED_SHOWINGS = f"""
-    SELECT *, (event_id IN (SELECT shown_id FROM ({definition("stream_conversions")})))::INT AS label
+    SELECT *,
+        (event_id IN (SELECT shown_id FROM ({definition("stream_conversions")})))::INT AS label
     FROM ({definition("traceable_events")}) WHERE event_kind = 'shown'
 """
 HELD_OUT = "make_timestamp(micros) >= '2025-10-01'"
 
-
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_both_folders = on_folders("medium_dir", "awkward_dir")
 
 
 @pytest.fixture
@@ -42,7 +40,9 @@ def area_under_roc(rows) -> float:
     return (ranks.mean() - (n_positive + 1) / 2) / (len(frame) - n_positive)
 
 
-def test_sharpe_forecast(spark, data_dir, has_signal):
+@of_jobs(forecast_sharpe)
+@on_both_folders
+def test_sharpe_forecast(result, data_dir, has_signal):
     examples = f"""
         WITH months AS ({definition("monthly_sharpe")})
         SELECT now.cnpj_fundo_classe, now.quote_month, next.sharpe
@@ -51,7 +51,7 @@ def test_sharpe_forecast(spark, data_dir, has_signal):
                 = strptime(now.quote_month, '%Y%m') + INTERVAL 1 MONTH
         WHERE now.sharpe IS NOT NULL AND now.quote_month >= '202509'
     """
-    rows = forecast_sharpe(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([row[:3] for row in rows], sql_rows(data_dir, examples))
     frame = pd.DataFrame([row.asDict() for row in rows])
     by_month = frame.groupby("quote_month").predicted_sharpe
@@ -61,14 +61,16 @@ def test_sharpe_forecast(spark, data_dir, has_signal):
     assert not has_signal or frame.predicted_sharpe.corr(frame.next_sharpe) > 0.4
 
 
-def test_fixed_income_classifier(spark, data_dir, has_signal):
+@of_jobs(classify_fixed_income)
+@on_both_folders
+def test_fixed_income_classifier(result, data_dir, has_signal):
     examples = f"""
         SELECT DISTINCT cnpj_fundo_classe, period, (lower(trim(classe)) = 'renda fixa')::INT
         FROM fund_holdings
         LEFT JOIN ({definition("latest_sheets")}) USING (cnpj_fundo_classe, period)
         WHERE cnpj_fundo_classe IS NOT NULL AND period > '202509'
     """
-    rows = classify_fixed_income(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([row[:3] for row in rows], sql_rows(data_dir, examples))
     assert all(0 <= row.probability <= 1 for row in rows)
     assert not has_signal or area_under_roc(rows) > 0.85
@@ -84,12 +86,14 @@ def test_the_classifier_copes_with_one_label_or_none(spark, tmp_path, classe, ch
     assert row.probability == pytest.approx(chance, abs=0.01)
 
 
-def test_reranker(spark, data_dir, has_signal):
+@of_jobs(learned_reranker)
+@on_both_folders
+def test_reranker(result, data_dir, has_signal):
     examples = f"""
         SELECT event_id, investor_id, cnpj_fundo_classe, label
         FROM ({LABELLED_SHOWINGS}) WHERE {HELD_OUT}
     """
-    rows = learned_reranker(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([row[:4] for row in rows], sql_rows(data_dir, examples))
     assert all(0 <= row.probability <= 1 for row in rows)
     assert not has_signal or area_under_roc(rows) > 0.66
@@ -107,15 +111,18 @@ def penalised_logistic_optimum(inputs: np.ndarray, labels: np.ndarray) -> np.nda
     return weights
 
 
-def test_learned_profile_weights_are_the_optimum(spark, data_dir):
+@of_jobs(learn_profile_weights)
+@on_both_folders
+def test_learned_profile_weights_are_the_optimum(result, data_dir):
     examples = f"""
-        SELECT profile, list([{", ".join(CRITERIA)}] ORDER BY event_id), list(label ORDER BY event_id)
+        SELECT profile, list([{", ".join(CRITERIA)}] ORDER BY event_id),
+            list(label ORDER BY event_id)
         FROM ({LABELLED_SHOWINGS}) JOIN ({definition("rankings_monthly")}) USING (cnpj_fundo_classe)
         WHERE period = strftime(make_timestamp(micros) - INTERVAL 1 MONTH, '%Y%m')
             AND rank_balanced > 0 AND profile IN ('conservative', 'balanced', 'institutional')
         GROUP BY profile
     """
-    found = {row[:2]: row[2:] for row in learn_profile_weights(spark, data_dir).collect()}
+    found = {row[:2]: row[2:] for row in result.collect()}
     assert len(found) == 21
     for profile, inputs, labels in sql_rows(data_dir, examples):
         optimum = penalised_logistic_optimum(np.array(inputs), np.array(labels))
@@ -124,7 +131,9 @@ def test_learned_profile_weights_are_the_optimum(spark, data_dir):
             assert found[profile, term] == pytest.approx(expected, abs=2e-4)
 
 
-def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, has_signal):
+@of_jobs(recommend_from_choices)
+@on_both_folders
+def test_recommendations_are_new_complete_and_beat_popularity(result, data_dir, has_signal):
     pairs = f"SELECT investor_id, cnpj_fundo_classe FROM ({definition('traceable_events')}) WHERE"
     earlier = f"{pairs} event_kind IN ('opened', 'invested') AND NOT {HELD_OUT}"
     chosen = set(sql_rows(data_dir, earlier))
@@ -133,7 +142,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, h
     by_popularity = sorted(popularity, key=lambda fund: (-popularity[fund], fund))
 
     lists = defaultdict(list)
-    for investor, *entry in sorted(recommend_from_choices(spark, data_dir).collect()):
+    for investor, *entry in sorted(result.collect()):
         lists[investor].append(entry)
     assert lists.keys() == {investor for investor, _ in chosen}
     hits = popular_hits = 0
@@ -148,13 +157,15 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, h
     assert not has_signal or hits > 2 * popular_hits
 
 
-def test_segments_are_tight_and_numbered_by_their_first_investor(spark, data_dir, has_signal):
+@of_jobs(investor_segments)
+@on_both_folders
+def test_segments_are_tight_and_numbered_by_their_first_investor(result, data_dir, has_signal):
     weights = f"""
         SELECT investor_id, list(weight ORDER BY metric)
         FROM ({definition("questionnaire_weights")}) GROUP BY 1 ORDER BY 1
     """
     ids, points = zip(*sql_rows(data_dir, weights))
-    found, segments, distances = zip(*sorted(investor_segments(spark, data_dir).collect()))
+    found, segments, distances = zip(*sorted(result.collect()))
     assert found == ids and list(dict.fromkeys(segments)) == [1, 2, 3]
 
     points, own = np.array(points), np.array(segments) - 1

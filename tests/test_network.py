@@ -14,7 +14,7 @@ from fundsieve.operators.absorption import absorbed_share
 from fundsieve.operators.components import component_roots
 from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import literal_table
-from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, of_jobs, on_folders, sql_rows
 
 
 def solved_shares(parts: list[tuple]) -> dict[tuple, tuple[float, float]]:
@@ -71,16 +71,16 @@ def test_lookthrough_is_the_same_whichever_funds_count_as_hubs(spark, awkward_di
     assert_matches_sql(found, awkward_dir, definition("lookthrough_concentration"))
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_indirect_credit_exposure(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@of_jobs(indirect_credit_exposure)
+@on_folders("small_dir", "awkward_dir")
+def test_indirect_credit_exposure(result, data_dir):
     parts = f"""
         SELECT period, cnpj_fundo_classe, if(tp_aplic = 'Cotas de Fundos', cpf_cnpj_emissor, NULL),
             value::DOUBLE, if(is_credit, value, 0)::DOUBLE
         FROM ({definition("parsed_holdings")}) WHERE value > 0 AND cnpj_fundo_classe IS NOT NULL
     """
     expected = solved_shares(sql_rows(data_dir, parts))
-    rows = indirect_credit_exposure(spark, data_dir).collect()
+    rows = result.collect()
     assert sorted((row.period, row.cnpj_fundo_classe) for row in rows) == sorted(expected)
     for fund, period, direct, full in rows:
         assert (direct, full) == pytest.approx(expected[period, fund], abs=1e-7)

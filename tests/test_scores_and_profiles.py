@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from fundsieve.manifest import ProfileSpec, ScoreSpec, parse_profiles
+from fundsieve.manifest import Manifest, ProfileSpec, ScoreSpec, parse_profiles
 from fundsieve.operators.profiles import add_profile_ranks, best_ranked, normalize_profiles
 from fundsieve.operators.scores import add_scores
+from fundsieve.plans.stages import rank_by_manifest
 from fundsieve.sources.tables import literal_table
 from tests.compare import assert_rows
 
@@ -102,3 +103,11 @@ def test_profiles_whose_weights_cancel_cannot_be_normalized(caplog):
     scaled, refused = normalize_profiles(profiles, ["a", "b"])
     assert scaled == [ProfileSpec("big", (("a", 0.75), ("b", 0.25)))]
     assert refused == [profiles[1]] and "hedge" in caplog.text
+
+
+def test_a_manifest_can_fill_gaps_and_normalize_weights(scores):
+    options = {"fill_missing": True, "normalize_weights": True}
+    manifest = Manifest.from_document({"profile": {"calm": {"size": 1, "spread": 3}}, **options})
+    ranked = rank_by_manifest(scores, manifest)
+    assert column_by_fund(ranked, "score_calm") == pytest.approx([0.625, 0.65, 0.975, 6.75, 0.65])
+    assert column_by_fund(ranked, "rank_calm") == [4, 3, 2, 1, 3]
