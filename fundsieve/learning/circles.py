@@ -87,7 +87,7 @@ def circle_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
         .join(market, FUND)
         .select("circle", FUND, (F.col("affinity") + F.col("interest")).alias("affinity"))
     )
-    both = in_circles.unionByName(market, allowMissingColumns=True)
+    both = materialize(in_circles.unionByName(market, allowMissingColumns=True))
     lists = with_position(both, ["circle"], [F.desc("affinity"), FUND])
 
     wanted = _positions_to_read(chosen, k)

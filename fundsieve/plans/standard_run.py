@@ -1,5 +1,7 @@
 """The standard model on stored holdings, stage by stage through files, and views of its result."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.columns import PERIOD
@@ -20,61 +22,71 @@ from fundsieve.plans.stages import (
 from fundsieve.scratch import materialize, new_folder
 from fundsieve.sources.catalog import load
 from fundsieve.sources.datasets import dataset_path
-from fundsieve.sources.tables import write_partitions
+from fundsieve.sources.tables import write_partitions, write_table
 from fundsieve.standard import CRITERIA, HOLDINGS, STANDARD_MODEL
 
 _KEYS = STANDARD_MODEL.group_keys
-_WRITERS = {FEATURE_TABLE: write_features, SCORE_TABLE: write_scores, RANK_TABLE: write_ranks}
 
 
 def run_on_holdings(
-    holdings: DataFrame, output: str, up_to: str = RANK_TABLE, storage: str = "parquet"
+    holdings: DataFrame,
+    output: str,
+    up_to: str = RANK_TABLE,
+    storage: str = "parquet",
+    keep_holdings: bool = False,
 ) -> DataFrame:
-    """Store holdings by period in ``output``, and run the stages until one writes ``up_to``."""
-    spark, source = holdings.sparkSession, output
-    write_partitions(holdings, dataset_path(output, HOLDINGS), [PERIOD], storage)
-    for table, write in _WRITERS.items():
-        target = stage_path(output, table, storage)
-        write(spark, source, STANDARD_MODEL, target)
-        source = target
-        if table == up_to:
-            break
-    return read_stage(spark, source, STANDARD_MODEL)
+    """Write the stage tables into ``output`` as far as ``up_to``, and return that one as stored.
+
+    With ``keep_holdings``, the holdings are first stored there by period and read from that copy.
+    """
+    spark, path = holdings.sparkSession, partial(stage_path, output, storage=storage)
+    if keep_holdings:
+        write_partitions(holdings, dataset_path(output, HOLDINGS), [PERIOD], storage)
+        write_features(spark, output, STANDARD_MODEL, path(FEATURE_TABLE))
+    else:
+        write_table(_features(holdings), path(FEATURE_TABLE))
+    if up_to != FEATURE_TABLE:
+        write_scores(spark, path(FEATURE_TABLE), STANDARD_MODEL, path(SCORE_TABLE))
+    if up_to == RANK_TABLE:
+        write_ranks(spark, path(SCORE_TABLE), STANDARD_MODEL, path(RANK_TABLE))
+    return read_stage(spark, path(up_to), STANDARD_MODEL)
 
 
 def standard_scores(holdings: DataFrame) -> DataFrame:
     """The standard features and scores, without keeping any stage table."""
-    features = compute_features(holdings, _KEYS, STANDARD_MODEL.features[HOLDINGS])
-    return add_scores(materialize(features), STANDARD_MODEL.scores, STANDARD_MODEL.cross_section)
+    features = materialize(_features(holdings))
+    return add_scores(features, STANDARD_MODEL.scores, STANDARD_MODEL.cross_section)
 
 
-def _run(
-    spark: SparkSession, data_dir: str, output: str | None, up_to: str, storage: str = "parquet"
-) -> DataFrame:
+def _features(holdings: DataFrame) -> DataFrame:
+    return compute_features(holdings, _KEYS, STANDARD_MODEL.features[HOLDINGS])
+
+
+def _run(spark: SparkSession, data_dir: str, output: str | None, **options) -> DataFrame:
     holdings = load(spark, data_dir, "fund_holdings")
-    return run_on_holdings(holdings, output or new_folder(spark, "standard_run"), up_to, storage)
+    return run_on_holdings(holdings, output or new_folder(spark, "standard_run"), **options)
 
 
 def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Size, diversification, credit, related-party and concentration per fund and fetch date."""
-    return _run(spark, data_dir, output, FEATURE_TABLE)
+    return _run(spark, data_dir, output, up_to=FEATURE_TABLE, keep_holdings=True)
 
 
 def score_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature table with six scores, each standardised among the funds of one fetch date."""
-    return _run(spark, data_dir, output, SCORE_TABLE)
+    return _run(spark, data_dir, output, up_to=SCORE_TABLE)
 
 
 def rank_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scored table with a weighted score and an overall rank for each standard profile."""
-    return _run(spark, data_dir, output, RANK_TABLE)
+    return _run(spark, data_dir, output)
 
 
 def rankings_through_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """``rank_profiles`` with the holdings and every stage stored as CSV; the result is the same."""
-    return _run(spark, data_dir, output, RANK_TABLE, "csv")
+    return _run(spark, data_dir, output, storage="csv", keep_holdings=True)
 
 
 def score_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a year of partitions from one task without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Stream batches and loops repeat more plans than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide models slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
