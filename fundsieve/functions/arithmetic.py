@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundsieve.functions.names import as_column
 from fundsieve.functions.parsing import nan_to_null
 
 # Added to a standard deviation, so that a constant group does not divide by zero.
@@ -68,6 +69,8 @@ def weighted_sum(terms: Iterable[tuple[Column, Column | float]]) -> Column:
     return sum((value * weight for value, weight in terms), F.lit(0.0))
 
 
-def comparable(score: Column | str) -> Column:
-    """A score as it is compared with other scores."""
-    return F.round(score, TIE_DECIMALS)
+def comparable(score: Column | str, decimals: int | None = TIE_DECIMALS) -> Column:
+    """A score as it is compared with other scores: rounded, unless ``decimals`` is ``None``."""
+    score = as_column(score)
+    # Spark's ``round`` goes through a BigDecimal for every value.
+    return score if decimals is None else F.rint(score * 10.0**decimals) / 10.0**decimals

@@ -6,11 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """The names in a form that Spark takes literally, even if they hold dots or backticks."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def column(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.expr(*quoted([name]))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """``column`` for each name."""
-    return [column(name) for name in names]
+def as_column(value: Column | str) -> Column:
+    """An expression as it is, or the ``column`` of a name."""
+    return column(value) if isinstance(value, str) else value

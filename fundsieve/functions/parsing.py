@@ -5,9 +5,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
-from fundsieve.functions.names import column
+from fundsieve.functions.names import as_column, column
 
 # Spark's casts alone are too lenient: they accept "7.00D", "NaN", "0x1p3" and "2025-1".
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -15,13 +15,9 @@ _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SERIAL_NUMBER = r"\A[0-9]{1,18}\z"
 
 
-def _as_column(text: Column | str) -> Column:
-    return column(text) if isinstance(text, str) else text
-
-
 def parse_number(text: Column | str) -> Column:
     """Finite decimal text, with an optional sign, point, exponent and outer spaces, as a double."""
-    text = _as_column(text)
+    text = as_column(text)
     number = text.try_cast("double")
     checked = F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
     # A shortcut past the regex for nearly all values: short text that starts with no blank still
@@ -33,26 +29,27 @@ def parse_number(text: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """A real day written exactly ``yyyy-MM-dd``, as a date."""
-    text = _as_column(text)
+    text = as_column(text)
     return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
 def parse_serial_number(text: Column | str) -> Column:
     """One to eighteen digits, as a bigint."""
-    text = _as_column(text)
+    text = as_column(text)
     return F.when(text.rlike(_SERIAL_NUMBER), text.try_cast("long"))
 
 
 def nan_to_null(value: Column) -> Column:
     """Treat NaN as missing; Spark would otherwise sort it above every number."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None))
 
 
 def numeric(df: DataFrame, name: str) -> Column:
     """A column of ``df`` as a double that is never NaN, whether it is stored as text or typed."""
-    if isinstance(df.schema[name].dataType, StringType):
-        return parse_number(name)
-    return nan_to_null(column(name).cast("double"))
+    data_type, value = df.schema[name].dataType, column(name)
+    if isinstance(data_type, StringType):
+        return parse_number(value)
+    return nan_to_null(value if isinstance(data_type, DoubleType) else value.cast("double"))
 
 
 def listed_flag(value: Column, listed: Iterable) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, INVESTOR
+from fundsieve.functions.arithmetic import comparable
 from fundsieve.functions.dates import micros_at
 from fundsieve.learning.choices import HOLD_OUT_FROM
 from fundsieve.operators.ordering import POSITION, top_per_group, with_position
@@ -49,7 +50,7 @@ def find_circles(pairs: DataFrame, n_passes: int = 3) -> DataFrame:
     for _ in range(n_passes - 1):
         interest = _circle_interest(pairs, members)
         sizes = interest.groupBy("circle").agg(F.sqrt(F.sum("interest")).alias("size"))
-        claim = F.struct(F.round(F.col("interest") / F.col("size"), 9), "circle", "interest")
+        claim = F.struct(comparable(F.col("interest") / F.col("size")), "circle", "interest")
         homes = interest.join(sizes, "circle").groupBy(FUND)
         labels = (
             homes.agg(F.max(claim).alias("home"), F.sum("interest").alias("whole"))
@@ -61,7 +62,7 @@ def find_circles(pairs: DataFrame, n_passes: int = 3) -> DataFrame:
 
 
 def _join_strongest(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    pull = F.round(F.sum(F.col("interest") * F.col("evidence")), 9).alias("pull")
+    pull = comparable(F.sum(F.col("interest") * F.col("evidence"))).alias("pull")
     pulls = pairs.join(labels, FUND).groupBy(INVESTOR, "circle").agg(pull)
     strongest = F.max(F.struct("pull", "circle"))["circle"].alias("circle")
     return materialize(pulls.groupBy(INVESTOR).agg(strongest))

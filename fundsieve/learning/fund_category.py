@@ -7,6 +7,7 @@ from fundsieve.columns import ASSET_CLASS, FUND_MONTH, PERIOD
 from fundsieve.learning.models import input_array, report_area_under_roc, with_probability
 from fundsieve.manifest import FeatureSpec
 from fundsieve.operators.features import compute_features
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.portfolios.identity import FIXED_INCOME, category, latest_sheets
 from fundsieve.scratch import materialize, new_folder
 from fundsieve.sources.catalog import load
@@ -17,7 +18,7 @@ _N_CLASSES = 16
 
 def common_classes(holdings: DataFrame) -> list[str]:
     """The asset classes with the most lines."""
-    uses = holdings.dropna(subset=ASSET_CLASS).groupBy(ASSET_CLASS).count()
+    uses = complete_rows(holdings, ASSET_CLASS).groupBy(ASSET_CLASS).count()
     return [row[ASSET_CLASS] for row in uses.orderBy(F.desc("count"), ASSET_CLASS).take(_N_CLASSES)]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.absorption import HUB_LINKS
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.portfolios.composition import long_positions
 from fundsieve.scratch import materialize, materialize_measuring
 from fundsieve.sources.catalog import load
@@ -54,7 +55,7 @@ def concentration_through_funds(
 
 
 def _direct_weights(holdings: DataFrame) -> DataFrame:
-    positions = long_positions(holdings.dropna(subset=ISSUER), ISSUER)
+    positions = long_positions(complete_rows(holdings, ISSUER), ISSUER)
     totals = positions.groupBy(*FUND_MONTH).agg(F.sum("value").alias("total"))
     as_issuers = totals.toDF(ISSUER, PERIOD, "own_total")
     return (

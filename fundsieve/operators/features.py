@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from fundsieve.functions.names import column, columns
+from fundsieve.functions.names import column, quoted
 from fundsieve.functions.parsing import nan_to_null, numeric
 from fundsieve.manifest import FeatureSpec, ManifestError
 from fundsieve.operators.methods import (
@@ -25,6 +25,7 @@ from fundsieve.operators.methods import (
     require_column,
 )
 from fundsieve.operators.ordering import GROUP_SIZE, POSITION, with_position
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.operators.rollup import Measure, Part, Rollup, exists_flag
 from fundsieve.scratch import materialize
 
@@ -52,7 +53,7 @@ def compute_features(
     for together in apart.values():
         computed = _compute_apart(rows, keys, together, methods)
         table = table.join(_adjusted(computed, together, methods), list(keys), "left")
-    return table.select(*columns([*keys, *(spec.name for spec in specs)]))
+    return table.select(*quoted([*keys, *(spec.name for spec in specs)]))
 
 
 def compute_feature_table(
@@ -121,8 +122,7 @@ def keyed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     floats = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
     spelling = {require_column(df, key): key for key in keys}
     cleaned = df.withColumns({name: nan_to_null(column(name)) for name in floats})
-    has_keys = reduce(lambda a, b: a & b, (key.isNotNull() for key in columns(keys)))
-    return cleaned.withColumnsRenamed(spelling).where(has_keys)
+    return complete_rows(cleaned.withColumnsRenamed(spelling), *keys)
 
 
 def rollup_of(rows: DataFrame, keys: Sequence[str], specs: Specs, methods: Methods) -> Rollup:
@@ -172,7 +172,7 @@ def _compute_apart(
     first = specs[0]
     if isinstance(methods[first.method], SortedMethod):
         value = F.col("_value")
-        numbers = rows.select(*columns(keys), numeric(rows, _source(rows, first)).alias("_value"))
+        numbers = rows.select(*quoted(keys), numeric(rows, _source(rows, first)).alias("_value"))
         rows = with_position(numbers.where(value.isNotNull()), keys, [value])
         inputs = {spec.name: (value, F.col(POSITION), F.col(GROUP_SIZE)) for spec in specs}
     elif isinstance(methods[first.method], AggregateMethod):
@@ -180,7 +180,7 @@ def _compute_apart(
     else:
         return _table_feature(rows, keys, first, methods)
     results = [_call(s, methods, *inputs[s.name], *s.args[1:]).alias(s.name) for s in specs]
-    return rows.groupBy(*columns(keys)).agg(*results)
+    return rows.groupBy(*quoted(keys)).agg(*results)
 
 
 def _table_feature(
@@ -192,7 +192,7 @@ def _table_feature(
         results = [spec.name]
     if len(results) != 1:
         raise ManifestError(f"Method {spec.method!r} must add one column to the keys: {results}.")
-    return table.select(*columns(keys), column(results[0]).alias(spec.name))
+    return table.select(*quoted(keys), column(results[0]).alias(spec.name))
 
 
 def _needs_whole_column(specs: Specs, methods: Methods) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_zero
-from fundsieve.functions.names import column, columns
+from fundsieve.functions.names import column, quoted
 from fundsieve.operators.reshape import melt, spread
 from fundsieve.scratch import materialize, materialize_measuring
 
@@ -36,7 +36,7 @@ class _Slices:
         order_by: Ordering,
         windowed: Callable[[WindowSpec], Mapping[str, Column]],
     ):
-        spark, keys = df.sparkSession, columns(partition_by)
+        spark, keys = df.sparkSession, quoted(partition_by)
         cores = spark.sparkContext.defaultParallelism
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
         # Ending the range key with the input partition lets one hot value span several slices.
@@ -239,7 +239,7 @@ def top_per_group(
     """
     pushed_down = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k <= pushed_down:
-        order = Window.partitionBy(*columns(partition_by)).orderBy(*order_by)
+        order = Window.partitionBy(*quoted(partition_by)).orderBy(*order_by)
         numbered = df.withColumn(place, F.row_number().over(order))
         return numbered.where(F.col(place) <= k)
     leading = with_position(df, partition_by, order_by).where(F.col(POSITION) < k)

@@ -6,10 +6,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from fundsieve.functions.arithmetic import TIE_DECIMALS, weighted_sum
-from fundsieve.functions.names import column, columns
+from fundsieve.functions.arithmetic import TIE_DECIMALS, comparable, weighted_sum
+from fundsieve.functions.names import column, quoted
 from fundsieve.functions.parsing import nan_to_null, numeric
 from fundsieve.manifest import ProfileSpec
 from fundsieve.operators.ordering import top_rows, with_dense_rank, with_dense_ranks
@@ -55,9 +54,9 @@ def add_profile_ranks(
     added = [name for profile in profiles for name in (profile.score_column, profile.rank_column)]
     result = dict.fromkeys([*df.columns, *added])
     for layer in _rank_layers(profiles):
-        values = {p.rank_column: _compared(column(p.score_column), decimals) for p in layer}
+        values = {p.rank_column: comparable(p.score_column, decimals) for p in layer}
         df = with_dense_ranks(add_profile_scores(df, layer), values, rank_within)
-    return df.select(*columns(result))
+    return df.select(*quoted(result))
 
 
 def profile_score_rows(df: DataFrame, keys: Sequence[str], profiles: Profiles) -> DataFrame:
@@ -70,14 +69,14 @@ def profile_rank_rows(
     df: DataFrame, keys: Sequence[str], profiles: Profiles, rank_within: Sequence[str] = ()
 ) -> DataFrame:
     """``profile_score_rows`` with ``profile_rank``: one sort for any number of profiles."""
-    score = _compared(F.col("profile_score"), TIE_DECIMALS)
+    score = comparable("profile_score")
     rows = profile_score_rows(df, keys, profiles)
     return with_dense_rank(rows, "profile_rank", score, [*rank_within, "profile"])
 
 
 def best_ranked(df: DataFrame, rank: str, keys: Sequence[str], k: int) -> DataFrame:
     """The ``k`` best rows by a rank column, then by key, numbered in ``place``; never rank 0."""
-    return top_rows(df.where(column(rank) > 0), columns([rank, *keys]), k)
+    return top_rows(df.where(column(rank) > 0), quoted([rank, *keys]), k)
 
 
 def usable_weights(profile: ProfileSpec, metrics: Collection[str]) -> list[tuple[str, float]]:
@@ -109,10 +108,6 @@ def normalize_profiles(
     return scaled, refused
 
 
-def _compared(score: Column, decimals: int | None) -> Column:
-    return score if decimals is None else F.round(score, decimals)
-
-
 def _rank_layers(profiles: Profiles) -> list[list[ProfileSpec]]:
     """Cut the profiles before each one that weights a rank computed since the last cut."""
     layers: list[list[ProfileSpec]] = []

@@ -1,11 +1,16 @@
-"""Moving between one column per measure and one row per measure."""
+"""Picking rows and columns, and moving between a column per measure and a row per measure."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.names import columns
+from fundsieve.functions.names import as_column, quoted
+
+
+def complete_rows(df: DataFrame, *names: str) -> DataFrame:
+    """The rows that have all the named values. Unlike ``dropna``, this reaches the file scan."""
+    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in quoted(names)))
 
 
 def melt(
@@ -16,13 +21,13 @@ def melt(
     Unlike with ``unpivot``, the names are plain text and need not be valid, distinct columns.
     """
     cells = [cell for name, measure in measures.items() for cell in (F.lit(name), measure)]
-    return df.select(*columns(keep), F.stack(F.lit(len(measures)), *cells).alias(label, value))
+    return df.select(*quoted(keep), F.stack(F.lit(len(measures)), *cells).alias(label, value))
 
 
 def spread(label: str, value: Column | str, names: Iterable[str]) -> list[Column]:
     """Aggregates that undo ``melt``: for each name, the greatest value that carries that label."""
-    value = F.col(value) if isinstance(value, str) else value
-    return [F.max(F.when(F.col(label) == name, value)).alias(name) for name in names]
+    labels, value = F.col(label), as_column(value)
+    return [F.max(F.when(labels == name, value)).alias(name) for name in names]
 
 
 def select_matching(df: DataFrame, keys: Sequence[str], *fragments: str) -> DataFrame:
@@ -30,4 +35,4 @@ def select_matching(df: DataFrame, keys: Sequence[str], *fragments: str) -> Data
     matching = [
         name for name in df.columns if name not in keys and any(part in name for part in fragments)
     ]
-    return df.select(*columns([*keys, *matching]))
+    return df.select(*quoted([*keys, *matching]))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.names import column, columns
+from fundsieve.functions.names import column, quoted
 
 _GRAIN = "_grain"
 _MEMBER = "_member"
@@ -79,8 +79,8 @@ class Rollup:
             for number, by in enumerate(self._grains)
         ]
         values = [part.value.alias(name) for part, name in self._part_names.items()]
-        by_grain = rows.select(*columns(keys), *values, *members).unpivot(
-            columns([*keys, *self._part_names.values()]), None, _GRAIN, _MEMBER
+        by_grain = rows.select(*quoted(keys), *values, *members).unpivot(
+            quoted([*keys, *self._part_names.values()]), None, _GRAIN, _MEMBER
         )
         subtotals = []
         for part, name in self._part_names.items():
@@ -106,5 +106,5 @@ class Rollup:
 
 def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     if not aggregates:
-        return df.select(*columns(keys)).distinct()
-    return df.groupBy(*columns(keys)).agg(*aggregates)
+        return df.select(*quoted(keys)).distinct()
+    return df.groupBy(*quoted(keys)).agg(*aggregates)

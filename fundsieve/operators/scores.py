@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import exact_mean, or_zero, zscore
-from fundsieve.functions.names import columns
+from fundsieve.functions.names import quoted
 from fundsieve.functions.parsing import numeric
 from fundsieve.manifest import ManifestError, ScoreSpec
 from fundsieve.operators.methods import require_column
@@ -66,6 +66,6 @@ def _add_layer(df: DataFrame, specs: list[ScoreSpec], cross_section: Sequence[st
     joined = df
     if statistics:
         # Stored, their size is known: Spark broadcasts them if they fit, and ``df`` stays put.
-        by_section = materialize(df.groupBy(*columns(sections)).agg(*statistics))
+        by_section = materialize(df.groupBy(*quoted(sections)).agg(*statistics))
         joined = df.join(by_section, sections, "left")
-    return joined.withColumns(scores).select(*columns(dict.fromkeys([*df.columns, *scores])))
+    return joined.withColumns(scores).select(*quoted(dict.fromkeys([*df.columns, *scores])))

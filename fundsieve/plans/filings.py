@@ -7,6 +7,7 @@ from fundsieve.columns import FILING, FUND, MARKET_VALUE, PERIOD, REPORTED_DAY
 from fundsieve.functions.arithmetic import net_sum
 from fundsieve.functions.dates import month_of
 from fundsieve.functions.parsing import parse_day, parse_number, parse_serial_number
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.plans.monthly import split_at_latest
 from fundsieve.scratch import materialize, materialize_measuring, new_folder, scratch_scope
 from fundsieve.sources.catalog import load
@@ -23,7 +24,7 @@ FILING_KEY = [*REPORT_KEY, FILING]
 def usable_lines(holdings: DataFrame) -> DataFrame:
     """The lines that name their fund, day and filing, with the last two typed."""
     typed = {REPORT_DATE: parse_day(REPORTED_DAY), FILING: parse_serial_number(FILING)}
-    lines = holdings.withColumns(typed).dropna(subset=FILING_KEY)
+    lines = complete_rows(holdings.withColumns(typed), *FILING_KEY)
     return lines.withColumn(REPORT_MONTH, month_of(REPORT_DATE))
 
 
@@ -37,9 +38,15 @@ def unusable_lines(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("reason", reason).dropna(subset="reason")
 
 
-def latest_filings(filings: DataFrame) -> DataFrame:
-    """The key of each report's filing with the greatest number."""
-    return filings.groupBy(*REPORT_KEY).agg(F.max(FILING).alias(FILING))
+def without_superseded(rows: DataFrame, filings: DataFrame) -> DataFrame:
+    """The rows whose report has no filing with a greater number in ``filings``.
+
+    Few filings are superseded. Once stored their size is known, so ``rows`` rarely need a shuffle.
+    """
+    seen = filings.select(*FILING_KEY).distinct()
+    latest = seen.groupBy(*REPORT_KEY).agg(F.max(FILING).alias(FILING))
+    superseded = materialize(seen.join(latest, FILING_KEY, "anti"))
+    return rows.join(superseded, FILING_KEY, "anti").select(*rows.columns)
 
 
 class CurrentHoldings:
@@ -73,12 +80,10 @@ class CurrentHoldings:
             )
             self.ledger.replace_partitions(sizes)
             filings = self.ledger.read().where(F.col(REPORT_MONTH).isin(seen["months"]))
-            # Few filings are superseded. Stored, their size is known, and lines need no shuffle.
-            superseded = materialize(filings.join(latest_filings(filings), FILING_KEY, "anti"))
 
             def resolve(stored: DataFrame) -> DataFrame:
                 lines = stored.where(~F.col(PERIOD).isin(seen["periods"])).unionByName(arrivals)
-                return lines.join(superseded, FILING_KEY, "anti").select(*lines.columns)
+                return without_superseded(lines, filings)
 
             self.lines.rewrite(seen["months"], resolve)
 

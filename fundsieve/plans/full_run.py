@@ -19,13 +19,14 @@ from fundsieve.plans.stages import (
     FEATURE_TABLE,
     RANK_TABLE,
     SCORE_TABLE,
+    feature_inputs,
     stage_path,
     write_features,
     write_ranks,
     write_scores,
 )
 from fundsieve.scratch import new_folder
-from fundsieve.sources.datasets import dataset_path, read_dataset, stored_partitions
+from fundsieve.sources.datasets import read_dataset, stored_partitions
 from fundsieve.sources.files import Location
 from fundsieve.sources.tables import is_complete, read_table
 
@@ -98,7 +99,7 @@ def run_all(
 def _stages(
     spark: SparkSession, manifest: Manifest, output: str, stamp: str, storage: str, methods: Methods
 ) -> list[Stage]:
-    needed = [dataset_path(output, name) for name, specs in manifest.features.items() if specs]
+    needed = feature_inputs(output, manifest).values()
 
     def ingest() -> int:
         ingest_manifest(spark, manifest, output, stamp, storage=storage)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, PERIOD
 from fundsieve.operators.features import compute_features
 from fundsieve.operators.profiles import add_profile_ranks
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.operators.scores import add_scores
 from fundsieve.plans.stages import FEATURE_TABLE, RANK_TABLE, SCORE_TABLE, stage_path
 from fundsieve.scratch import materialize, new_folder, scratch_scope
@@ -49,7 +50,7 @@ def rankable_funds(holdings: DataFrame) -> DataFrame:
 
 def current_funds(holdings: DataFrame) -> DataFrame:
     """``rankable_funds`` of the latest period that has any fund, from that period's rows alone."""
-    _, latest = split_at_latest(holdings.dropna(subset=FUND))
+    _, latest = split_at_latest(complete_rows(holdings, FUND))
     return rankable_funds(latest).drop(PERIOD)
 
 

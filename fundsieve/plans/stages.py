@@ -1,7 +1,7 @@
 """The model's three stages, each from stored input to a stored table.
 
-Each checks its manifest section and its input before it writes, replaces an earlier output, and
-returns the number of rows written. A path that ends in ``.csv`` is CSV and any other is Parquet.
+Each ``write_`` function checks its manifest section and its input first, replaces an earlier
+output, and returns the row count. A path that ends in ``.csv`` is CSV and any other is Parquet.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,34 @@ def stage_path(folder: str, table: str, storage: str = "parquet") -> str:
     return f"{folder}/{table}.{storage}"
 
 
+def features_of_folder(
+    spark: SparkSession, folder: str, manifest: Manifest, methods: Methods = BUILT_IN
+) -> DataFrame:
+    """The manifest's features over a folder of datasets; those without features are not read."""
+    paths = feature_inputs(folder, manifest)
+    datasets = {name: read_dataset(spark, path) for name, path in paths.items()}
+    return compute_feature_table(datasets, manifest.group_keys, manifest.features, methods)
+
+
+def feature_inputs(folder: str, manifest: Manifest) -> dict[str, str]:
+    """The path of each dataset that has features."""
+    return {name: dataset_path(folder, name) for name, specs in manifest.features.items() if specs}
+
+
+def rank_by_manifest(scored: DataFrame, manifest: Manifest) -> DataFrame:
+    """``add_profile_ranks`` with the profiles and ranking options of a manifest."""
+    profiles = manifest.profiles
+    if not profiles:
+        raise ManifestError("The manifest has no profiles.")
+    if manifest.normalize_weights:
+        profiles, refused = normalize_profiles(profiles, scored.columns)
+        if refused:
+            raise ManifestError(f"The weights of profile {refused[0].name!r} add up to 0.")
+    if manifest.fill_missing:
+        scored = scored.fillna(0)
+    return add_profile_ranks(scored, profiles, manifest.rank_within)
+
+
 def write_features(
     spark: SparkSession,
     input_folder: str,
@@ -34,20 +62,17 @@ def write_features(
     output_path: str,
     methods: Methods = BUILT_IN,
 ) -> int:
-    """Build the feature table from the dataset folders; those without features are not read."""
-    datasets = {
-        name: read_dataset(spark, _apart_from(spark, dataset_path(input_folder, name), output_path))
-        for name, specs in manifest.features.items()
-        if specs
-    }
+    """Build the feature table from a folder of datasets."""
+    for path in feature_inputs(input_folder, manifest).values():
+        _check_apart(spark, path, output_path)
     with scratch_scope(spark):
-        table = compute_feature_table(datasets, manifest.group_keys, manifest.features, methods)
-        return write_table(table, output_path)
+        return write_table(features_of_folder(spark, input_folder, manifest, methods), output_path)
 
 
 def write_scores(spark: SparkSession, input_path: str, manifest: Manifest, output_path: str) -> int:
     """Append the manifest's scores to a stored feature table."""
-    features = read_stage(spark, _apart_from(spark, input_path, output_path), manifest)
+    _check_apart(spark, input_path, output_path)
+    features = read_stage(spark, input_path, manifest)
     with scratch_scope(spark):
         scored = add_scores(features, manifest.scores, manifest.cross_section)
         return write_table(scored, output_path)
@@ -55,33 +80,19 @@ def write_scores(spark: SparkSession, input_path: str, manifest: Manifest, outpu
 
 def write_ranks(spark: SparkSession, input_path: str, manifest: Manifest, output_path: str) -> int:
     """Append a score and a rank for each of the manifest's profiles to a stored scored table."""
-    scored = read_stage(spark, _apart_from(spark, input_path, output_path), manifest)
+    _check_apart(spark, input_path, output_path)
+    scored = read_stage(spark, input_path, manifest)
     with scratch_scope(spark):
         return write_table(rank_by_manifest(scored, manifest), output_path)
 
 
-def rank_by_manifest(scored: DataFrame, manifest: Manifest) -> DataFrame:
-    """``add_profile_ranks`` with the profiles and ranking options of a manifest."""
-    profiles = manifest.profiles
-    if not profiles:
-        raise ManifestError("The manifest has no profiles.")
-    if manifest.normalize_weights:
-        profiles, refused = normalize_profiles(profiles, scored.columns)
-        if refused:
-            raise ManifestError(f"The weights of profile {refused[0].name!r} add up to 0.")
-    if manifest.fill_missing:
-        scored = scored.fillna(0)
-    return add_profile_ranks(scored, profiles, manifest.rank_within)
-
-
 def read_stage(spark: SparkSession, path: str, manifest: Manifest) -> DataFrame:
     """A stage's table; keys in CSV are read as text."""
     return read_table(spark, path, [*manifest.group_keys, *manifest.cross_section])
 
 
-def _apart_from(spark: SparkSession, input_path: str, output_path: str) -> str:
-    """``input_path``, after checking that replacing the output cannot destroy it."""
+def _check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Replacing the output must not destroy the input."""
     source, target = (Location(spark, path).qualified() for path in (input_path, output_path))
     if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
         raise ValueError(f"The output {output_path} overlaps the input {input_path}.")
-    return input_path

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from fundsieve.columns import ASSET, FUND, FUND_MONTH, ISSUER, MARKET_VALUE, PERIOD
 from fundsieve.functions.arithmetic import clip, net_sum, netted, or_zero, ratio
 from fundsieve.functions.parsing import parse_number
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
 
 
 def long_positions(holdings: DataFrame, *by: str) -> DataFrame:
     """Per fund, period and ``by``, the summed ``value`` of the lines that are worth more than 0."""
-    lines = holdings.dropna(subset=FUND).withColumn("value", parse_number(MARKET_VALUE))
+    lines = complete_rows(holdings, FUND).withColumn("value", parse_number(MARKET_VALUE))
     # Filtering on the sum parses each amount once; a filter on the lines would parse it again.
     long_value = F.sum(F.greatest("value", F.lit(0.0))).alias("value")
     return lines.groupBy(*FUND_MONTH, *by).agg(long_value).where("value > 0")
@@ -22,7 +23,7 @@ def weights_by_issuer(holdings: DataFrame) -> DataFrame:
     """Each issuer's net position in a fund and month, and its unclipped share of their total."""
     value = parse_number(MARKET_VALUE)
     positions = (
-        holdings.dropna(subset=[FUND, ISSUER])
+        complete_rows(holdings, FUND, ISSUER)
         .groupBy(*FUND_MONTH, ISSUER)
         .agg(net_sum(value).alias("position_value"), F.sum(F.abs(value)).alias("gross"))
     )
@@ -40,7 +41,7 @@ def turnover(holdings: DataFrame) -> DataFrame:
     Weights add up to 1 on both sides, so half the sum of their changes is 1 minus the weight that
     the two portfolios share. Only assets that were kept need to be matched.
     """
-    positions = materialize(long_positions(holdings.dropna(subset=ASSET), ASSET))
+    positions = materialize(long_positions(complete_rows(holdings, ASSET), ASSET))
 
     def with_previous(df: DataFrame, per: list[str], *names: str) -> DataFrame:
         by_period = Window.partitionBy(*per).orderBy(PERIOD)

@@ -7,8 +7,10 @@ from fundsieve.columns import FUND, FUND_MONTH, ISSUER, NET_ASSETS, PERIOD, REPO
 from fundsieve.manifest import FeatureSpec
 from fundsieve.operators.features import compute_feature_table, compute_features
 from fundsieve.operators.methods import BUILT_IN, RollupMethod, peak_part, require_column
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.operators.rollup import Measure
 from fundsieve.portfolios.identity import latest_sheets
+from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
 from fundsieve.standard import DATASET_TABLES, FEATURES, HOLDINGS, QUOTES, standard_features
 
@@ -46,7 +48,7 @@ def sum_of_maxima(rows: DataFrame, name: str, by: str) -> Measure:
 
 def manager_features(holdings: DataFrame, sheets: DataFrame) -> DataFrame:
     """The standard features of each manager's pooled holdings, per period."""
-    managers = latest_sheets(sheets, MANAGER).dropna(subset=MANAGER)
+    managers = materialize(complete_rows(latest_sheets(sheets, MANAGER), MANAGER))
     managed = holdings.join(managers, FUND_MONTH)
     methods = {**BUILT_IN, "sum_of_max": RollupMethod(sum_of_maxima)}
     return compute_features(managed, [MANAGER, PERIOD], MANAGER_FEATURES, methods)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import ASSET, ASSET_CLASS, FUND, FUND_MONTH, ISSUER, MARKET_VALUE, PERIOD
 from fundsieve.functions.parsing import parse_number
 from fundsieve.operators.ordering import so_far
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.scratch import new_folder
 from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import publish
@@ -27,7 +28,7 @@ def distinct_sketch(name: str) -> Column:
 def estimated_diversification(holdings: DataFrame) -> DataFrame:
     """Per fund and period, its lines and an estimate of its distinct assets and issuers."""
     return (
-        holdings.dropna(subset=FUND)
+        complete_rows(holdings, FUND)
         .groupBy(*FUND_MONTH)
         .agg(
             F.count("*").alias("n_lines"),
@@ -39,7 +40,7 @@ def estimated_diversification(holdings: DataFrame) -> DataFrame:
 
 def holder_sketches(holdings: DataFrame) -> DataFrame:
     """Per issuer and period, a sketch of the funds that hold it."""
-    held = holdings.dropna(subset=[ISSUER, FUND])
+    held = complete_rows(holdings, ISSUER, FUND)
     return held.groupBy(ISSUER, PERIOD).agg(distinct_sketch(FUND).alias("holders"))
 
 
@@ -56,7 +57,7 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
 
 def estimated_position_sizes(holdings: DataFrame) -> DataFrame:
     """Per period and asset class, the number of amounts and estimates of three quantiles."""
-    lines = holdings.dropna(subset=ASSET_CLASS).withColumn("value", parse_number(MARKET_VALUE))
+    lines = complete_rows(holdings, ASSET_CLASS).withColumn("value", parse_number(MARKET_VALUE))
     estimates = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = [estimates[number].alias(name) for number, name in enumerate(_QUANTILES)]
     sizes = lines.groupBy(PERIOD, ASSET_CLASS).agg(F.count("value").alias("n_values"), *quantiles)

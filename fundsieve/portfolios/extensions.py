@@ -29,6 +29,7 @@ from fundsieve.operators.ordering import (
     top_per_group,
     with_position,
 )
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.sources.catalog import load
 from fundsieve.standard import CREDIT_CLASSES, HOLDINGS
 
@@ -69,7 +70,7 @@ def gini(value: Column, position: Column, group_size: Column) -> Column:
 def top_issuer_share(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The share of the ``k`` largest issuers among those with a positive total."""
     held = (
-        rows.dropna(subset=ISSUER)
+        complete_rows(rows, ISSUER)
         .groupBy(*keys, ISSUER)
         .agg(net_sum(numeric(rows, MARKET_VALUE)).alias("held"))
         .where("held > 0")

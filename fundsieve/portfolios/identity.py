@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, FUND_NAME, PERIOD
 from fundsieve.operators.ordering import so_far
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.sources.catalog import load
 
 # The factsheets' category of fixed-income funds, as ``category`` spells it.
@@ -19,13 +20,13 @@ def category() -> Column:
 def latest_sheets(sheets: DataFrame, *names: str) -> DataFrame:
     """Per fund and period, the named columns of its last revised factsheet."""
     latest = F.max_by(F.struct(*names), "sheet_id").alias("sheet")
-    identified = sheets.dropna(subset=FUND_MONTH)
+    identified = complete_rows(sheets, *FUND_MONTH)
     return identified.groupBy(*FUND_MONTH).agg(latest).select(*FUND_MONTH, "sheet.*")
 
 
 def usual_names(holdings: DataFrame) -> DataFrame:
     """Per fund and period, the name on most of its rows; ties go to the first by code point."""
-    uses = holdings.dropna(subset=[FUND, FUND_NAME]).groupBy(*FUND_MONTH, FUND_NAME).count()
+    uses = complete_rows(holdings, FUND, FUND_NAME).groupBy(*FUND_MONTH, FUND_NAME).count()
     most_used = F.min_by(FUND_NAME, F.struct(-F.col("count"), FUND_NAME))
     return uses.groupBy(*FUND_MONTH).agg(most_used.alias(FUND_NAME))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, PERIOD
 from fundsieve.operators.joins import as_of_join
 from fundsieve.operators.profiles import add_profile_ranks
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.plans.monthly import monthly_features, rank_features, with_criteria
 from fundsieve.portfolios.entities import manager_features
 from fundsieve.portfolios.identity import FIXED_INCOME, category, latest_sheets
@@ -15,7 +16,7 @@ from fundsieve.standard import CRITERIA, standard_profile
 
 def in_category(features: DataFrame, sheets: DataFrame, wanted: str) -> DataFrame:
     """The fund-months whose last known category is ``wanted``, with that ``sheet_period``."""
-    known = latest_sheets(sheets.dropna(subset="classe"), "classe")
+    known = latest_sheets(complete_rows(sheets, "classe"), "classe")
     dated = known.withColumn("sheet_period", F.col(PERIOD))
     return as_of_join(features, dated, [FUND], PERIOD).where(category() == wanted).drop("classe")
 

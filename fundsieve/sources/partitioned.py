@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundsieve.columns import PERIOD
-from fundsieve.functions.names import columns
+from fundsieve.functions.names import quoted
 from fundsieve.scratch import new_folder
 from fundsieve.sources.datasets import read_dataset, stored_partitions
 from fundsieve.sources.files import Location
@@ -49,7 +49,7 @@ class PartitionedTable:
             rows = read_dataset(self.spark, self.path, self.partition_column)
         elif self.exists():
             scan = reader(self.spark, self.storage).schema(self.schema).load(self.path)
-            rows = scan.select(*columns(self.schema.names))
+            rows = scan.select(*quoted(self.schema.names))
         else:
             rows = literal_table(self.spark, [], self.schema)
         if partitions is None:
@@ -73,7 +73,7 @@ class PartitionedTable:
         replaced = keys.select(*key).distinct()
 
         def resolve(stored: DataFrame) -> DataFrame:
-            kept = stored.join(replaced, list(key), "anti").select(*columns(stored.columns))
+            kept = stored.join(replaced, list(key), "anti").select(*quoted(stored.columns))
             return kept.unionByName(rows, allowMissingColumns=True)
 
         self.recover()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fundsieve.functions.names import columns
 from fundsieve.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -73,6 +72,8 @@ def read_table(spark: SparkSession, path: str, text_columns: Collection[str] = (
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no table at {path}.")
+    if Location(spark, f"{path}/_temporary").exists():
+        raise FileNotFoundError(f"The table at {path} has not been written to its end.")
     if storage_of(path) == "parquet":
         return spark.read.parquet(path)
     recorded = Location(spark, f"{path}/{_SCHEMA_FILE}")
@@ -113,7 +114,7 @@ def with_text_columns(schema: StructType, names: Collection[str]) -> StructType:
 
 def in_whole_files(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows into few, evenly sized files per partition; a hot partition is split."""
-    return df.hint("rebalance", *columns(partition_by))
+    return df.hint("rebalance", *partition_by)
 
 
 def _write(df: DataFrame, path: str, storage: str, partition_by: Sequence[str], scope: str) -> int:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from fundsieve.columns import (
     ASSET,
+    ASSET_CLASS,
     FUND,
     FUND_NAME,
     ISSUER,
@@ -11,6 +12,7 @@ from fundsieve.columns import (
     NET_ASSETS,
     PERIOD,
     REFERENCE_DATE,
+    RELATED_PARTY,
 )
 from fundsieve.manifest import FeatureSpec, Manifest, ProfileSpec
 
@@ -49,6 +51,9 @@ _FEATURES = {
     "issuer_hhi": ("hhi", [], ["clip", "coalesce"]),
 }
 
+# The holdings columns that those features read.
+FEATURE_INPUTS = (NET_ASSETS, MARKET_VALUE, ASSET, ISSUER, ASSET_CLASS, RELATED_PARTY)
+
 # Each criterion's feature and adjustments. Risks are inverted, so that higher is always better.
 _CRITERIA = {
     "size_score": ("log_aum", []),

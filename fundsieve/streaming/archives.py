@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fundsieve.columns import MARKET_VALUE, PERIOD
@@ -18,14 +17,14 @@ from fundsieve.sources.feeds import ARCHIVE_KEY, as_archives
 from fundsieve.sources.partitioned import PartitionedTable
 from fundsieve.sources.tables import literal_table
 from fundsieve.standard import HOLDINGS_HEADER
-from fundsieve.streaming.jobs import BatchLog, StreamJob, for_each_batch, replay
+from fundsieve.streaming.jobs import BatchJob, BatchLog, replay
 
 _RESPONSE_KEY = [*ARCHIVE_KEY, "response_id"]
 _KEY_SCHEMA = "source_id bigint, period string, response_id bigint"
 _FIELDS = {name.lower(): name for name in HOLDINGS_HEADER}
 
 
-class ArchiveIngest(StreamJob):
+class ArchiveIngest(BatchJob):
     """Keeps, for each archive of ``plan``, the rows of its newest response that has any.
 
     ``responses`` logs how every response fared; a broken one removes nothing.
@@ -40,15 +39,13 @@ class ArchiveIngest(StreamJob):
         schema = StructType.fromDDL(", ".join([_KEY_SCHEMA, *(f"{n} string" for n in _FIELDS)]))
         self.store = PartitionedTable(self.spark, f"{folder}/holdings", schema=schema)
 
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.stream, self.apply)
-
-    def apply(self, responses: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Audit a batch of responses, and decode only those that are now their archive's best."""
-        archives = materialize(as_archives(responses.join(self._plan, "url")))
+        archives = materialize(as_archives(batch.join(self._plan, "url")))
         outcomes = audit_archives(archives).members.select(*self._outcome.columns)
-        arrived = self.responses.add(outcomes, batch_id)
-        good = self.responses.read().where("n_rows > 0")
+        periods = self.responses.add(outcomes, batch_id)
+        arrived = self.responses.of_batch(batch_id)
+        good = self.responses.read(periods).where("n_rows > 0")
         newest = good.groupBy(*ARCHIVE_KEY).agg(F.max("response_id").alias("response_id"))
         winners = materialize(newest.join(arrived, _RESPONSE_KEY, "semi"))
         rows = read_archives(archives.join(winners, _RESPONSE_KEY, "semi"), _RESPONSE_KEY, _FIELDS)

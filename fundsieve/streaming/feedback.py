@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fundsieve.columns import FUND, INVESTOR
 from fundsieve.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_day, whole_units
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.recommend.feedback import CONVERSION_MICROS, EVENT_KINDS, INVESTED, SHOWN, is_kind
 from fundsieve.sources.catalog import load
 from fundsieve.sources.files import Location
@@ -21,7 +22,7 @@ LATE_MICROS = 48 * MICROS_PER_HOUR
 
 
 def _once_each(events: DataFrame, horizon: str | None) -> DataFrame:
-    events = events.dropna(subset=[FUND, "event_time"])
+    events = complete_rows(events, FUND, "event_time")
     if horizon:
         events = events.withWatermark("event_time", horizon)
     return events.dropDuplicates(["event_id", "event_time"])

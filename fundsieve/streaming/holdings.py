@@ -1,92 +1,90 @@
 """Features and rankings that follow a stream of holdings rows.
 
-Each batch is reduced to mergeable subtotals and logged by month. Results are finished from the
-subtotals of the months that a batch touches, so no raw row is kept or read twice, distinct counts
+Each batch is reduced to mergeable subtotals and logged by month. The features of the funds that it
+touches are then finished from their subtotals, so no raw row is kept or read twice, distinct counts
 stay exact, and no row is ever too late.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fundsieve.columns import FILING, FUND, FUND_MONTH, PERIOD
+from fundsieve.columns import FILING, FUND, PERIOD, REPORTED_DAY
 from fundsieve.operators.features import IncrementalFeatures
-from fundsieve.plans.filings import (
-    FILING_KEY,
-    REPORT_DATE,
-    REPORT_MONTH,
-    latest_filings,
-    usable_lines,
-)
-from fundsieve.plans.monthly import rank_features
+from fundsieve.operators.profiles import add_profile_ranks
+from fundsieve.operators.scores import add_scores
+from fundsieve.plans.filings import REPORT_DATE, REPORT_MONTH, usable_lines, without_superseded
+from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
-from fundsieve.sources.partitioned import PartitionedTable, partition_values
-from fundsieve.standard import HOLDINGS, MONTHLY_MODEL
-from fundsieve.streaming.jobs import BatchLog, StreamJob, for_each_batch, replay
-
-_SPECS = MONTHLY_MODEL.features[HOLDINGS]
+from fundsieve.sources.partitioned import PartitionedTable
+from fundsieve.standard import FEATURE_INPUTS, HOLDINGS, MONTHLY_MODEL
+from fundsieve.streaming.jobs import BatchJob, BatchLog, replay
 
 
-class LiveFeatures(StreamJob):
-    """Keeps the standard features of every fund and period."""
+class LiveFeatures(BatchJob):
+    """Keeps the standard features of every fund and ``month``."""
 
-    def __init__(self, stream: DataFrame, folder: str):
+    def __init__(
+        self, stream: DataFrame, folder: str, month: str = PERIOD, kept_apart: Sequence[str] = ()
+    ):
         super().__init__(stream, folder)
-        self._model = IncrementalFeatures(stream, FUND_MONTH, _SPECS)
-        subtotals = self._model.subtotals(stream)
-        self._log = BatchLog(f"{folder}/subtotals", subtotals, PERIOD)
+        self._key, self._kept_apart = [FUND, month], kept_apart
+        self._model = IncrementalFeatures(stream, self._key, MONTHLY_MODEL.features[HOLDINGS])
+        subtotals = self._model.subtotals(stream, kept_apart)
+        self._log = BatchLog(f"{folder}/subtotals", subtotals, month)
         schema = self._model.features(subtotals).schema
-        self.table = PartitionedTable(self.spark, f"{folder}/features", schema=schema)
-
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.stream, self.apply)
+        self.features = PartitionedTable(self.spark, f"{folder}/features", month, schema)
 
-    def apply(self, holdings: DataFrame, batch_id: int) -> None:
-        """Upsert the features of the funds and periods that the batch has rows for."""
-        changed = self._log.add(self._model.subtotals(holdings), batch_id)
-        changed_keys = changed.select(*FUND_MONTH).distinct()
-        in_touched_periods = self._log.read(partition_values(changed))
-        subtotals = in_touched_periods.join(changed_keys, FUND_MONTH, "semi")
-        self.table.upsert(self._model.features(subtotals), FUND_MONTH, keys=changed)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._update_features(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.features.read()
 
+    def _update_features(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """Upsert the funds and months that the batch has rows for, and return those months."""
+        months = self._log.add(self._model.subtotals(batch, self._kept_apart), batch_id)
+        changed = materialize(self._log.of_batch(batch_id).select(*self._key).distinct())
+        subtotals = self._that_count(self._log.read(months).join(changed, self._key, "semi"))
+        self.features.upsert(self._model.features(subtotals), self._key, keys=changed)
+        return months
 
-class LiveRankings(StreamJob):
+    def _that_count(self, subtotals: DataFrame) -> DataFrame:
+        return subtotals
+
+
+class LiveRankings(LiveFeatures):
     """Keeps each report month's rankings, based on the latest filing of every report."""
 
     def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(usable_lines(stream), folder)
-        self._model = IncrementalFeatures(self.stream, [FUND, REPORT_MONTH], _SPECS)
-        self._log = BatchLog(f"{folder}/subtotals", self._by_filing(self.stream), REPORT_MONTH)
+        super().__init__(usable_lines(stream), folder, REPORT_MONTH, [REPORT_DATE, FILING])
         ranks = [f"{p.score_column} double, {p.rank_column} bigint" for p in MONTHLY_MODEL.profiles]
         schema = StructType.fromDDL(", ".join([f"{FUND} string, {REPORT_MONTH} string", *ranks]))
-        self.table = PartitionedTable(self.spark, f"{folder}/rankings", REPORT_MONTH, schema)
-
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.stream, self.apply)
+        self.rankings = PartitionedTable(self.spark, f"{folder}/rankings", REPORT_MONTH, schema)
 
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Score and rank anew the months that the batch's usable lines report on."""
-        months = partition_values(self._log.add(self._by_filing(lines), batch_id), REPORT_MONTH)
-        filings = self._log.read(months)
-        features = self._model.features(filings.join(latest_filings(filings), FILING_KEY, "semi"))
-        ranked = rank_features(features, [REPORT_MONTH], [REPORT_MONTH])
-        self.table.replace_partitions(ranked.select(*self.table.schema.names))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """One changed fund moves every score of its month, so touched months are ranked anew."""
+        if months := self._update_features(batch, batch_id):
+            scored = add_scores(self.features.read(months), MONTHLY_MODEL.scores, [REPORT_MONTH])
+            ranked = add_profile_ranks(scored, MONTHLY_MODEL.profiles, [REPORT_MONTH])
+            self.rankings.replace_partitions(ranked.select(*self.rankings.schema.names))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.rankings.read()
 
-    def _by_filing(self, lines: DataFrame) -> DataFrame:
-        return self._model.subtotals(lines, also_by=[REPORT_DATE, FILING])
+    def _that_count(self, subtotals: DataFrame) -> DataFrame:
+        return without_superseded(subtotals, filings=subtotals)
 
 
 def stream_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly feature table after all holdings have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_holdings"), LiveFeatures, output)
+    holdings = load(spark, data_dir, "fund_holdings").select(FUND, PERIOD, *FEATURE_INPUTS)
+    return replay(holdings, LiveFeatures, output)
 
 
 def stream_rankings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly rankings after all new, late and corrected filings have arrived as a stream."""
-    return replay(load(spark, data_dir, "fund_holdings"), LiveRankings, output)
+    holdings = load(spark, data_dir, "fund_holdings")
+    lines = holdings.select(FUND, REPORTED_DAY, FILING, *FEATURE_INPUTS)
+    return replay(lines, LiveRankings, output)

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -14,7 +14,7 @@ from fundsieve.scratch import materialize, new_folder, scratch_scope
 from fundsieve.sources.datasets import stored_partitions
 from fundsieve.sources.files import Location
 from fundsieve.sources.partitioned import PartitionedTable
-from fundsieve.sources.tables import in_whole_files, write_partitions
+from fundsieve.sources.tables import write_partitions
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -65,17 +65,22 @@ class StreamJob(ABC):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch of new or changed rows to ``apply``, and clear its scratch tables after."""
+class BatchJob(StreamJob):
+    """A job that merges each batch of new or changed rows into its tables itself."""
 
-    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            apply(batch, batch_id)
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what a batch changes. After a crash, Spark calls this with the same batch again."""
+
+    def writer(self) -> DataStreamWriter:
+        def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, batch_id)
 
-    return stream.writeStream.outputMode("update").foreachBatch(in_own_scope)
+        return self.stream.writeStream.outputMode("update").foreachBatch(in_own_scope)
 
 
-class AggregateJob(StreamJob):
+class AggregateJob(BatchJob):
     """Upserts the changed rows of a streaming aggregate, keyed by an entity and a day, by month."""
 
     def __init__(self, aggregate: DataFrame, folder: str, entity: str, day: str):
@@ -83,12 +88,9 @@ class AggregateJob(StreamJob):
         self._key = [entity, day]
         self.table = PartitionedTable(self.spark, f"{folder}/table", "month", self.stream.schema)
 
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.stream, self.apply)
-
-    def apply(self, changed: DataFrame, _batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new state of the keys that a batch has changed."""
-        self.table.upsert(materialize(changed), self._key)
+        self.table.upsert(materialize(batch), self._key)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
@@ -101,12 +103,17 @@ class BatchLog:
         schema = StructType([*like.schema, StructField("batch_id", LongType())])
         self._table = PartitionedTable(like.sparkSession, path, month, schema)
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        partition_by = [self._table.partition_column, "batch_id"]
-        tagged = in_whole_files(rows.withColumn("batch_id", F.lit(batch_id)), partition_by)
-        write_partitions(tagged, self._table.path, partition_by)
-        return self._table.read().where(F.col("batch_id") == batch_id)
+    def add(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store the rows of a batch, and return their months."""
+        month, written = self._table.partition_column, Observation()
+        observed = rows.observe(written, F.collect_set(month).alias("months"))
+        tagged = observed.withColumn("batch_id", F.lit(batch_id))
+        write_partitions(tagged, self._table.path, [month, "batch_id"])
+        return sorted(written.get["months"])
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read().where(F.col("batch_id") == batch_id)
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The rows of all batches, for all months or the given ones."""

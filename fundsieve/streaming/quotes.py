@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundsieve.columns import FUND
 from fundsieve.functions.arithmetic import or_zero
@@ -12,10 +11,10 @@ from fundsieve.plans.quotes import QUOTE_DATE, quote_version, usable_quotes, win
 from fundsieve.scratch import materialize_measuring
 from fundsieve.sources.catalog import load
 from fundsieve.sources.partitioned import PartitionedTable
-from fundsieve.streaming.jobs import AggregateJob, StreamJob, for_each_batch, replay
+from fundsieve.streaming.jobs import AggregateJob, BatchJob, replay
 
 
-class LatestQuotes(StreamJob):
+class LatestQuotes(BatchJob):
     """Keeps each fund's latest price and its return since the day before.
 
     The table is its own state: a fund's row holds the winning quotes of its last two days, which
@@ -29,16 +28,15 @@ class LatestQuotes(StreamJob):
         schema = self._fund_rows(self.stream).schema
         self.table = PartitionedTable(self.spark, f"{folder}/latest", "shard", schema)
 
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.stream, self.apply)
-
-    def apply(self, quotes: DataFrame, _batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of typed quotes into the rows of their funds."""
-        by_fund = self._fund_rows(quotes)
+        by_fund = self._fund_rows(batch)
         arrived, seen = materialize_measuring(by_fund, shards=F.collect_set("shard"))
 
         def resolve(stored: DataFrame) -> DataFrame:
-            return self._fund_rows(stored.unionByName(arrived).select(FUND, F.inline("days")))
+            known = stored.join(arrived, FUND, "semi")
+            changed = self._fund_rows(known.unionByName(arrived).select(FUND, F.inline("days")))
+            return stored.join(arrived, FUND, "anti").unionByName(changed)
 
         self.table.rewrite(seen["shards"], resolve)
 

@@ -37,6 +37,13 @@ def test_keys_of_a_foreign_csv_stay_text(spark, tmp_path):
     assert_rows(table, [("007", "202501", 1.5), ("008", "202501", None)])
 
 
+def test_a_table_whose_writer_died_is_not_read(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path))
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path))
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
