@@ -17,6 +17,7 @@ from fundsieve.learning.models import (
     with_vector,
 )
 from fundsieve.manifest import save_manifest
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import running_min, running_sum, with_running
 from fundsieve.plans.monthly import rankable_funds
 from fundsieve.recommend.feedback import (
@@ -51,7 +52,7 @@ def labelled_events(feedback: DataFrame, scores: DataFrame) -> DataFrame:
     converts = F.col("next_investment") - F.col("micros") <= CONVERSION_MICROS
     month_before = shift_month(month_of(utc_day(F.col("micros"))), -1)
     labelled = events.withColumns({"label": or_zero(converts.cast("int")), PERIOD: month_before})
-    return labelled.drop("next_investment").join(scores, FUND_MONTH, "left")
+    return lookup_join(labelled.drop("next_investment"), scores, FUND_MONTH, "left")
 
 
 def investment_probabilities(

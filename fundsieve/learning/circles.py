@@ -15,6 +15,7 @@ from fundsieve.columns import FUND, INVESTOR
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.functions.dates import micros_at
 from fundsieve.learning.choices import HOLD_OUT_FROM
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import POSITION, top_per_group, with_position
 from fundsieve.recommend.feedback import INVESTED, OPENED, SHOWN, is_kind, traceable_events
 from fundsieve.scratch import materialize, new_folder
@@ -51,7 +52,7 @@ def find_circles(pairs: DataFrame, n_passes: int = 3) -> DataFrame:
         interest = _circle_interest(pairs, members)
         sizes = interest.groupBy("circle").agg(F.sqrt(F.sum("interest")).alias("size"))
         claim = F.struct(comparable(F.col("interest") / F.col("size")), "circle", "interest")
-        homes = interest.join(sizes, "circle").groupBy(FUND)
+        homes = lookup_join(interest, sizes, ["circle"]).groupBy(FUND)
         labels = (
             homes.agg(F.max(claim).alias("home"), F.sum("interest").alias("whole"))
             .join(reach, FUND)
@@ -63,13 +64,13 @@ def find_circles(pairs: DataFrame, n_passes: int = 3) -> DataFrame:
 
 def _join_strongest(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     pull = comparable(F.sum(F.col("interest") * F.col("evidence"))).alias("pull")
-    pulls = pairs.join(labels, FUND).groupBy(INVESTOR, "circle").agg(pull)
+    pulls = lookup_join(pairs, labels, [FUND]).groupBy(INVESTOR, "circle").agg(pull)
     strongest = F.max(F.struct("pull", "circle"))["circle"].alias("circle")
     return materialize(pulls.groupBy(INVESTOR).agg(strongest))
 
 
 def _circle_interest(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    by_circle = pairs.join(members, INVESTOR).groupBy("circle", FUND)
+    by_circle = lookup_join(pairs, members, [INVESTOR]).groupBy("circle", FUND)
     return by_circle.agg(F.sum("interest").alias("interest"))
 
 
@@ -83,10 +84,8 @@ def circle_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
     members, chosen = find_circles(pairs), pairs.where("chosen")
     share = F.count("*") * (_MARKET_WEIGHT / max(chosen.count(), 1))
     market = chosen.groupBy(FUND).agg(share.alias("affinity"))
-    in_circles = (
-        _circle_interest(pairs, members)
-        .join(market, FUND)
-        .select("circle", FUND, (F.col("affinity") + F.col("interest")).alias("affinity"))
+    in_circles = lookup_join(_circle_interest(pairs, members), market, [FUND]).selectExpr(
+        "circle", FUND, "affinity + interest AS affinity"
     )
     both = materialize(in_circles.unionByName(market, allowMissingColumns=True))
     lists = with_position(both, ["circle"], [F.desc("affinity"), FUND])
@@ -94,7 +93,7 @@ def circle_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
     wanted = _positions_to_read(chosen, k)
     market_list = lists.where(F.isnull("circle"))
     offers = (
-        wanted.join(members, INVESTOR)
+        lookup_join(wanted, members, [INVESTOR])
         .join(lists, ["circle", POSITION])
         .unionByName(wanted.join(market_list, POSITION))
         .groupBy(*_PAIR)
@@ -124,8 +123,8 @@ def report_recall(lists: DataFrame, pairs: DataFrame, later_events: DataFrame) -
         later_events.where(is_kind(INVESTED))
         .select(*_PAIR)
         .distinct()
-        .join(chosen.select(INVESTOR).distinct(), INVESTOR, "semi")
-        .join(chosen.select(FUND).distinct(), FUND, "semi")
+        .transform(lookup_join, chosen.select(INVESTOR).distinct(), [INVESTOR], "semi")
+        .transform(lookup_join, chosen.select(FUND).distinct(), [FUND], "semi")
         .join(chosen, _PAIR, "anti")
     )
     found = possible.join(lists, _PAIR, "left")

@@ -11,12 +11,15 @@ A fund's largest block is never unfolded: its figures are known, and the fund's
 only looked up in it. So neither a hub nor a huge master fund is copied to all of its holders.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.operators.absorption import HUB_LINKS
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.reshape import complete_rows
 from fundsieve.portfolios.composition import long_positions
 from fundsieve.scratch import materialize, materialize_measuring
@@ -58,15 +61,12 @@ def _direct_weights(holdings: DataFrame) -> DataFrame:
     positions = long_positions(complete_rows(holdings, ISSUER), ISSUER)
     totals = positions.groupBy(*FUND_MONTH).agg(F.sum("value").alias("total"))
     as_issuers = totals.toDF(ISSUER, PERIOD, "own_total")
-    return (
-        positions.join(totals, FUND_MONTH)
-        .join(as_issuers, [ISSUER, PERIOD], "left")
-        .select(
-            *FUND_MONTH,
-            ISSUER,
-            F.col("own_total").isNotNull().alias("is_open"),
-            (F.col("value") / F.col("total")).alias("weight"),
-        )
+    with_totals = lookup_join(positions, totals, FUND_MONTH)
+    return lookup_join(with_totals, as_issuers, [ISSUER, PERIOD], "left").select(
+        *FUND_MONTH,
+        ISSUER,
+        F.col("own_total").isNotNull().alias("is_open"),
+        (F.col("value") / F.col("total")).alias("weight"),
     )
 
 
@@ -111,35 +111,34 @@ def _stakes(links: DataFrame, funds: DataFrame, hubs: DataFrame, depth: int) ->
 
     to_hubs = links.join(hubs.withColumnRenamed(FUND, ISSUER), [ISSUER, PERIOD], "left")
     lies_on = F.when(F.isnull("n_links"), _ON_FUND).otherwise(_ON_HUB)
-    direct = stake(to_hubs, ISSUER, lies_on, F.col("weight")).union(stake(funds, FUND, 0, 1.0))
-    step = direct.toDF("held", PERIOD, "next_held", "next_layer", "share")
-    step = step.withColumn("layer", F.lit(_ON_FUND))
+    direct = materialize(
+        stake(to_hubs, ISSUER, lies_on, F.col("weight")).union(stake(funds, FUND, 0, 1.0))
+    )
+    step = direct.toDF("held", PERIOD, "next_held", "layer", "share")
 
-    stakes, layer = direct.withColumn("entry", F.lit(0)), F.col("layer")
+    stakes, at_rest, layer = direct.withColumn("entry", F.lit(0)), [], F.col("layer")
     for number in range(1, depth + 1):
         at_hub = F.when(F.col("entry") == 0, number).otherwise(_ON_FUND)
-        stakes = (
-            stakes.withColumn("layer", F.when(layer == _ON_HUB, at_hub).otherwise(layer))
-            .unionByName(stake(hubs, FUND, _ON_FUND, 1.0).withColumn("entry", F.lit(number)))
-            .join(step, _BLOCK, "left")
-            .groupBy(
-                *FUND_MONTH,
-                "entry",
-                F.coalesce("next_held", "held").alias("held"),
-                F.coalesce("next_layer", "layer").alias("layer"),
-            )
-            .agg(F.sum(F.col("stake") * F.coalesce("share", F.lit(1.0))).alias("stake"))
+        stakes = stakes.withColumn("layer", F.when(layer == _ON_HUB, at_hub).otherwise(layer))
+        at_rest.append(stakes.where(layer >= 0))
+        entering = stake(hubs, FUND, _ON_FUND, 1.0).withColumn("entry", F.lit(number))
+        moving = stakes.where(layer < 0).unionByName(entering).drop("layer")
+        stakes = materialize(
+            lookup_join(moving, step, ["held", PERIOD])
+            .groupBy(*FUND_MONTH, "entry", F.col("next_held").alias("held"), "layer")
+            .agg(F.sum(F.col("stake") * F.col("share")).alias("stake"))
         )
-    return stakes
+    every_step = reduce(lambda a, b: a.unionByName(b), at_rest, stakes)
+    return every_step.groupBy(FUND, "entry", *_BLOCK).agg(F.sum("stake").alias("stake"))
 
 
 def _unfolded(stakes: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
     """Each fund's ``weight`` per issuer; a fund on which weight still lies is an open issuer."""
+    as_issuer = {ISSUER: F.col("held"), "is_open": F.lit(True), "weight": F.lit(1.0)}
     return (
-        stakes.join(blocks, _BLOCK, "left")
-        .where("layer < 0 OR weight IS NOT NULL")
-        .fillna({"is_open": True, "weight": 1.0})
-        .groupBy(*FUND_MONTH, *carried, F.coalesce(ISSUER, "held").alias(ISSUER), "is_open")
+        lookup_join(stakes, blocks, _BLOCK)
+        .unionByName(stakes.where("layer < 0").withColumns(as_issuer))
+        .groupBy(*FUND_MONTH, *carried, ISSUER, "is_open")
         .agg(F.sum(F.col("stake") * F.col("weight")).alias("weight"))
     )
 
@@ -151,7 +150,7 @@ def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFra
     """
     layers = F.sort_array(F.collect_list(F.struct("n_issuers", "layer", "stake")), asc=False)
     mains = materialize(
-        stakes.join(figures.where("layer = other_layer"), _BLOCK)
+        lookup_join(stakes, figures.where("layer = other_layer"), _BLOCK)
         .groupBy(*FUND_MONTH, "held")
         .agg(F.max("size").alias("size"), layers.alias("layers"))
         .groupBy(*FUND_MONTH)
@@ -172,11 +171,11 @@ def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFra
             "if(layer = other_layer, stake * open_weight, 0) AS open_weight",
         )
     )
-    others = stakes.join(mains, FUND_MONTH).where("held != main OR layer < 0")
+    others = lookup_join(stakes, mains, FUND_MONTH).where("held != main OR layer < 0")
     of_the_others = (
         _unfolded(others, blocks)
         .withColumnRenamed("weight", "added")
-        .join(main_layers, FUND_MONTH)
+        .transform(lookup_join, main_layers, FUND_MONTH)
         .join(blocks, [*_BLOCK, ISSUER, "is_open"], "left")
         .selectExpr(
             *FUND_MONTH,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import ASSET, ASSET_CLASS, FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.operators.components import component_roots
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import top_per_group
 from fundsieve.operators.profiles import profile_score_rows
 from fundsieve.operators.similarity import similar_sets
@@ -22,7 +23,7 @@ def families(holdings: DataFrame, scored: DataFrame, score: str) -> DataFrame:
     """
     known = scored.select(F.col(FUND).alias(ISSUER), PERIOD)
     held = holdings.where(F.col(ASSET_CLASS) == FUND_SHARES_CLASS).select(*FUND_MONTH, ISSUER)
-    links = held.dropna().distinct().join(known, [ISSUER, PERIOD], "semi")
+    links = lookup_join(held.dropna().distinct(), known, [ISSUER, PERIOD], "semi")
     roots = component_roots(links, PERIOD, FUND, ISSUER).withColumnRenamed("node", FUND)
     members = materialize(
         scored.join(roots, FUND_MONTH, "left").select(
@@ -35,7 +36,8 @@ def families(holdings: DataFrame, scored: DataFrame, score: str) -> DataFrame:
         F.count("*").alias("family_size"), F.min(standing)[FUND].alias("best")
     )
     is_best = F.col(FUND).eqNullSafe(F.col("best")).alias("is_best")
-    return members.join(summaries, family).select(*members.columns, "family_size", is_best)
+    summarised = lookup_join(members, summaries, family)
+    return summarised.select(*members.columns, "family_size", is_best)
 
 
 def _scored_families(holdings: DataFrame, profile: str) -> DataFrame:

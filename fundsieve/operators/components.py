@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.operators.joins import lookup_join
 from fundsieve.scratch import materialize
 
 
@@ -35,14 +36,14 @@ def _least_neighbours(links: DataFrame, group: str) -> DataFrame:
 def _large_star(links: DataFrame, group: str) -> DataFrame:
     """Move each link from its lesser end on to that node's least neighbour."""
     least = _least_neighbours(links, group).withColumnRenamed("node", "root")
-    moved = links.join(least, [group, "root"], "left")
+    moved = lookup_join(links, least, [group, "root"], "left")
     return moved.select(group, "node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, group: str) -> DataFrame:
     """Link each node, and its other lesser neighbours, to its least neighbour."""
     follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_neighbours(links, group), [group, "node"])
+    joined = lookup_join(links, _least_neighbours(links, group), [group, "node"])
     return joined.select(group, follower.alias("node"), F.col("least").alias("root"))
 
 

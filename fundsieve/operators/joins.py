@@ -1,10 +1,11 @@
-"""Joins that Spark has no single operator for."""
+"""The as-of join, and joins for keys that may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundsieve.functions.names import quoted
 from fundsieve.operators.ordering import so_far
 
 # How many left rows of one join key share a lane of ``salted_join``.
@@ -30,6 +31,20 @@ def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str) ->
     )
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose key may be hot to a table of any size; an inner join may be hot on both.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle and
+    nothing after the join relies on its partitioning. An aggregate by the same key, on either side
+    or afterwards, rules that out. With the key's hash as a further join column, neither can.
+    """
+    key_hash = F.xxhash64(*quoted(on))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], key_size: str, salt: Column
 ) -> DataFrame:

@@ -10,7 +10,7 @@ be of any size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.operators.joins import salted_join
+from fundsieve.operators.joins import lookup_join, salted_join
 from fundsieve.operators.ordering import GROUP_SIZE, POSITION, with_position
 from fundsieve.scratch import materialize
 
@@ -52,13 +52,13 @@ def _owners_by_set(items: DataFrame, min_size: int) -> DataFrame:
     sets = described.groupBy(*identity).agg(
         F.min("owner").alias("set_id"), F.count("*").alias("n_owners")
     )
-    return described.join(sets, identity).drop("high", "low")
+    return lookup_join(described, sets, identity).drop("high", "low")
 
 
 def _rarest_first(set_items: DataFrame) -> DataFrame:
     """Each set's items, with its ``size`` and how many items are ``left`` from this one on."""
     popularity = set_items.groupBy("scope", "item").agg(F.count("*").alias("n_sets"))
-    counted = set_items.join(popularity, ["scope", "item"])
+    counted = lookup_join(set_items, popularity, ["scope", "item"])
     return with_position(counted, ["scope", "set_id"], ["n_sets", "item"]).withColumns(
         {"size": F.col(GROUP_SIZE), "left": F.col(GROUP_SIZE) - F.col(POSITION)}
     )
@@ -100,7 +100,7 @@ def _verified(candidates: DataFrame, ordered: DataFrame, threshold: float) -> Da
 
     n_shared = F.col("n_shared")
     return (
-        candidates.join(items_of("set_a"), ["scope", "set_a"])
+        lookup_join(items_of("set_a"), candidates, ["scope", "set_a"])
         .join(items_of("set_b"), ["scope", "set_b", "item"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))

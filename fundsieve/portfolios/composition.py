@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import ASSET, FUND, FUND_MONTH, ISSUER, MARKET_VALUE, PERIOD
 from fundsieve.functions.arithmetic import clip, net_sum, netted, or_zero, ratio
 from fundsieve.functions.parsing import parse_number
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.reshape import complete_rows
 from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
@@ -30,7 +31,7 @@ def weights_by_issuer(holdings: DataFrame) -> DataFrame:
     total = netted(F.sum("position_value"), F.sum("gross"))
     totals = positions.groupBy(*FUND_MONTH).agg(total.alias("total"))
     weight = ratio(F.col("position_value"), F.col("total"))
-    return positions.join(totals, FUND_MONTH).select(
+    return lookup_join(positions, totals, FUND_MONTH).select(
         *FUND_MONTH, ISSUER, "position_value", weight.alias("weight")
     )
 
@@ -53,16 +54,18 @@ def turnover(holdings: DataFrame) -> DataFrame:
     )
     steps = with_previous(sizes, [FUND], "total", "n_assets")
     kept = with_previous(positions, [FUND, ASSET], "value")
-    step, n_kept = [*FUND_MONTH, "previous_period"], F.count(ASSET)
+    step = [*FUND_MONTH, "previous_period"]
     shared = F.expr("least(value / total, previous_value / previous_total)")
-    return (
-        kept.join(steps, step, "right")
+    overlaps = (
+        lookup_join(kept, steps, step)
         .groupBy(*step)
-        .agg(
-            (F.max("n_assets") - n_kept).alias("n_entered"),
-            (F.max("previous_n_assets") - n_kept).alias("n_exited"),
-            clip(1.0 - or_zero(F.sum(shared))).alias("turnover"),
-        )
+        .agg(F.count("*").alias("n_kept"), F.sum(shared).alias("shared"))
+    )
+    return steps.join(overlaps, step, "left").select(
+        *step,
+        (F.col("n_assets") - or_zero("n_kept")).alias("n_entered"),
+        (F.col("previous_n_assets") - or_zero("n_kept")).alias("n_exited"),
+        clip(1.0 - or_zero("shared")).alias("turnover"),
     )
 
 

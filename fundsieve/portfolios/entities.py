@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, ISSUER, NET_ASSETS, PERIOD, REPORTED_DAY
 from fundsieve.manifest import FeatureSpec
 from fundsieve.operators.features import compute_feature_table, compute_features
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.methods import BUILT_IN, RollupMethod, peak_part, require_column
 from fundsieve.operators.reshape import complete_rows
 from fundsieve.operators.rollup import Measure
@@ -49,7 +50,7 @@ def sum_of_maxima(rows: DataFrame, name: str, by: str) -> Measure:
 def manager_features(holdings: DataFrame, sheets: DataFrame) -> DataFrame:
     """The standard features of each manager's pooled holdings, per period."""
     managers = materialize(complete_rows(latest_sheets(sheets, MANAGER), MANAGER))
-    managed = holdings.join(managers, FUND_MONTH)
+    managed = lookup_join(holdings, managers, FUND_MONTH)
     methods = {**BUILT_IN, "sum_of_max": RollupMethod(sum_of_maxima)}
     return compute_features(managed, [MANAGER, PERIOD], MANAGER_FEATURES, methods)
 

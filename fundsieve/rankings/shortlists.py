@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, FUND_NAME, PERIOD
 from fundsieve.functions.arithmetic import comparable
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import top_per_group
 from fundsieve.operators.profiles import Profiles, profile_score_rows
 from fundsieve.operators.skyline import skyline
@@ -33,7 +34,7 @@ def undominated(scores: DataFrame) -> DataFrame:
     compared = {f"compared_{name}": comparable(name) for name in CRITERIA}
     points = materialize(scores.withColumns(compared))
     front = skyline(points, [PERIOD], list(compared))
-    return points.join(front, [PERIOD, *compared], "semi").select(*scores.columns)
+    return lookup_join(points, front, [PERIOD, *compared], "semi").select(*scores.columns)
 
 
 def top_funds_per_month(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, PERIOD
 from fundsieve.functions.arithmetic import comparable, correlation
 from fundsieve.manifest import ProfileSpec
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import POSITION, so_far, with_position
 from fundsieve.operators.profiles import Profiles, profile_rank_rows, profile_score_rows
 from fundsieve.plans.monthly import monthly_features, rankable_funds, with_criteria
@@ -54,7 +55,7 @@ def agreement(scores: DataFrame, profiles: Profiles, top: int = 20) -> DataFrame
     """Per period and pair of profiles: Spearman's correlation, and the funds in both top lists."""
     positions, tie = ranking_positions(scores, profiles), [PERIOD, "profile", "profile_score"]
     ties = positions.groupBy(*tie).agg(F.avg(POSITION).alias("shared"), F.count("*").alias("n"))
-    placed = positions.join(ties.where("n > 1"), tie, "left")
+    placed = lookup_join(positions, ties.where("n > 1"), tie, "left")
     names = sorted(profile.name for profile in profiles)
 
     def by_profile(value: Column) -> Column:

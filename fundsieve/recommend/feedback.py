@@ -8,6 +8,7 @@ from fundsieve.functions.arithmetic import comparable, or_zero, weighted_sum
 from fundsieve.functions.dates import MICROS_PER_HOUR, month_of, utc_day
 from fundsieve.functions.parsing import nan_to_null
 from fundsieve.manifest import ProfileSpec
+from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import running_max, top_rows, with_running
 from fundsieve.operators.profiles import add_profile_scores
 from fundsieve.plans.monthly import current_funds
@@ -120,7 +121,7 @@ def _tastes(feedback: DataFrame, funds: DataFrame) -> DataFrame:
     )
     means = [F.avg(F.when(F.col("holds"), F.col(name))).alias(name) for name in CRITERIA]
     return (
-        decisions.join(funds, FUND)
+        lookup_join(decisions, funds, [FUND])
         .groupBy(INVESTOR)
         .agg(*means, F.collect_set("base_place").alias("decided"))
         .dropna()

@@ -71,14 +71,21 @@ def result(started_jobs, job, folder):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
+def configure(spark):
+    """Sets ``spark.sql`` options for the length of one test."""
+    changed = []
+
+    def set_options(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+            changed.append(name)
+
+    yield set_options
+    for name in changed:
+        spark.conf.unset(f"spark.sql.{name}")
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
     """Keep small data spread over many partitions, and join it without automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure({"adaptive.coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1"})

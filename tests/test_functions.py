@@ -13,10 +13,8 @@ from fundsieve.sources.tables import literal_table
 
 
 @pytest.fixture(params=["true", "false"], autouse=True)
-def ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+def ansi_mode(configure, request):
+    configure({"ansi.enabled": request.param})
 
 
 def assert_maps(spark, function, expected: dict, data_type: str = "string"):

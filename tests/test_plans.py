@@ -4,6 +4,9 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from fundsieve.operators.joins import lookup_join
 from fundsieve.plans.monthly import monthly_features, rankable_funds
 from fundsieve.rankings.shortlists import leading_funds
 from fundsieve.sources.catalog import load
@@ -40,3 +43,14 @@ def test_a_filter_on_the_period_skips_folders(spark, small_dir, tmp_path):
     write_partitions(load(spark, small_dir, "fund_quotes"), str(tmp_path), ["period"])
     one_month = read_dataset(spark, str(tmp_path)).where("period = '202503'")
     assert re.search(r"PartitionFilters: \[.*= 202503", plan_of(one_month))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_key_is_split_even_between_aggregates_by_that_key(spark, configure):
+    limits = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    configure({f"adaptive.{limit}": "1k" for limit in limits})
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("id", "if(id % 50 > 0, 0, id) AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    result = joined.groupBy("key").sum("id", "count")
+    assert len(result.collect()) == 600
+    assert "skew=true" in plan_of(result)

@@ -36,7 +36,7 @@ def test_skyline(spark, trade_off):
 
 
 @pytest.mark.parametrize("n_candidates", [0, 2, 400])
-def test_best_per_weighting(spark, n_candidates):
+def test_best_per_weighting(spark, configure, n_candidates):
     dice = random.Random(2)
     candidates = [(f"c{number}", *random_point(dice, 4)) for number in range(n_candidates)]
     weightings = [(number, *w) for number, w in enumerate(product([0.1, 0.2, -0.3], repeat=3))]
@@ -46,13 +46,10 @@ def test_best_per_weighting(spark, n_candidates):
         best = sorted(utility, key=lambda name: (-round(utility[name], 9), name))[:5]
         expected += [(number, name, utility[name], place) for place, name in enumerate(best, 1)]
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
-    try:
-        offered = literal_table(spark, candidates, f"name string, {MEASURES}")
-        weighted = literal_table(spark, weightings, f"number int, {MEASURES}")
-        assert_rows(best_per_weighting(offered, "name", weighted, "number", "xyz", 5), expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"execution.arrow.maxRecordsPerBatch": "16"})
+    offered = literal_table(spark, candidates, f"name string, {MEASURES}")
+    weighted = literal_table(spark, weightings, f"number int, {MEASURES}")
+    assert_rows(best_per_weighting(offered, "name", weighted, "number", "xyz", 5), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
