@@ -34,11 +34,12 @@ def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str) ->
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose key may be hot to a table of any size; an inner join may be hot on both.
+    """Join rows whose key may be hot to a table of any size.
 
     Spark splits a hot key over several tasks only if both sides come straight from a shuffle and
     nothing after the join relies on its partitioning. An aggregate by the same key, on either side
-    or afterwards, rules that out. With the key's hash as a further join column, neither can.
+    or afterwards, rules that out. With the key's hash as a further join column, neither can. Only
+    an inner join can also split a key that is hot in ``lookup``.
     """
     key_hash = F.xxhash64(*quoted(on))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))

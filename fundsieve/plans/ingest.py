@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from fundsieve.columns import REFERENCE_DATE
 from fundsieve.manifest import Manifest
+from fundsieve.operators.reshape import complete_rows
 from fundsieve.scratch import materialize, scratch_scope
 from fundsieve.sources.archives import MEMBER_KEY, Audit, audit_archives, read_archives
-from fundsieve.sources.datasets import dataset_path
+from fundsieve.sources.datasets import dataset_path, union_by_name
 from fundsieve.sources.download import download
 from fundsieve.sources.feeds import ARCHIVE_KEY, feeds_of, planned_archives, recorded_archives
-from fundsieve.sources.partitioned import PartitionedTable
+from fundsieve.sources.partitioned import PartitionedTable, partition_values
 from fundsieve.sources.tables import publish
 from fundsieve.sources.zipped_csv import LOADED
 
@@ -103,7 +104,7 @@ def ingest(
             of_dataset = F.col("dataset") == dataset
             records = _records(archives.where(of_dataset), names, members)
             renewed = audit.loaded.where(of_dataset & (F.col("n_rows") > 0))
-            table.upsert(records.withColumn(REFERENCE_DATE, F.lit(stamp)), ARCHIVE_KEY, renewed)
+            _store(table, records.withColumn(REFERENCE_DATE, F.lit(stamp)), renewed)
             stored[dataset] = StoredDataset(table, names)
     return Ingested(stored, audit)
 
@@ -117,6 +118,24 @@ def _records(archives: DataFrame, names: Mapping[str, str], members: str | None)
     return records.withColumn("n_listings", listings).drop(*unwanted)
 
 
+def _store(table: PartitionedTable, records: DataFrame, renewed: DataFrame) -> None:
+    """Put the records in place of the stored rows of the ``renewed`` archives.
+
+    Rows that another tool stored name no feed, so any new archive of their period replaces them.
+    """
+
+    def resolve(stored: DataFrame) -> DataFrame:
+        aligned = complete_rows(union_by_name([records.limit(0), stored]), *ARCHIVE_KEY)
+        typed = aligned.withColumn("source_id", F.col("source_id").cast("long"))
+        return union_by_name([records, typed.join(renewed, ARCHIVE_KEY, "anti")])
+
+    table.recover()
+    if table.exists():
+        table.rewrite(partition_values(renewed), resolve)
+    else:
+        table.replace_partitions(records)
+
+
 def _store_reports(audit: Audit, folder: str) -> Audit:
     return Audit(
         publish(audit.members, f"{folder}/archive_status"),

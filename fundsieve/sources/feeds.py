@@ -17,7 +17,7 @@ from fundsieve.sources.datasets import union_by_name
 from fundsieve.sources.tables import literal_table
 
 # Within a dataset, these name one archive and the rows that came from it.
-ARCHIVE_KEY = ("source_id", PERIOD)
+ARCHIVE_KEY = ["source_id", PERIOD]
 
 
 def feeds_of(spark: SparkSession, spec: IngestSpec) -> DataFrame:

@@ -65,24 +65,27 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def read_table(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read a table in the format that its path asks for.
+    """Read a Parquet or CSV table, a folder or a single file, with ``text_columns`` as strings.
 
-    CSV from ``write_table`` comes back with its types. Those of any other CSV are inferred, except
-    for ``text_columns``: ids and months must not turn into numbers.
+    CSV from ``write_table`` comes back with its types. Those of any other CSV are inferred, but
+    never for ``text_columns`` or partition columns: ids and months must not turn into numbers.
     """
-    if not Location(spark, path).exists():
+    names = Location(spark, path).names()
+    if not names:
         raise FileNotFoundError(f"There is no table at {path}.")
-    if Location(spark, f"{path}/_temporary").exists():
+    if "_temporary" in names:
         raise FileNotFoundError(f"The table at {path} has not been written to its end.")
-    if storage_of(path) == "parquet":
-        return spark.read.parquet(path)
-    recorded = Location(spark, f"{path}/{_SCHEMA_FILE}")
-    if recorded.exists():
-        schema = StructType.fromJson(json.loads(recorded.read_text()))
+    storage = "csv" if any(storage_of(name) == "csv" for name in (path, *names)) else "parquet"
+    if _SCHEMA_FILE in names:
+        recorded = Location(spark, f"{path}/{_SCHEMA_FILE}").read_text()
+        schema = StructType.fromJson(json.loads(recorded))
     else:
-        inferred = reader(spark, "csv").option("inferSchema", True).load(path).schema
-        schema = with_text_columns(inferred, text_columns)
-    return reader(spark, "csv").schema(schema).load(path)
+        inferred = reader(spark, storage).option("inferSchema", True).load(path).schema
+        untyped = [name.partition("=")[0] for name in names if "=" in name]
+        untyped += text_columns if storage == "csv" else []
+        schema = with_text_columns(inferred, untyped)
+    table = reader(spark, storage).schema(schema).load(path)
+    return table.to(with_text_columns(table.schema, text_columns))
 
 
 def reader(spark: SparkSession, storage: str) -> DataFrameReader:

@@ -1,4 +1,7 @@
-"""Every job that has a SQL definition returns exactly what that says."""
+"""Every job is documented, and returns exactly what its SQL definition says if it has one."""
+
+import re
+from pathlib import Path
 
 from fundsieve.definitions import defined_names, definition
 from fundsieve.jobs import ready_made_jobs
@@ -9,3 +12,8 @@ from tests.compare import assert_matches_sql, of_jobs, on_folders
 @on_folders("small_dir", "awkward_dir")
 def test_job_matches_its_definition(job, data_dir, result):
     assert_matches_sql(result, data_dir, definition(job.__name__))
+
+
+def test_the_job_list_names_every_job():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == ready_made_jobs().keys()

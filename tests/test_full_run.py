@@ -62,6 +62,20 @@ def test_ingest_reports_what_it_skips_and_keeps_what_it_cannot_fetch_again(
     )
 
 
+def test_a_long_archive_replaces_a_period_that_another_tool_stored(
+    spark, tmp_path, manifest, output
+):
+    for period in ("202412", "202501"):
+        (output / f"cda/period={period}").mkdir(parents=True)
+        (output / f"cda/period={period}/data.csv").write_text(f"CD_ATIVO,period\nold,{period}\n")
+    publish(tmp_path, "202501", sizes=range(10_000))
+    ingested = ingest_manifest(spark, load_manifest(spark, str(manifest)), str(output))
+    assert_rows(
+        ingested.datasets["cda"].table.read().groupBy("period", "CD_ATIVO").count(),
+        [("202412", "old", 1), ("202501", "A", 10_000), ("202502", "A", 3)],
+    )
+
+
 @pytest.mark.parametrize("storage", ["parquet", "csv"])
 def test_a_rerun_leaves_the_same_tables(spark, manifest, output, storage):
     for _ in range(2):

@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 
 from fundsieve.definitions import definition
-from fundsieve.learning.choices import learn_profile_weights, learned_reranker
+from fundsieve.learning.choices import fitted_profiles, learn_profile_weights, learned_reranker
 from fundsieve.learning.circles import recommend_from_choices
 from fundsieve.learning.fund_category import classify_fixed_income, fixed_income_probabilities
 from fundsieve.learning.segments import investor_segments, segmented_investors
 from fundsieve.learning.sharpe_forecast import forecast_sharpe
 from fundsieve.manifest import load_manifest
+from fundsieve.plans.stages import rank_by_manifest
 from fundsieve.recommend.questionnaire import investor_weights
+from fundsieve.sources.tables import literal_table
 from fundsieve.standard import CRITERIA
 from tests.builders import answers, catalog_table, line
 from tests.compare import assert_rows, of_jobs, on_folders, sql_rows
@@ -131,6 +133,17 @@ def test_learned_profile_weights_are_the_optimum(result, data_dir):
             assert found[profile, term] == pytest.approx(expected, abs=2e-4)
 
 
+def test_learned_weights_drive_the_ranking_stage(spark, tmp_path):
+    scores = ", ".join(f"{name} double" for name in CRITERIA)
+    schema = f"profile string, event_kind string, label int, {scores}"
+    showings = [("likes size", 1, 1.0), ("likes size", 0, -1.0), ("never invests", 0, 0.0)]
+    rows = [(profile, "shown", label, size, *[0.0] * 5) for profile, label, size in showings]
+    events, path = literal_table(spark, rows, schema), f"{tmp_path}/profiles.json"
+    fitted_profiles(events, ["likes size", "never invests"], path)
+    ranked = rank_by_manifest(events.select("size_score"), load_manifest(spark, path))
+    assert_rows(ranked.drop("score_likes size"), [(1.0, 1), (0.0, 2), (-1.0, 3)])
+
+
 @of_jobs(recommend_from_choices)
 @on_both_folders
 def test_recommendations_are_new_complete_and_beat_popularity(result, data_dir, has_signal):

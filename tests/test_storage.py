@@ -37,6 +37,11 @@ def test_keys_of_a_foreign_csv_stay_text(spark, tmp_path):
     assert_rows(table, [("007", "202501", 1.5), ("008", "202501", None)])
 
 
+def test_keys_and_partitions_of_a_parquet_table_are_text(spark, tmp_path):
+    write_table(literal_table(spark, [(7, "a", "01")], ROWS), str(tmp_path), ["period"])
+    assert_rows(read_table(spark, str(tmp_path), ["id"]), [("7", "a", "01")])
+
+
 def test_a_table_whose_writer_died_is_not_read(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path))
     (tmp_path / "_temporary").mkdir()
