@@ -56,41 +56,46 @@ class Rollup:
     def __init__(self, keys: Sequence[str], measures: Mapping[str, Measure]):
         self._keys = list(keys)
         self._measures = dict(measures)
-        # Measures without members ride on the first grain, preferably one that has subtotals.
+        # A grain is a column that gives members. Measures without one ride on the first grain,
+        # preferably one that has subtotals anyway.
         split = sorted((m for m in measures.values() if m.by), key=lambda m: not m.parts)
-        self._grains = list(dict.fromkeys(m.by for m in split)) or [None]
+        grains = dict.fromkeys(m.by for m in split) or [None]
+        self._grains = {by: f"_by_{number}" for number, by in enumerate(grains)}
         parts = dict.fromkeys(part for m in measures.values() for part in m.parts)
         self._part_names = {part: f"_part_{number}" for number, part in enumerate(parts)}
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """One row per group of ``rows`` with all measures."""
-        return self._finish(self.subtotals(rows))
-
-    def combine(self, subtotals: DataFrame) -> DataFrame:
-        """``compute`` for all the rows behind the united ``subtotals`` of several batches."""
-        merged = [part.combine(F.col(name)).alias(name) for part, name in self._part_names.items()]
-        return self._finish(_aggregate(subtotals, [*self._keys, _GRAIN, _MEMBER], merged))
+        return self.combine(self._reduced(rows, self._keys))
 
     def subtotals(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-        """Reduce ``rows`` to mergeable subtotals, keeping the values of ``also_by`` apart."""
+        """Mergeable subtotals, never more than ``rows``, that keep values of ``also_by`` apart."""
         keys = [*self._keys, *also_by]
-        members = [
-            (column(by) if by else F.lit(None)).cast("string").alias(str(number))
-            for number, by in enumerate(self._grains)
-        ]
-        values = [part.value.alias(name) for part, name in self._part_names.items()]
-        by_grain = rows.select(*quoted(keys), *values, *members).unpivot(
-            quoted([*keys, *self._part_names.values()]), None, _GRAIN, _MEMBER
-        )
-        subtotals = []
+        totals = [part.combine(F.col(name)).alias(name) for part, name in self._part_names.items()]
+        return _aggregate(self._reduced(rows, keys), [*keys, *self._grains.values()], totals)
+
+    def combine(self, subtotals: DataFrame) -> DataFrame:
+        """``compute`` for all the rows behind the united ``subtotals`` of any number of batches."""
+        carried = quoted([*self._keys, *self._part_names.values()])
+        by_grain = subtotals.unpivot(carried, list(self._grains.values()), _GRAIN, _MEMBER)
+        totals = []
         for part, name in self._part_names.items():
             grains = sorted({self._grain(m) for m in self._measures.values() if part in m.parts})
             wanted = F.when(F.col(_GRAIN).isin(grains), F.col(name))
-            subtotals.append(part.combine(wanted).alias(name))
-        return _aggregate(by_grain, [*keys, _GRAIN, _MEMBER], subtotals)
+            totals.append(part.combine(wanted).alias(name))
+        return self._finish(_aggregate(by_grain, [*self._keys, _GRAIN, _MEMBER], totals))
+
+    def _reduced(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row as a subtotal of its own: the keys, a member per grain and the parts."""
+        members = [
+            (column(by) if by else F.lit(None)).cast("string").alias(grain)
+            for by, grain in self._grains.items()
+        ]
+        values = [part.value.alias(name) for part, name in self._part_names.items()]
+        return rows.select(*quoted(keys), *members, *values)
 
     def _grain(self, measure: Measure) -> str:
-        return str(self._grains.index(measure.by) if measure.by else 0)
+        return self._grains[measure.by or next(iter(self._grains))]
 
     def _finish(self, subtotals: DataFrame) -> DataFrame:
         results = []

@@ -1,18 +1,20 @@
 """The standard model on stored holdings, stage by stage through files, and views of its result."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.columns import PERIOD
 from fundsieve.operators.features import compute_features
-from fundsieve.operators.profiles import add_profile_ranks, best_ranked
+from fundsieve.operators.profiles import best_ranked
 from fundsieve.operators.reshape import select_matching
 from fundsieve.operators.scores import add_scores
 from fundsieve.plans.stages import (
     FEATURE_TABLE,
     RANK_TABLE,
     SCORE_TABLE,
+    rank_by_manifest,
     read_stage,
     stage_path,
     write_features,
@@ -99,7 +101,7 @@ def shortlist_with_gaps_filled(
     spark: SparkSession, data_dir: str, profile: str = "conservative", k: int = 5
 ) -> DataFrame:
     """The best funds for one profile. A missing score counts as average, so all funds take part."""
-    filled = standard_scores(load(spark, data_dir, "fund_holdings")).fillna(0.0, list(CRITERIA))
-    ranked = add_profile_ranks(filled.select(*_KEYS, *CRITERIA), STANDARD_MODEL.profiles)
+    scores = standard_scores(load(spark, data_dir, "fund_holdings")).select(*_KEYS, *CRITERIA)
+    ranked = rank_by_manifest(scores, replace(STANDARD_MODEL, fill_missing=True))
     ranks = [each.rank_column for each in STANDARD_MODEL.profiles]
     return best_ranked(ranked, f"rank_{profile}", _KEYS, k).select(*_KEYS, "place", *ranks)

@@ -24,10 +24,13 @@ def dataset_path(folder: str, dataset: str) -> str:
     return f"{folder}/{folder_name(dataset)}"
 
 
-def stored_partitions(spark: SparkSession, path: str, partition_column: str = PERIOD) -> list[str]:
-    """The sorted values of the folder's ``<partition_column>=<value>`` subfolders."""
-    entries = (name.partition("=") for name in Location(spark, path).names())
-    return sorted(unquote(value) for name, _, value in entries if name == partition_column)
+def stored_partitions(
+    spark: SparkSession, path: str, partition_column: str = PERIOD
+) -> dict[str, str]:
+    """The paths of the folder's ``<partition_column>=<value>`` subfolders, by sorted value."""
+    prefix = f"{partition_column}="
+    names = (name for name in Location(spark, path).names() if name.startswith(prefix))
+    return dict(sorted((unquote(name.removeprefix(prefix)), f"{path}/{name}") for name in names))
 
 
 def read_dataset(spark: SparkSession, path: str, partition_column: str = PERIOD) -> DataFrame:

@@ -45,16 +45,16 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
+        stored = stored_partitions(self.spark, self.path, self.partition_column)
+        wanted = [value for value in stored if partitions is None or value in partitions]
         if self.schema is None:
             rows = read_dataset(self.spark, self.path, self.partition_column)
-        elif self.exists():
-            scan = reader(self.spark, self.storage).schema(self.schema).load(self.path)
-            rows = scan.select(*quoted(self.schema.names))
-        else:
-            rows = literal_table(self.spark, [], self.schema)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+            return rows.where(F.col(self.partition_column).isin(wanted))
+        if not wanted:
+            return literal_table(self.spark, [], self.schema)
+        # Naming the folders spares listing all the others.
+        scan = reader(self.spark, self.storage).schema(self.schema).option("basePath", self.path)
+        return scan.load([stored[value] for value in wanted]).select(*quoted(self.schema.names))
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Store ``rows`` as the whole content of their partitions, and return their number."""
@@ -70,10 +70,9 @@ class PartitionedTable:
         or else give in ``keys`` a cheaper table with the same keys and partitions.
         """
         keys = rows if keys is None else keys
-        replaced = keys.select(*key).distinct()
 
         def resolve(stored: DataFrame) -> DataFrame:
-            kept = stored.join(replaced, list(key), "anti").select(*quoted(stored.columns))
+            kept = stored.join(keys, list(key), "anti").select(*quoted(stored.columns))
             return kept.unionByName(rows, allowMissingColumns=True)
 
         self.recover()

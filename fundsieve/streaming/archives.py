@@ -44,7 +44,7 @@ class ArchiveIngest(BatchJob):
         archives = materialize(as_archives(batch.join(self._plan, "url")))
         outcomes = audit_archives(archives).members.select(*self._outcome.columns)
         periods = self.responses.add(outcomes, batch_id)
-        arrived = self.responses.of_batch(batch_id)
+        arrived = self.responses.read(periods, batch_id)
         good = self.responses.read(periods).where("n_rows > 0")
         newest = good.groupBy(*ARCHIVE_KEY).agg(F.max("response_id").alias("response_id"))
         winners = materialize(newest.join(arrived, _RESPONSE_KEY, "semi"))

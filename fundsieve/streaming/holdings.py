@@ -45,7 +45,7 @@ class LiveFeatures(BatchJob):
     def _update_features(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Upsert the funds and months that the batch has rows for, and return those months."""
         months = self._log.add(self._model.subtotals(batch, self._kept_apart), batch_id)
-        changed = materialize(self._log.of_batch(batch_id).select(*self._key).distinct())
+        changed = materialize(self._log.read(months, batch_id).select(*self._key).distinct())
         subtotals = self._that_count(self._log.read(months).join(changed, self._key, "semi"))
         self.features.upsert(self._model.features(subtotals), self._key, keys=changed)
         return months

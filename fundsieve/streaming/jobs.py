@@ -106,18 +106,15 @@ class BatchLog:
     def add(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store the rows of a batch, and return their months."""
         month, written = self._table.partition_column, Observation()
-        observed = rows.observe(written, F.collect_set(month).alias("months"))
-        tagged = observed.withColumn("batch_id", F.lit(batch_id))
-        write_partitions(tagged, self._table.path, [month, "batch_id"])
+        tagged = rows.withColumn("batch_id", F.lit(batch_id))
+        observed = tagged.observe(written, F.collect_set(month).alias("months"))
+        write_partitions(observed, self._table.path, [month, "batch_id"])
         return sorted(written.get["months"])
 
-    def of_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.read().where(F.col("batch_id") == batch_id)
-
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all batches, for all months or the given ones."""
-        return self._table.read(months)
+    def read(self, months: Sequence[str] | None = None, batch_id: int | None = None) -> DataFrame:
+        """The logged rows, or only those of some months or of one batch."""
+        rows = self._table.read(months)
+        return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
 
 
 def replay(
@@ -139,7 +136,7 @@ def replay(
     Location(spark, inbox).make_folder()
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     job = build_job(stream, f"{folder}/job")
-    for delivery in stored_partitions(spark, waiting, "delivery"):
-        Location(spark, f"{waiting}/delivery={delivery}").move_to(f"{inbox}/{delivery}")
+    for number, delivery in stored_partitions(spark, waiting, "delivery").items():
+        Location(spark, delivery).move_to(f"{inbox}/{number}")
         job.start().awaitTermination()
     return job.result()
