@@ -152,5 +152,5 @@ def learn_profile_weights(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Weights for the standard profiles that are learned from what their investors chose."""
-    manifest_path = output or new_folder(spark, "learned_profiles") + "/profiles.json"
-    return fitted_profiles(_events(spark, data_dir), list(PROFILES), manifest_path)
+    folder = output or new_folder(spark, "learned_profiles")
+    return fitted_profiles(_events(spark, data_dir), list(PROFILES), f"{folder}/profiles.json")

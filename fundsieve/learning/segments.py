@@ -60,5 +60,5 @@ def _clustered(points: DataFrame, k: int) -> DataFrame:
 def investor_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the investors into three segments by their questionnaire weights."""
     weights = investor_weights(load(spark, data_dir, "investor_answers"))
-    manifest_path = output or new_folder(spark, "segment_profiles") + "/profiles.json"
-    return segmented_investors(weights, manifest_path)
+    folder = output or new_folder(spark, "segment_profiles")
+    return segmented_investors(weights, f"{folder}/profiles.json")

@@ -146,7 +146,9 @@ def _unfolded(stakes: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
 def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFrame:
     """Each fund's final figures: those of its ``main`` holding, plus what the others add.
 
-    The layers of a main holding are listed widest first; that one has all the others' issuers.
+    An issuer with weight m in the main holding and a from the others adds a * (a + 2m) to the sum
+    of squares. The layers of a main holding are listed widest first: that one has the issuers of
+    all the others, so whatever must count only once is counted with it.
     """
     layers = F.sort_array(F.collect_list(F.struct("n_issuers", "layer", "stake")), asc=False)
     mains = materialize(

@@ -93,8 +93,12 @@ def export_period(spark: SparkSession, store: str, target: str, period: str | No
 
     Only that period's files are read.
     """
-    period = period or max(stored_partitions(spark, store), default=None)
-    return write_table(read_dataset(spark, store).where(F.col(PERIOD) == period), target)
+    folders = stored_partitions(spark, store)
+    period = period or max(folders, default=None)
+    if period not in folders:
+        raise FileNotFoundError(f"The dataset folder {store} has only the periods {list(folders)}.")
+    rows = read_dataset(spark, folders[period]).withColumn(PERIOD, F.lit(period))
+    return write_table(rows, target)
 
 
 def merge_daily_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

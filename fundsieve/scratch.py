@@ -36,8 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables that are materialized inside the block when it ends.
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes the tables materialized inside the block, and goes when it ends.
 
     For jobs that write their results before they return. Outside any scope, intermediate tables
     last until the application exits, because a returned DataFrame may still read them.
@@ -45,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = new_folder(spark, "scope")
     token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope.reset(token)
         Location(spark, folder).delete()

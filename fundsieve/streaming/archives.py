@@ -37,7 +37,9 @@ class ArchiveIngest(BatchJob):
         self._outcome = literal_table(self.spark, [], outcome)
         self.responses = BatchLog(f"{folder}/responses", self._outcome, PERIOD)
         schema = StructType.fromDDL(", ".join([_KEY_SCHEMA, *(f"{n} string" for n in _FIELDS)]))
-        self.store = PartitionedTable(self.spark, f"{folder}/holdings", schema=schema)
+        self.store = PartitionedTable(
+            self.spark, f"{folder}/holdings", schema=schema, rebalance=False
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Audit a batch of responses, and decode only those that are now their archive's best."""

@@ -129,14 +129,14 @@ def replay(
     job starts again from its checkpoint and stops once it has caught up, as under a scheduler.
     """
     spark = table.sparkSession
-    folder = folder or new_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting)
-    Location(spark, inbox).make_folder()
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-    job = build_job(stream, f"{folder}/job")
-    for number, delivery in stored_partitions(spark, waiting, "delivery").items():
-        Location(spark, delivery).move_to(f"{inbox}/{number}")
-        job.start().awaitTermination()
+    with scratch_scope(spark) as scratch:
+        waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
+        dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
+        dealt.write.partitionBy("delivery").parquet(waiting)
+        Location(spark, inbox).make_folder()
+        stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        job = build_job(stream, folder or new_folder(spark, "replay"))
+        for number, delivery in stored_partitions(spark, waiting, "delivery").items():
+            Location(spark, delivery).move_to(f"{inbox}/{number}")
+            job.start().awaitTermination()
     return job.result()

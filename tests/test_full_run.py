@@ -10,6 +10,7 @@ from fundsieve.manifest import ManifestError, load_manifest
 from fundsieve.plans.full_run import RunFailed, run_all
 from fundsieve.plans.ingest import ingest_manifest
 from fundsieve.plans.stages import RANK_TABLE, stage_path
+from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import read_table
 from fundsieve.standard import HOLDINGS_HEADER, STANDARD_DOCUMENT
 from tests.builders import data_files, zipped
@@ -127,5 +128,10 @@ def test_the_command_line_runs_stage_by_stage(spark, manifest, output):
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, output, capsys):
     assert main(["jobs"]) == 0
     assert "period_inventory: The periods" in capsys.readouterr().out
-    assert main(["job", "period_inventory", "--data", small_dir, "--output", str(output)]) == 0
-    assert read_table(spark, str(output)).count() > 0
+    paths = ["--data", small_dir, "--output", f"{output}/result", "--keep", f"{output}/kept"]
+    assert main(["job", "typed_holdings", *paths]) == 0
+    n_result, n_typed, n_quarantined = (
+        read_table(spark, f"{output}/{table}").count()
+        for table in ("result", "kept/typed", "kept/quarantine")
+    )
+    assert n_result == n_typed == load(spark, small_dir, "fund_holdings").count() - n_quarantined
