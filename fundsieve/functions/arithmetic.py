@@ -69,6 +69,17 @@ def weighted_sum(terms: Iterable[tuple[Column, Column | float]]) -> Column:
     return sum((value * weight for value, weight in terms), F.lit(0.0))
 
 
+def count_at_most(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array of ``length`` do not exceed ``value``, by bisection."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        fits = F.get(ascending, count + step - 1) <= value
+        return F.when(fits, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def comparable(score: Column | str, decimals: int | None = TIE_DECIMALS) -> Column:
     """A score as it is compared with other scores: rounded, unless ``decimals`` is ``None``."""
     score = as_column(score)

@@ -1,4 +1,4 @@
-"""The ready-made jobs: every public function that needs only ``(spark, data_dir)``.
+"""The ready-made fund jobs: every public function that needs only ``(spark, data_dir)``.
 
 A job that keeps tables, a model or a manifest also takes their path as ``output``. Without one, it
 uses a new path in the session's shared folder.
@@ -9,17 +9,29 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import fundsieve
+_JOB_PACKAGES = (
+    "learning",
+    "network",
+    "plans",
+    "portfolios",
+    "rankings",
+    "recommend",
+    "sources",
+    "streaming",
+)
 
 
 @cache
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs by name, in the order of their modules."""
     jobs = {}
-    for found in pkgutil.walk_packages(fundsieve.__path__, "fundsieve."):
+    packages = [importlib.import_module(f"fundsieve.{name}") for name in _JOB_PACKAGES]
+    listings = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
+    for found in chain.from_iterable(listings):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == found.name and not name.startswith("_")

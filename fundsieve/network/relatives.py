@@ -24,7 +24,7 @@ def families(holdings: DataFrame, scored: DataFrame, score: str) -> DataFrame:
     known = scored.select(F.col(FUND).alias(ISSUER), PERIOD)
     held = holdings.where(F.col(ASSET_CLASS) == FUND_SHARES_CLASS).select(*FUND_MONTH, ISSUER)
     links = lookup_join(held.dropna().distinct(), known, [ISSUER, PERIOD], "semi")
-    roots = component_roots(links, PERIOD, FUND, ISSUER).withColumnRenamed("node", FUND)
+    roots = component_roots(links, FUND, ISSUER, [PERIOD]).withColumnRenamed("node", FUND)
     members = materialize(
         scored.join(roots, FUND_MONTH, "left").select(
             *FUND_MONTH, F.coalesce("root", FUND).alias("family_id"), score

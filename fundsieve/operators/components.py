@@ -5,7 +5,7 @@ polylogarithmic in the size of a component, the links never grow in number, and
 are only ever aggregated and joined, never gathered.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,59 +16,65 @@ from fundsieve.operators.joins import lookup_join
 from fundsieve.scratch import materialize
 
 
-def component_roots(links: DataFrame, group: str, one_end: str, other_end: str) -> DataFrame:
-    """Within each ``group``, map every linked ``node`` to its component's least node, ``root``.
+def component_roots(
+    links: DataFrame, one_end: str, other_end: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Map every linked ``node`` to its component's least node, ``root``.
 
-    The roots themselves, and nodes without links, get no row.
+    Each value of the ``within`` columns has a graph of its own. The roots themselves, and nodes
+    without links, get no row.
     """
     ends = (one_end, other_end)
-    links = links.select(group, F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = _contracted(links.where(F.col("node") != F.col("root")), group)
-    while not _are_stars(links, group):
-        links = _contracted(_small_star(materialize(_large_star(links, group)), group), group)
+    links = links.select(*within, F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = materialize(_contracted(links.where(F.col("node") != F.col("root")), within))
+    while not _are_stars(links, within):
+        links = materialize(_small_star(_large_star(links, within), within))
     return links
 
 
-def _least_neighbours(links: DataFrame, group: str) -> DataFrame:
-    return links.groupBy(group, "node").agg(F.min("root").alias("least"))
-
-
-def _large_star(links: DataFrame, group: str) -> DataFrame:
+def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Move each link from its lesser end on to that node's least neighbour."""
-    least = _least_neighbours(links, group).withColumnRenamed("node", "root")
-    moved = lookup_join(links, least, [group, "root"], "left")
-    return moved.select(group, "node", F.coalesce("least", "root").alias("root"))
+    least = links.groupBy(*within, "node").agg(F.min("root").alias("least"))
+    moved = lookup_join(links, least.withColumnRenamed("node", "root"), [*within, "root"], "left")
+    return moved.select(*within, "node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, group: str) -> DataFrame:
-    """Link each node, and its other lesser neighbours, to its least neighbour."""
-    follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = lookup_join(links, _least_neighbours(links, group), [group, "node"])
-    return joined.select(group, follower.alias("node"), F.col("least").alias("root"))
+def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Link each node, and its other lesser neighbours, to its least neighbour.
+
+    The contraction before left a node at most one such link per batch, so no node is a hot key.
+    """
+    return _contracted(links.repartition(*within, "node"), within)
 
 
-def _are_stars(links: DataFrame, group: str) -> bool:
+def _are_stars(links: DataFrame, within: Sequence[str]) -> bool:
     """Whether every node that has a root takes part in no other link."""
-    ends = links.unpivot(group, ["node", "root"], "role", "id")
-    has_root = F.bool_or(F.col("role") == "node")
-    unsettled = ends.groupBy(group, "id").agg((has_root & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
+    ends = links.unpivot(list(within), ["node", "root"], "role", "id")
+    is_unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    nodes = ends.groupBy(*within, "id").agg(is_unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
-def _contracted(links: DataFrame, group: str) -> DataFrame:
-    """Store the links with each batch of them replaced by stars, which saves whole steps."""
+def _contracted(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The links with each batch of them replaced by stars, which saves whole steps."""
+    keys = list(within)
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The last node's links may go on in the next batch, so its star waits for them.
+        waiting = []
         for batch in batches:
-            ends = batch.melt(group, ["node", "root"], value_name="id")[[group, "id"]]
-            numbers = ends.groupby([group, "id"], sort=True).ngroup().to_numpy()
+            batch = pd.concat([*waiting, batch])
+            ends = batch.melt(keys, ["node", "root"], value_name="id")[[*keys, "id"]]
+            numbers = ends.groupby([*keys, "id"], sort=True).ngroup().to_numpy()
             nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
             roots = nodes["id"].to_numpy()[_roots(*np.split(numbers, 2), len(nodes))]
             stars = nodes.rename(columns={"id": "node"}).assign(root=roots)
-            yield stars[stars["node"] != stars["root"]]
+            stars = stars[stars["node"] != stars["root"]]
+            waiting = [stars.iloc[-1:]]
+            yield stars.iloc[:-1]
+        yield from waiting
 
-    neighbours_together = links.distinct().sortWithinPartitions(group, "root")
-    return materialize(neighbours_together.mapInPandas(contract, links.schema))
+    return links.sortWithinPartitions(*keys, "node").mapInPandas(contract, links.schema)
 
 
 def _roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -28,6 +28,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def file_size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The names of a folder's direct entries; none if it does not exist."""
         if not self.exists():

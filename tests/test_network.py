@@ -47,7 +47,7 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     expected += [("hub", node, "n000") for node in [*chain, "z"] if node != "n000"]
     expected += [("loops", *pair) for pair in ["ba", "dc", "ec"]]
     table = literal_table(spark, links, "g string, a string, b string")
-    assert_rows(component_roots(table, "g", "a", "b"), expected)
+    assert_rows(component_roots(table, "a", "b", ["g"]), expected)
 
 
 def test_absorption_through_hubs_chains_and_closed_cliques(spark):
