@@ -7,7 +7,7 @@ from fundsieve.columns import ASSET, ASSET_CLASS, FUND, FUND_MONTH, ISSUER, PERI
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.operators.components import component_roots
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import top_per_group
+from fundsieve.operators.ordering import descending, top_per_group
 from fundsieve.operators.profiles import profile_score_rows
 from fundsieve.operators.similarity import similar_sets
 from fundsieve.plans.monthly import monthly_features, with_criteria
@@ -56,7 +56,7 @@ def shortlist_one_per_family(
 ) -> DataFrame:
     """Each month's best funds for a profile, with no two that hold each other's portfolios."""
     members = _scored_families(load(spark, data_dir, "fund_holdings"), profile)
-    best_first = [comparable("profile_score").desc(), FUND]
+    best_first = [descending(comparable("profile_score")), FUND]
     leaders = top_per_group(members.where("is_best"), [PERIOD], best_first, k)
     return leaders.select(PERIOD, "place", FUND, "profile_score", "family_size")
 

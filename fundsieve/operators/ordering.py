@@ -1,66 +1,109 @@
 """Exact ranks, positions and running aggregates over groups of any size.
 
 A plain window sorts each group in one task, and here a group is often a whole month or the whole
-table. These operators range-partition the rows into slices, run the window inside each slice, and
-then correct the groups that cross a slice boundary. Only a slice's first and last group can do
-so, which bounds the corrections at two rows per shuffle partition: small enough to broadcast.
+table. These operators cut the order into slices at sampled boundaries, shuffle the rows once, run
+the window inside each slice, and then correct the groups that cross a boundary. That bounds the
+corrections at two rows per shuffle partition: small enough to broadcast.
+
+An ordering is a list of values that ascend with null first; see ``descending`` for the opposite.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from fundsieve.functions.arithmetic import or_zero
-from fundsieve.functions.names import column, quoted
+from fundsieve.functions.arithmetic import count_at_most, or_zero
+from fundsieve.functions.names import as_column, column, quoted
 from fundsieve.operators.reshape import melt, spread
 from fundsieve.scratch import materialize, materialize_measuring
 
 POSITION = "position"
 GROUP_SIZE = "group_size"
 
+_ROW = "_row"
 _SLICE = "_slice"
 _GROUP = "_group"
+_LEAST_SLICE_ROWS = 100_000
+_SAMPLES_PER_SLICE = 40
 
 Ordering = Sequence[Column | str]
 
 
+def descending(number: Column | str) -> Column:
+    """A value that ascends as ``number`` descends, and puts null last."""
+    number = as_column(number)
+    parts = {"is_null": number.isNull(), "is_number": ~F.isnan(number), "negated": -number}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _numbered(df: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with an id, and their number. Stored, as ids could differ if a task ran again."""
+    with_ids = df.withColumn(_ROW, F.monotonically_increasing_id())
+    rows, seen = materialize_measuring(with_ids, n_rows=F.count("*"))
+    return rows, seen["n_rows"]
+
+
+def _slice_count(spark: SparkSession, n_rows: int) -> int:
+    """One slice per shuffle partition; fewer for few rows, if the session merges small ones."""
+    most = spark.conf.get("spark.sql.shuffle.partitions", None)
+    merges = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    worthwhile = ceil(n_rows / _LEAST_SLICE_ROWS) if merges else n_rows
+    return min(int(most or spark.sparkContext.defaultParallelism), worthwhile)
+
+
+def _boundaries(rows: DataFrame, n_rows: int, key: Column, n_slices: int) -> Column:
+    """A constant array of the keys that cut a sample into equal parts."""
+    keys = rows.select(key.alias("key"))
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.lit(n_slices - 1)),
+        lambda number: F.get("keys", (number / n_slices * F.size("keys")).cast("int")),
+    )
+    as_text = ordered.select(F.to_json(F.array_compact(cuts))).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_text), ArrayType(keys.schema["key"].dataType)))
+
+
 class _Slices:
-    """A table cut into consecutive slices of its order, with windows computed inside each."""
+    """``_numbered`` rows cut into consecutive slices, with windows computed inside each."""
 
     def __init__(
         self,
-        df: DataFrame,
+        rows: DataFrame,
+        n_rows: int,
         partition_by: Sequence[str],
         order_by: Ordering,
         windowed: Callable[[WindowSpec], Mapping[str, Column]],
     ):
-        spark, keys = df.sparkSession, quoted(partition_by)
-        cores = spark.sparkContext.defaultParallelism
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
-        # Ending the range key with the input partition lets one hot value span several slices.
-        sliced = (
-            df.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(*keys, *order_by, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionById(n_tasks, _SLICE)
-        )
-        within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
-        self.table, seen = materialize_measuring(
-            sliced.withColumns(dict(windowed(within_slice))), last=F.max(_SLICE)
-        )
-        self.is_single = not seen["last"]
-        self._group = F.struct(F.lit(0).alias(_GROUP), *keys)
+        def struct_of(values: Ordering) -> Column:
+            return F.struct(*(as_column(value).alias(f"_{n}") for n, value in enumerate(values)))
+
+        n_slices = _slice_count(rows.sparkSession, n_rows)
+        self.is_single = n_slices <= 1
+        self._group = struct_of([F.lit(0), *partition_by])
+        if self.is_single:
+            sliced = rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
+        else:
+            # Ending the key with the row's id lets one hot value span several slices.
+            key = struct_of([self._group, *order_by, _ROW])
+            self._boundaries = _boundaries(rows, n_rows, key, n_slices)
+            sliced = rows.withColumn(_SLICE, count_at_most(key, self._boundaries, n_slices - 1))
+            sliced = sliced.repartitionById(n_slices, _SLICE)
+        groups = Window.partitionBy(_SLICE, *quoted(partition_by))
+        results = windowed(groups.orderBy(*map(as_column, order_by)))
+        self.table = materialize(sliced.withColumns(dict(results)))
 
     def edges(self, *summaries: Column) -> DataFrame:
-        """``summaries`` of the first and of the last group of every slice."""
-        group = self._group
-        ends = self.table.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+        """``summaries`` of each slice's part of the groups that its boundaries fall into."""
+        cut_groups, number = self._boundaries["_0"], F.col(_SLICE)
         return (
-            self.table.join(F.broadcast(ends), _SLICE)
-            .where(F.array_contains("_ends", group))
-            .groupBy(_SLICE, group.alias(_GROUP))
+            self.table.withColumn(_GROUP, self._group)
+            .where(F.col(_GROUP).isin(F.get(cut_groups, number - 1), F.get(cut_groups, number)))
+            .groupBy(_SLICE, _GROUP)
             .agg(*summaries)
         )
 
@@ -94,13 +137,20 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def with_dense_rank(
     df: DataFrame, name: str, value: Column, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the dense rank of ``value`` in its group: 1 for the highest, 0 for null."""
+    """Add the dense rank of the number ``value`` in its group: 1 for the highest, 0 for null."""
+    return _dense_ranked(*_numbered(df), name, value, partition_by).drop(_ROW)
+
+
+def _dense_ranked(
+    rows: DataFrame, n_rows: int, name: str, value: Column, partition_by: Sequence[str]
+) -> DataFrame:
     ranked_value = F.col("_ranked_value")
     has_value = ranked_value.isNotNull()
     slices = _Slices(
-        df.withColumn("_ranked_value", value),
+        rows.withColumn("_ranked_value", value),
+        n_rows,
         partition_by,
-        [ranked_value.desc_nulls_last()],
+        [descending(ranked_value)],
         lambda order: {name: or_zero(F.when(has_value, F.dense_rank().over(order))).cast("long")},
     )
     if slices.is_single:
@@ -127,15 +177,15 @@ def with_dense_ranks(
     if len(values) == 1:
         [(name, value)] = values.items()
         return with_dense_rank(df, name, value, partition_by)
-    # Stored, because generated ids would come out differently if a task ran again.
-    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    narrow = melt(rows, ["_row", *partition_by], values, "_measure", "_value")
+    rows, n_rows = _numbered(df)
+    narrow = melt(rows, [_ROW, *partition_by], values, "_measure", "_value")
+    groups = [*partition_by, "_measure"]
     ranks = (
-        with_dense_rank(narrow, "_rank", F.col("_value"), [*partition_by, "_measure"])
-        .groupBy("_row")
+        _dense_ranked(narrow, n_rows * len(values), "_rank", F.col("_value"), groups)
+        .groupBy(_ROW)
         .agg(*spread("_measure", "_rank", values))
     )
-    return rows.drop(*values).join(ranks, "_row").drop("_row")
+    return rows.drop(*values).join(ranks, _ROW).drop(_ROW)
 
 
 def with_position(df: DataFrame, partition_by: Sequence[str], order_by: Ordering) -> DataFrame:
@@ -144,7 +194,7 @@ def with_position(df: DataFrame, partition_by: Sequence[str], order_by: Ordering
     Rows that the order does not tell apart take neighbouring positions in no fixed sequence.
     """
     slices = _Slices(
-        df,
+        *_numbered(df),
         partition_by,
         order_by,
         lambda order: {
@@ -153,7 +203,7 @@ def with_position(df: DataFrame, partition_by: Sequence[str], order_by: Ordering
         },
     )
     if slices.is_single:
-        return slices.table.drop(_SLICE)
+        return slices.table.drop(_SLICE, _ROW)
 
     offsets = slices.edges(F.count("*").alias("n_rows")).select(
         _SLICE,
@@ -167,7 +217,7 @@ def with_position(df: DataFrame, partition_by: Sequence[str], order_by: Ordering
             POSITION: F.col(POSITION) + or_zero("_offset"),
             GROUP_SIZE: F.coalesce("_size", GROUP_SIZE),
         },
-    )
+    ).drop(_ROW)
 
 
 def quantile(value: Column, position: Column, group_size: Column, q: float) -> Column:
@@ -203,12 +253,17 @@ def running_min(value: Column) -> Running:
     return Running(F.min, F.least, value)
 
 
+def running_xor(value: Column) -> Running:
+    """The bitwise exclusive or so far. Of hashes, that is a hash of the set seen so far."""
+    return Running(F.bit_xor, lambda own, carried: own.bitwiseXOR(or_zero(carried)), value)
+
+
 def with_running(
     df: DataFrame, partition_by: Sequence[str], order_by: Ordering, **running: Running
 ) -> DataFrame:
     """Add running aggregates within each group, as new columns named by the keywords."""
     slices = _Slices(
-        df,
+        *_numbered(df),
         partition_by,
         order_by,
         lambda order: {
@@ -216,7 +271,7 @@ def with_running(
         },
     )
     if slices.is_single:
-        return slices.table.drop(_SLICE)
+        return slices.table.drop(_SLICE, _ROW)
 
     totals = slices.edges(*(each.aggregate(each.value).alias(n) for n, each in running.items()))
     carried = [
@@ -226,7 +281,7 @@ def with_running(
     return slices.corrected(
         totals.select(_SLICE, _GROUP, *carried),
         {n: each.merge(F.col(n), F.col(f"_carried_{n}")) for n, each in running.items()},
-    )
+    ).drop(_ROW)
 
 
 def top_per_group(
@@ -239,7 +294,7 @@ def top_per_group(
     """
     pushed_down = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k <= pushed_down:
-        order = Window.partitionBy(*quoted(partition_by)).orderBy(*order_by)
+        order = Window.partitionBy(*quoted(partition_by)).orderBy(*map(as_column, order_by))
         numbered = df.withColumn(place, F.row_number().over(order))
         return numbered.where(F.col(place) <= k)
     leading = with_position(df, partition_by, order_by).where(F.col(POSITION) < k)

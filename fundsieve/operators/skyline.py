@@ -51,7 +51,7 @@ def skyline(
 def _in_blocks(points: DataFrame, group: Sequence[str], block_size: int, seed: int) -> DataFrame:
     sizes = points.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     block = F.pmod(F.xxhash64(F.lit(seed), *points.columns), "n_blocks") + 1
-    return points.join(sizes, list(group)).withColumn("block", block)
+    return points.join(materialize(sizes), list(group)).withColumn("block", block)
 
 
 def _beaten_across_blocks(

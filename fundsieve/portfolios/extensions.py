@@ -25,6 +25,7 @@ from fundsieve.operators.methods import (
 from fundsieve.operators.ordering import (
     GROUP_SIZE,
     POSITION,
+    descending,
     quantile,
     top_per_group,
     with_position,
@@ -75,7 +76,7 @@ def top_issuer_share(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
         .agg(net_sum(numeric(rows, MARKET_VALUE)).alias("held"))
         .where("held > 0")
     )
-    largest = top_per_group(held, keys, [F.desc("held")], k)
+    largest = top_per_group(held, keys, [descending("held")], k)
     return (
         largest.groupBy(*keys)
         .agg(F.sum("held").alias("top"))

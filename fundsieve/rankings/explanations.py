@@ -44,7 +44,8 @@ def contributions(scores: DataFrame, profiles: Profiles) -> DataFrame:
 def missing_rank_reasons(features: DataFrame) -> DataFrame:
     """One row per fund-month that cannot be ranked and ``reason`` for that."""
     features, scored = materialize(features), [spec.feature for spec in MONTHLY_MODEL.scores]
-    counts = features.groupBy(PERIOD).agg(*(F.count(name).alias(f"n_{name}") for name in scored))
+    n_values = [F.count(name).alias(f"n_{name}") for name in scored]
+    counts = materialize(features.groupBy(PERIOD).agg(*n_values))
     is_only_value = [F.col(name).isNotNull() & (F.col(f"n_{name}") == 1) for name in scored]
     reasons = {
         "no_net_assets": F.isnull("patrimonio_liq"),

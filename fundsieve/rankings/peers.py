@@ -10,6 +10,7 @@ from fundsieve.operators.reshape import complete_rows
 from fundsieve.plans.monthly import monthly_features, rank_features, with_criteria
 from fundsieve.portfolios.entities import manager_features
 from fundsieve.portfolios.identity import FIXED_INCOME, category, latest_sheets
+from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
 from fundsieve.standard import CRITERIA, standard_profile
 
@@ -27,7 +28,7 @@ def scores_among_peers(features: DataFrame, sheets: DataFrame) -> DataFrame:
     categories = latest_sheets(sheets, "classe").withColumn("classe", category())
     scored = with_criteria(features.join(categories, FUND_MONTH, "left"), peer_group)
     sizes = scored.groupBy(*peer_group).agg(F.count("*").alias("n_peers"))
-    with_sizes = scored.join(sizes, peer_group, "left")
+    with_sizes = scored.join(materialize(sizes), peer_group, "left")
     return with_sizes.select(*FUND_MONTH, "classe", "n_peers", *CRITERIA)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND, FUND_MONTH, FUND_NAME, PERIOD
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import top_per_group
+from fundsieve.operators.ordering import descending, top_per_group
 from fundsieve.operators.profiles import Profiles, profile_score_rows
 from fundsieve.operators.skyline import skyline
 from fundsieve.plans.monthly import rankable_funds
@@ -22,7 +22,7 @@ def leading_funds(scores: DataFrame, profiles: Profiles, k: int) -> DataFrame:
 
     All that outranks them is among them, so their dense ranks need no sort of the other funds.
     """
-    listing, best_first = [PERIOD, "profile"], comparable("profile_score").desc()
+    listing, best_first = [PERIOD, "profile"], descending(comparable("profile_score"))
     scored = profile_score_rows(scores, FUND_MONTH, profiles)
     rank = F.dense_rank().over(Window.partitionBy(*listing).orderBy(best_first))
     leaders = top_per_group(scored, listing, [best_first, FUND], k)

@@ -9,7 +9,7 @@ from fundsieve.columns import FUND, FUND_MONTH, PERIOD
 from fundsieve.functions.arithmetic import comparable, correlation
 from fundsieve.manifest import ProfileSpec
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import POSITION, so_far, with_position
+from fundsieve.operators.ordering import POSITION, descending, so_far, with_position
 from fundsieve.operators.profiles import Profiles, profile_rank_rows, profile_score_rows
 from fundsieve.plans.monthly import monthly_features, rankable_funds, with_criteria
 from fundsieve.sources.catalog import load
@@ -21,7 +21,7 @@ def ranking_positions(scores: DataFrame, profiles: Profiles) -> DataFrame:
     """Each fund's ``position`` per period and profile, best first; tied funds go by id."""
     scored = profile_score_rows(scores, FUND_MONTH, profiles)
     compared = scored.withColumn("profile_score", comparable("profile_score"))
-    return with_position(compared, [PERIOD, "profile"], [F.desc("profile_score"), FUND])
+    return with_position(compared, [PERIOD, "profile"], [descending("profile_score"), FUND])
 
 
 def movements(ranks: DataFrame, top: int = 10) -> DataFrame:

@@ -55,7 +55,7 @@ def with_robust_score(df: DataFrame, count: str, max_deviations: int = 3) -> Dat
     kept = histogram.groupBy(PERIOD).applyInPandas(
         trim, "period string, n_rounds int, low bigint, high bigint, mean double, deviation double"
     )
-    return df.join(kept, PERIOD).select(
+    return df.join(materialize(kept), PERIOD).select(
         *df.columns,
         (~F.col(count).between(F.col("low"), F.col("high"))).alias("is_outlier"),
         "n_rounds",

@@ -9,7 +9,7 @@ from fundsieve.functions.dates import MICROS_PER_HOUR, month_of, utc_day
 from fundsieve.functions.parsing import nan_to_null
 from fundsieve.manifest import ProfileSpec
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import running_max, top_rows, with_running
+from fundsieve.operators.ordering import descending, running_max, top_rows, with_running
 from fundsieve.operators.profiles import add_profile_scores
 from fundsieve.plans.monthly import current_funds
 from fundsieve.scratch import materialize
@@ -86,7 +86,7 @@ def reranked_by_taste(
     """
     funds = materialize(funds)
     scored = add_profile_scores(funds, [profile]).withColumnRenamed(profile.score_column, "base")
-    best_first = [comparable("base").desc(), FUND]
+    best_first = [descending(comparable("base")), FUND]
     candidates = materialize(top_rows(scored, best_first, n_candidates, "base_place"))
     investors = _tastes(feedback, funds.join(candidates.select(FUND, "base_place"), FUND, "left"))
 

@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fundsieve.scratch import materialize
 from fundsieve.session import build_session
@@ -26,14 +27,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -89,3 +96,16 @@ def configure(spark):
 def as_on_a_cluster(configure):
     """Keep small data spread over many partitions, and join it without automatic broadcasts."""
     configure({"adaptive.coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def intermediates(monkeypatch):
+    """Every DataFrame that is stored as an intermediate table during a test, by its path."""
+    stored, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        stored[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return stored

@@ -8,6 +8,7 @@ from fundsieve.operators import joins
 from fundsieve.operators.ordering import (
     GROUP_SIZE,
     POSITION,
+    descending,
     quantile,
     running_max,
     running_min,
@@ -59,7 +60,7 @@ def test_positions(rows, groups):
     group = Window.partitionBy(*groups)
     position, size = F.row_number().over(group.orderBy(F.desc("x"), "id")) - 1, F.count("*")
     expected = rows.select("*", position, size.over(group))
-    assert_rows(with_position(rows, groups, [F.desc("x"), "id"]), expected)
+    assert_rows(with_position(rows, groups, [descending("x"), "id"]), expected)
 
 
 @GROUPINGS
