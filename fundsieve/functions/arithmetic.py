@@ -15,8 +15,7 @@ DEVIATION_FLOOR = 1e-6
 # Scores that agree to this many decimals tie: the digits beyond depend on the order of summing.
 TIE_DECIMALS = 9
 
-# A sum this small against the sizes of its terms is rounding noise.
-_CANCELLATION = 1e-14
+_MILLIONTHS = 1e6
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -35,18 +34,33 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def netted(total: Column, gross: Column) -> Column:
-    """``total``, but exactly 0 where it is missing or its terms cancel out.
+def amount_parts(amount: Column | str) -> tuple[Column, Column]:
+    """An amount as its whole units and its remaining millionths.
 
-    ``gross`` is the sum of the terms' absolute values. Without this, whether a hedged portfolio
-    adds up to zero, and so whether its shares exist, would depend on how rows were partitioned.
+    With up to six decimals both are whole numbers, and doubles add those without rounding up to
+    9e15. So whether a hedged portfolio adds up to zero does not depend on the order of its rows.
+    Further decimals stay on as a fraction of a millionth.
     """
-    return F.when(F.abs(total) >= gross * _CANCELLATION, total).otherwise(0.0)
+    amount = as_column(amount)
+    units, cents = F.rint(amount), F.rint(amount * 100)
+    fraction = amount - units
+    millionths = (
+        F.when(cents / 100 == amount, F.rint(fraction * 100) * (_MILLIONTHS / 100))
+        .when(F.rint(amount * _MILLIONTHS) / _MILLIONTHS == amount, F.rint(fraction * _MILLIONTHS))
+        .otherwise(fraction * _MILLIONTHS)
+    )
+    return units, F.nanvl(millionths, F.lit(0.0))
 
 
-def net_sum(value: Column | str) -> Column:
-    """Aggregate: the ``netted`` sum of signed amounts."""
-    return netted(F.sum(value), F.sum(F.abs(value)))
+def netted(units: Column, millionths: Column) -> Column:
+    """The amount that sums of ``amount_parts`` stand for; 0 if there were no terms."""
+    carry = F.rint(millionths / _MILLIONTHS)
+    return or_zero(units + carry + (millionths - carry * _MILLIONTHS) / _MILLIONTHS)
+
+
+def net_sum(amount: Column | str, copies: Column | int = 1) -> Column:
+    """Aggregate: the sum of signed amounts, each taken ``copies`` times, by ``amount_parts``."""
+    return netted(*(F.sum(part * copies) for part in amount_parts(amount)))
 
 
 def exact_mean(value: Column | str) -> Column:
@@ -73,11 +87,15 @@ def count_at_most(value: Column, ascending: Column, length: int) -> Column:
     """How many elements of a sorted array of ``length`` do not exceed ``value``, by bisection."""
     steps = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        fits = F.get(ascending, count + step - 1) <= value
-        return F.when(fits, count + step).otherwise(count)
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            fits = F.get(ascending, count + step - 1) <= wanted
+            return F.when(fits, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # As a lambda's argument, the value is worked out once and not in every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def comparable(score: Column | str, decimals: int | None = TIE_DECIMALS) -> Column:

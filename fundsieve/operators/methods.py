@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.columns import ASSET_CLASS, ISSUER, MARKET_VALUE, RELATED_PARTY
-from fundsieve.functions.arithmetic import clip, netted, or_zero, ratio
+from fundsieve.functions.arithmetic import amount_parts, clip, netted, or_zero, ratio
 from fundsieve.functions.names import column
 from fundsieve.functions.parsing import listed_flag, numeric
 from fundsieve.manifest import ManifestError
@@ -88,11 +88,16 @@ def peak_part(rows: DataFrame, name: str) -> Part:
     return Part(("peak", name), F.max, numeric(rows, name))
 
 
-def amount_parts(rows: DataFrame, name: str) -> tuple[Part, Part]:
-    """The signed and the absolute sum of a column, as ``netted`` needs them."""
+def summed_parts(rows: DataFrame, name: str) -> tuple[Part, Part]:
+    """The sums of a column's units and millionths, as ``netted`` needs them."""
     name = require_column(rows, name)
-    value = numeric(rows, name)
-    return Part(("net", name), F.sum, value), Part(("gross", name), F.sum, F.abs(value))
+    units, millionths = amount_parts(numeric(rows, name))
+    return Part(("units", name), F.sum, units), Part(("millionths", name), F.sum, millionths)
+
+
+def net_total(*subtotals: Column) -> Column:
+    """Aggregate: the amount behind subtotals of ``summed_parts``."""
+    return netted(*map(F.sum, subtotals))
 
 
 def maximum(rows: DataFrame, name: str) -> Measure:
@@ -102,7 +107,7 @@ def maximum(rows: DataFrame, name: str) -> Measure:
 
 def total(rows: DataFrame, name: str) -> Measure:
     """The sum of the numbers; 0 if there are none."""
-    return Measure(lambda _, net, gross: netted(F.sum(net), F.sum(gross)), amount_parts(rows, name))
+    return Measure(lambda _, *subtotals: net_total(*subtotals), summed_parts(rows, name))
 
 
 def distinct_count(rows: DataFrame, name: str) -> Measure:
@@ -131,11 +136,12 @@ def related_share(rows: DataFrame) -> Measure:
 
 
 def _share(rows: DataFrame, counts: Column, value: str) -> Measure:
-    def finish(_: Column, net: Column, gross: Column, counted: Column) -> Column:
-        return ratio(netted(F.sum(counted), F.sum(gross)), netted(F.sum(net), F.sum(gross)))
+    def finish(_: Column, *subtotals: Column) -> Column:
+        return ratio(net_total(*subtotals[2:]), net_total(*subtotals[:2]))
 
-    net, gross = amount_parts(rows, value)
-    return Measure(finish, (net, gross, Part(object(), F.sum, F.when(counts, net.value))))
+    whole = summed_parts(rows, value)
+    counted = (Part(object(), F.sum, F.when(counts, part.value)) for part in whole)
+    return Measure(finish, (*whole, *counted))
 
 
 def concentration(rows: DataFrame, by: str = ISSUER, value: str = MARKET_VALUE) -> Measure:
@@ -145,12 +151,12 @@ def concentration(rows: DataFrame, by: str = ISSUER, value: str = MARKET_VALUE)
     totals cancel out.
     """
 
-    def finish(member: Column, net: Column, gross: Column) -> Column:
-        position = F.when(member.isNotNull(), netted(net, gross))
-        whole = netted(F.sum(position), F.sum(F.when(member.isNotNull(), gross)))
+    def finish(member: Column, *subtotals: Column) -> Column:
+        position = F.when(member.isNotNull(), netted(*subtotals))
+        whole = net_total(*(F.when(member.isNotNull(), part) for part in subtotals))
         return or_zero(ratio(F.sum(F.pow(position, 2)), F.pow(whole, 2)))
 
-    return Measure(finish, amount_parts(rows, value), require_column(rows, by), needs_member=True)
+    return Measure(finish, summed_parts(rows, value), require_column(rows, by), needs_member=True)
 
 
 BUILT_IN: Methods = MappingProxyType(

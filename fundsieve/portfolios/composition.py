@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundsieve.columns import ASSET, FUND, FUND_MONTH, ISSUER, MARKET_VALUE, PERIOD
-from fundsieve.functions.arithmetic import clip, net_sum, netted, or_zero, ratio
+from fundsieve.functions.arithmetic import amount_parts, clip, netted, or_zero, ratio
 from fundsieve.functions.parsing import parse_number
 from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.reshape import complete_rows
@@ -22,13 +22,15 @@ def long_positions(holdings: DataFrame, *by: str) -> DataFrame:
 
 def weights_by_issuer(holdings: DataFrame) -> DataFrame:
     """Each issuer's net position in a fund and month, and its unclipped share of their total."""
-    value = parse_number(MARKET_VALUE)
+    units, millionths = amount_parts("value")
     positions = (
         complete_rows(holdings, FUND, ISSUER)
+        .withColumn("value", parse_number(MARKET_VALUE))
         .groupBy(*FUND_MONTH, ISSUER)
-        .agg(net_sum(value).alias("position_value"), F.sum(F.abs(value)).alias("gross"))
+        .agg(F.sum(units).alias("units"), F.sum(millionths).alias("millionths"))
+        .withColumn("position_value", netted(F.col("units"), F.col("millionths")))
     )
-    total = netted(F.sum("position_value"), F.sum("gross"))
+    total = netted(F.sum("units"), F.sum("millionths"))
     totals = positions.groupBy(*FUND_MONTH).agg(total.alias("total"))
     weight = ratio(F.col("position_value"), F.col("total"))
     return lookup_join(positions, totals, FUND_MONTH).select(

@@ -90,7 +90,7 @@ def flaws_by_period(holdings: DataFrame) -> DataFrame:
             F.sum(copies).alias("n_rows"),
             *(F.sum(copies * F.col(name).cast("long")).alias(name) for name in flaws),
             F.sum(copies - 1).alias("n_repeats"),
-            net_sum(copies * F.col("dropped")).alias("dropped_value"),
+            net_sum("dropped", copies).alias("dropped_value"),
         )
     )
 

@@ -55,7 +55,17 @@ def test_clip_keeps_null(spark):
 
 
 @pytest.mark.parametrize(
-    ("amounts", "total"), [([0.1, 0.2, -0.3], 0.0), ([None], 0.0), ([1e9, -1e9, 0.25], 0.25)]
+    ("amounts", "total"),
+    [
+        ([0.1, 0.2, -0.3], 0.0),
+        ([None], 0.0),
+        ([1e9, -1e9, 0.25], 0.25),
+        ([1e15, 5.0, -1e15], 5.0),
+        ([1e15, 0.001, -1e15], 0.001),
+        ([1234567890123.45, -1234567890122.31, -1.14], 0.0),
+        ([0.001, 0.002, -0.003], 0.0),
+        ([math.inf, 1.5], math.inf),
+    ],
 )
 def test_amounts_that_cancel_add_up_to_exactly_zero(spark, amounts, total):
     table = literal_table(spark, [(amount,) for amount in amounts], "x double")
