@@ -7,8 +7,9 @@ issuer weights that many funds share, each named by a ``held`` fund and a ``laye
 * Layer n exists only for a hub, a fund that holds many funds. It is all that becomes of weight
   which the hub gets to pass on in step n, worked out once instead of for each of its holders.
 
-A fund's largest block is never unfolded: its figures are known, and the fund's other issuers are
-only looked up in it. So neither a hub nor a huge master fund is copied to all of its holders.
+Large blocks that many funds hold together form a *bundle*, which is never unfolded: the dot product
+of any two of its blocks and the count of its issuers are worked out once, and a holder's other
+issuers are only looked up in it. So hubs and master funds are not copied to all of their holders.
 """
 
 from functools import reduce
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, FUND_MONTH, ISSUER, PERIOD
 from fundsieve.functions.arithmetic import or_zero
-from fundsieve.operators.absorption import HUB_LINKS
 from fundsieve.operators.joins import lookup_join
+from fundsieve.operators.ordering import descending, running_sum, running_xor, with_running
 from fundsieve.operators.reshape import complete_rows
 from fundsieve.portfolios.composition import long_positions
 from fundsieve.scratch import materialize, materialize_measuring
 from fundsieve.sources.catalog import load
 
+# A fund that holds more funds than this is a hub. The number affects speed, but no result.
+HUB_LINKS = 32
+
 _BLOCK = ["held", PERIOD, "layer"]
 
 # The layers of weight that still lies on a fund, or on a hub, and is yet to be passed on.
@@ -47,13 +51,11 @@ def concentration_through_funds(
     stakes = materialize(_stakes(direct.where("is_open"), funds, hubs, depth))
 
     blocks = portfolios.withColumn("layer", F.lit(0))
-    figures = funds.withColumnRenamed(FUND, "held").drop("direct_hhi", "n_links")
     if has_hubs:
         entering = _unfolded(stakes.where("entry > 0"), blocks, "entry")
         hub_blocks = materialize(entering.withColumnsRenamed({FUND: "held", "entry": "layer"}))
         blocks = blocks.unionByName(hub_blocks)
-        figures = figures.unionByName(_hub_figures(blocks, hubs))
-    blends = _blends(stakes.where("entry = 0"), blocks, figures)
+    blends = _blends(stakes.where("entry = 0").drop("entry"), blocks)
     return funds.select(*FUND_MONTH, "direct_hhi").join(blends, FUND_MONTH)
 
 
@@ -71,34 +73,8 @@ def _direct_weights(holdings: DataFrame) -> DataFrame:
 
 
 def _fund_figures(direct: DataFrame) -> DataFrame:
-    """Each fund's direct concentration and links, and the ``_hub_figures`` of its layer 0."""
-    square, is_closed = F.pow("weight", 2), ~F.col("is_open")
     return direct.groupBy(*FUND_MONTH).agg(
-        F.sum(square).alias("direct_hhi"),
-        F.count_if("is_open").alias("n_links"),
-        F.lit(0).alias("layer"),
-        F.lit(0).alias("other_layer"),
-        or_zero(F.sum(F.when(is_closed, square))).alias("product"),
-        F.count_if(is_closed).alias("size"),
-        F.count_if(is_closed).alias("n_issuers"),
-        F.lit(0.0).alias("open_weight"),
-    )
-
-
-def _hub_figures(blocks: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The dot ``product`` of any two layers of a hub; a layer with itself also gives its totals."""
-    layers = blocks.join(hubs.withColumnRenamed(FUND, "held"), ["held", PERIOD], "semi")
-    others = layers.withColumnsRenamed({"layer": "other_layer", "weight": "other_weight"})
-    return (
-        layers.join(others, ["held", PERIOD, ISSUER, "is_open"])
-        .where("layer > 0 OR other_layer > 0")
-        .groupBy(*_BLOCK, "other_layer")
-        .agg(
-            F.sum(F.col("weight") * F.col("other_weight")).alias("product"),
-            F.count("*").alias("size"),
-            F.count_if(~F.col("is_open")).alias("n_issuers"),
-            F.sum(F.when(F.col("is_open"), F.col("weight"))).alias("open_weight"),
-        )
+        F.sum(F.pow("weight", 2)).alias("direct_hhi"), F.count_if("is_open").alias("n_links")
     )
 
 
@@ -143,51 +119,98 @@ def _unfolded(stakes: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _blends(stakes: DataFrame, blocks: DataFrame, figures: DataFrame) -> DataFrame:
-    """Each fund's final figures: those of its ``main`` holding, plus what the others add.
+def _bundled(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The stakes that stay folded, each with its ``bundle`` and its ``place`` in that.
 
-    An issuer with weight m in the main holding and a from the others adds a * (a + 2m) to the sum
-    of squares. The layers of a main holding are listed widest first: that one has the issuers of
-    all the others, so whatever must count only once is counted with it.
+    A fund lines up its blocks by the rows that copying them to all holders would make, and bundles
+    the first so many that it saves the most: their rows, less its part of the bundle's products.
     """
-    layers = F.sort_array(F.collect_list(F.struct("n_issuers", "layer", "stake")), asc=False)
-    mains = materialize(
-        lookup_join(stakes, figures.where("layer = other_layer"), _BLOCK)
-        .groupBy(*FUND_MONTH, "held")
-        .agg(F.max("size").alias("size"), layers.alias("layers"))
+    sizes = blocks.groupBy(*_BLOCK).agg(F.count("*").alias("size"))
+    demand = stakes.groupBy(*_BLOCK).agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    set_hashes = {half: running_xor(F.xxhash64(F.lit(half), *_BLOCK)) for half in ("high", "low")}
+    lined_up = with_running(
+        lookup_join(stakes, demand.join(sizes, _BLOCK), _BLOCK),
+        FUND_MONTH,
+        [descending(F.col("size") * F.col("n_holders")), "held", "layer"],
+        n_blocks=running_sum(F.lit(1)),
+        n_rows=running_sum(F.col("size")),
+        **set_hashes,
+    ).withColumn("bundle", F.struct(*set_hashes))
+
+    sharing = lined_up.groupBy("bundle").agg(F.count("*").alias("n_sharing"))
+    n_blocks = F.col("n_blocks")
+    saving = F.col("n_rows") * (1 - n_blocks / F.col("n_sharing")) - n_blocks * n_blocks
+    choices = (
+        lookup_join(lined_up, sharing, ["bundle"])
+        .where(saving > 0)
         .groupBy(*FUND_MONTH)
-        .agg(F.max(F.struct("size", "held", "layers")).alias("largest"))
-        .select(*FUND_MONTH, F.col("largest.held").alias("main"), "largest.layers")
+        .agg(F.max(F.struct(saving.alias("saving"), n_blocks, "bundle")).alias("best"))
     )
-    main_layers = mains.select("*", F.posexplode("layers").alias("index", "own")).selectExpr(
-        *FUND_MONTH, "main AS held", "own.layer", "own.stake", "index = 0 AS is_widest", "layers"
+    return (
+        lookup_join(lined_up, choices, FUND_MONTH)
+        .where("n_blocks <= best.n_blocks")
+        .selectExpr(FUND, *_BLOCK, "stake", "best.bundle", "int(n_blocks - 1) AS place")
     )
-    of_the_main = (
-        main_layers.withColumn("other", F.explode("layers"))
-        .withColumn("other_layer", F.col("other.layer"))
-        .join(figures, [*_BLOCK, "other_layer"])
-        .selectExpr(
-            *FUND_MONTH,
-            "stake * other.stake * product AS lookthrough_hhi",
-            "if(is_widest AND layer = other_layer, n_issuers, 0) AS n_issuers",
-            "if(layer = other_layer, stake * open_weight, 0) AS open_weight",
+
+
+def _bundle_figures(contents: DataFrame) -> DataFrame:
+    """Per block of a bundle: its totals, and as ``weights`` its dot product with each block."""
+    is_itself = F.col("place") == F.col("other.place")
+    is_first = is_itself & (F.col("place") == F.array_min("weights.place"))
+    return (
+        contents.select("*", F.inline("weights"))
+        .withColumn("other", F.explode("weights"))
+        .groupBy("bundle", F.col("place").alias("own_place"), F.col("other.place").alias("other"))
+        .agg(
+            F.sum(F.col("weight") * F.col("other.weight")).alias("weight"),
+            F.count_if(is_first & ~F.col("is_open")).alias("n_issuers"),
+            F.sum(F.when(is_itself & F.col("is_open"), F.col("weight"))).alias("open_weight"),
+        )
+        .groupBy("bundle", "own_place")
+        .agg(
+            F.collect_list(F.struct(F.col("other").alias("place"), "weight")).alias("weights"),
+            *(F.sum(name).alias(name) for name in ("n_issuers", "open_weight")),
         )
     )
-    others = lookup_join(stakes, mains, FUND_MONTH).where("held != main OR layer < 0")
+
+
+def _blends(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each fund's final figures: those of its bundle, plus what its other stakes add.
+
+    An issuer with weight b from the bundle and a from the others adds a * (a + 2b) to the sum of
+    squares. A bundle saves something only with fewer blocks than the root of its rows, which
+    bounds the lists made here.
+    """
+    bundled = materialize(_bundled(stakes, blocks))
+    members = bundled.select("bundle", "place", *_BLOCK).distinct()
+    contents = materialize(
+        lookup_join(members, blocks, _BLOCK)
+        .groupBy("bundle", ISSUER, "is_open")
+        .agg(F.collect_list(F.struct("place", "weight")).alias("weights"))
+    )
+    in_place_order = F.sort_array(F.collect_list(F.struct("place", "stake")))["stake"]
+    holders = bundled.groupBy(*FUND_MONTH, "bundle").agg(in_place_order.alias("stakes"))
+    blended = "zeroifnull(aggregate(weights, 0D, (total, w) -> total + stakes[w.place] * w.weight))"
+
+    of_the_bundle = lookup_join(holders, _bundle_figures(contents), ["bundle"]).selectExpr(
+        *FUND_MONTH,
+        f"stakes[own_place] * {blended} AS lookthrough_hhi",
+        "n_issuers",
+        "stakes[own_place] * open_weight AS open_weight",
+    )
     of_the_others = (
-        _unfolded(others, blocks)
-        .withColumnRenamed("weight", "added")
-        .transform(lookup_join, main_layers, FUND_MONTH)
-        .join(blocks, [*_BLOCK, ISSUER, "is_open"], "left")
+        _unfolded(stakes.join(bundled, [FUND, *_BLOCK], "anti"), blocks)
+        .transform(lookup_join, holders, FUND_MONTH, "left")
+        .join(contents, ["bundle", ISSUER, "is_open"], "left")
         .selectExpr(
             *FUND_MONTH,
-            "added * (if(is_widest, added, 0) + 2 * stake * zeroifnull(weight)) AS lookthrough_hhi",
-            "if(is_widest AND NOT is_open AND weight IS NULL, 1, 0) AS n_issuers",
-            "if(is_widest AND is_open, added, 0) AS open_weight",
+            f"weight * (weight + 2 * {blended}) AS lookthrough_hhi",
+            "if(NOT is_open AND weights IS NULL, 1, 0) AS n_issuers",
+            "if(is_open, weight, 0) AS open_weight",
         )
     )
     sums = [or_zero(F.sum(n)).alias(n) for n in ("lookthrough_hhi", "n_issuers", "open_weight")]
-    return of_the_main.unionByName(of_the_others).groupBy(*FUND_MONTH).agg(*sums)
+    return of_the_bundle.unionByName(of_the_others).groupBy(*FUND_MONTH).agg(*sums)
 
 
 def lookthrough_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,93 +1,230 @@
 """Where weight ends up when nodes pass it on along links, to any depth and around loops.
 
-Each node's weight is split in parts, one row each. A part either has come to rest, or it lies on
-a ``target`` node. ``gain`` is how much of the part is known to end in the wanted kind of place,
-and ``doubt`` how much of it is still undecided, so every step has exact error bounds.
-
-In a step, a part that lies on a target is replaced by that target's own parts. That doubles the
-depth which has been looked through. A part that comes back to its own node is dropped and the rest
-is scaled up, which sums the loop's whole geometric series at once. A hub hands on its totals only,
-as copying its many parts to its many holders would multiply the rows.
+The shares x solve x = d + Ax, for direct gains d and link weights A. Each connected *family* of
+nodes is cut into blocks of bounded size. A *sweep* joins the links between blocks to the current
+values and then solves every block exactly, so a loop within a block costs nothing however little
+it leaks. Between blocks, the sweeps are sped up by reduced rank extrapolation, a Krylov method that
+is equivalent to GMRES (Sidi, "Vector Extrapolation Methods with Applications", 2017).
+
+Links are never multiplied out, so a sweep's work is linear in them, whatever the nodes' degrees.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import clip, or_zero
+from fundsieve.operators.components import component_roots
+from fundsieve.operators.joins import lookup_join
+from fundsieve.operators.ordering import POSITION, with_position
 from fundsieve.scratch import materialize, materialize_measuring
 
-# A node with more links than this is a hub.
-HUB_LINKS = 32
+# The most nodes that one task solves together. The number affects speed, but no result.
+BLOCK_SIZE = 512
+
+# The residual at which a family is settled, as a part of the tolerance. The error is at most the
+# residual times the mean number of times that weight changes blocks.
+_RESIDUAL_MARGIN = 1e-4
+_SWEEPS_BETWEEN_CHECKS = 12
+_SWEEPS_BEFORE_RESTART = 60
+_ROWS_PER_BATCH = 10_000
 
-_AMOUNTS = ("weight", "gain", "doubt")
+_NODE = ["group", "node"]
+_UNKNOWN = ["family", POSITION]
+_VALUES = "family bigint, position bigint, value double"
 
 
 def absorbed_share(
-    parts: DataFrame, group: str, tolerance: float, hub_links: int = HUB_LINKS
+    parts: DataFrame, group: str, tolerance: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Per ``group`` and ``node``, the ``share`` of its weight that ends as gain.
 
     ``parts`` has the columns ``node``, ``target`` (null for weight at rest), a positive ``weight``
     and the ``gain`` within a resting weight. Weight on an unknown node, or caught in a closed
-    loop, gains nothing. Shares are at most ``tolerance`` too low; nodes without a row have none.
+    loop, gains nothing. Nodes without a row have no share.
     """
-    doubt = F.when(F.col("target").isNull(), 0.0).otherwise(F.col("weight"))
-    parts, n_gaining = _stored(parts.withColumn("doubt", doubt), group), 0
-    gains = F.col("gain") > 0
-    while True:
-        totals, state = materialize_measuring(
-            parts.groupBy(group, "node").agg(*_sums(), F.count("target").alias("n_links")),
-            n_gaining=F.count_if(gains),
-            doubt=or_zero(F.max(_share_of("doubt"))),
-            doubt_of_gaining=or_zero(F.max(F.when(gains, _share_of("doubt")))),
-        )
-        if state["n_gaining"] == n_gaining:
-            # Gain has stopped spreading, so the other nodes cannot reach any.
-            totals, state["doubt"] = totals.where(gains), state["doubt_of_gaining"]
-        if state["doubt"] <= tolerance:
-            return totals.select(group, "node", clip(_share_of("gain")).alias("share"))
-        n_gaining = state["n_gaining"]
-        parts = _stored(_passed_on(parts, _offers(parts, totals, group, hub_links), group), group)
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _AMOUNTS]
-
+    nodes, links = _without_dead_ends(parts.withColumnRenamed(group, "group"))
+    roots = component_roots(links, "node", "target", ["group"])
+    members = roots.union(roots.select("group", F.col("root").alias("node"), "root").distinct())
+    families = members.select(*_NODE, F.xxhash64("group", "root").alias("family"))
+    unknowns = with_position(families, ["family"], _NODE).select(*_NODE, *_UNKNOWN)
+
+    solved = _Equations(unknowns, nodes, links, block_size).solve(tolerance * _RESIDUAL_MARGIN)
+    share = F.coalesce("value", F.try_divide("gain", "rest"))
+    return nodes.join(unknowns.join(solved, _UNKNOWN), _NODE, "left").select(
+        F.col("group").alias(group), "node", clip(share).alias("share")
+    )
 
-def _share_of(amount: str) -> Column:
-    return F.col(amount) / F.col("weight")
 
+def _without_dead_ends(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``gain`` and weight at ``rest``, and its links to nodes that have links.
 
-def _stored(parts: DataFrame, group: str) -> DataFrame:
-    leads_elsewhere = ~F.col("target").eqNullSafe(F.col("node")) & (F.col("weight") > 0)
-    return materialize(parts.where(leads_elsewhere).groupBy(group, "node", "target").agg(*_sums()))
+    Weight on any other node has a known fate. That parts the holders of a common master.
+    """
+    weight = F.col("weight")
+    parts = parts.where(~F.col("target").eqNullSafe(F.col("node")) & (weight > 0))
+    targets = parts.groupBy(*_NODE).agg(F.sum("gain") / F.sum(weight), F.count("target") > 0)
+    targets = targets.toDF("group", "target", "target_share", "is_link")
+    parts = materialize(lookup_join(parts, targets, ["group", "target"], "left"))
+    rests = ~F.col("is_link").eqNullSafe(True)
+    gain = F.col("gain") + weight * or_zero("target_share")
+    nodes = parts.groupBy(*_NODE).agg(
+        or_zero(F.sum(F.when(rests, gain))).alias("gain"),
+        or_zero(F.sum(F.when(rests, weight))).alias("rest"),
+    )
+    return nodes, parts.where("is_link").groupBy(*_NODE, "target").agg(F.sum(weight).alias("weight"))
 
 
-def _offers(parts: DataFrame, totals: DataFrame, group: str, hub_links: int) -> DataFrame:
-    """What one unit of weight on a ``target`` turns into."""
-    is_hub, whole = F.col("n_links") > hub_links, F.col("weight").alias("whole")
-    in_detail = parts.join(totals.where(~is_hub).select(group, "node", whole), [group, "node"])
-    in_total = totals.where(is_hub).select(
-        group, "node", F.col("node").alias("target"), *_AMOUNTS, whole
-    )
-    return in_detail.unionByName(in_total).select(
-        group,
-        F.col("node").alias("target"),
-        F.col("target").alias("next_target"),
-        *((F.col(name) / F.col("whole")).alias(f"unit_{name}") for name in _AMOUNTS),
-    )
+class _Equations:
+    """The equations of all unknowns. Values are tables of ``family``, ``position`` and ``value``."""
 
+    def __init__(self, unknowns: DataFrame, nodes: DataFrame, links: DataFrame, block_size: int):
+        def block_of(position: str) -> Column:
+            return F.expr(f"{position} div {block_size}")
 
-def _passed_on(parts: DataFrame, offers: DataFrame, group: str) -> DataFrame:
-    at_rest, weight = F.col("target").isNull(), F.col("weight")
-    moved = parts.where(~at_rest).join(offers, [group, "target"], "left")
-    return parts.where(at_rest).unionByName(
-        moved.select(
-            group,
-            "node",
-            F.col("next_target").alias("target"),
-            (weight * F.coalesce("unit_weight", F.lit(1.0))).alias("weight"),
-            (weight * or_zero("unit_gain")).alias("gain"),
-            (weight * or_zero("unit_doubt")).alias("doubt"),
+        targets = unknowns.select(*_NODE, POSITION).toDF("group", "target", "source")
+        placed = lookup_join(lookup_join(links, unknowns, _NODE), targets, ["group", "target"])
+        is_inner = block_of(POSITION) == block_of("source")
+        placed, seen = materialize_measuring(placed, n_outer=F.count_if(~is_inner))
+        inner = F.struct((F.col("source") % block_size).alias("place"), "weight")
+        rows = placed.groupBy(*_NODE).agg(
+            F.collect_list(F.when(is_inner, inner)).alias("inner"),
+            F.sum(F.when(~is_inner, F.col("weight"))).alias("outer"),
+        )
+        leak = F.col("rest") + or_zero("outer")
+        self._rows = materialize(
+            unknowns.join(nodes, _NODE)
+            .join(rows, _NODE, "left")
+            .select(*_UNKNOWN, block_of(POSITION).alias("block"), "inner", leak.alias("leak"), "gain")
         )
+        self._outer = placed.where(~is_inner).select(*_UNKNOWN, "source", "weight")
+        self._has_outer = seen["n_outer"] > 0
+
+    def solve(self, relative_residual: float) -> DataFrame:
+        """Sweep and extrapolate each family until its residual is small against its values."""
+        values, settled = materialize(_solve_blocks(self._rows)), []
+        start, residuals = values, []
+        while self._has_outer:
+            residual, unsettled, limit = self._check(values, relative_residual)
+            if limit is None:
+                break
+            settled.append(values.join(unsettled, "family", "anti"))
+            if not residuals or len(residuals) > _SWEEPS_BEFORE_RESTART:
+                start, residuals = values, [residual]
+            start, latest = (df.join(unsettled, "family", "semi") for df in (start, residuals[-1]))
+            for _ in range(min(len(residuals) + 2, _SWEEPS_BETWEEN_CHECKS)):
+                swept = self._sweep(latest, own_gain=F.lit(0.0))
+                latest, seen = materialize_measuring(swept, size=F.max(F.abs("value")))
+                residuals.append(latest)
+                if seen["size"] <= limit:
+                    break
+            values = materialize(_extrapolated(start, residuals))
+        return reduce(lambda a, b: a.unionByName(b), settled, values)
+
+    def _check(
+        self, values: DataFrame, relative_residual: float
+    ) -> tuple[DataFrame, DataFrame, float | None]:
+        """The residuals, the families whose are too large, and the least limit among those."""
+        swept = self._sweep(values, own_gain=F.col("gain")).withColumnRenamed("value", "swept")
+        both, change = materialize(values.join(swept, _UNKNOWN)), F.col("swept") - F.col("value")
+        families = both.groupBy("family").agg(
+            F.max(F.abs(change)).alias("residual"),
+            (F.max(F.abs("value")) * relative_residual).alias("limit"),
+        )
+        unsettled = families.where(F.col("residual") > F.col("limit"))
+        unsettled, seen = materialize_measuring(unsettled, limit=F.min("limit"))
+        return both.select(*_UNKNOWN, change.alias("value")), unsettled, seen["limit"]
+
+    def _sweep(self, values: DataFrame, own_gain: Column) -> DataFrame:
+        """Solve the blocks of the families in ``values``, with those standing for other blocks."""
+        sources = values.withColumnRenamed(POSITION, "source")
+        inflows = (
+            lookup_join(self._outer, sources, ["family", "source"])
+            .select(*_UNKNOWN, (F.col("weight") * F.col("value")).alias("inflow"))
+            .union(values.select(*_UNKNOWN, F.lit(0.0)))
+            .groupBy(*_UNKNOWN)
+            .agg(F.sum("inflow").alias("inflow"))
+        )
+        rows = self._rows.join(inflows, _UNKNOWN)
+        return _solve_blocks(rows.withColumn("gain", own_gain + F.col("inflow")))
+
+
+def _solve_blocks(rows: DataFrame) -> DataFrame:
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        solved = []
+        equations = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for _, members in groupby(equations, itemgetter("family", "block")):
+            block = list(members)
+            for row, value in zip(block, _eliminated(block).tolist()):
+                solved.append({"family": row["family"], POSITION: row[POSITION], "value": value})
+            if len(solved) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(solved)
+                solved = []
+        if solved:
+            yield pa.RecordBatch.from_pylist(solved)
+
+    in_blocks = rows.repartition("family", "block").sortWithinPartitions(*_UNKNOWN)
+    return in_blocks.mapInArrow(solve_partition, _VALUES)
+
+
+def _eliminated(block: Sequence[dict]) -> np.ndarray:
+    """A block's values, by elimination without subtraction (Grassmann, Taksar and Heyman, 1985)."""
+    leak, gain = len(block), len(block) + 1
+    matrix = np.zeros((len(block), len(block) + 2))
+    for weights, row in zip(matrix, block):
+        weights[leak], weights[gain] = row["leak"], row["gain"]
+        for link in row["inner"] or ():
+            weights[link["place"]] = link["weight"]
+    for place, weights in enumerate(matrix):
+        weights[place] = 0
+        if leaving := weights[:gain].sum():
+            weights /= leaving
+        else:
+            weights[leak] = 1
+        holders = np.flatnonzero(matrix[:, place])
+        matrix[holders] += np.outer(matrix[holders, place], weights)
+        matrix[holders, place] = 0
+    return matrix[:, gain]
+
+
+def _extrapolated(start: DataFrame, residuals: Sequence[DataFrame]) -> DataFrame:
+    """``start`` plus the blend of its successive residuals that leaves each family the least one.
+
+    The least-squares problems are solved by QR, first of each task's rows and then of the factors.
+    """
+
+    def factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = chain.from_iterable(batch.groupby("family").history for batch in batches)
+        for family, histories in groupby(parts, itemgetter(0)):
+            factor = []
+            for _, history in histories:
+                factor = list(np.linalg.qr(np.vstack([*factor, *history]), mode="r"))
+            yield pd.DataFrame({"family": family, "history": factor})
+
+    def blend(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        history = np.vstack(rows.history.tolist())
+        effects = history[:, :-1] - history[:, 1:]
+        scale = np.maximum(np.linalg.norm(effects, axis=0), 1e-100)
+        extra = np.linalg.lstsq(effects / scale, history[:, -1], rcond=1e-12)[0] / scale
+        return pd.DataFrame({"family": key[0], "blend": [np.append(1 + extra, 0)]})
+
+    steps = (residual.withColumn("step", F.lit(n)) for n, residual in enumerate(residuals))
+    history = F.sort_array(F.collect_list(F.struct("step", "value")))["value"].alias("history")
+    every_step = reduce(lambda a, b: a.unionByName(b), steps)
+    rows = materialize(every_step.groupBy(*_UNKNOWN).agg(history).join(start, _UNKNOWN))
+    blends = (
+        rows.select("family", "history")
+        .sortWithinPartitions("family")
+        .mapInPandas(factors, "family bigint, history array<double>")
+        .groupBy("family")
+        .applyInPandas(blend, "family bigint, blend array<double>")
     )
+    value = F.expr("aggregate(zip_with(blend, history, (b, h) -> b * h), value, (a, b) -> a + b)")
+    return rows.join(materialize(blends), "family").select(*_UNKNOWN, value.alias("value"))

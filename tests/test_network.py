@@ -5,15 +5,17 @@ from collections import defaultdict
 from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 
 from fundsieve.definitions import definition
 from fundsieve.network.credit_exposure import indirect_credit_exposure
 from fundsieve.network.lookthrough import concentration_through_funds
-from fundsieve.operators.absorption import absorbed_share
+from fundsieve.operators import absorption
 from fundsieve.operators.components import component_roots
 from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import literal_table
+from tests.builders import catalog_table, line
 from tests.compare import assert_matches_sql, assert_rows, of_jobs, on_folders, sql_rows
 
 
@@ -50,18 +52,75 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert_rows(component_roots(table, "a", "b", ["g"]), expected)
 
 
-def test_absorption_through_hubs_chains_and_closed_cliques(spark):
+@pytest.fixture
+def sweeps_to_absorb(spark, monkeypatch):
+    """Checks ``absorbed_share`` against brute force, and tells how many sweeps it took."""
+    sweeps, solve_blocks = [], absorption._solve_blocks
+    monkeypatch.setattr(absorption, "_solve_blocks", lambda df: sweeps.append(1) or solve_blocks(df))
+
+    def run(parts: list[tuple], **options) -> int:
+        schema = "g string, node string, target string, weight double, gain double"
+        table = literal_table(spark, parts, schema)
+        shares = absorption.absorbed_share(table, "g", 1e-8, **options)
+        found = {(group, node): share for group, node, share in shares.collect()}
+        for node, (_, full) in solved_shares(parts).items():
+            assert found.get(node, 0.0) == pytest.approx(full, abs=1e-7)
+        return len(sweeps)
+
+    return run
+
+
+def nearly_closed(group: str, holdings: list[list[int]]) -> list[tuple]:
+    """Funds that hold 99.9% in the listed others, with uneven credit in the rest."""
+    parts, dice = [], random.Random(1)
+    for fund, held in enumerate(holdings):
+        parts.append((group, str(fund), None, 1.0, dice.random()))
+        parts += [(group, str(fund), str(other), 999 / len(held), 0.0) for other in held]
+    return parts
+
+
+CLIQUE = nearly_closed("clique", [[*range(n), *range(n + 1, 34)] for n in range(34)])
+WEB = nearly_closed("web", [random.Random(n).sample(range(200), 3) for n in range(200)])
+RING = nearly_closed("ring", [[(n + step) % 200 for step in (1, 2, 3)] for n in range(200)])
+
+
+def test_loops_that_keep_nearly_all_weight_take_one_sweep_within_a_block(sweeps_to_absorb):
+    assert sweeps_to_absorb(CLIQUE + WEB + RING) == 1
+
+
+def test_such_loops_take_tens_of_sweeps_across_blocks(sweeps_to_absorb):
+    assert sweeps_to_absorb(CLIQUE + WEB, block_size=20) < 60
+
+
+def test_absorption_through_hubs_chains_and_closed_cliques(sweeps_to_absorb):
     parts = [("g", a, b, 1.0, 0.0) for a, b in permutations("abcde", 2)]
     parts += [("g", f"c{number}", f"c{number + 1}", 1.0, 0.0) for number in range(40)]
     parts += [("g", "c40", None, 4.0, 1.0), ("g", "c40", "a", 1.0, 0.0)]
     for feeder in "vwxyz":
         parts += [("g", "hub", feeder, 1.0, 0.0), ("g", feeder, "hub", 9999.0, 0.0)]
     parts += [("g", "v", None, 1.0, 1.0), ("g", "w", "unknown", 2.0, 0.0)]
-    schema = "g string, node string, target string, weight double, gain double"
-    shares = absorbed_share(literal_table(spark, parts, schema), "g", 1e-8, hub_links=2)
-    found = {(group, node): share for group, node, share in shares.collect()}
-    for node, (_, full) in solved_shares(parts).items():
-        assert found.get(node, 0.0) == pytest.approx(full, abs=1e-7)
+    assert sweeps_to_absorb(parts, block_size=4) < 40
+
+
+def test_two_masters_are_not_copied_to_their_feeders(spark, intermediates):
+    size, expected = 300, []
+    lines = [line("M", 1, f"I{n}") for n in range(size)]
+    lines += [line("N", 1, f"I{n + size // 2}") for n in range(size)]
+    for n in range(1, size):
+        lines += [line(f"F{n}", n, "M"), line(f"F{n}", size - n, "N"), line(f"F{n}", 7, f"I{2 * n}")]
+        weights = np.zeros(2 * size)
+        weights[:size] += n / size
+        weights[size // 2 : size // 2 + size] += (size - n) / size
+        weights[2 * n] += 7
+        hhi = float(np.square(weights / weights.sum()).sum())
+        expected.append((f"F{n}", hhi, int(np.count_nonzero(weights))))
+    found = concentration_through_funds(catalog_table(spark, "fund_holdings", lines))
+    feeders = found.where("cnpj_fundo_classe LIKE 'F%'")
+    assert_rows(feeders.select("cnpj_fundo_classe", "lookthrough_hhi", "n_issuers"), expected)
+
+    sizes = {tuple(df.columns): ds.dataset(path).count_rows() for path, df in intermediates.items()}
+    n_folded = next(n_rows for columns, n_rows in sizes.items() if "place" in columns)
+    assert n_folded >= 2 * len(expected) and max(sizes.values()) <= len(lines)
 
 
 @pytest.mark.parametrize("hub_links", [0, 1])
