@@ -1,6 +1,7 @@
 """Ingest: fetch the archives of all feeds, decode them and store their rows by period."""
 
 import datetime
+import json
 import logging
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from fundsieve.columns import REFERENCE_DATE
 from fundsieve.manifest import Manifest
 from fundsieve.operators.reshape import complete_rows
-from fundsieve.scratch import materialize, scratch_scope
-from fundsieve.sources.archives import MEMBER_KEY, Audit, audit_archives, read_archives
+from fundsieve.scratch import scratch_scope
+from fundsieve.sources.archives import MEMBER_KEY, Audit, decode_archives, records_of
 from fundsieve.sources.datasets import dataset_path, union_by_name
 from fundsieve.sources.download import download
 from fundsieve.sources.feeds import ARCHIVE_KEY, feeds_of, planned_archives, recorded_archives
+from fundsieve.sources.files import Location
 from fundsieve.sources.partitioned import PartitionedTable, partition_values
 from fundsieve.sources.tables import publish
 from fundsieve.sources.zipped_csv import LOADED
@@ -89,30 +91,43 @@ def ingest(
     rows of their feed and period, so a rerun adds nothing. An archive that fails or is empty is
     skipped and its earlier rows stay. Skipped archives and dropped records are reported under
     ``_reports``. ``members`` is a glob for the archive members to read, instead of only the first
-    CSV. Without ``fetch``, archives are downloaded into ``_landing``.
+    CSV. Without ``fetch``, archives are downloaded into ``_landing``. If a landed file cannot be
+    read, the run fails before it has changed any dataset.
     """
     spark, stamp = plan.sparkSession, fix_reference_date(reference_date)
     with scratch_scope(spark):
-        archives = materialize(fetch(plan)) if fetch else download(plan, f"{output}/_landing")
-        audit = _store_reports(audit_archives(archives, members), f"{output}/_reports/{stamp}")
+        archives = fetch(plan) if fetch else download(plan, f"{output}/_landing")
+        audit, bundles = decode_archives(archives, members)
+        audit = _store_reports(audit, f"{output}/_reports/{stamp}")
         stored = {}
         for dataset, header in _summarise(audit).items():
             path = dataset_path(output, dataset)
             table = PartitionedTable(spark, path, storage=storage, rebalance=False)
-            existing = table.read().columns if table.exists() else []
-            names = _stored_names([*(expected or {}).get(dataset, ()), *header], existing)
+            names = _claim_columns(table, [*(expected or {}).get(dataset, ()), *header])
             of_dataset = F.col("dataset") == dataset
-            records = _records(archives.where(of_dataset), names, members)
+            records = _records(bundles.where(of_dataset), names, members)
             renewed = audit.loaded.where(of_dataset & (F.col("n_rows") > 0))
             _store(table, records.withColumn(REFERENCE_DATE, F.lit(stamp)), renewed)
             stored[dataset] = StoredDataset(table, names)
     return Ingested(stored, audit)
 
 
-def _records(archives: DataFrame, names: Mapping[str, str], members: str | None) -> DataFrame:
+def _claim_columns(table: PartitionedTable, header: Sequence[str]) -> dict[str, str]:
+    """``_stored_names``, against a list of the table's columns that spares reading its files."""
+    listing = Location(table.spark, f"{table.path}/_columns.json")
+    if listing.exists() and (listed := listing.read_text()):
+        existing = json.loads(listed)
+    else:
+        existing = table.read().columns if table.exists() else []
+    names = _stored_names(header, existing)
+    listing.write_text(json.dumps(list(dict.fromkeys([*existing, *names.values()]))))
+    return names
+
+
+def _records(bundles: DataFrame, names: Mapping[str, str], members: str | None) -> DataFrame:
     """The archives' records, each as often as its period is listed."""
     fields = {stored: header for header, stored in names.items()}
-    records = read_archives(archives, [*ARCHIVE_KEY, "n_listings"], fields, members)
+    records = records_of(bundles, [*ARCHIVE_KEY, "n_listings"], fields)
     listings = F.explode(F.sequence(F.lit(1), "n_listings"))
     unwanted = ["n_listings", *(() if members else MEMBER_KEY)]
     return records.withColumn("n_listings", listings).drop(*unwanted)

@@ -87,8 +87,12 @@ def write_ranks(spark: SparkSession, input_path: str, manifest: Manifest, output
 
 
 def read_stage(spark: SparkSession, path: str, manifest: Manifest) -> DataFrame:
-    """A stage's table; keys in CSV are read as text."""
-    return read_table(spark, path, [*manifest.group_keys, *manifest.cross_section])
+    """A stage's table. In a plain CSV, only what the manifest computes with becomes a number."""
+    measures = {spec.name for specs in manifest.features.values() for spec in specs}
+    measures.update(spec.feature for spec in manifest.scores)
+    measures.update(spec.name for spec in manifest.scores)
+    measures.update(metric for profile in manifest.profiles for metric, _ in profile.weights)
+    return read_table(spark, path, [*manifest.group_keys, *manifest.cross_section], measures)
 
 
 def _check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:

@@ -1,23 +1,21 @@
 """Decoding a table of archives on the executors.
 
-There are two passes over the compressed bytes. The audit finds each archive's state, header and
-malformed records, and is small. Only then are the columns known, and the second pass streams the
-records in bounded batches straight to where they are stored, without a staged copy.
+Each member is parsed once. That one pass stores its state and header, its malformed records and its
+good ones, so what is reported and what is loaded cannot differ. The good records are kept by
+position, and get their column names afterwards, when all headers are known.
 """
 
 import io
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from fundsieve.functions.names import column
 from fundsieve.scratch import materialize
 from fundsieve.sources.files import task_filesystem
 from fundsieve.sources.zipped_csv import LOADED, Member, Rejected, read_members
@@ -47,13 +45,16 @@ MISSING_MARKERS = (
 
 MEMBER_KEY = ("member_no", "member_name")
 
-_RECORDS_PER_BATCH = 4096
+# Records are stored in small bundles, which spares repeating their origin and header for each.
+_RECORDS_PER_BUNDLE = 32
+_FINDINGS_PER_BATCH = 256
 _CONTENT = ("failure", "body", "path")
-_MEMBER_SCHEMA = "member_no int, member_name string"
 _FINDING_SCHEMA = (
-    "summary struct<status string, is_first boolean, header array<string>,"
+    "member_no int, member_name string,"
+    " summary struct<status string, is_first boolean, header array<string>,"
     " n_rows bigint, n_rejected bigint>,"
-    " rejection struct<line_no bigint, reason string, n_lines bigint, first_line string>"
+    " rejection struct<line_no bigint, reason string, n_lines bigint, first_line string>,"
+    " bundle struct<header array<string>, records array<array<string>>>"
 )
 
 
@@ -77,68 +78,57 @@ class Audit:
 
 def audit_archives(archives: DataFrame, pattern: str | None = None) -> Audit:
     """Examine the members that match the glob ``pattern``, by default only the first CSV."""
+    return decode_archives(archives, pattern, keep_records=False)[0]
+
+
+def decode_archives(
+    archives: DataFrame, pattern: str | None = None, keep_records: bool = True
+) -> tuple[Audit, DataFrame]:
+    """``audit_archives``, and from the same pass the bundles that ``records_of`` unpacks."""
     carried = [name for name in archives.columns if name not in _CONTENT]
-    schema = StructType.fromDDL(_FINDING_SCHEMA)
-    findings = materialize(_map_members(archives, carried, pattern, _findings, schema))
-    members, rejected = (
-        findings.dropna(subset=kind).select(*carried, *MEMBER_KEY, f"{kind}.*")
-        for kind in schema.names
+    findings = materialize(_findings(archives, carried, pattern, keep_records))
+    members, rejected, bundles = (
+        findings.where(F.isnotnull(kind)).select(*carried, *MEMBER_KEY, f"{kind}.*")
+        for kind in ("summary", "rejection", "bundle")
     )
-    return Audit(members, rejected)
+    return Audit(members, rejected), bundles
 
 
-def read_archives(
-    archives: DataFrame,
-    carried: Sequence[str],
-    fields: Mapping[str, str],
-    pattern: str | None = None,
-) -> DataFrame:
+def records_of(bundles: DataFrame, carried: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
     """One row per well-formed record: the ``carried`` archive columns, its member and ``fields``.
 
     ``fields`` maps each result column to its exact name in the headers. Values are untrimmed text,
     and null where the header lacks the name, the record is short or it has a missing marker.
     """
-    wanted = list(fields.values())
-
-    def records(member: Member) -> Iterator[tuple]:
-        header = member.header or []
-        padding = [None] * (len(header) + 1)
-        # The padding's last null stands in for absent columns, and makes even one field a tuple.
-        pick = itemgetter(*(header.index(name) if name in header else -1 for name in wanted), -1)
-        for record in member.records:
-            if not isinstance(record, Rejected):
-                yield pick(record + padding)[:-1]
-
-    fetched = archives.where(F.col("failure").isNull())
-    schema = StructType([StructField(name, StringType()) for name in fields])
-    markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    return _map_members(fetched, carried, pattern, records, schema).withColumns(
-        {name: F.when(~column(name).isin(markers), column(name)) for name in fields}
+    places = F.array(*(F.array_position("header", name) - 1 for name in fields.values()))
+    origin, markers = [*carried, *MEMBER_KEY], [F.lit(marker) for marker in MISSING_MARKERS]
+    placed = bundles.withColumn("_places", places.cast("array<int>"))
+    values = {name: F.expr(f"get(_record, _places[{n}])") for n, name in enumerate(fields)}
+    return placed.select(*origin, "_places", F.explode("records").alias("_record")).select(
+        *origin, *(F.when(~value.isin(markers), value).alias(n) for n, value in values.items())
     )
 
 
-def _findings(member: Member) -> Iterator[tuple]:
+def _member_findings(member: Member, keep_records: bool) -> Iterator[tuple]:
+    """Rows with one of ``summary``, ``rejection`` and ``bundle``."""
     n_rows = n_rejected = 0
-    for record in member.records:
-        if isinstance(record, Rejected):
-            n_rejected += 1
-            yield None, record
-        else:
-            n_rows += 1
+    for some in batched(member.records, _RECORDS_PER_BUNDLE):
+        good = [record for record in some if not isinstance(record, Rejected)]
+        if len(good) < len(some):
+            yield from ((None, record, None) for record in some if isinstance(record, Rejected))
+        if good and keep_records:
+            yield None, None, (member.header, good)
+        n_rows, n_rejected = n_rows + len(good), n_rejected + len(some) - len(good)
     counts = (n_rows, n_rejected) if member.status == LOADED else (None, None)
-    yield (member.status, member.is_first, member.header, *counts), None
+    yield (member.status, member.is_first, member.header, *counts), None, None
 
 
-def _map_members(
-    archives: DataFrame,
-    carried: Sequence[str],
-    pattern: str | None,
-    decode: Callable[[Member], Iterator[tuple]],
-    decoded: StructType,
+def _findings(
+    archives: DataFrame, carried: Sequence[str], pattern: str | None, keep_records: bool
 ) -> DataFrame:
-    """Run ``decode`` on every chosen member; its rows follow the carried and member columns."""
-    origin = [*(archives.schema[name] for name in carried), *StructType.fromDDL(_MEMBER_SCHEMA)]
-    schema = StructType([*origin, *decoded])
+    """The ``_member_findings`` of every chosen member, after the carried and member columns."""
+    own_fields = [archives.schema[name] for name in carried]
+    schema = StructType([*own_fields, *StructType.fromDDL(_FINDING_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +138,12 @@ def _map_members(
                     [archive] = batch.slice(number, 1).to_pylist()
                     for member in _members_of(archive, pattern):
                         origin = (*map(archive.get, carried), member.member_no, member.member_name)
-                        yield from (origin + row for row in decode(member))
+                        yield from (origin + row for row in _member_findings(member, keep_records))
 
-        for some in batched(rows(), _RECORDS_PER_BATCH):
+        for some in batched(rows(), _FINDINGS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    content = [name for name in _CONTENT if name in archives.columns]
-    spread = _spread_over_tasks(archives.select(*carried, *content), carried)
-    return spread.mapInArrow(decode_partition, schema)
+    return _spread_over_tasks(archives, carried).mapInArrow(decode_partition, schema)
 
 
 def _spread_over_tasks(archives: DataFrame, keys: Sequence[str]) -> DataFrame:

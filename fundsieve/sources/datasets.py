@@ -2,22 +2,30 @@
 
 import csv
 import io
-import posixpath
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from fundsieve.columns import PERIOD
 from fundsieve.functions.names import column
 from fundsieve.sources.files import Location, folder_name, task_filesystem
 from fundsieve.sources.tables import reader, with_text_columns
 
+# How a Parquet layout marks a column that was written without a type, for having only nulls.
+_UNTYPED = f": {pa.null()}"
+
 
 def dataset_path(folder: str, dataset: str) -> str:
     """Where a dataset lies in a folder of datasets."""
@@ -33,81 +41,138 @@ def stored_partitions(
     return dict(sorted((unquote(name.removeprefix(prefix)), f"{path}/{name}") for name in names))
 
 
-def read_dataset(spark: SparkSession, path: str, partition_column: str = PERIOD) -> DataFrame:
-    """All Parquet and CSV files under ``path`` as one table, with columns aligned by name.
+def read_dataset(
+    spark: SparkSession, path: str, partition_column: str = PERIOD, folders: Sequence[str] = ()
+) -> DataFrame:
+    """All Parquet and CSV files under ``path``, or its given subfolders, as one table.
 
-    CSV columns and the partition column are strings, and a filter on the latter skips folders.
-    Where a subfolder has both formats, only its Parquet is read, so that no row comes twice.
+    Columns are aligned as by ``union_by_name``. CSV columns and the partition column are strings,
+    and a filter on the latter skips folders. Where a subfolder has both formats, only its Parquet
+    is read, so that no row comes twice.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no dataset folder at {path}.")
     partitions = [partition_column] if stored_partitions(spark, path, partition_column) else []
-    parts = [*_parquet_parts(spark, path, partitions), *_csv_parts(spark, path, partitions)]
+    files = _Files(spark, path, list(folders) or [path], partitions)
+    parts = [*files.parquet_parts(), *files.csv_parts()]
     if not parts:
         raise FileNotFoundError(f"The dataset folder {path} has no data files.")
     return union_by_name(parts)
 
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all tables. A missing column is null, and one with several types is text."""
-    types = defaultdict(set)
+    """All rows of all tables. A missing column is null.
+
+    A column with several types becomes text, unless all are numbers, which are widened.
+    """
+    types = defaultdict(dict)
     for table in tables:
-        for name, data_type in table.dtypes:
-            types[name].add(data_type)
+        for field in table.schema:
+            types[field.name][field.dataType.simpleString()] = isinstance(field.dataType, NumericType)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1 and not all(kinds.values())}
     aligned = [
-        table.withColumns({n: column(n).cast("string") for n in table.columns if len(types[n]) > 1})
+        table.withColumns({n: column(n).cast("string") for n in table.columns if n in mixed})
         for table in tables
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
 
 
-def _files(spark: SparkSession, path: str, storage: str) -> DataFrame:
-    listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{storage}"}
-    return spark.read.format("binaryFile").options(**listing).load(path).select("path")
-
-
-def _parquet_parts(spark: SparkSession, path: str, partitions: list[str]) -> list[DataFrame]:
-    if not _files(spark, path, "parquet").inputFiles():
-        return []
-    listing = {"recursiveFileLookup": not partitions, "pathGlobFilter": "*.parquet"}
-    merged = spark.read.options(**listing, mergeSchema=True).parquet(path).schema
-    schema = with_text_columns(merged, partitions)
-    return [spark.read.options(**listing).schema(schema).parquet(path)]
-
-
-def _csv_parts(spark: SparkSession, path: str, partitions: list[str]) -> list[DataFrame]:
-    """One scan per distinct header: Spark matches CSV fields by position, not by name."""
-    files = _files(spark, path, "csv")
-    if not files.inputFiles():
-        return []
-    header = F.pandas_udf(_read_headers, ArrayType(StringType()))("path")
-    listed = files.select("path", header.alias("header")).collect()
-    folders = {posixpath.dirname(file.path) for file in listed}
-    has_parquet = {
-        folder: any(name.endswith(".parquet") for name in Location(spark, folder).names())
-        for folder in folders
-    }
-    by_header = defaultdict(list)
-    for file in listed:
-        if file.header and not has_parquet[posixpath.dirname(file.path)]:
-            by_header[tuple(file.header)].append(file.path)
-
-    base = {"basePath": path} if partitions else {}
-    parts = []
-    for names, paths in sorted(by_header.items()):
-        # The folder name gives the partition column; a copy in the file only holds its place.
-        in_file = ["_in_file" if name in partitions else name for name in names]
-        schema = StructType([StructField(name, StringType()) for name in (*in_file, *partitions)])
-        scan = reader(spark, "csv").options(**base).schema(schema).load(paths)
-        parts.append(scan.drop("_in_file"))
-    return parts
-
-
-def _read_headers(paths: pd.Series) -> pd.Series:
-    def header(path: str) -> list[str]:
-        filesystem, inner_path = task_filesystem(path)
-        with filesystem.open_input_stream(inner_path) as stream:
-            text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-            return next(csv.reader(text), [])
-
-    return paths.map(header)
+@dataclass(frozen=True)
+class _Files:
+    """The files under ``roots``, which lie in the dataset at ``base``."""
+
+    spark: SparkSession
+    base: str
+    roots: list[str]
+    partitions: list[str]
+
+    def parquet_parts(self) -> list[DataFrame]:
+        """One scan if Spark can merge the files' schemas, else one per distinct schema."""
+        try:
+            return [self._parquet(self.roots)]
+        except (PySparkException, Py4JJavaError) as error:
+            if "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return []
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        parts, untyped = [], set()
+        for fields, paths in self._by_layout(self._listing("parquet"), _parquet_fields).items():
+            empty = {field.removesuffix(_UNTYPED) for field in fields if field.endswith(_UNTYPED)}
+            parts.append(self._parquet(paths).drop(*empty))
+            untyped |= empty
+        never_typed = sorted(untyped.difference(*(part.columns for part in parts)))
+        nulls = dict.fromkeys(never_typed, F.lit(None).cast("string"))
+        return [part.withColumns(nulls) for part in parts]
+
+    def csv_parts(self) -> list[DataFrame]:
+        """One scan per distinct header: Spark matches CSV fields by position, not by name."""
+        files = self._listing("csv")
+        if files.isEmpty():
+            return []
+        parts, without_parquet = [], files.join(self._listing("parquet"), "folder", "anti")
+        for header, paths in self._by_layout(without_parquet, _csv_header).items():
+            # The folder name gives the partition column; a copy in the file only holds its place.
+            names = ["_in_file" if name in self.partitions else name for name in header]
+            schema = StructType([StructField(n, StringType()) for n in (*names, *self.partitions)])
+            parts.append(self._reader("csv").schema(schema).load(paths).drop("_in_file"))
+        return parts
+
+    def _reader(self, storage: str) -> DataFrameReader:
+        layout = {"basePath": self.base} if self.partitions else {"recursiveFileLookup": True}
+        return reader(self.spark, storage).options(**layout, pathGlobFilter=f"*.{storage}")
+
+    def _parquet(self, paths: list[str]) -> DataFrame:
+        merged = self._reader("parquet").option("mergeSchema", True).load(paths).schema
+        return self._reader("parquet").schema(with_text_columns(merged, self.partitions)).load(paths)
+
+    def _listing(self, storage: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{storage}"}
+        files = self.spark.read.format("binaryFile").options(**options).load(self.roots)
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        return files.select("path", folder.alias("folder"), F.lit(storage).alias("storage"))
+
+    @staticmethod
+    def _by_layout(
+        files: DataFrame, read_layout: Callable[[pa.NativeFile], list[str]]
+    ) -> dict[tuple[str, ...], list[str]]:
+        """For each non-empty layout, path patterns for its files.
+
+        Executors read the layouts and a row per folder comes back. Single files are named only
+        within a folder that mixes layouts.
+        """
+
+        def layout_of(path: str) -> list[str]:
+            filesystem, inner_path = task_filesystem(path)
+            with filesystem.open_input_file(inner_path) as file:
+                return read_layout(file)
+
+        def layouts_of(paths: pd.Series) -> pd.Series:
+            return paths.map(layout_of)
+
+        layout = F.pandas_udf(layouts_of, ArrayType(StringType()))("path")
+        patterns, mixed = defaultdict(list), []
+        by_folder = files.groupBy("folder", "storage").agg(F.collect_set(layout))
+        for folder, storage, layouts in by_folder.collect():
+            layouts = list(filter(None, layouts))
+            if len(layouts) == 1:
+                patterns[tuple(layouts[0])].append(f"{_literal_pattern(folder)}/*.{storage}")
+            elif layouts:
+                mixed.append(folder)
+        if mixed:
+            named = files.where(F.col("folder").isin(mixed)).select("path", layout.alias("layout"))
+            for found, paths in named.groupBy("layout").agg(F.collect_list("path")).collect():
+                patterns[tuple(found)] += map(_literal_pattern, paths)
+        return {found: paths for found, paths in sorted(patterns.items()) if found}
+
+
+def _literal_pattern(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _csv_header(file: pa.NativeFile) -> list[str]:
+    text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="")
+    return next(csv.reader(text), [])
+
+
+def _parquet_fields(file: pa.NativeFile) -> list[str]:
+    return [f"{field.name}: {field.type}" for field in pq.read_schema(file)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.columns import PERIOD
 from fundsieve.manifest import IngestSpec, ManifestError
+from fundsieve.scratch import materialize_measuring
 from fundsieve.sources.catalog import SCHEMAS, load
 from fundsieve.sources.datasets import union_by_name
 from fundsieve.sources.tables import literal_table
@@ -62,10 +63,20 @@ def as_archives(answered: DataFrame) -> DataFrame:
 def recorded_archives(
     plan: DataFrame, responses: DataFrame, choose: Callable[[Column, str], Column] = F.max_by
 ) -> DataFrame:
-    """Fetch from recorded responses: each URL's latest, or with ``F.min_by`` its first."""
-    answer = choose(F.struct("response_id", "http_status", "body"), "response_id")
-    chosen = responses.groupBy("url").agg(answer.alias("answer")).select("url", "answer.*")
-    return as_archives(plan.join(chosen, "url", "left"))
+    """Fetch from recorded responses: each URL's latest, or with ``F.min_by`` its first.
+
+    The choice is made on ids alone and stored, so that only the chosen bodies have to move.
+    """
+    answer_key = ["url", "response_id"]
+    answers = responses.groupBy(*answer_key).agg(F.count("*").alias("n_copies"))
+    answer = choose(F.struct("response_id", "n_copies"), "response_id").alias("answer")
+    latest = answers.groupBy("url").agg(answer).select("url", "answer.*")
+    chosen, seen = materialize_measuring(plan.join(latest, "url", "left"), most=F.max("n_copies"))
+    answered = responses.select(*answer_key, "http_status", "body").join(chosen, answer_key)
+    if (seen["most"] or 0) > 1:
+        answered = answered.dropDuplicates(plan.columns)
+    unanswered = chosen.where(F.isnull("response_id"))
+    return as_archives(unanswered.unionByName(answered, allowMissingColumns=True)).drop("n_copies")
 
 
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

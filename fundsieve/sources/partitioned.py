@@ -46,15 +46,16 @@ class PartitionedTable:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
         stored = stored_partitions(self.spark, self.path, self.partition_column)
-        wanted = [value for value in stored if partitions is None or value in partitions]
+        # Naming the folders spares listing all the others.
+        folders = [stored[value] for value in stored if partitions is None or value in partitions]
         if self.schema is None:
-            rows = read_dataset(self.spark, self.path, self.partition_column)
-            return rows.where(F.col(self.partition_column).isin(wanted))
-        if not wanted:
+            any_folder = list(stored.values())[-1:]
+            rows = read_dataset(self.spark, self.path, self.partition_column, folders or any_folder)
+            return rows if folders else rows.limit(0)
+        if not folders:
             return literal_table(self.spark, [], self.schema)
-        # Naming the folders spares listing all the others.
         scan = reader(self.spark, self.storage).schema(self.schema).option("basePath", self.path)
-        return scan.load([stored[value] for value in wanted]).select(*quoted(self.schema.names))
+        return scan.load(folders).select(*quoted(self.schema.names))
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Store ``rows`` as the whole content of their partitions, and return their number."""
@@ -63,21 +64,19 @@ class PartitionedTable:
             rows = in_whole_files(rows, partition_by)
         return write_partitions(rows, self.path, partition_by, self.storage)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of all stored rows with the same ``key``.
 
-        The key must determine the partition. ``rows`` is read three times, so pass a stored table,
-        or else give in ``keys`` a cheaper table with the same keys and partitions.
+        The key must determine the partition. ``rows`` is read three times, so pass a stored table.
         """
-        keys = rows if keys is None else keys
 
         def resolve(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys, list(key), "anti").select(*quoted(stored.columns))
+            kept = stored.join(rows, list(key), "anti").select(*quoted(stored.columns))
             return kept.unionByName(rows, allowMissingColumns=True)
 
         self.recover()
         if self.exists():
-            self.rewrite(partition_values(keys, self.partition_column), resolve)
+            self.rewrite(partition_values(rows, self.partition_column), resolve)
         else:
             self.replace_partitions(rows)
 
@@ -89,10 +88,11 @@ class PartitionedTable:
         write restores them.
         """
         self.recover()
-        if not self.exists():
-            self.replace_partitions(resolve(self.read()))
-            return
         stored, backup = self.read(partitions), new_folder(self.spark, "backup")
+        known = stored_partitions(self.spark, self.path, self.partition_column)
+        if known.keys().isdisjoint(partitions):
+            self.replace_partitions(resolve(stored))
+            return
         stored.write.parquet(backup)
         self._backup_marker().write_text(backup)
         self.replace_partitions(resolve(self.spark.read.schema(stored.schema).parquet(backup)))

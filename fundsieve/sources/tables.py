@@ -64,11 +64,17 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return reader(df.sparkSession, storage_of(path)).schema(df.schema).load(path)
 
 
-def read_table(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    text_columns: Collection[str] = (),
+    measures: Collection[str] | None = None,
+) -> DataFrame:
     """Read a Parquet or CSV table, a folder or a single file, with ``text_columns`` as strings.
 
     CSV from ``write_table`` comes back with its types. Those of any other CSV are inferred, but
-    never for ``text_columns`` or partition columns: ids and months must not turn into numbers.
+    never for ``text_columns`` or partition columns, and if ``measures`` are given, only for those:
+    ids and months must not turn into numbers.
     """
     names = Location(spark, path).names()
     if not names:
@@ -82,7 +88,9 @@ def read_table(spark: SparkSession, path: str, text_columns: Collection[str] = (
     else:
         inferred = reader(spark, storage).option("inferSchema", True).load(path).schema
         untyped = [name.partition("=")[0] for name in names if "=" in name]
-        untyped += text_columns if storage == "csv" else []
+        if storage == "csv":
+            untyped += text_columns
+            untyped += [] if measures is None else set(inferred.names).difference(measures)
         schema = with_text_columns(inferred, untyped)
     table = reader(spark, storage).schema(schema).load(path)
     return table.to(with_text_columns(table.schema, text_columns))

@@ -32,6 +32,29 @@ _DAMAGE = (
     ValueError,
 )
 
+# A member up to this size is inflated once, into memory. A larger one is streamed twice.
+_HELD_BYTES = 64 << 20
+
+
+class StorageError(Exception):
+    """The store failed, not the archive. This must fail the task, so that Spark tries again."""
+
+
+class _StoredFile:
+    """A file whose read errors cannot be taken for damage to the archive in it."""
+
+    def __init__(self, file: IO[bytes]):
+        self._file = file
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(f"Could not read an archive: {error}") from error
+
+    def __getattr__(self, name: str):
+        return getattr(self._file, name)
+
 
 class Rejected(NamedTuple):
     """A malformed record: where it starts, what is wrong and how many lines it used up."""
@@ -59,7 +82,7 @@ def read_members(file: IO[bytes], pattern: str | None) -> Iterator[Member]:
     An archive that has none to offer yields one entry whose status says why.
     """
     try:
-        archive = zipfile.ZipFile(file)
+        archive = zipfile.ZipFile(_StoredFile(file))
     except _DAMAGE:
         yield Member("bad_zip")
         return
@@ -71,10 +94,10 @@ def read_members(file: IO[bytes], pattern: str | None) -> Iterator[Member]:
     if not chosen:
         yield Member("no_csv")
     for number, info in chosen if pattern else chosen[:1]:
-        if not _unpacks_intact(archive, info):
+        if (content := _open_intact(archive, info)) is None:
             yield Member("bad_zip")
             continue
-        records = _read_records(archive.open(info))
+        records = _read_records(content)
         header = next(records, None)
         if isinstance(header, list):
             yield Member(LOADED, number, info.filename, number == chosen[0][0], header, records)
@@ -82,15 +105,17 @@ def read_members(file: IO[bytes], pattern: str | None) -> Iterator[Member]:
             yield Member("empty_csv")
 
 
-def _unpacks_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+def _open_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> IO[bytes] | None:
     """The checksum is only known at the end, and no row of a damaged member may get out."""
     try:
         with archive.open(info) as member:
+            if info.file_size <= _HELD_BYTES:
+                return io.BytesIO(member.read(_HELD_BYTES + 1))
             while member.read(1 << 20):
                 pass
     except _DAMAGE:
-        return False
-    return True
+        return None
+    return archive.open(info)
 
 
 def _read_records(member: IO[bytes]) -> Iterator[list[str] | Rejected]:

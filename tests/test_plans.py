@@ -1,28 +1,22 @@
 """The physical plans have the shape that lets them scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from fundsieve.definitions import definition
 from fundsieve.operators.joins import lookup_join
-from fundsieve.plans.monthly import monthly_features, rankable_funds
+from fundsieve.operators.ordering import with_dense_rank
+from fundsieve.plans.monthly import monthly_features, rankable_funds, rankings_monthly
 from fundsieve.rankings.shortlists import leading_funds
 from fundsieve.sources.catalog import load
 from fundsieve.sources.datasets import read_dataset
+from fundsieve.sources.feeds import planned_archives, recorded_archives
 from fundsieve.sources.tables import write_partitions
 from fundsieve.standard import MONTHLY_MODEL
-
-
-def plan_of(df) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
-def operators(df) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
+from tests.compare import assert_matches_sql
+from tests.plans import operators, plan_of
 
 
 def test_all_standard_features_take_one_pruned_scan_two_shuffles_and_no_python(spark, small_dir):
@@ -54,3 +48,26 @@ def test_a_hot_key_is_split_even_between_aggregates_by_that_key(spark, configure
     result = joined.groupBy("key").sum("id", "count")
     assert len(result.collect()) == 600
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_rank_shuffles_its_rows_once_and_spreads_a_hot_value(spark, intermediates):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 2 = 0, 0, id) AS x")
+    ranked = with_dense_rank(rows, "rank", F.col("x"))
+    assert sum(operators(df).count("Exchange") for df in intermediates.values()) == 1
+    assert "BroadcastHashJoin" in operators(ranked) and "from_json" not in plan_of(ranked)
+    slices = spark.read.parquet(list(intermediates)[-1]).groupBy("_slice").count().collect()
+    assert max(n_rows for _, n_rows in slices) < 9000 / 4
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_monthly_rankings_are_the_same_in_many_slices(spark, small_dir):
+    assert_matches_sql(rankings_monthly(spark, small_dir), small_dir, definition("rankings_monthly"))
+
+
+def test_responses_are_chosen_without_moving_any_body(spark, small_dir, intermediates):
+    plan = planned_archives(load(spark, small_dir, "fetch_sources"))
+    archives = recorded_archives(plan, load(spark, small_dir, "archive_responses"))
+    [choice] = intermediates.values()
+    assert "max_by" in plan_of(choice) and "body" not in plan_of(choice)
+    assert not re.search(r"\bExchange|Aggregate", " ".join(operators(archives)))

@@ -5,6 +5,8 @@ import math
 import pandas as pd
 import pytest
 
+from fundsieve.manifest import Manifest
+from fundsieve.plans.stages import write_ranks, write_scores
 from fundsieve.scratch import materialize, scratch_scope, shared_root
 from fundsieve.sources.datasets import read_dataset
 from fundsieve.sources.files import Location, folder_name
@@ -37,6 +39,22 @@ def test_keys_of_a_foreign_csv_stay_text(spark, tmp_path):
     assert_rows(table, [("007", "202501", 1.5), ("008", "202501", None)])
 
 
+@pytest.mark.parametrize(
+    ("stage", "section", "ranking"),
+    [
+        (write_scores, {"score": {"big": {"type": "zscore", "args": {"feature": "size"}}}}, "big"),
+        (write_ranks, {"profile": {"bold": {"size": 1}}}, "score_bold"),
+    ],
+)
+def test_a_stage_keeps_csv_keys_that_its_manifest_does_not_name(
+    spark, tmp_path, stage, section, ranking
+):
+    (tmp_path / "in.csv").write_text("fund,reference_date,size\n007,2025-01-31,10\n07,2025-01-31,9\n")
+    stage(spark, f"{tmp_path}/in.csv", Manifest.from_document(section), f"{tmp_path}/out")
+    written = read_table(spark, f"{tmp_path}/out").orderBy(ranking)
+    assert written.select("fund", "size").collect() == [("07", 9), ("007", 10)]
+
+
 def test_keys_and_partitions_of_a_parquet_table_are_text(spark, tmp_path):
     write_table(literal_table(spark, [(7, "a", "01")], ROWS), str(tmp_path), ["period"])
     assert_rows(read_table(spark, str(tmp_path), ["id"]), [("7", "a", "01")])
@@ -81,6 +99,22 @@ def test_files_from_other_tools_load_and_parquet_wins_over_csv(spark, tmp_path,
     assert_rows(table.select("id", "period"), [("007", "01"), ("008", "02")])
 
 
+def test_parquet_periods_may_differ_in_their_types(spark, tmp_path):
+    months = {"01": ("007", 1, None), "02": (None, None, None), "03": (8, 2.5, None)}
+    for period, row in months.items():
+        (tmp_path / f"period={period}").mkdir()
+        frame = pd.DataFrame([row], columns=["id", "value", "unused"])
+        frame.to_parquet(tmp_path / f"period={period}/data.parquet")
+    table = read_dataset(spark, str(tmp_path)).select("period", "id", "value", "unused")
+    assert_rows(table, [("01", "007", 1.0, None), ("02", None, None, None), ("03", "8", 2.5, None)])
+
+
+def test_csv_files_of_one_folder_may_differ_in_their_headers(spark, tmp_path):
+    for name, text in {"a[1].csv": "x,y\n1,2\n", "b.csv": "y,x\n4,3\n", "c.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    assert_rows(read_dataset(spark, str(tmp_path)).select("x", "y"), [("1", "2"), ("3", "4")])
+
+
 @pytest.mark.parametrize("folder", ["absent", "."])
 def test_a_missing_or_empty_dataset_is_an_error(spark, tmp_path, folder):
     (tmp_path / "period=01").mkdir()
