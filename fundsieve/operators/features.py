@@ -95,6 +95,10 @@ class IncrementalFeatures:
         """All that must be remembered of ``batch``, keeping the values of ``also_by`` apart."""
         return self._rollup.subtotals(keyed_rows(batch, self._keys), also_by)
 
+    def merged(self, subtotals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """The subtotals of several batches, compacted."""
+        return self._rollup.merged(subtotals, also_by)
+
     def features(self, subtotals: DataFrame) -> DataFrame:
         """The features of all the rows behind ``subtotals``."""
         return _adjusted(self._rollup.combine(subtotals), self._specs, self._methods)

@@ -70,9 +70,12 @@ class Rollup:
 
     def subtotals(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Mergeable subtotals, never more than ``rows``, that keep values of ``also_by`` apart."""
-        keys = [*self._keys, *also_by]
+        return self.merged(self._reduced(rows, [*self._keys, *also_by]), also_by)
+
+    def merged(self, subtotals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """The united ``subtotals`` of several batches, as if they had been one batch."""
         totals = [part.combine(F.col(name)).alias(name) for part, name in self._part_names.items()]
-        return _aggregate(self._reduced(rows, keys), [*keys, *self._grains.values()], totals)
+        return _aggregate(subtotals, [*self._keys, *also_by, *self._grains.values()], totals)
 
     def combine(self, subtotals: DataFrame) -> DataFrame:
         """``compute`` for all the rows behind the united ``subtotals`` of any number of batches."""

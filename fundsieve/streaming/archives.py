@@ -10,14 +10,13 @@ from fundsieve.columns import MARKET_VALUE, PERIOD
 from fundsieve.functions.arithmetic import net_sum
 from fundsieve.functions.parsing import parse_number
 from fundsieve.plans.recorded_feeds import holdings_plan
-from fundsieve.scratch import materialize
-from fundsieve.sources.archives import audit_archives, read_archives
+from fundsieve.sources.archives import decode_archives, records_of
 from fundsieve.sources.catalog import load
 from fundsieve.sources.feeds import ARCHIVE_KEY, as_archives
-from fundsieve.sources.partitioned import PartitionedTable
-from fundsieve.sources.tables import literal_table
+from fundsieve.sources.tables import write_table
 from fundsieve.standard import HOLDINGS_HEADER
-from fundsieve.streaming.jobs import BatchJob, BatchLog, replay
+from fundsieve.streaming.cells import CellTable
+from fundsieve.streaming.jobs import BatchJob, replay
 
 _RESPONSE_KEY = [*ARCHIVE_KEY, "response_id"]
 _KEY_SCHEMA = "source_id bigint, period string, response_id bigint"
@@ -27,31 +26,33 @@ _FIELDS = {name.lower(): name for name in HOLDINGS_HEADER}
 class ArchiveIngest(BatchJob):
     """Keeps, for each archive of ``plan``, the rows of its newest response that has any.
 
-    ``responses`` logs how every response fared; a broken one removes nothing.
+    The table ``responses`` logs how every response fared; a broken one removes nothing.
     """
 
     def __init__(self, stream: DataFrame, folder: str, plan: DataFrame):
         super().__init__(stream, folder)
         self._plan = plan.select(*ARCHIVE_KEY, "url")
-        outcome = f"{_KEY_SCHEMA}, status string, n_rows bigint, n_rejected bigint"
-        self._outcome = literal_table(self.spark, [], outcome)
-        self.responses = BatchLog(f"{folder}/responses", self._outcome, PERIOD)
         schema = StructType.fromDDL(", ".join([_KEY_SCHEMA, *(f"{n} string" for n in _FIELDS)]))
-        self.store = PartitionedTable(
-            self.spark, f"{folder}/holdings", schema=schema, rebalance=False
-        )
+        self.store = CellTable(self.spark, f"{folder}/holdings", schema, "source_id", PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Audit a batch of responses, and decode only those that are now their archive's best."""
-        archives = materialize(as_archives(batch.join(self._plan, "url")))
-        outcomes = audit_archives(archives).members.select(*self._outcome.columns)
-        periods = self.responses.add(outcomes, batch_id)
-        arrived = self.responses.read(periods, batch_id)
-        good = self.responses.read(periods).where("n_rows > 0")
-        newest = good.groupBy(*ARCHIVE_KEY).agg(F.max("response_id").alias("response_id"))
-        winners = materialize(newest.join(arrived, _RESPONSE_KEY, "semi"))
-        rows = read_archives(archives.join(winners, _RESPONSE_KEY, "semi"), _RESPONSE_KEY, _FIELDS)
-        self.store.upsert(rows.select(*self.store.schema.names), ARCHIVE_KEY, winners)
+        """Decode a batch of responses, and store those that are now their archive's best."""
+        audit, bundles = decode_archives(as_archives(batch.join(self._plan, "url")))
+        outcomes = audit.members.select(*_RESPONSE_KEY, "status", "n_rows", "n_rejected")
+        write_table(outcomes, f"{self.folder}/responses/batch_id={batch_id}")
+
+        newest = F.max("response_id").alias("response_id")
+        good = outcomes.where("n_rows > 0").groupBy(*ARCHIVE_KEY).agg(newest)
+        arrived, cells = self.store.stage(good)
+        known = self.store.read(cells).select(*_RESPONSE_KEY).union(arrived)
+        best = known.groupBy(*ARCHIVE_KEY).agg(newest)
+        winners, cells = self.store.stage(best.join(arrived, _RESPONSE_KEY, "semi"))
+
+        def resolve(stored: DataFrame) -> DataFrame:
+            rows = records_of(bundles.join(winners, _RESPONSE_KEY, "semi"), _RESPONSE_KEY, _FIELDS)
+            return stored.join(winners, ARCHIVE_KEY, "anti").union(rows.select(*stored.columns))
+
+        self.store.rewrite(batch_id, cells, resolve)
 
     def result(self) -> DataFrame:
         return self.store.read()

@@ -20,6 +20,9 @@ from fundsieve.streaming.jobs import AggregateJob, StreamJob, replay
 # An event that was received later than this after it happened counts as late.
 LATE_MICROS = 48 * MICROS_PER_HOUR
 
+# Over how many state partitions the showings of one investor, fund and week are spread.
+SHOWING_LANES = 16
+
 
 def _once_each(events: DataFrame, horizon: str | None) -> DataFrame:
     events = complete_rows(events, FUND, "event_time")
@@ -42,11 +45,14 @@ def daily_counts(feedback: DataFrame, horizon: str | None = None) -> DataFrame:
     )
 
 
-def conversions(feedback: DataFrame, horizon: str | None = None) -> DataFrame:
+def conversions(
+    feedback: DataFrame, horizon: str | None = None, n_lanes: int = SHOWING_LANES
+) -> DataFrame:
     """Every showing with every investment in that fund by that investor in the window after it.
 
-    The week is part of the join key, so a busy investor and fund is spread over time and an
-    investment meets only the showings of two weeks.
+    The week is part of the join key, so an investment meets only the showings of two weeks. Spark
+    cannot split a hot key of a stream join, so the showings are also dealt into ``n_lanes``, and
+    the investments, which are far fewer, are copied to each.
     """
 
     def events_of(kind: str, *kept: str) -> DataFrame:
@@ -58,10 +64,12 @@ def conversions(feedback: DataFrame, horizon: str | None = None) -> DataFrame:
 
     this_or_last_week = F.explode(F.array("week", F.col("week") - 1))
     invested = events_of(INVESTED, "amount").withColumn("week", this_or_last_week)
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
     delay = F.unix_micros("invested_at") - F.unix_micros("shown_at")
     return (
         events_of(SHOWN)
-        .join(invested, [INVESTOR, FUND, "week"])
+        .withColumn("lane", F.pmod(F.hash("shown_id"), F.lit(n_lanes)))
+        .join(invested.withColumn("lane", every_lane), [INVESTOR, FUND, "week", "lane"])
         # This tells Spark when state may go. The exact test follows, free of daylight saving.
         .where("invested_at >= shown_at AND invested_at <= shown_at + INTERVAL 8 DAYS")
         .where(delay <= CONVERSION_MICROS)
@@ -80,8 +88,14 @@ class FeedbackCounts(AggregateJob):
 class Conversions(StreamJob):
     """Appends each pair of ``conversions`` once, as soon as both of its events have arrived."""
 
-    def __init__(self, stream: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(conversions(stream, horizon), folder)
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: str,
+        horizon: str | None = None,
+        n_lanes: int = SHOWING_LANES,
+    ):
+        super().__init__(conversions(stream, horizon, n_lanes), folder)
         self._path = f"{folder}/conversions"
 
     def writer(self) -> DataStreamWriter:

@@ -1,8 +1,8 @@
 """Features and rankings that follow a stream of holdings rows.
 
-Each batch is reduced to mergeable subtotals and logged by month. The features of the funds that it
-touches are then finished from their subtotals, so no raw row is kept or read twice, distinct counts
-stay exact, and no row is ever too late.
+Each batch is reduced to subtotals, which are merged into those stored for its months and buckets of
+funds. The features of these cells are then finished from their subtotals, so no raw row is kept or
+read twice, distinct counts stay exact, and no row is ever too late.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,11 @@ from fundsieve.operators.features import IncrementalFeatures
 from fundsieve.operators.profiles import add_profile_ranks
 from fundsieve.operators.scores import add_scores
 from fundsieve.plans.filings import REPORT_DATE, REPORT_MONTH, usable_lines, without_superseded
-from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
 from fundsieve.sources.partitioned import PartitionedTable
 from fundsieve.standard import FEATURE_INPUTS, HOLDINGS, MONTHLY_MODEL
-from fundsieve.streaming.jobs import BatchJob, BatchLog, replay
+from fundsieve.streaming.cells import CellTable
+from fundsieve.streaming.jobs import BatchJob, replay
 
 
 class LiveFeatures(BatchJob):
@@ -29,12 +29,12 @@ class LiveFeatures(BatchJob):
         self, stream: DataFrame, folder: str, month: str = PERIOD, kept_apart: Sequence[str] = ()
     ):
         super().__init__(stream, folder)
-        self._key, self._kept_apart = [FUND, month], kept_apart
-        self._model = IncrementalFeatures(stream, self._key, MONTHLY_MODEL.features[HOLDINGS])
-        subtotals = self._model.subtotals(stream, kept_apart)
-        self._log = BatchLog(f"{folder}/subtotals", subtotals, month)
-        schema = self._model.features(subtotals).schema
-        self.features = PartitionedTable(self.spark, f"{folder}/features", month, schema)
+        self._kept_apart = kept_apart
+        self._model = IncrementalFeatures(stream, [FUND, month], MONTHLY_MODEL.features[HOLDINGS])
+        like = self._model.subtotals(stream, kept_apart)
+        self._subtotals = CellTable(self.spark, f"{folder}/subtotals", like.schema, FUND, month)
+        schema, n_buckets = self._model.features(like).schema, self._subtotals.n_buckets
+        self.features = CellTable(self.spark, f"{folder}/features", schema, FUND, month, n_buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._update_features(batch, batch_id)
@@ -43,12 +43,18 @@ class LiveFeatures(BatchJob):
         return self.features.read()
 
     def _update_features(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Upsert the funds and months that the batch has rows for, and return those months."""
-        months = self._log.add(self._model.subtotals(batch, self._kept_apart), batch_id)
-        changed = materialize(self._log.read(months, batch_id).select(*self._key).distinct())
-        subtotals = self._that_count(self._log.read(months).join(changed, self._key, "semi"))
-        self.features.upsert(self._model.features(subtotals), self._key, keys=changed)
-        return months
+        """Renew the cells that the batch has rows for, and return their names."""
+        arrived, cells = self._subtotals.stage(self._model.subtotals(batch, self._kept_apart))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return self._model.merged(stored.unionByName(arrived), self._kept_apart)
+
+        def finish(_: DataFrame) -> DataFrame:
+            return self._model.features(self._that_count(self._subtotals.read(cells)))
+
+        self._subtotals.rewrite(batch_id, cells, merge)
+        self.features.rewrite(batch_id, cells, finish)
+        return cells
 
     def _that_count(self, subtotals: DataFrame) -> DataFrame:
         return subtotals
@@ -65,8 +71,9 @@ class LiveRankings(LiveFeatures):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """One changed fund moves every score of its month, so touched months are ranked anew."""
-        if months := self._update_features(batch, batch_id):
-            scored = add_scores(self.features.read(months), MONTHLY_MODEL.scores, [REPORT_MONTH])
+        if cells := self._update_features(batch, batch_id):
+            features = self.features.read(self.features.whole_months(cells))
+            scored = add_scores(features, MONTHLY_MODEL.scores, [REPORT_MONTH])
             ranked = add_profile_ranks(scored, MONTHLY_MODEL.profiles, [REPORT_MONTH])
             self.rankings.replace_partitions(ranked.select(*self.rankings.schema.names))
 

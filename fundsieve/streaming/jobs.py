@@ -1,20 +1,19 @@
-"""What the streaming jobs share: starting, per-batch logs, and replaying a stored table."""
+"""What the streaming jobs share: starting, merging batches, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from fundsieve.functions.dates import month_of
-from fundsieve.scratch import materialize, new_folder, scratch_scope
+from fundsieve.scratch import new_folder, scratch_scope
 from fundsieve.sources.datasets import stored_partitions
 from fundsieve.sources.files import Location
-from fundsieve.sources.partitioned import PartitionedTable
-from fundsieve.sources.tables import write_partitions
+from fundsieve.sources.tables import is_complete, write_table
+from fundsieve.streaming.cells import CellTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,61 +80,46 @@ class BatchJob(StreamJob):
 
 
 class AggregateJob(BatchJob):
-    """Upserts the changed rows of a streaming aggregate, keyed by an entity and a day, by month."""
+    """Upserts the changed rows of a streaming aggregate that is keyed by an entity and a day."""
 
     def __init__(self, aggregate: DataFrame, folder: str, entity: str, day: str):
         super().__init__(aggregate.withColumn("month", month_of(day)), folder)
         self._key = [entity, day]
-        self.table = PartitionedTable(self.spark, f"{folder}/table", "month", self.stream.schema)
+        self.table = CellTable(self.spark, f"{folder}/table", self.stream.schema, entity, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new state of the keys that a batch has changed."""
-        self.table.upsert(materialize(batch), self._key)
+        self.table.upsert(batch_id, batch, self._key)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
 
-class BatchLog:
-    """What each batch contributed, by month. A batch that runs again overwrites only itself."""
-
-    def __init__(self, path: str, like: DataFrame, month: str):
-        schema = StructType([*like.schema, StructField("batch_id", LongType())])
-        self._table = PartitionedTable(like.sparkSession, path, month, schema)
-
-    def add(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Store the rows of a batch, and return their months."""
-        month, written = self._table.partition_column, Observation()
-        tagged = rows.withColumn("batch_id", F.lit(batch_id))
-        observed = tagged.observe(written, F.collect_set(month).alias("months"))
-        write_partitions(observed, self._table.path, [month, "batch_id"])
-        return sorted(written.get["months"])
-
-    def read(self, months: Sequence[str] | None = None, batch_id: int | None = None) -> DataFrame:
-        """The logged rows, or only those of some months or of one batch."""
-        rows = self._table.read(months)
-        return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
-
-
 def replay(
     table: DataFrame,
     build_job: Callable[[DataFrame, str], StreamJob],
     folder: str | None = None,
     n_deliveries: int = 3,
 ) -> DataFrame:
-    """Feed a stored table through a job in a new folder, and return the job's final table.
+    """Feed a stored table through a job, and return the job's final table.
 
     The rows are dealt at random into deliveries, which land in an inbox one by one. For each, the
     job starts again from its checkpoint and stops once it has caught up, as under a scheduler.
+
+    A ``folder`` keeps the deliveries beside the checkpoint that counts them. So another call on it
+    only finishes what an earlier one has left undone, and does not read ``table`` again.
     """
     spark = table.sparkSession
     with scratch_scope(spark) as scratch:
-        waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-        dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
-        dealt.write.partitionBy("delivery").parquet(waiting)
+        waiting, inbox = (f"{folder or scratch}/{name}" for name in ("waiting", "inbox"))
+        if not is_complete(spark, waiting):
+            dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
+            write_table(dealt, waiting, ["delivery"])
         Location(spark, inbox).make_folder()
         stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         job = build_job(stream, folder or new_folder(spark, "replay"))
+        if Location(spark, inbox).names():
+            job.start().awaitTermination()
         for number, delivery in stored_partitions(spark, waiting, "delivery").items():
             Location(spark, delivery).move_to(f"{inbox}/{number}")
             job.start().awaitTermination()

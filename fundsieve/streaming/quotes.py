@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from fundsieve.columns import FUND
 from fundsieve.functions.arithmetic import or_zero
 from fundsieve.functions.dates import week_start
-from fundsieve.operators.ordering import top_per_group
+from fundsieve.operators.ordering import descending, top_per_group
 from fundsieve.plans.quotes import QUOTE_DATE, quote_version, usable_quotes, winning_quotes
-from fundsieve.scratch import materialize_measuring
 from fundsieve.sources.catalog import load
-from fundsieve.sources.partitioned import PartitionedTable
+from fundsieve.streaming.cells import CellTable
 from fundsieve.streaming.jobs import AggregateJob, BatchJob, replay
 
 
@@ -18,34 +17,31 @@ class LatestQuotes(BatchJob):
     """Keeps each fund's latest price and its return since the day before.
 
     The table is its own state: a fund's row holds the winning quotes of its last two days, which
-    is all that a later row can be compared with. Funds are spread over ``n_shards`` folders, of
-    which a batch rewrites those it touches.
+    is all that a later row can be compared with. A batch rewrites the buckets of funds it touches.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, n_shards: int = 8):
+    def __init__(self, stream: DataFrame, folder: str, n_buckets: int | None = None):
         super().__init__(usable_quotes(stream), folder)
-        self._shard = F.pmod(F.xxhash64(FUND), F.lit(n_shards)).cast("string")
         schema = self._fund_rows(self.stream).schema
-        self.table = PartitionedTable(self.spark, f"{folder}/latest", "shard", schema)
+        self.table = CellTable(self.spark, f"{folder}/latest", schema, FUND, n_buckets=n_buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of typed quotes into the rows of their funds."""
-        by_fund = self._fund_rows(batch)
-        arrived, seen = materialize_measuring(by_fund, shards=F.collect_set("shard"))
+        arrived, cells = self.table.stage(self._fund_rows(batch))
 
         def resolve(stored: DataFrame) -> DataFrame:
             known = stored.join(arrived, FUND, "semi")
             changed = self._fund_rows(known.unionByName(arrived).select(FUND, F.inline("days")))
             return stored.join(arrived, FUND, "anti").unionByName(changed)
 
-        self.table.rewrite(seen["shards"], resolve)
+        self.table.rewrite(batch_id, cells, resolve)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("days", "shard")
+        return self.table.read().drop("days")
 
     def _fund_rows(self, quotes: DataFrame) -> DataFrame:
         winners = winning_quotes(quotes)
-        last_two = top_per_group(winners, [FUND], [F.desc(QUOTE_DATE)], 2)
+        last_two = top_per_group(winners, [FUND], [descending(F.unix_date(QUOTE_DATE))], 2)
         day = F.struct(*winners.drop(FUND).columns)
         days = last_two.groupBy(FUND).agg(F.sort_array(F.collect_list(day), False).alias("days"))
         latest, previous = F.get("days", 0), F.get("days", 1)
@@ -55,7 +51,6 @@ class LatestQuotes(BatchJob):
             previous[QUOTE_DATE].alias("previous_date"),
             (latest["quota"] / previous["quota"] - 1).alias("last_return"),
             "days",
-            self._shard.alias("shard"),
         )
 
 

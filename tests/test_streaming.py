@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundsieve.sources.catalog import SCHEMAS
+from fundsieve.sources.files import Location
+from fundsieve.streaming.cells import CellTable
 from fundsieve.streaming.feedback import Conversions, FeedbackCounts
 from fundsieve.streaming.holdings import LiveFeatures, LiveRankings
+from fundsieve.streaming.jobs import replay
 from fundsieve.streaming.quotes import LatestQuotes, WeeklyFlows
 from tests.builders import catalog_table, data_files, line, quote
 from tests.compare import assert_rows
@@ -63,6 +66,46 @@ def test_features_count_a_replayed_batch_once_but_repeated_rows_twice(deliver):
     assert_rows(features.select("total_posicao", "n_ativos", "issuer_hhi"), [(50.0, 2, 0.52)])
 
 
+def test_a_replay_that_is_stopped_or_repeated_leaves_the_same_table(spark, tmp_path):
+    class Doomed(LiveFeatures):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise SystemError("The application is gone.")
+
+    holdings = catalog_table(spark, "fund_holdings", [line("F", 1)] * 10)
+    with pytest.raises(StreamingQueryException):
+        replay(holdings, Doomed, str(tmp_path), n_deliveries=2)
+    for _ in range(2):
+        features = replay(holdings, LiveFeatures, str(tmp_path), n_deliveries=2)
+        assert_rows(features.select("total_posicao"), [(10.0,)])
+
+
+def test_a_batch_of_one_fund_reads_and_writes_only_its_bucket(deliver, tmp_path):
+    deliver(LiveFeatures, "fund_holdings", [line("F0", 1)])
+    [own_cell] = [path.name[:-1] for path in (tmp_path / "job/features").glob("cell=*")]
+    deliver(LiveFeatures, "fund_holdings", [line(f"F{number}", 1) for number in range(40)])
+    others = [file for file in data_files(tmp_path / "job") if own_cell not in str(file)]
+    for file in others:
+        file.write_text("Reading this would fail.")
+    before = data_files(tmp_path / "job")
+    deliver(LiveFeatures, "fund_holdings", [line("F0", 1)])
+    written = data_files(tmp_path / "job").items() - before.items()
+    assert others and len(written) == 2 and all(own_cell in str(file) for file, _ in written)
+
+
+def test_cells_change_only_once_their_version_is_written(spark, tmp_path, monkeypatch):
+    old, new = (spark.range(9).selectExpr("id", f"'{age}' AS age") for age in ("old", "new"))
+    table = CellTable(spark, str(tmp_path), old.schema, "id")
+    table.upsert(0, old, ["id"])
+    write_text = Location.write_text
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "write_text", lambda file, text: write_text(file, text[:-1]))
+        table.upsert(1, new, ["id"])
+    assert_rows(table.read(), old)
+    table.upsert(1, new, ["id"])
+    assert_rows(table.read(), new)
+
+
 def test_a_late_second_filing_reranks_only_the_month_it_reports_on(deliver, tmp_path):
     january = [line(fund, 1, "A", vl_patrim_liq=size) for fund, size in [("F", "9"), ("G", "5")]]
     february = [{**row, "dt_comptc": "2025-02-28", "period": "202502"} for row in january]
@@ -108,3 +151,10 @@ def test_an_investment_may_arrive_before_its_showing(deliver, horizon):
     showings = [event(n, "shown", hours) for n, hours in enumerate([-1, 0, 168, 169])]
     pairs = deliver(job, "fund_feedback", [*showings, investment])
     assert_rows(pairs.select("shown_id", "delay_seconds"), [(1, 168 * 3600), (2, 0)])
+
+
+def test_the_showings_of_one_investor_and_fund_are_spread_over_tasks(deliver):
+    events = [event(0, "invested", 2), *(event(number, "shown", 1) for number in range(1, 201))]
+    pairs = deliver(Conversions, "fund_feedback", events)
+    by_task = [n_pairs for _, n_pairs in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(by_task) == 200 and max(by_task) < 100
