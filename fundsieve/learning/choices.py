@@ -18,7 +18,7 @@ from fundsieve.learning.models import (
 )
 from fundsieve.manifest import save_manifest
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import running_min, running_sum, with_running
+from fundsieve.operators.ordering import descending, running_min, running_sum, with_running
 from fundsieve.plans.monthly import rankable_funds
 from fundsieve.recommend.feedback import (
     CONVERSION_MICROS,
@@ -46,7 +46,7 @@ def labelled_events(feedback: DataFrame, scores: DataFrame) -> DataFrame:
     events = with_running(
         traceable_events(feedback, SHOWN, INVESTED),
         [INVESTOR, FUND],
-        [F.desc("micros"), is_kind(SHOWN)],
+        [descending("micros"), is_kind(SHOWN)],
         next_investment=running_min(F.when(is_kind(INVESTED), F.col("micros"))),
     )
     converts = F.col("next_investment") - F.col("micros") <= CONVERSION_MICROS
@@ -70,7 +70,7 @@ def investment_probabilities(
     training = materialize(examples.where(F.col("micros") < cut - CONVERSION_MICROS))
     later = examples.where(F.col("micros") >= cut).drop("micros")
     predictions = with_probability(training, later, len(inputs), model_path)
-    report_area_under_roc(predictions, "Re-ranker")
+    report_area_under_roc(predictions, model_path)
     return predictions
 
 

@@ -6,7 +6,6 @@ pairs only, so no investor is compared with all others and none is scored agains
 """
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,14 @@ from fundsieve.columns import FUND, INVESTOR
 from fundsieve.functions.arithmetic import comparable
 from fundsieve.functions.dates import micros_at
 from fundsieve.learning.choices import HOLD_OUT_FROM
+from fundsieve.learning.models import save_report
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import POSITION, top_per_group, with_position
+from fundsieve.operators.ordering import POSITION, descending, top_per_group, with_position
 from fundsieve.recommend.feedback import INVESTED, OPENED, SHOWN, is_kind, traceable_events
 from fundsieve.scratch import materialize, new_folder
 from fundsieve.sources.catalog import load
 from fundsieve.sources.tables import publish
 
-log = logging.getLogger(__name__)
-
 _PAIR = [INVESTOR, FUND]
 
 # Keeps a fund that only one or two investors have met from deciding their circle.
@@ -88,7 +86,7 @@ def circle_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
         "circle", FUND, "affinity + interest AS affinity"
     )
     both = materialize(in_circles.unionByName(market, allowMissingColumns=True))
-    lists = with_position(both, ["circle"], [F.desc("affinity"), FUND])
+    lists = with_position(both, ["circle"], [descending("affinity"), FUND])
 
     wanted = _positions_to_read(chosen, k)
     market_list = lists.where(F.isnull("circle"))
@@ -100,7 +98,7 @@ def circle_recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.max("affinity").alias("affinity"))
         .join(chosen, _PAIR, "anti")
     )
-    best = top_per_group(offers, [INVESTOR], [F.desc("affinity"), FUND], k)
+    best = top_per_group(offers, [INVESTOR], [descending("affinity"), FUND], k)
     return best.select(INVESTOR, "place", FUND, "affinity")
 
 
@@ -116,8 +114,8 @@ def _positions_to_read(chosen: DataFrame, k: int) -> DataFrame:
     )
 
 
-def report_recall(lists: DataFrame, pairs: DataFrame, later_events: DataFrame) -> float | None:
-    """Log and return the share of later investments, among those on offer, that ``lists`` name."""
+def held_out_recall(lists: DataFrame, pairs: DataFrame, later_events: DataFrame) -> dict:
+    """How many later investments were on offer, and the share of them that ``lists`` name."""
     chosen = pairs.where("chosen")
     possible = (
         later_events.where(is_kind(INVESTED))
@@ -129,8 +127,7 @@ def report_recall(lists: DataFrame, pairs: DataFrame, later_events: DataFrame) -
     )
     found = possible.join(lists, _PAIR, "left")
     n_possible, recall = found.agg(F.count("*"), F.avg(F.isnotnull("place").cast("int"))).first()
-    log.info("The lists name a share of %s of %d later investments.", recall, n_possible)
-    return recall
+    return {"n_later_investments": n_possible, "recall": recall}
 
 
 def recommend_from_choices(
@@ -143,6 +140,7 @@ def recommend_from_choices(
     events = traceable_events(load(spark, data_dir, "fund_feedback"), SHOWN, OPENED, INVESTED)
     is_known = F.col("micros") < micros_at(hold_out_from)
     pairs = materialize(interactions(events.where(is_known)))
-    lists = publish(circle_recommendations(pairs), output or new_folder(spark, "recommendations"))
-    report_recall(lists, pairs, events.where(~is_known))
+    output = output or new_folder(spark, "recommendations")
+    lists = publish(circle_recommendations(pairs), output)
+    save_report(spark, output, **held_out_recall(lists, pairs, events.where(~is_known)))
     return lists

@@ -1,25 +1,44 @@
 """Telling fixed-income funds by their portfolios, so that funds without a factsheet are ranked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.columns import ASSET_CLASS, FUND_MONTH, PERIOD
-from fundsieve.learning.models import input_array, report_area_under_roc, with_probability
-from fundsieve.manifest import FeatureSpec
-from fundsieve.operators.features import compute_features
+from fundsieve.columns import ASSET_CLASS, FUND_MONTH, MARKET_VALUE, PERIOD
+from fundsieve.functions.arithmetic import clip, net_sum, or_zero, ratio
+from fundsieve.functions.parsing import parse_number
+from fundsieve.learning.models import report_area_under_roc, with_probability
 from fundsieve.operators.reshape import complete_rows
 from fundsieve.portfolios.identity import FIXED_INCOME, category, latest_sheets
 from fundsieve.scratch import materialize, new_folder
 from fundsieve.sources.catalog import load
 
-# How many asset classes get an input of their own; the rare ones together are the remainder.
-_N_CLASSES = 16
+# Every asset class is hashed to one cell in each of these rows, so two that collide in one row are
+# still told apart by the others.
+_N_ROWS, _CELLS_PER_ROW = 3, 16
+_N_CELLS = _N_ROWS * _CELLS_PER_ROW
 
 
-def common_classes(holdings: DataFrame) -> list[str]:
-    """The asset classes with the most lines."""
-    uses = complete_rows(holdings, ASSET_CLASS).groupBy(ASSET_CLASS).count()
-    return [row[ASSET_CLASS] for row in uses.orderBy(F.desc("count"), ASSET_CLASS).take(_N_CLASSES)]
+def class_shares(holdings: DataFrame) -> DataFrame:
+    """Per fund and period, the ``shares`` of its value in a fixed number of hashed class cells."""
+    cells = [
+        F.pmod(F.xxhash64(F.lit(row), ASSET_CLASS), F.lit(_CELLS_PER_ROW)) + row * _CELLS_PER_ROW
+        for row in range(_N_ROWS)
+    ]
+
+    def share(cell: Column) -> Column:
+        inside = F.filter("held", lambda each: F.array_contains(each["cells"], cell))
+        value = F.aggregate(inside, F.lit(0.0), lambda total, each: total + each["value"])
+        return or_zero(clip(ratio(value, F.col("total"))))
+
+    return (
+        complete_rows(holdings, *FUND_MONTH)
+        .withColumn("value", parse_number(MARKET_VALUE))
+        .groupBy(*FUND_MONTH, F.array(*cells).alias("cells"))
+        .agg(net_sum("value").alias("value"))
+        .groupBy(*FUND_MONTH)
+        .agg(F.collect_list(F.struct("cells", "value")).alias("held"), net_sum("value").alias("total"))
+        .select(*FUND_MONTH, F.transform(F.lit([*range(_N_CELLS)]), share).alias("shares"))
+    )
 
 
 def fixed_income_probabilities(
@@ -30,22 +49,17 @@ def fixed_income_probabilities(
     The only inputs are the shares of the asset classes in that month's portfolio.
     """
     is_training = F.col(PERIOD) <= last_training_period
-    classes = common_classes(holdings.where(is_training)) or [None]
-    shares = [
-        FeatureSpec(f"share_{number}", "class_share", ([name],), ("clip",))
-        for number, name in enumerate(classes)
-    ]
     # Square roots let the model tell "holds some" from "holds none".
-    inputs = [shape(spec.name) for spec in shares for shape in (F.col, F.sqrt)]
+    inputs = F.concat("shares", F.transform("shares", lambda share: F.sqrt(share))).alias("inputs")
     label = (category() == FIXED_INCOME).cast("int").alias("label")
     examples = materialize(
-        compute_features(holdings, FUND_MONTH, shares)
+        class_shares(holdings)
         .join(latest_sheets(sheets, "classe"), FUND_MONTH, "left")
-        .select(*FUND_MONTH, label, input_array(inputs))
+        .select(*FUND_MONTH, label, inputs)
     )
     training, later = examples.where(is_training).dropna(), examples.where(~is_training)
-    predictions = with_probability(training, later, len(inputs), model_path)
-    report_area_under_roc(predictions, "Fixed-income classifier")
+    predictions = with_probability(training, later, 2 * _N_CELLS, model_path)
+    report_area_under_roc(predictions, model_path)
     return predictions
 
 

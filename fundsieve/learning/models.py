@@ -1,5 +1,6 @@
 """What the supervised jobs share: input vectors, training, saving and measuring."""
 
+import json
 import logging
 from collections.abc import Iterable
 
@@ -7,15 +8,18 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.functions.arithmetic import or_zero
+from fundsieve.sources.files import Location
 from fundsieve.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 _PRIOR_WEIGHT = 1e-3
+_REPORT_FILE = "_report.json"
+_MODEL_ENTRIES = {"data", "metadata", _REPORT_FILE}
 
 
 def input_array(inputs: Iterable[Column | str]) -> Column:
@@ -28,18 +32,26 @@ def with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("inputs")).drop("inputs")
 
 
-def train_and_reload(estimator: Estimator, examples: DataFrame, n_inputs: int, path: str) -> Model:
-    """Fit on ``label`` and ``inputs``, save the model at a new path, and load it from there.
+def train_and_reload(
+    estimator: Estimator,
+    examples: DataFrame,
+    n_inputs: int,
+    path: str,
+    weight: Column | float = 1.0,
+) -> Model:
+    """Fit on ``label`` and ``inputs``, save the model in place of any earlier one, and load it.
 
     A faint prior, one blank example for each of the labels 0 and 1, keeps the fit defined while
     there are no examples yet or all have the same label.
     """
+    spark = examples.sparkSession
+    if not _MODEL_ENTRIES.issuperset(Location(spark, path).names()):
+        raise FileExistsError(f"{path} holds something other than a model; not replacing it.")
     blank = [(label, [0.0] * n_inputs, _PRIOR_WEIGHT) for label in (0.0, 1.0)]
-    schema = "label double, inputs array<double>, weight double"
-    prior = literal_table(examples.sparkSession, blank, schema).coalesce(1)
-    weighted = examples.select("label", "inputs", F.lit(1.0).alias("weight")).unionByName(prior)
-    model = estimator.setWeightCol("weight").fit(with_vector(weighted))
-    model.save(path)
+    prior = literal_table(spark, blank, "label double, inputs array<double>, weight double")
+    weighted = examples.select("label", "inputs", F.lit(weight).alias("weight"))
+    model = estimator.setWeightCol("weight").fit(with_vector(weighted.union(prior.coalesce(1))))
+    model.write().overwrite().save(path)
     return type(model).load(path)
 
 
@@ -51,9 +63,19 @@ def with_probability(training: DataFrame, later: DataFrame, n_inputs: int, path:
     return predicted.select(*kept, vector_to_array("chances")[1].alias("probability"))
 
 
-def report_area_under_roc(predictions: DataFrame, what: str) -> float:
-    """Log and return how well ``probability`` separates the labels, over the labelled rows."""
+def report_area_under_roc(predictions: DataFrame, model_path: str) -> None:
+    """Report how well ``probability`` separates the labels, over the labelled rows."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(predictions.dropna(subset="label"))
-    log.info("%s: the area under the ROC curve on later examples is %.4f.", what, area)
-    return area
+    save_report(predictions.sparkSession, model_path, area_under_roc=area)
+
+
+def save_report(spark: SparkSession, folder: str, **figures: float | None) -> None:
+    """Store figures of held-out quality in the folder of the model or table they describe."""
+    Location(spark, f"{folder}/{_REPORT_FILE}").write_text(json.dumps(figures))
+    log.info("On held-out data, %s has %s.", folder, figures)
+
+
+def read_report(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """The figures that ``save_report`` has stored."""
+    return json.loads(Location(spark, f"{folder}/{_REPORT_FILE}").read_text())

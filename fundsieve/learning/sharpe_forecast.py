@@ -1,15 +1,12 @@
 """A score for the Sharpe ratio that a fund is expected to have next month."""
 
-import logging
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND, PERIOD
-from fundsieve.functions.arithmetic import clip
 from fundsieve.functions.dates import shift_month
-from fundsieve.learning.models import input_array, train_and_reload, with_vector
+from fundsieve.learning.models import input_array, save_report, train_and_reload, with_vector
 from fundsieve.manifest import ScoreSpec
 from fundsieve.operators.joins import as_of_join
 from fundsieve.operators.ordering import so_far
@@ -20,25 +17,19 @@ from fundsieve.portfolios.returns import monthly_sharpe
 from fundsieve.scratch import materialize_measuring, new_folder
 from fundsieve.sources.catalog import load
 
-log = logging.getLogger(__name__)
-
 PORTFOLIO_INPUTS = ("log_aum", "credito_share", "related_party_share")
 
-# A nearly flat price gives an enormous ratio; beyond this it must not steer the fit.
-_SHARPE_LIMIT = 100.0
+# The size around which a Sharpe ratio turns from remarkable into an artefact of a nearly flat price.
+OUTLIER_SCALE = 100.0
 
 
 def _by_month() -> WindowSpec:
     return Window.partitionBy(FUND).orderBy(QUOTE_MONTH)
 
 
-def _limited(name: str) -> Column:
-    return clip(F.col(name), -_SHARPE_LIMIT, _SHARPE_LIMIT)
-
-
-def _inputs() -> list[Column | str]:
+def _inputs(outlier_scale: float) -> list[Column | str]:
     """The fund's record up to and including the month, and its last known portfolio."""
-    sharpe, history = _limited("sharpe"), so_far(_by_month())
+    sharpe, history = outlier_scale * F.asinh(F.col("sharpe") / outlier_scale), so_far(_by_month())
     return [
         sharpe,
         F.avg(sharpe).over(_by_month().rowsBetween(-2, 0)),
@@ -50,13 +41,19 @@ def _inputs() -> list[Column | str]:
 
 
 def sharpe_forecasts(
-    performance: DataFrame, portfolios: DataFrame, last_training_month: str, model_path: str
+    performance: DataFrame,
+    portfolios: DataFrame,
+    last_training_month: str,
+    model_path: str,
+    outlier_scale: float = OUTLIER_SCALE,
 ) -> DataFrame:
     """Fit a ridge regression up to a month, and predict and score every later fund-month.
 
-    The error is logged beside that of always predicting the training mean.
+    Nothing is clipped. Beyond ``outlier_scale``, inputs grow only logarithmically and the weight of
+    a target fades, so that no enormous ratio steers the fit. The model's report gives its error
+    beside that of always predicting the training mean.
     """
-    month, inputs = F.col(QUOTE_MONTH), _inputs()
+    month, inputs = F.col(QUOTE_MONTH), _inputs(outlier_scale)
     is_next = F.lead(month).over(_by_month()) == shift_month(month, 1)
     target = F.when(is_next, F.lead("sharpe").over(_by_month())).alias("next_sharpe")
     dated = portfolios.withColumnRenamed(PERIOD, QUOTE_MONTH)
@@ -66,20 +63,21 @@ def sharpe_forecasts(
         mean=F.avg(F.when(month <= last_training_month, F.col("next_sharpe"))),
     )
 
-    labelled = examples.dropna(subset="next_sharpe").withColumn("label", _limited("next_sharpe"))
+    labelled = examples.dropna(subset="next_sharpe").withColumn("label", F.col("next_sharpe"))
     training = labelled.where(month <= last_training_month)
     ridge = LinearRegression(regParam=0.05, solver="normal", predictionCol="predicted_sharpe")
-    model = train_and_reload(ridge, training, len(inputs), model_path)
+    weight = 1 / (1 + F.pow(F.col("label") / outlier_scale, 2))
+    model = train_and_reload(ridge, training, len(inputs), model_path, weight)
 
     def error_of(prediction: Column) -> Column:
         return F.sqrt(F.avg(F.pow(F.col("next_sharpe") - prediction, 2)))
 
     forecasts, errors = materialize_measuring(
         model.transform(with_vector(examples.where(month > last_training_month))).drop("features"),
-        model=error_of(F.col("predicted_sharpe")),
-        mean=error_of(F.lit(seen["mean"])),
+        rmse=error_of(F.col("predicted_sharpe")),
+        rmse_of_training_mean=error_of(F.lit(seen["mean"])),
     )
-    log.info("Sharpe forecast: RMSE %(model)s on later months; training mean: %(mean)s.", errors)
+    save_report(performance.sparkSession, model_path, **errors)
     return add_scores(forecasts, [ScoreSpec("sharpe_score", "predicted_sharpe")], [QUOTE_MONTH])
 
 

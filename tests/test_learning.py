@@ -9,9 +9,14 @@ import pytest
 from fundsieve.definitions import definition
 from fundsieve.learning.choices import fitted_profiles, learn_profile_weights, learned_reranker
 from fundsieve.learning.circles import recommend_from_choices
-from fundsieve.learning.fund_category import classify_fixed_income, fixed_income_probabilities
+from fundsieve.learning.fund_category import (
+    class_shares,
+    classify_fixed_income,
+    fixed_income_probabilities,
+)
+from fundsieve.learning.models import read_report
 from fundsieve.learning.segments import investor_segments, segmented_investors
-from fundsieve.learning.sharpe_forecast import forecast_sharpe
+from fundsieve.learning.sharpe_forecast import PORTFOLIO_INPUTS, forecast_sharpe, sharpe_forecasts
 from fundsieve.manifest import load_manifest
 from fundsieve.plans.stages import rank_by_manifest
 from fundsieve.recommend.questionnaire import investor_weights
@@ -63,6 +68,23 @@ def test_sharpe_forecast(result, data_dir, has_signal):
     assert not has_signal or frame.predicted_sharpe.corr(frame.next_sharpe) > 0.4
 
 
+def test_the_forecast_is_neither_clipped_nor_steered_by_an_outlier(spark, tmp_path):
+    months = [f"2025{month:02}" for month in range(1, 6)]
+    ratios = [(f"F{n}", month, 5.0 * n, 0.1) for n in range(40) for month in months]
+    ratios += [("flat", "202501", 1.0, 0.1), ("flat", "202502", 1e15, 0.1)]
+    fund = "cnpj_fundo_classe string"
+    schema = f"{fund}, quote_month string, sharpe double, volatility double"
+    inputs = ", ".join(f"{name} double" for name in PORTFOLIO_INPUTS)
+    portfolios = literal_table(spark, [], f"{fund}, period string, {inputs}")
+    path = f"{tmp_path}/model"
+    forecasts = sharpe_forecasts(literal_table(spark, ratios, schema), portfolios, "202503", path)
+    errors = [row.predicted_sharpe - row.next_sharpe for row in forecasts.dropna().collect()]
+    assert len(errors) == 40 and max(map(abs, errors)) < 30
+    report = read_report(spark, path)
+    assert report["rmse"] == pytest.approx(np.sqrt(np.square(errors).mean()))
+    assert report["rmse"] < report["rmse_of_training_mean"]
+
+
 @of_jobs(classify_fixed_income)
 @on_both_folders
 def test_fixed_income_classifier(result, data_dir, has_signal):
@@ -88,6 +110,30 @@ def test_the_classifier_copes_with_one_label_or_none(spark, tmp_path, classe, ch
     assert row.probability == pytest.approx(chance, abs=0.01)
 
 
+def test_every_asset_class_counts_however_rare(spark):
+    lines = [line(f"F{number}", 5, asset_class=f"class {number}") for number in range(60)]
+    vectors = [row.shares for row in class_shares(catalog_table(spark, "fund_holdings", lines)).collect()]
+    assert all(sum(vector) == 3 for vector in vectors) and len(set(map(tuple, vectors))) > 55
+
+
+def test_a_model_is_retrained_in_place_and_reports_its_quality(spark, small_dir, tmp_path):
+    for _ in range(2):
+        rows = classify_fixed_income(spark, small_dir, f"{tmp_path}/model").collect()
+    reported = read_report(spark, f"{tmp_path}/model")["area_under_roc"]
+    assert reported == pytest.approx(area_under_roc(rows), abs=1e-3)
+    with pytest.raises(FileExistsError):
+        classify_fixed_income(spark, small_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("learn", "figure"), [(learned_reranker, "area_under_roc"), (recommend_from_choices, "recall")]
+)
+def test_a_second_run_replaces_the_output_and_its_report(spark, awkward_dir, tmp_path, learn, figure):
+    for _ in range(2):
+        learn(spark, awkward_dir, str(tmp_path))
+        assert 0 < read_report(spark, str(tmp_path))[figure] <= 1
+
+
 @of_jobs(learned_reranker)
 @on_both_folders
 def test_reranker(result, data_dir, has_signal):
