@@ -1,17 +1,21 @@
 """The best candidates under each of many weightings, without a row per weighting and candidate."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fundsieve.functions.arithmetic import TIE_DECIMALS, comparable
-from fundsieve.operators.ordering import top_per_group
+from fundsieve.operators.ordering import descending, top_per_group
+from fundsieve.scratch import materialize, materialize_measuring
 
-# The most weightings that are shipped to every task.
-MAX_WEIGHTINGS = 100_000
+# About how many weightings are shipped to every task in one pass over the candidates.
+WEIGHTINGS_PER_PASS = 100_000
 
 _WEIGHTINGS_AT_ONCE = 128
 
@@ -29,12 +33,22 @@ def best_per_weighting(
     Both tables have the ``metrics`` columns, without nulls, and utility is their dot product. Ties
     go to the smaller candidate id. Each task multiplies its share of the candidates with the
     weight matrix and passes on only its own best, so the result is exact for any number of them.
+    Many weightings take several passes.
     """
-    metrics, context = list(metrics), candidates.sparkSession.sparkContext
-    matrix = weightings.select(weighting_id, *metrics).limit(MAX_WEIGHTINGS + 1).toArrow()
-    if len(matrix) > MAX_WEIGHTINGS:
-        raise ValueError(f"At most {MAX_WEIGHTINGS} weightings fit in one pass; split them up.")
-    shipped = context.broadcast(matrix.to_pandas())
+    metrics, cores = list(metrics), candidates.sparkSession.sparkContext.defaultParallelism
+    offered = candidates.select(candidate_id, *metrics).repartition(cores, candidate_id)
+    listed, seen = materialize_measuring(weightings.select(weighting_id, *metrics), n=F.count("*"))
+    n_passes = max(1, ceil(seen["n"] / WEIGHTINGS_PER_PASS))
+    its_pass = F.pmod(F.xxhash64(weighting_id), F.lit(n_passes))
+    passes = (_finalists(offered, listed.where(its_pass == n), k) for n in range(n_passes))
+    best_first = [descending(comparable("utility")), candidate_id]
+    return top_per_group(reduce(lambda a, b: a.union(b), passes), [weighting_id], best_first, k)
+
+
+def _finalists(candidates: DataFrame, weightings: DataFrame, k: int) -> DataFrame:
+    """Each task's best candidates per weighting. Both tables hold an id and then the metrics."""
+    (candidate_id, *metrics), weighting_id = candidates.columns, weightings.columns[0]
+    shipped = candidates.sparkSession.sparkContext.broadcast(weightings.toArrow().to_pandas())
 
     def best_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, contenders = shipped.value[metrics].to_numpy(), None
@@ -52,12 +66,10 @@ def best_per_weighting(
             )
 
     ids = [weightings.schema[weighting_id], candidates.schema[candidate_id]]
-    finalists = (
-        candidates.select(candidate_id, *metrics)
-        .repartition(context.defaultParallelism, candidate_id)
-        .mapInPandas(best_of_partition, StructType([*ids, StructField("utility", DoubleType())]))
-    )
-    return top_per_group(finalists, [weighting_id], [comparable("utility").desc(), candidate_id], k)
+    schema = StructType([*ids, StructField("utility", DoubleType())])
+    finalists = materialize(candidates.mapInPandas(best_of_partition, schema))
+    shipped.unpersist()
+    return finalists
 
 
 def _best(weights: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

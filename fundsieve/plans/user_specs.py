@@ -1,35 +1,42 @@
 """Features, scores and profiles that users declare in tables instead of a manifest file.
 
-A spec table is configuration: it is read whole, and each of its rows becomes an expression. Names
-in it are arbitrary text, so the work is done under numbered columns and results come in long form.
+A spec table is configuration, and is read whole. It may have any number of rows: they are worked
+off in chunks, so that no single step of a plan grows with them. Names in it are arbitrary text, so
+the work is done under numbered columns and results come in long form.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.columns import FUND_MONTH, PERIOD
-from fundsieve.functions.arithmetic import comparable, weighted_sum
-from fundsieve.functions.names import column
+from fundsieve.functions.arithmetic import comparable
+from fundsieve.functions.parsing import nan_to_null, numeric
 from fundsieve.manifest import FeatureSpec, ManifestError, ProfileSpec, ScoreSpec
 from fundsieve.operators.features import compute_feature_table
 from fundsieve.operators.methods import BUILT_IN, Methods
 from fundsieve.operators.ordering import with_dense_rank
-from fundsieve.operators.profiles import add_profile_scores, normalize_profiles, weight_sum
+from fundsieve.operators.profiles import normalize_profiles, weight_sum
 from fundsieve.operators.reshape import melt
 from fundsieve.operators.scores import add_scores
 from fundsieve.plans.monthly import monthly_features, with_criteria
 from fundsieve.scratch import new_folder
 from fundsieve.sources.catalog import load
-from fundsieve.sources.tables import publish
+from fundsieve.sources.datasets import union_by_name
+from fundsieve.sources.tables import literal_table, publish
 from fundsieve.standard import CRITERIA, DATASET_TABLES, FEATURES
 
 # The numeric columns of a factsheet.
 FACTSHEET_MEASURES = ("taxa_adm", "taxa_saida", "prazo_resgate", "duracao", "carrego")
 
-_MAX_SPECS = 10_000
+# A feature or a score becomes an expression, while a profile is only an entry of a constant array.
+SPECS_PER_CHUNK = 100
+PROFILES_PER_CHUNK = 5000
 
 
 def declared_features(
@@ -42,15 +49,22 @@ def declared_features(
 
     ``datasets`` maps a name to a function that opens it, called only if a spec needs it.
     """
-    features, labels = defaultdict(list), []
-    for number, row in enumerate(_read_specs(specs, "dataset", "feature")):
-        spec = FeatureSpec(f"_{number}", row.method_name, _arguments(row), _listed(row.adjustments))
-        features[row.dataset].append(spec)
-        labels += [F.lit(row.dataset), F.lit(row.feature), F.col(spec.name).cast("double")]
-    opened = {name: datasets[name]() for name in features if name in datasets}
-    table = compute_feature_table(opened, keys, features, methods)
-    values = F.stack(F.lit(len(labels) // 3), *labels).alias("dataset", "feature", "feature_value")
-    return table.select(*keys, values)
+    numbered = list(enumerate(_read_specs(specs, "dataset", "feature")))
+    # Every chunk computes a feature of every dataset, so that all chunks have the same groups.
+    one_each = {row.dataset: (number, row) for number, row in numbered}
+    opened = {name: datasets[name]() for name in one_each if name in datasets}
+
+    def computed(chunk: Sequence[tuple[int, Row]]) -> DataFrame:
+        features, labels = defaultdict(list), []
+        for number, row in dict([*one_each.values(), *chunk]).items():
+            steps = _arguments(row), _listed(row.adjustments)
+            features[row.dataset].append(FeatureSpec(f"_{number}", row.method_name, *steps))
+        for number, row in chunk:
+            labels += [F.lit(row.dataset), F.lit(row.feature), F.col(f"_{number}").cast("double")]
+        values = F.stack(F.lit(len(chunk)), *labels).alias("dataset", "feature", "feature_value")
+        return compute_feature_table(opened, keys, features, methods).select(*keys, values)
+
+    return union_by_name([computed(chunk) for chunk in batched(numbered, SPECS_PER_CHUNK)])
 
 
 def declared_scores(
@@ -66,14 +80,24 @@ def declared_scores(
     """
     rows = _read_specs(specs, "spec_no", "score_name")
     names = {row.score_name: f"_{number}" for number, row in enumerate(rows)}
-    scores = []
-    for row in rows:
-        earlier = {r.score_name: names[r.score_name] for r in rows if r.spec_no < row.spec_no}
-        feature = (dict(zip(measures, measures)) | earlier).get(row.feature)
-        adjustments = _listed(row.adjustments)
-        scores.append(ScoreSpec(names[row.score_name], feature, adjustments, row.score_type))
-    values = {name: F.col(numbered) for name, numbered in names.items()}
-    return melt(add_scores(table, scores, cross_section), keys, values, "score_name", "score_value")
+    scores, known = {}, dict(zip(measures, measures))
+    for peers in _by_spec_no(rows):
+        for row in peers:
+            steps = known.get(row.feature), _listed(row.adjustments), row.score_type
+            scores[names[row.score_name]] = ScoreSpec(names[row.score_name], *steps)
+        known |= {row.score_name: names[row.score_name] for row in peers}
+
+    def computed(chunk: Sequence[str]) -> DataFrame:
+        needed = set()
+        for name in map(names.get, chunk):
+            while name in scores and name not in needed:
+                needed.add(name)
+                name = scores[name].feature
+        scored = add_scores(table, [s for s in scores.values() if s.name in needed], cross_section)
+        values = {name: F.col(names[name]) for name in chunk}
+        return melt(scored, keys, values, "score_name", "score_value")
+
+    return union_by_name([computed(chunk) for chunk in batched(names, SPECS_PER_CHUNK)])
 
 
 def declared_profiles(
@@ -83,20 +107,17 @@ def declared_profiles(
 
     A weight may name one of ``metrics``, or ``score_`` plus a profile with a smaller ``spec_no``.
     """
-    rows = _read_specs(specs, "spec_no", "profile")
-    profiles: dict[str, ProfileSpec] = {}
-    for number, row in enumerate(rows):
-        known = dict(zip(metrics, metrics)) | {
-            f"score_{earlier.profile}": profiles[earlier.profile].score_column
-            for earlier in rows
-            if earlier.spec_no < row.spec_no
-        }
-        weights = tuple((known[m], weight) for m, weight in _weights(row) if m in known)
-        profiles[row.profile] = ProfileSpec(str(number), weights)
-    scores = {name: F.col(profile.score_column) for name, profile in profiles.items()}
-    scored = add_profile_scores(table, list(profiles.values()))
-    melted = melt(scored, keys, scores, "profile", "profile_score")
-    return with_dense_rank(melted, "profile_rank", comparable("profile_score"), ["profile"])
+    profiles, known = {}, {metric: {metric: 1.0} for metric in metrics}
+    for peers in _by_spec_no(_read_specs(specs, "spec_no", "profile")):
+        for row in peers:
+            # An earlier profile stands for its own weights, so that no score depends on another.
+            profiles[row.profile] = weights = defaultdict(float)
+            for name, weight in _weights(row):
+                for metric, part in known.get(name, {}).items():
+                    weights[metric] += weight * part
+        known |= {f"score_{row.profile}": profiles[row.profile] for row in peers}
+    scored = _weighted_sums(table, keys, metrics, profiles).toDF(*keys, "profile", "profile_score")
+    return with_dense_rank(scored, "profile_rank", comparable("profile_score"), ["profile"])
 
 
 def normalized_utilities(
@@ -109,22 +130,49 @@ def normalized_utilities(
     rows = _read_specs(specs, "spec_no", "profile")
     declared = {row.profile: ProfileSpec(row.profile, _weights(row)) for row in rows}
     scaled, _ = normalize_profiles(list(declared.values()), metrics)
+    totals = [(profile.name, weight_sum(declared[profile.name], metrics)) for profile in scaled]
+    profiles = {profile.name: defaultdict(float) for profile in scaled}
+    for profile in scaled:
+        for metric, weight in profile.weights:
+            profiles[profile.name][metric] += weight
+    sums = literal_table(table.sparkSession, totals, "profile string, weight_sum double")
+    utilities = _weighted_sums(table, keys, metrics, profiles).join(sums, "profile")
+    return utilities.select(*keys, "profile", "weight_sum", "utility")
+
+
+def _weighted_sums(
+    table: DataFrame,
+    keys: Sequence[str],
+    metrics: Sequence[str],
+    profiles: Mapping[str, Mapping[str, float]],
+) -> DataFrame:
+    """A row per row and ``profile`` with its ``utility``; null if a metric that it weights is."""
+    narrow = table.select(*keys, F.array(*(numeric(table, m) for m in metrics)).alias("_values"))
+    terms = "zip_with(_values, _weights, (value, weight) -> if(weight IS NULL, 0D, value * weight))"
+    utility = nan_to_null(F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)"))
+    listed = [
+        {"profile": name, "_weights": list(map(weights.get, metrics))}
+        for name, weights in profiles.items()
+    ]
 
-    def result(total: float, weights: Sequence[tuple[str, float]]):
-        utility = weighted_sum((column(metric), weight) for metric, weight in weights)
-        return F.struct(F.lit(total).alias("weight_sum"), utility.alias("utility"))
+    def computed(chunk: Sequence[dict]) -> DataFrame:
+        schema = "array<struct<profile string, _weights array<double>>>"
+        rows = narrow.select("*", F.inline(F.from_json(F.lit(json.dumps(chunk)), schema)))
+        return rows.select(*keys, "profile", utility.alias("utility"))
 
-    results = {p.name: result(weight_sum(declared[p.name], metrics), p.weights) for p in scaled}
-    if not results:
-        table, results = table.limit(0), {"": result(0.0, ())}
-    return melt(table, keys, results, "profile", "result").select(*keys, "profile", "result.*")
+    chunks = list(batched(listed, PROFILES_PER_CHUNK)) or [()]
+    return union_by_name([computed(chunk) for chunk in chunks])
 
 
 def _read_specs(specs: DataFrame, *order: str) -> list[Row]:
-    rows = specs.take(_MAX_SPECS + 1)
-    if not 0 < len(rows) <= _MAX_SPECS:
-        raise ManifestError(f"A spec table must have between 1 and {_MAX_SPECS} rows.")
-    return sorted(rows, key=lambda row: [row[name] for name in order])
+    rows = specs.collect()
+    if not rows:
+        raise ManifestError("A spec table must have at least one row.")
+    return sorted(rows, key=itemgetter(*order))
+
+
+def _by_spec_no(rows: Sequence[Row]) -> list[list[Row]]:
+    return [list(peers) for _, peers in groupby(rows, itemgetter("spec_no"))]
 
 
 def _listed(values: list | None) -> tuple:

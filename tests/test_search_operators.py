@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
-from fundsieve.operators import joins
+from fundsieve.operators import best_matches, joins
 from fundsieve.operators.best_matches import best_per_weighting
 from fundsieve.operators.similarity import similar_sets
 from fundsieve.operators.skyline import skyline
@@ -36,7 +36,8 @@ def test_skyline(spark, trade_off):
 
 
 @pytest.mark.parametrize("n_candidates", [0, 2, 400])
-def test_best_per_weighting(spark, configure, n_candidates):
+def test_best_per_weighting(spark, configure, monkeypatch, n_candidates):
+    monkeypatch.setattr(best_matches, "WEIGHTINGS_PER_PASS", 10)
     dice = random.Random(2)
     candidates = [(f"c{number}", *random_point(dice, 4)) for number in range(n_candidates)]
     weightings = [(number, *w) for number, w in enumerate(product([0.1, 0.2, -0.3], repeat=3))]
