@@ -5,44 +5,41 @@ of theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So
 encodings, it is enough to encode a window around the seam again, and to widen it until its first
 and last token come out unchanged: then every pair outside it, and across its edges, still holds.
 
-The cost of a piece is thus near linear in its length, however long it is, and short halves and
-windows recur so often that most come from a cache. No row is shuffled.
+The cost of a piece is thus near linear in its length, however long it is. A task reduces the trees
+of all distinct pieces in some megabytes of text together, level by level. No row is shuffled.
 """
 
-import heapq
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fundsieve.functions.names import as_column
+from fundsieve.llm.arrays import offsets_of, range_members
+from fundsieve.llm.bpe_leaves import INSIDE, PairMerger, PieceSplitter, byte_strings, distinct_spans
 from fundsieve.llm.texts import map_text_slices
-from fundsieve.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from fundsieve.llm.vocabulary import read_ranks
 
-LEAF_BYTES = 6
-LEAF_TOKENS = 1024
+LEAF_BYTES = 8
+LEAF_TOKENS = 512
 
-_CACHE_ENTRIES = 400_000
-_LONGEST_CACHED = 32
-
-# A row of tokens is a string with one character per id: compact, hashable, quick to cut and join.
-Tokens = str
+_SLICE_BYTES = 3 << 20
 
 
 class BytePairEncoding:
     """Column functions for the vocabulary of a rank file, which is broadcast once.
 
-    Each match of ``pattern`` is encoded separately and there are no special tokens, so the ids are
-    those of tiktoken's ``encode_ordinary``.
+    Each match of ``vocabulary.SPLIT_PATTERN`` is encoded separately and there are no special
+    tokens, so the ids are those of tiktoken's ``encode_ordinary``.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, rank_file: str):
         ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_file))
-        self._open_coder = lambda: TreeCoder(ranks.value, pattern)
+        self._open_coder = lambda: TreeCoder(ranks.value)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none if it is null or empty."""
@@ -63,110 +60,75 @@ class BytePairEncoding:
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one pass."""
 
-        def there_and_back(coder: TreeCoder, text: str) -> tuple[np.ndarray, bytes]:
-            ids = coder.encode(text)
-            return ids, coder.decode(ids)
+        def there_and_back(coder: TreeCoder, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
+            return [(ids, coder.decode(ids)) for ids in coder.encode(texts)]
 
         return self._map(text, there_and_back, "ids array<int>, decoded binary")
 
     def _map(self, text: Column | str, function: Callable, result_type: str) -> Column:
-        open_coder = self._open_coder
-
         def start_task() -> Callable[[list[str]], list]:
-            coder = open_coder()
-            return lambda texts: [function(coder, each) for each in texts]
+            return partial(function, self._open_coder())
 
-        return map_text_slices(text, start_task, result_type)
+        return map_text_slices(text, start_task, result_type, _SLICE_BYTES)
 
 
 class TreeCoder:
     """The encoder and decoder inside one task."""
 
-    def __init__(
-        self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = LEAF_BYTES
-    ):
-        spellings = np.full(max(ranks.values()) + 1, None)
-        spellings[list(ranks.values())] = np.array(list(ranks), object)
-        bytes_of = {rank: token.decode("latin-1") for token, rank in ranks.items()}
-        windows = _Cache(lambda row: merge_pairs(row.translate(bytes_of).encode("latin-1"), ranks))
-        leaves = _Cache(lambda data: merge_pairs(data, ranks))
-
-        def encode_piece(piece: str) -> Tokens:
-            data = piece.encode()
-            if data in ranks:
-                return chr(ranks[data])
-            return _encode_halves(data, leaf_bytes, leaves, windows)
-
-        self._pieces = _Cache(encode_piece)
-        self._split = regex.compile(pattern).findall
-        self._spellings = spellings
-
-    def encode(self, text: str) -> np.ndarray:
-        tokens = "".join(map(self._pieces.__getitem__, self._split(text)))
-        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
+    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
+        self._splitter, self._merger = PieceSplitter(), PairMerger(ranks)
+        self._leaf_bytes = leaf_bytes
+        self._spellings = np.full(max(ranks.values()) + 1, None)
+        self._spellings[list(ranks.values())] = np.array(list(ranks), object)
+        self._tokens = pa.array(self._spellings, pa.large_binary())
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if not any(texts):
+            return [np.empty(0, np.int32)] * len(texts)
+        pieces, piece_offsets = self._splitter.split(texts)
+        data, offsets, numbers = distinct_spans(pieces)
+        marks = np.full(len(data), INSIDE, np.int32)
+        # A piece that is itself a token stays one, whatever merging would make of it.
+        whole = pc.index_in(byte_strings(data, offsets), self._tokens).fill_null(INSIDE).to_numpy()
+        marks[offsets[:-1]] = whole
+        self._encode_halves(data, offsets[:-1][whole == INSIDE], offsets[1:][whole == INSIDE], marks)
+
+        cuts = np.flatnonzero(marks != INSIDE)
+        first_tokens = np.searchsorted(cuts, offsets)
+        n_tokens = np.diff(first_tokens)[numbers]
+        ids = marks[cuts][range_members(first_tokens[numbers], n_tokens)]
+        return np.split(ids, offsets_of(n_tokens)[piece_offsets[1:-1]])
 
     def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of one text's ids."""
         if len(ids) <= LEAF_TOKENS:
-            return b"".join(self._spellings[ids.view("<u4")].tolist())
+            return b"".join(self._spellings[ids.view(np.uint32)].tolist())
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-
-def merge_pairs(data: bytes, ranks: dict[bytes, int]) -> Tokens:
-    """Plain BPE, for leaves and windows: merge the pair of lowest rank, the leftmost first."""
-    size, rank_of = len(data), ranks.get
-    # The end of the token that starts at each byte, or 0; the start of the one that ends there.
-    ends, starts = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(data[start : start + 2])) is not None
-    ]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts[end] = end, 0, start
-        if start and (rank := rank_of(data[starts[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, starts[start], start, end))
-        if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, end, ends[end]))
-    return "".join([chr(ranks[data[start:end]]) for start, end in enumerate(ends) if end])
-
-
-def _encode_halves(data: bytes, leaf_bytes: int, leaves: dict, windows: dict) -> Tokens:
-    if len(data) <= leaf_bytes:
-        return leaves[data]
-    middle = len(data) // 2
-    left = _encode_halves(data[:middle], leaf_bytes, leaves, windows)
-    right = _encode_halves(data[middle:], leaf_bytes, leaves, windows)
-    return _join(left, right, windows)
-
-
-def _join(left: Tokens, right: Tokens, windows: dict[Tokens, Tokens]) -> Tokens:
-    """The encoding of two encodings' bytes together; ``windows`` encodes a row of tokens anew."""
-    back = ahead = 1
-    while True:
-        window = windows[left[-back:] + right[:ahead]]
-        left_holds = back >= len(left) or window[0] == left[-back]
-        right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
-        if left_holds and right_holds:
-            return left[:-back] + window + right[ahead:]
-        back *= 1 if left_holds else 2
-        ahead *= 1 if right_holds else 2
-
-
-class _Cache(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[Any], Tokens]):
-        self._function = function
-
-    def __missing__(self, argument: str | bytes) -> Tokens:
-        result = self._function(argument)
-        if len(argument) <= _LONGEST_CACHED:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[argument] = result
-        return result
+    def _encode_halves(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray
+    ) -> None:
+        """Write the encodings of the given spans of ``data`` into ``marks``."""
+        is_leaf = ends - starts <= self._leaf_bytes
+        self._merger.mark(data, starts[is_leaf], ends[is_leaf], marks)
+        starts, ends = starts[~is_leaf], ends[~is_leaf]
+        if len(starts):
+            bounds = np.column_stack([starts, (starts + ends) // 2, ends])
+            self._encode_halves(data, bounds[:, :2].ravel(), bounds[:, 1:].ravel(), marks)
+            self._join(data, bounds, marks)
+
+    def _join(self, data: np.ndarray, bounds: np.ndarray, marks: np.ndarray) -> None:
+        """For each start, seam and end, turn the encodings of two halves into that of the whole."""
+        halves, cuts = marks.copy(), np.flatnonzero(np.append(marks, 0) != INSIDE)
+        first, seam, last = np.searchsorted(cuts, bounds).T
+        back = ahead = np.ones_like(seam)
+        while len(seam):
+            low, high = np.maximum(seam - back, first), np.minimum(seam + ahead, last)
+            self._merger.mark(data, cuts[low], cuts[high], marks)
+            left_holds = (low == first) | (marks[cuts[low]] == halves[cuts[low]])
+            right_holds = (high == last) | (marks[cuts[high - 1]] == halves[cuts[high - 1]])
+            back, ahead = back * (2 - left_holds), ahead * (2 - right_holds)
+            is_open = ~(left_holds & right_holds)
+            first, seam, last, back, ahead = np.stack([first, seam, last, back, ahead])[:, is_open]

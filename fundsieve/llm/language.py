@@ -18,6 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.names import column
+from fundsieve.llm.arrays import (
+    character_table,
+    code_points,
+    offsets_of,
+    range_members,
+    range_numbers,
+)
 from fundsieve.llm.rows import row_key
 from fundsieve.llm.texts import map_text_slices, text_or_empty
 from fundsieve.operators.joins import lookup_join
@@ -28,7 +35,7 @@ DOCS_PER_LANGUAGE = 2000
 MAX_ENTRIES = 300_000
 LONGEST_NGRAM = 5
 
-_WORD = r"[\p{L}\p{M}]+"
+_WORD_CHARACTER = r"[\p{L}\p{M}]"
 _LETTER = r"\p{L}"
 # The ``width`` under which whole words are filed beside the n-grams.
 _WHOLE = 0
@@ -74,7 +81,7 @@ def learn_languages(
     ).where(F.col("lang").isNotNull())
     sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n_docs")))
     is_drawn = F.pmod("lot", "n_docs") < docs_per_language
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{_WORD_CHARACTER}+"), 0))
     words = (
         lookup_join(labelled, sizes, ["lang"])
         .where(is_drawn)
@@ -126,18 +133,14 @@ def _indexed(rows: pa.Table) -> tuple[list[str], dict[str, np.ndarray]]:
     """The languages by name, and for each row a key, a language number and a log frequency."""
     languages, numbers = np.unique(rows["lang"].to_numpy(), return_inverse=True)
     texts, frequencies = rows["entry"].to_pylist(), rows["frequency"].to_numpy()
-    ends = np.cumsum([0, *map(len, texts)])
-    codes = _code_points("".join(texts))
+    ends = offsets_of(list(map(len, texts)))
+    codes = code_points("".join(texts))
     keys = _SpanKeys(len(codes)).over(codes)(ends[:-1], ends[1:], rows["width"].to_numpy())
     gains = np.log(frequencies * _ABSENCE / frequencies.min(initial=1.0))
     order = np.argsort(keys, kind="stable")
     return languages.tolist(), {"key": keys[order], "lang": numbers[order], "gain": gains[order]}
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 class _SpanKeys:
     """Polynomial 64-bit hashes of any number of spans of a text, from one pass of prefix sums."""
 
@@ -167,10 +170,7 @@ class _Scorer:
         self._index = pd.Index(keys)
         self._span_keys = _SpanKeys(_CHARS_AT_ONCE + 2)
         self._has_letter = regex.compile(_LETTER).search
-        self._is_word_char = np.zeros(0x110000, bool)
-        every_char = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        for run in regex.finditer(_WORD, every_char):
-            self._is_word_char[run.start() : run.end()] = True
+        self._is_word_char = character_table(_WORD_CHARACTER)
 
     def identify(self, texts: list[str]) -> list[tuple[str, float]]:
         if not self._languages:
@@ -193,7 +193,7 @@ class _Scorer:
         self, block: str, text_ends: np.ndarray, totals: np.ndarray, n_words: np.ndarray
     ) -> None:
         """Add the block's words to the ``totals`` and ``n_words`` of the texts they stand in."""
-        codes = _code_points(f" {block} ")
+        codes = code_points(f" {block} ")
         in_word = self._is_word_char[codes]
         keys_of = self._span_keys.over(np.where(in_word, codes, np.uint32(ord(" "))))
         edges = np.flatnonzero(np.diff(in_word))
@@ -205,14 +205,16 @@ class _Scorer:
             if width == _WHOLE:
                 words, keys = np.arange(len(starts)), keys_of(starts, ends, width)
             else:
-                words, places = _ranges(starts, np.maximum(ends - starts - width + 1, 0))
+                n_places = np.maximum(ends - starts - width + 1, 0)
+                words, places = range_numbers(n_places), range_members(starts, n_places)
                 keys = keys_of(places, places + width, width)
             found = self._index.get_indexer(keys)
             words, found = words[found >= 0], found[found >= 0]
             n_found = np.bincount(words, minlength=len(starts))
-            hits, rows = _ranges(self._firsts[found], self._sizes[found])
-            cells = owners[words[hits]] * totals.shape[1] + self._entries["lang"][rows]
-            np.add.at(totals.reshape(-1), cells, self._entries["gain"][rows] / n_found[words[hits]])
+            rows = range_members(self._firsts[found], self._sizes[found])
+            words = np.repeat(words, self._sizes[found])
+            cells = owners[words] * totals.shape[1] + self._entries["lang"][rows]
+            np.add.at(totals.reshape(-1), cells, self._entries["gain"][rows] / n_found[words])
             starts, ends, owners = (values[n_found == 0] for values in (starts, ends, owners))
 
 
@@ -225,9 +227,3 @@ def _blocks(text: str) -> Iterator[tuple[int, str]]:
             end = text.rfind(" ", start, end) + 1 or end
         yield start, text[start:end]
         start = end
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All members of the given ranges, each after the number of the range that it is in."""
-    numbers = np.repeat(np.arange(len(sizes)), sizes)
-    return numbers, np.arange(len(numbers)) + (starts - np.cumsum(sizes) + sizes)[numbers]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundsieve.functions.names import column
+from fundsieve.llm.arrays import offsets_of, range_numbers
 from fundsieve.llm.texts import text_slices, utf8
 from fundsieve.llm.vocabulary import TextEncoder, encoder_factory
 from fundsieve.scratch import materialize_measuring
@@ -150,7 +151,7 @@ def _placed(pieces: pa.Table, bins: np.ndarray, packing: Packing, node: int) ->
     lengths, order = pieces["length"].to_numpy(), np.argsort(bins, kind="stable")
     fills = np.bincount(bins, lengths).astype(np.int64)
     offsets = np.empty_like(lengths)
-    offsets[order] = _starts(lengths[order]) - _starts(fills)[bins[order]]
+    offsets[order] = offsets_of(lengths[order])[:-1] - offsets_of(fills)[bins[order]]
     first_pieces = np.unique(bins, return_index=True)[1]
     place = {
         "sequence_id": pieces["piece_key"].to_numpy()[first_pieces][bins],
@@ -172,8 +173,8 @@ def _cut(
             encoded = [np.concatenate([encode(text), end], dtype=_ID_TYPE) for text in texts]
             sizes = np.array([len(ids) for ids in encoded])
             n_pieces = -(-sizes // packing.capacity)
-            rows = np.repeat(np.arange(len(texts)), n_pieces)
-            numbers = np.arange(len(rows)) - _starts(n_pieces)[rows]
+            rows = range_numbers(n_pieces)
+            numbers = np.arange(len(rows)) - offsets_of(n_pieces)[rows]
             ends = sizes[rows] - (n_pieces[rows] - 1 - numbers) * packing.capacity
             lengths = np.minimum(ends, packing.capacity)
             spans = zip(rows.tolist(), (ends - lengths).tolist(), ends.tolist())
@@ -201,7 +202,3 @@ def _leaves(pieces: Iterable[pa.RecordBatch], tokens_per_leaf: int) -> Iterator[
             held, n_tokens = [], 0
     if held:
         yield pa.Table.from_batches(held)
-
-
-def _starts(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths) - lengths

@@ -27,16 +27,19 @@ def utf8(text: Column | str) -> Column:
     return text_or_empty(text).cast("binary")
 
 
-def text_slices(encoded: pa.Array) -> Iterator[list[str]]:
-    """Decode ``utf8`` values in consecutive lists of at most ``SLICE_BYTES`` plus one text."""
+def text_slices(encoded: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """Decode ``utf8`` values in consecutive lists of at most ``slice_bytes`` plus one text."""
     ends = np.cumsum(pc.binary_length(encoded).to_numpy(), dtype=np.int64)
-    firsts = np.unique(ends // SLICE_BYTES, return_index=True)[1]
+    firsts = np.unique(ends // slice_bytes, return_index=True)[1]
     for first, last in pairwise([*firsts.tolist(), len(encoded)]):
         yield [data.decode(errors="replace") for data in encoded[first:last].to_pylist()]
 
 
 def map_text_slices(
-    text: Column | str, start_task: Callable[[], Callable[[list[str]], list]], result_type: str
+    text: Column | str,
+    start_task: Callable[[], Callable[[list[str]], list]],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed by a function from a list of texts to a list of as many results.
 
@@ -48,7 +51,7 @@ def map_text_slices(
     def map_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
         for batch in batches:
-            for texts in text_slices(batch):
+            for texts in text_slices(batch, slice_bytes):
                 yield pa.array(function(texts), arrow_type)
 
     # The mark stops the optimizer from evaluating the function a second time inside a filter.
