@@ -23,7 +23,7 @@ Span = tuple[int, int]
 # One escaped character. An escape sign that is itself escaped many times over goes in one step.
 _ESCAPE = re.compile(
     r"(?=[%+\\&\x00\xad\xc2-\xf4\u200b-\u2060\ufeff-\uff5e\U0001d400-\U0001d7ff])(?:"
-    r"(?P<url>%(?:25)*[0-9A-Fa-f]{2}|\+(?=%3[ADad])|(?<=%3[ADad])\+)"
+    r"(?P<url>%(?:25)*[0-9A-Fa-f]{2}|\+(?=%3[ADad]|[:=])|(?:(?<=%3[ADad])|(?<=[:=]))\+)"
     r"|(?P<unicode>\\(?:u005[Cc]|x5[Cc])*"
     r"(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\})"
     r"|%u[0-9A-Fa-f]{4})"
@@ -50,17 +50,15 @@ _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 
 # The bytes with which each compressed format begins.
 _COMPRESSED = re.compile(
-    r"\x1f\x8b\x08(?P<gzip>)|x(?<!.x)[\x01\x5e\x9c\xda](?P<zlib>)|BZh[1-9]1AY&SY(?P<bzip2>)"
-    r"|\xfd7zXZ\x00(?P<xz>)|\(\xb5/\xfd(?P<zstd>)",
-    re.DOTALL,
+    r"\x1f\x8b\x08(?P<gzip>)|x[\x01\x5e\x9c\xda](?P<zlib>)|BZh[1-9]1AY&SY(?P<bzip2>)"
+    r"|\xfd7zXZ\x00(?P<xz>)|\(\xb5/\xfd(?P<zstd>)"
 )
 COMPRESSED = frozenset(_COMPRESSED.groupindex)
 _INFLATERS = {
-    "gzip": lambda data, limit: zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(data, limit),
-    "zlib": lambda data, limit: zlib.decompressobj().decompress(data, limit),
-    "bzip2": lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
-    "xz": lambda data, limit: lzma.LZMADecompressor(memlimit=1 << 27).decompress(data, limit),
-    "zstd": lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
 
 
@@ -130,14 +128,23 @@ def _decoded_runs(text: str) -> Iterator[Decoded]:
 
 
 def _inflated(text: str, limit: int) -> Iterator[Decoded]:
+    raw = None
     for header in _COMPRESSED.finditer(text):
-        stream = text[header.start() :].encode("latin-1", "replace")
+        raw = raw or memoryview(text.encode("latin-1", "replace"))
         try:
-            data = _INFLATERS[header.lastgroup](stream, limit)
+            data, n_unused = _inflate(raw[header.start() :], header.lastgroup, limit)
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             continue
         if data:
-            yield _whole(data, header.lastgroup, (header.start(), len(text)))
+            yield _whole(data, header.lastgroup, (header.start(), len(text) - n_unused))
+
+
+def _inflate(stream: memoryview, encoding: str, limit: int) -> tuple[bytes, int]:
+    """The content of a stream, and how many bytes are known to lie beyond its end."""
+    if encoding == "zstd":
+        return zstandard.ZstdDecompressor().stream_reader(stream).read(limit), 0
+    inflater = _INFLATERS[encoding]()
+    return inflater.decompress(stream, limit), len(inflater.unused_data)
 
 
 def _whole(data: bytes, encoding: str, span: Span) -> Decoded:

@@ -20,7 +20,7 @@ from fundsieve.functions.arithmetic import count_at_most
 from fundsieve.functions.names import as_column, quoted
 from fundsieve.llm.rows import ROW, ROW_KEY, keyed_rows, row_key
 from fundsieve.operators.joins import lookup_join
-from fundsieve.operators.ordering import POSITION, with_position
+from fundsieve.operators.ordering import GROUP_SIZE, POSITION, with_position
 from fundsieve.scratch import materialize, materialize_measuring
 from fundsieve.sources.tables import literal_table
 
@@ -43,18 +43,16 @@ def shard_documents(
     values = enumerate(map(as_column, link_by))
     hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(n), value)) for n, value in values]
     groups = F.array_compact(F.array(*hashes).cast("array<bigint>"))
-    narrow, seen = materialize_measuring(
-        docs.select(row_key(docs).alias(ROW_KEY), groups.alias("groups")), n_rows=F.count("*")
-    )
-    numbered = with_position(narrow, [], [f"{ROW_KEY}.high", f"{ROW_KEY}.low"])
-    nodes = materialize(numbered.select(F.col(POSITION).alias("node"), ROW_KEY, "groups"))
+    narrow = docs.select(row_key(docs).alias(ROW_KEY), groups.alias("groups"))
+    numbered = with_position(narrow, [], [ROW_KEY]).withColumnRenamed(POSITION, "node")
+    nodes, seen = materialize_measuring(numbered.drop(GROUP_SIZE), n_rows=F.count("*"))
 
     capacities = [len(range(shard, seen["n_rows"], n_shards)) for shard in range(n_shards)]
     linked = propagate_labels(_star_links(nodes), capacities, max_passes)
     places = _fill_shards(nodes.drop("groups"), linked, capacities)
 
     rows = keyed_rows(docs)
-    if not narrow.groupBy(ROW_KEY).count().where(F.col("count") > 1).isEmpty():
+    if not nodes.groupBy(ROW_KEY).count().where(F.col("count") > 1).isEmpty():
         # The join gives a repeated row back once for each of its places.
         rows = rows.dropDuplicates([ROW_KEY])
     others = quoted(name for name in docs.columns if name.lower() not in ("shard", "slot"))
@@ -176,7 +174,7 @@ def _fill_shards(nodes: DataFrame, linked: DataFrame, capacities: Sequence[int])
     loads = Counter(dict(linked.groupBy("shard").count().collect()))
     room = [capacity - loads[shard] for shard, capacity in enumerate(capacities)]
     room_ends, sizes = (F.lit(n).cast("array<bigint>") for n in ([*accumulate(room)], capacities))
-    queued = with_position(materialize(nodes.join(linked, "node", "left")), ["shard"], ["node"])
+    queued = with_position(nodes.join(linked, "node", "left"), ["shard"], ["node"])
     position, is_linked = F.col(POSITION), F.col("shard").isNotNull()
     queued = queued.withColumn("open_shard", count_at_most(position, room_ends, len(room)))
     open_slot = F.get(sizes, "open_shard") - (F.get(room_ends, "open_shard") - position)

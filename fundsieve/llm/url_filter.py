@@ -107,11 +107,12 @@ def canonical_url(url: Column | str) -> Column:
 
     def descend(folders: Column, name: Column) -> Column:
         parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
-        stay_or_climb = F.when(name.isin("", "."), folders).when(name == "..", parent)
-        return stay_or_climb.otherwise(F.array_append(folders, name))
+        return F.when(name == "..", parent).otherwise(F.array_append(folders, name))
 
     segments = F.split(_with_plain_escapes(url_path(url)), "/")
-    folders = F.aggregate(segments, F.array().cast("array<string>"), descend)
+    names = F.filter(segments, lambda name: ~name.isin("", "."))
+    resolved = F.aggregate(names, F.array().cast("array<string>"), descend)
+    folders = F.when(F.array_contains(names, ".."), resolved).otherwise(names)
     path = F.regexp_replace(F.array_join(folders, "/"), r"(^|/)index\.(html?|php)$", "")
     parameters = F.split(_with_plain_escapes(_part(url, 3)), "&")
     telling = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
