@@ -38,8 +38,10 @@ _LIST_TAGS = frozenset("dd dl dt figure li ol table tbody tfoot th thead tr ul".
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
+# A sibling continues the article with a fifth of its points and at least ten, or else with half.
+_SIBLING_SHARE, _SIBLING_POINTS, _PEER_SHARE = 0.2, 10, 0.5
+_LONE_PARAGRAPH_CHARS = 80
 
 
 def main_text(page: Column | str) -> Column:
@@ -66,13 +68,17 @@ def extract_main_text(page: str) -> str:
     furniture = _with_descendants(elements, is_furniture)
     paragraphs = [each for each in paragraphs if each.parent not in furniture]
     _measure(elements, paragraphs)
-    scores = _container_scores(elements, paragraphs)
-    if not any(scores.values()):
-        return ""
+    points, own_points = _container_points(elements, paragraphs)
+
+    def score(element: Element) -> float:
+        earned = points[element] + own_points[element] * (element in titled)
+        return earned * _prior(element) * (1 - _link_density(element))
 
-    best = max(scores, key=scores.get)
+    best = max(points, key=score, default=elements[0])
+    if not score(best):
+        return ""
     container = _widened(best)
-    chosen = {container, *_similar_siblings(container, elements, scores, scores[best])}
+    chosen = {container, *_continuations(container, elements, own_points, points[best])}
     kept = _with_descendants(elements, chosen.__contains__)
     kept -= _with_descendants(
         elements, lambda each: each in kept and each.n_chars < best.n_chars and _is_link_list(each)
@@ -92,13 +98,16 @@ def _measure(elements: list[Element], paragraphs: list[Paragraph]) -> None:
         element.parent.n_link_chars += element.n_link_chars
 
 
-def _container_scores(elements: list[Element], paragraphs: list[Paragraph]) -> dict[Element, float]:
+def _container_points(
+    elements: list[Element], paragraphs: list[Paragraph]
+) -> tuple[Counter[Element], Counter[Element]]:
+    """All points of each container, and those from the paragraphs directly in it."""
     nearest_container = {None: None}
     for element in elements:
         is_part = element.tag in _TEXT_TAGS or element.tag in _LIST_TAGS
         nearest_container[element] = nearest_container[element.parent] if is_part else element
 
-    points = Counter()
+    points, own_points = Counter(), Counter()
     for paragraph in paragraphs:
         text, holder = paragraph.text, paragraph.parent
         n_commas = sum(map(text.count, ",，、،"))
@@ -106,11 +115,12 @@ def _container_scores(elements: list[Element], paragraphs: list[Paragraph]) -> d
         # A division that holds just this text is a paragraph in all but name.
         is_paragraph = holder.tag in ("div", "td") and holder.n_chars == len(text)
         ancestor = nearest_container[holder.parent if is_paragraph else holder]
+        own_points[ancestor] += earned
         for share in _ANCESTOR_SHARES:
             if ancestor:
                 points[ancestor] += earned * share
                 ancestor = nearest_container[ancestor.parent]
-    return {each: n * _prior(each) * (1 - _link_density(each)) for each, n in points.items()}
+    return points, own_points
 
 
 def _prior(element: Element) -> float:
@@ -132,27 +142,36 @@ def _widened(best: Element) -> Element:
     return best
 
 
-def _similar_siblings(
-    container: Element, elements: list[Element], scores: dict[Element, float], best_score: float
-) -> Iterable[Element]:
-    """Siblings that continue the container. After an article, only its like can do that."""
-    best_inside = Counter(scores)
+def _continuations(
+    container: Element, elements: list[Element], own_points: Counter[Element], best_points: float
+) -> list[Element]:
+    """The siblings that belong with the container. After an article, only its like can.
+
+    A sibling counts with its best run of paragraphs, so a thread of many short posts stays out.
+    """
+    best_run = Counter(own_points)
     for element in reversed(elements[1:]):
-        best_inside[element.parent] = max(best_inside[element.parent], best_inside[element])
-    is_complete = container.tag == "article" or _is_main(container)
+        best_run[element.parent] = max(best_run[element.parent], best_run[element])
+    needed = min(max(_SIBLING_SHARE * best_points, _SIBLING_POINTS), _PEER_SHARE * best_points)
     style = container.attributes.get("class")
-    for sibling in elements:
-        if sibling.parent is not container.parent or _link_density(sibling) > _MAX_LINK_DENSITY:
-            continue
+
+    def continues(sibling: Element) -> bool:
         is_alike = sibling.tag == container.tag and sibling.attributes.get("class") == style
-        scores_well = best_inside[sibling] >= _SIBLING_SHARE * best_score
-        if is_complete:
-            if is_alike and scores_well:
-                yield sibling
-        elif scores_well or sibling.tag in _TEXT_TAGS or sibling.tag in _LIST_TAGS:
-            yield sibling
-        elif is_alike and (style or sibling.tag == "section"):
-            yield sibling
+        scores_well = best_run[sibling] * (1 - _link_density(sibling)) >= needed
+        if container.tag == "article" or _is_main(container):
+            return is_alike and scores_well
+        is_prose = sibling.tag in _TEXT_TAGS and sibling.n_chars > _LONE_PARAGRAPH_CHARS
+        return scores_well or is_prose or is_alike and bool(style or sibling.tag == "section")
+
+    siblings = [each for each in elements if each.parent is container.parent]
+    siblings = [each for each in siblings if each is container or not _is_link_list(each)]
+    places = {n for n, each in enumerate(siblings) if each is container or continues(each)}
+    first, last = min(places), max(places)
+    while first and siblings[first - 1].tag in HEADINGS and container.tag != "article":
+        first -= 1
+    # Headings before the kept parts, and any running text between them, go with them.
+    between = enumerate(siblings[first : last + 1], first)
+    return [each for n, each in between if n in places or each.tag in _TEXT_TAGS | _LIST_TAGS]
 
 
 def _claims_furniture(element: Element) -> bool:

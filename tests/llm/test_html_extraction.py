@@ -23,6 +23,8 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "long comments": f'<div>{STORY}</div><section id="comments">{f"<article><p>{OTHER}</article>" * 9}',
     "unnamed comments": f"<article>{STORY}</article><div>{f'<div><p>{OTHER}</div>' * 5}</div>",
+    "nothing named": f"<div>We use cookies, sorry.</div><div>{STORY}</div>"
+    f"<div>{f'<div><a href=/>Ann</a><p>Nice, thanks.</div>' * 6}</div><p>Site, 2025.</p>",
     "insets": f'<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{OTHER}</div>'
     f"<p>{TWO}</p><ul>{LINKS}</ul><form><p>{OTHER}</form><p hidden>{OTHER}</article>",
     "split in siblings": f"<h1>Title</h1><div><div><p>{ONE}</div></div><ul>{LINKS}</ul>"

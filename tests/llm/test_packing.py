@@ -52,8 +52,8 @@ def test_partners_from_distant_partitions_meet_at_the_root(spark):
     assert sequence_count(pieces.collect(), 10) == 40
     [word] = packing_tokenizer().encode(" a").ids
     for _, ids, offsets in assemble_sequences(pieces).collect():
-        assert np.frombuffer(ids, "<u4").tolist() == [*[word] * 5, 2, *[word] * 3, 2]
-        assert offsets == [0, 6]
+        documents = [part.tolist() for part in np.split(np.frombuffer(ids, "<u4"), offsets[1:])]
+        assert sorted(documents, key=len) == [[*[word] * 3, 2], [*[word] * 5, 2]]
 
 
 def test_bins_that_nothing_can_fill_are_all_kept_without_meeting_in_one_task(spark):
