@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.operators.joins import lookup_join
-from fundsieve.scratch import materialize
+from fundsieve.scratch import discard, materialize
 
 
 def component_roots(
@@ -28,7 +28,8 @@ def component_roots(
     links = links.select(*within, F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(_contracted(links.where(F.col("node") != F.col("root")), within))
     while not _are_stars(links, within):
-        links = materialize(_small_star(_large_star(links, within), within))
+        earlier, links = links, materialize(_small_star(_large_star(links, within), within))
+        discard(earlier)
     return links
 
 

@@ -5,17 +5,19 @@ That cuts its lineage, survives the loss of any executor and tells the optimizer
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fundsieve.sources.files import Location
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,12 +55,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the stored rows."""
-    spark, scope = df.sparkSession, _scope.get()
-    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "table")
-    df.write.parquet(path)
-    if not scope:
-        Location(spark, path).delete_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, _scope.get())
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the tables that it made on the way."""
+    outer_scope = _scope.get()
+    with scratch_scope(spark):
+        return _stored(build(), outer_scope)
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned and nothing will read again; ignore others."""
+    if path := _paths.pop(stored, None):
+        Location(stored.sparkSession, path).delete()
 
 
 def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,3 +76,14 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(df.observe(observation, *named)), observation.get
+
+
+def _stored(df: DataFrame, scope: str | None) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "table")
+    df.write.parquet(path)
+    if not scope:
+        Location(spark, path).delete_on_exit()
+    scan = spark.read.schema(df.schema).parquet(path)
+    _paths[scan] = path
+    return scan

@@ -7,7 +7,7 @@ import pytest
 
 from fundsieve.manifest import Manifest
 from fundsieve.plans.stages import write_ranks, write_scores
-from fundsieve.scratch import materialize, scratch_scope, shared_root
+from fundsieve.scratch import discard, materialize, materialize_alone, scratch_scope, shared_root
 from fundsieve.sources.datasets import read_dataset
 from fundsieve.sources.files import Location, folder_name
 from fundsieve.sources.partitioned import PartitionedTable
@@ -49,7 +49,7 @@ def test_keys_of_a_foreign_csv_stay_text(spark, tmp_path):
 def test_a_stage_keeps_csv_keys_that_its_manifest_does_not_name(
     spark, tmp_path, stage, section, ranking
 ):
-    (tmp_path / "in.csv").write_text("fund,reference_date,size\n007,2025-01-31,10\n07,2025-01-31,9\n")
+    (tmp_path / "in.csv").write_text("fund,reference_date,size\n007,202501,10\n07,202501,9\n")
     stage(spark, f"{tmp_path}/in.csv", Manifest.from_document(section), f"{tmp_path}/out")
     written = read_table(spark, f"{tmp_path}/out").orderBy(ranking)
     assert written.select("fund", "size").collect() == [("07", 9), ("007", 10)]
@@ -161,6 +161,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert lasting.count() == 3
 
 
+def test_only_own_scratch_tables_can_be_removed_early(spark, tmp_path):
+    steps = []
+    result = materialize_alone(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0])
+    assert result.count() == 3 and not Location(spark, steps[0].inputFiles()[0]).exists()
+    write_table(result, str(tmp_path))
+    published = read_table(spark, str(tmp_path))
+    for stored in (result, published):
+        discard(stored)
+    assert published.count() == 3 and not Location(spark, result.inputFiles()[0]).exists()
+
+
 def test_names_from_data_cannot_leave_or_hide_their_folder():
     names = [folder_name(text) for text in ["cda", "..", "a/../b", "_reports", "", "+.."]]
     assert names[0] == "cda" and len(set(names)) == len(names)
