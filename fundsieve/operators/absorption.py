@@ -1,16 +1,16 @@
 """Where weight ends up when nodes pass it on along links, to any depth and around loops.
 
 The shares x solve x = d + Ax, for direct gains d and link weights A. Each connected *family* of
-nodes is cut into blocks of bounded size. A *sweep* joins the links between blocks to the current
-values and then solves every block exactly, so a loop within a block costs nothing however little
-it leaks. Between blocks, the sweeps are sped up by reduced rank extrapolation, a Krylov method that
-is equivalent to GMRES (Sidi, "Vector Extrapolation Methods with Applications", 2017).
+nodes is cut into blocks of bounded size that follow its heaviest links. A *sweep* joins the links
+between blocks to the current values and then solves every block exactly, so a loop within a block
+costs nothing however little it leaks. Between blocks, the sweeps are sped up by reduced rank
+extrapolation, a Krylov method like GMRES (Sidi, "Vector Extrapolation Methods", 2017).
 
 Links are never multiplied out, so a sweep's work is linear in them, whatever the nodes' degrees.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -24,7 +24,7 @@ from fundsieve.functions.arithmetic import clip, or_zero
 from fundsieve.operators.components import component_roots
 from fundsieve.operators.joins import lookup_join
 from fundsieve.operators.ordering import POSITION, with_position
-from fundsieve.scratch import materialize, materialize_measuring
+from fundsieve.scratch import discard, materialize, materialize_alone, materialize_measuring
 
 # The most nodes that one task solves together. The number affects speed, but no result.
 BLOCK_SIZE = 512
@@ -32,6 +32,7 @@ BLOCK_SIZE = 512
 # The residual at which a family is settled, as a part of the tolerance. The error is at most the
 # residual times the mean number of times that weight changes blocks.
 _RESIDUAL_MARGIN = 1e-4
+_ROUNDING_NOISE = 1e-13
 _SWEEPS_BETWEEN_CHECKS = 12
 _SWEEPS_BEFORE_RESTART = 60
 _ROWS_PER_BATCH = 10_000
@@ -54,9 +55,11 @@ def absorbed_share(
     roots = component_roots(links, "node", "target", ["group"])
     members = roots.union(roots.select("group", F.col("root").alias("node"), "root").distinct())
     families = members.select(*_NODE, F.xxhash64("group", "root").alias("family"))
-    unknowns = with_position(families, ["family"], _NODE).select(*_NODE, *_UNKNOWN)
+    in_order = _along_trails(families, links, block_size)
+    unknowns = with_position(in_order, ["family"], ["trail", *_NODE]).select(*_NODE, *_UNKNOWN)
 
-    solved = _Equations(unknowns, nodes, links, block_size).solve(tolerance * _RESIDUAL_MARGIN)
+    equations = _Equations(unknowns, nodes, links, block_size)
+    solved = equations.solve(max(tolerance * _RESIDUAL_MARGIN, _ROUNDING_NOISE))
     share = F.coalesce("value", F.try_divide("gain", "rest"))
     return nodes.join(unknowns.join(solved, _UNKNOWN), _NODE, "left").select(
         F.col("group").alias(group), "node", clip(share).alias("share")
@@ -79,11 +82,38 @@ def _without_dead_ends(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
         or_zero(F.sum(F.when(rests, gain))).alias("gain"),
         or_zero(F.sum(F.when(rests, weight))).alias("rest"),
     )
-    return nodes, parts.where("is_link").groupBy(*_NODE, "target").agg(F.sum(weight).alias("weight"))
+    links = parts.where("is_link").groupBy(*_NODE, "target").agg(F.sum(weight).alias("weight"))
+    return nodes, links
+
+
+def _along_trails(families: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
+    """Add ``trail``, by which the nodes of a chain or a ring sort next to each other.
+
+    It is the least node that lies ahead along the heaviest links, and the distance to that. Each
+    step doubles how far ahead a node has looked. Families that fit in a block need no step.
+    """
+    own_trail = F.struct("node", F.lit(0).cast("long").alias("distance"))
+    trails = families.withColumn("trail", own_trail)
+    largest = families.groupBy("family").count().agg(F.max("count")).first()[0] or 0
+    if largest <= block_size:
+        return trails
+
+    # Ties are drawn by lot: going by id would lead every trail past the least nodes.
+    heaviest = F.max(F.struct("weight", F.xxhash64("target"), "target"))["target"].alias("next")
+    trails = trails.join(links.groupBy(*_NODE).agg(heaviest), _NODE, "left")
+    for step in range(largest.bit_length()):
+        ahead = trails.select(*_NODE, "trail", "next").toDF("group", "next", "ahead", "beyond")
+        further = F.col("ahead").withField("distance", F.col("ahead.distance") + (1 << step))
+        longer = lookup_join(trails, ahead, ["group", "next"], "left").select(
+            *_NODE, "family", F.least("trail", further), "beyond"
+        )
+        earlier, trails = trails, materialize(longer.toDF(*trails.columns))
+        discard(earlier)
+    return trails
 
 
 class _Equations:
-    """The equations of all unknowns. Values are tables of ``family``, ``position`` and ``value``."""
+    """The equations of all unknowns. Values are tables of family, position and ``value``."""
 
     def __init__(self, unknowns: DataFrame, nodes: DataFrame, links: DataFrame, block_size: int):
         def block_of(position: str) -> Column:
@@ -98,11 +128,11 @@ class _Equations:
             F.collect_list(F.when(is_inner, inner)).alias("inner"),
             F.sum(F.when(~is_inner, F.col("weight"))).alias("outer"),
         )
-        leak = F.col("rest") + or_zero("outer")
         self._rows = materialize(
             unknowns.join(nodes, _NODE)
             .join(rows, _NODE, "left")
-            .select(*_UNKNOWN, block_of(POSITION).alias("block"), "inner", leak.alias("leak"), "gain")
+            .withColumns({"block": block_of(POSITION), "leak": F.col("rest") + or_zero("outer")})
+            .select(*_UNKNOWN, "block", "inner", "leak", "gain")
         )
         self._outer = placed.where(~is_inner).select(*_UNKNOWN, "source", "weight")
         self._has_outer = seen["n_outer"] > 0
@@ -117,6 +147,8 @@ class _Equations:
                 break
             settled.append(values.join(unsettled, "family", "anti"))
             if not residuals or len(residuals) > _SWEEPS_BEFORE_RESTART:
+                for table in residuals:
+                    discard(table)
                 start, residuals = values, [residual]
             start, latest = (df.join(unsettled, "family", "semi") for df in (start, residuals[-1]))
             for _ in range(min(len(residuals) + 2, _SWEEPS_BETWEEN_CHECKS)):
@@ -125,7 +157,10 @@ class _Equations:
                 residuals.append(latest)
                 if seen["size"] <= limit:
                     break
-            values = materialize(_extrapolated(start, residuals))
+            extrapolate = partial(_extrapolated, start, residuals)
+            values = materialize_alone(start.sparkSession, extrapolate)
+        for table in residuals:
+            discard(table)
         return reduce(lambda a, b: a.unionByName(b), settled, values)
 
     def _check(

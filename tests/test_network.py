@@ -55,8 +55,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
 @pytest.fixture
 def sweeps_to_absorb(spark, monkeypatch):
     """Checks ``absorbed_share`` against brute force, and tells how many sweeps it took."""
-    sweeps, solve_blocks = [], absorption._solve_blocks
-    monkeypatch.setattr(absorption, "_solve_blocks", lambda df: sweeps.append(1) or solve_blocks(df))
+    sweeps, solve = [], absorption._solve_blocks
+    monkeypatch.setattr(absorption, "_solve_blocks", lambda rows: sweeps.append(1) or solve(rows))
 
     def run(parts: list[tuple], **options) -> int:
         schema = "g string, node string, target string, weight double, gain double"
@@ -81,17 +81,26 @@ def nearly_closed(group: str, holdings: list[list[int]]) -> list[tuple]:
 
 CLIQUE = nearly_closed("clique", [[*range(n), *range(n + 1, 34)] for n in range(34)])
 WEB = nearly_closed("web", [random.Random(n).sample(range(200), 3) for n in range(200)])
-RING = nearly_closed("ring", [[(n + step) % 200 for step in (1, 2, 3)] for n in range(200)])
+
+
+def ring(size: int, reach: int) -> list[tuple]:
+    """Each fund holds the next few of a ring, in which neighbours have distant ids."""
+    steps = [377 * (ahead + 1) for ahead in range(reach)]
+    return nearly_closed("ring", [[(n + step) % size for step in steps] for n in range(size)])
 
 
 def test_loops_that_keep_nearly_all_weight_take_one_sweep_within_a_block(sweeps_to_absorb):
-    assert sweeps_to_absorb(CLIQUE + WEB + RING) == 1
+    assert sweeps_to_absorb(CLIQUE + WEB + ring(200, reach=3)) == 1
 
 
 def test_such_loops_take_tens_of_sweeps_across_blocks(sweeps_to_absorb):
     assert sweeps_to_absorb(CLIQUE + WEB, block_size=20) < 60
 
 
+def test_blocks_follow_a_ring_that_is_longer_than_they_are(sweeps_to_absorb):
+    assert sweeps_to_absorb(ring(1000, reach=1), block_size=200) < 20
+
+
 def test_absorption_through_hubs_chains_and_closed_cliques(sweeps_to_absorb):
     parts = [("g", a, b, 1.0, 0.0) for a, b in permutations("abcde", 2)]
     parts += [("g", f"c{number}", f"c{number + 1}", 1.0, 0.0) for number in range(40)]
@@ -107,7 +116,7 @@ def test_two_masters_are_not_copied_to_their_feeders(spark, intermediates):
     lines = [line("M", 1, f"I{n}") for n in range(size)]
     lines += [line("N", 1, f"I{n + size // 2}") for n in range(size)]
     for n in range(1, size):
-        lines += [line(f"F{n}", n, "M"), line(f"F{n}", size - n, "N"), line(f"F{n}", 7, f"I{2 * n}")]
+        lines += [line(f"F{n}", *held) for held in [(n, "M"), (size - n, "N"), (7, f"I{2 * n}")]]
         weights = np.zeros(2 * size)
         weights[:size] += n / size
         weights[size // 2 : size // 2 + size] += (size - n) / size
