@@ -5,6 +5,8 @@ the last return the columns that they were given, further ones included. A null
 empty, ids may be null or repeated, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fundsieve.llm.reports import pack_with_checksums
 from fundsieve.llm.secret_scan import redact_secrets
 from fundsieve.llm.simhash import drop_near_duplicates
 from fundsieve.llm.tables import read_corpus_table
-from fundsieve.scratch import materialize
+from fundsieve.scratch import discard, materialize_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each result in the shared folder."""
+    """Apply the stages to a folder's ``documents``.
+
+    Each result is stored as Parquet in the shared folder, and removed once the next is complete.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+        discard(earlier)
     return docs
