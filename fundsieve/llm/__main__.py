@@ -1,4 +1,4 @@
-"""The command line of the corpus jobs: ``python -m fundsieve.llm JOB --data DIR --output TABLE``."""
+"""The corpus jobs as commands: ``python -m fundsieve.llm JOB --data DIR --output TABLE``."""
 
 import argparse
 from collections.abc import Sequence
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.add_argument("--output", required=True, help="table to write")
         options.set_defaults(job=job)
         if job is reports.url_verdicts:
-            options.add_argument("--blocklist", required=True, help="text files with a URL per line")
+            options.add_argument("--blocklist", required=True, help="files with a URL per line")
     args = parser.parse_args(arguments)
 
     spark = build_session()

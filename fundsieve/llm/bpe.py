@@ -92,7 +92,8 @@ class TreeCoder:
         # A piece that is itself a token stays one, whatever merging would make of it.
         whole = pc.index_in(byte_strings(data, offsets), self._tokens).fill_null(INSIDE).to_numpy()
         marks[offsets[:-1]] = whole
-        self._encode_halves(data, offsets[:-1][whole == INSIDE], offsets[1:][whole == INSIDE], marks)
+        others = np.flatnonzero(whole == INSIDE)
+        self._encode_halves(data, offsets[others], offsets[others + 1], marks)
 
         cuts = np.flatnonzero(marks != INSIDE)
         first_tokens = np.searchsorted(cuts, offsets)

@@ -1,6 +1,6 @@
 """What lies below the BPE tree: cutting texts into pieces, and plain merging of short spans.
 
-An encoding is kept as *marks*: for every byte, the id of the token that starts there, or ``INSIDE``.
+An encoding is kept as *marks*: per byte, the id of the token that starts there, or ``INSIDE``.
 """
 
 import heapq

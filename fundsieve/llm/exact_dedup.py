@@ -1,7 +1,7 @@
 """Exact duplicates by a tree-merge of sorted digest runs, in DataFrame functions only.
 
-Every input partition gives one run: its digests in order, each with its best row and a count. In
-each round of a binomial tree of radix ``fan_in``, that many runs are merged into one. A merged run
+Every input partition gives one run: its digests in order, each with its best row and a count. At
+each level of a binomial tree of radix ``fan_in``, that many runs are merged into one. A merged run
 is striped over all tasks by digest, so not even the root passes through a single task, and a text
 with any number of copies reaches a merge as one entry per run.
 

@@ -36,7 +36,7 @@ class GolayCode:
         self._check_bits = _remainders(np.arange(1 << _WORD_BITS - _CHECK_BITS) << _CHECK_BITS)
         self._errors = errors[np.argsort(self._syndromes(errors))]
 
-        # The code is linear, so words of one syndrome see their nearby codewords in the same places.
+        # By linearity, words of one syndrome have their nearby codewords at equal offsets.
         around = self.decode(self._errors[:, None] ^ (1 << np.arange(_WORD_BITS)))
         self._nearby = np.full((len(errors), 6), _UNUSED)
         for row, indices in zip(self._nearby, around.tolist()):

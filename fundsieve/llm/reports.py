@@ -1,7 +1,7 @@
 """Ready-made jobs that run one operator over a whole table and report its result row by row.
 
 ``documents`` has ``doc_id``, ``text`` and ``lang``; ``pages`` has ``page_id``, ``url`` and
-``html``. Bulky results, such as token ids, are reported as digests, so two runs are easy to compare.
+``html``. Bulky results, such as token ids, are reported as digests, which are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -61,7 +61,7 @@ def shard_documents(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write ``shard_documents`` rows to a new folder per shard, with files and rows in slot order."""
+    """Write ``shard_documents`` rows to a new folder per shard, in slot order."""
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

@@ -1,7 +1,8 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
     FROM documents
 ), windows AS (
     SELECT row_no, place, list(word) OVER (
@@ -31,8 +32,9 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words
         AND n_symbols <= 1e-1 * n_words
         AND len([w FOR w IN words IF NOT regexp_matches(w, '\pL')]) <= 45e-2 * n_words
-        AND len([w FOR w IN words IF regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '\p{Ll}')])
-            <= 5e-1 * n_words
-        AND len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')]) <= greatest(3e-1 * len(lines), 1)
+        AND len([w FOR w IN words IF regexp_matches(w, '\p{Lu}')
+            AND NOT regexp_matches(w, '\p{Ll}')]) <= 5e-1 * n_words
+        AND len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')])
+            <= greatest(3e-1 * len(lines), 1)
         AND length(body) - length(replace(body, chr(65533), '')) <= 1e-2 * length(body) AS kept
 FROM counts

@@ -17,8 +17,12 @@ from tokenizers import Tokenizer
 from fundsieve.llm.reports import MULTILINGUAL_RANKS, PACKING_TOKENIZER
 from fundsieve.llm.vocabulary import SPLIT_PATTERN, tokenizer_path
 
-_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_SECRETS = {"assign": (_ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+_NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+_SECRETS = {
+    "assign": (_NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 
 def sha256(text: str) -> str:
@@ -61,7 +65,7 @@ def multilingual_ranks() -> dict[bytes, int]:
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
@@ -75,8 +79,9 @@ def pieces(doc_id: int | None, text: str) -> list[tuple]:
     """Id, number, start, length and checksum of each of a document's pieces."""
     ids = [*packing_tokenizer().encode(text, add_special_tokens=False).ids, 2]
     ends = sorted(range(len(ids), 0, -1024))
+    data = struct.pack(f"<{len(ids)}I", *ids)
     return [
-        (doc_id, n, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end])))
+        (doc_id, n, start, end - start, zlib.crc32(data[4 * start : 4 * end]))
         for n, (start, end) in enumerate(zip([0, *ends], ends))
     ]
 

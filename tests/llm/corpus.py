@@ -21,8 +21,10 @@ def prose(n_words: int, seed: int, syllables: list[str] = ENGLISH) -> str:
 
 
 ARTICLE = prose(2000, seed=1)
+# Made up for the tests; it opens nothing.
+SECRET = "0123456789abcdef0123"
 
-# Null, empty and very long texts; null and repeated ids; repeated rows; ties; exact and near copies.
+# Null, empty and very long texts; null and repeated ids and rows; ties; exact and near copies.
 ODD_DOCUMENTS = [
     (1, None, "en"),
     (2, "", None),
@@ -43,7 +45,7 @@ ODD_DOCUMENTS = [
     (16, prose(40, seed=5), "en"),
     (None, prose(30, seed=6), "en"),
     (None, prose(40, seed=4), "en"),
-    (-(2**63), f'{prose(30, seed=7)} token = "0123456789abcdef0123" end', "en"),
+    (-(2**63), f'{prose(30, seed=7)} token = "{SECRET}" end', "en"),
     *[(20 + n, prose(80, 10 + n, GERMAN), "de") for n in range(8)],
 ]
 

@@ -21,7 +21,10 @@ from tests.plans import operators
 @pytest.mark.parametrize(("fan_in", "n_levels"), [(2, 4), (3, 3), (11, 1)])
 def test_the_merge_tree_sorts_and_exchanges_once_per_level(spark, fan_in, n_levels):
     entries = spark.range(0, 600, numPartitions=3).selectExpr(
-        "id % 11 AS run", "if(id % 3 = 0, 0, id % 50) AS digest", "0 AS witness", "struct(id) AS entry"
+        "id % 11 AS run",
+        "if(id % 3 = 0, 0, id % 50) AS digest",
+        "0 AS witness",
+        "struct(id) AS entry",
     )
     merged = merge_runs(entries, 11, fan_in)
     found = operators(merged)
@@ -55,11 +58,11 @@ def test_unrelated_fingerprints_have_few_keys_and_share_none():
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_exactly_the_close_pairs_are_found(spark, max_distance):
     dice = random.Random(max_distance)
-    centres = [0, *(dice.getrandbits(64) for _ in range(40))]
-    flips = [bits for n in range(5) for bits in combinations(dice.sample(range(64), 6), n)]
-    values = {centre ^ sum(1 << bit for bit in bits) for centre in centres[1:] for bits in flips[::2]}
+    centres, bits = [dice.getrandbits(64) for _ in range(40)], [1 << n for n in range(64)]
+    errors = [sum(some) for n in range(5) for some in combinations(dice.sample(bits, 6), n)]
+    values = {0, *(centre ^ error for centre in centres for error in errors[::2])}
     if max_distance == 2:
-        values |= {0, centres[1]} | {centres[1] ^ (1 << a | 1 << b) for a in range(64) for b in range(64)}
+        values |= {centres[0] ^ (a | b) for a in bits for b in bits}
     signed = {value - (value >> 63 << 64) for value in values}
     table = literal_table(spark, [(value,) for value in [*signed, *signed]], "fingerprint bigint")
     found = close_fingerprints(table, max_distance).distinct().toArrow().to_pydict()

@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 ONE = "The harbour opened in spring, after years of delay, and the town came to look."
 TWO = "Ships arrived from the north, loaded with timber, salt and a great deal of news."
 OTHER = "Some other text, long enough to score, with commas, that is not the article at all."
-LINKS = "".join(f'<li><a href="/{n}">A link with quite a long label, number {n}</a>' for n in range(9))
+LINKS = "".join(f'<li><a href="/{n}">A link with a long label, no. {n}</a>' for n in range(9))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 
 LAYOUTS = {
@@ -21,7 +21,8 @@ LAYOUTS = {
     f'<div class="post">{STORY}</div><div class="sidebar"><p>{OTHER}</div></div>',
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Site, 2025</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
-    "long comments": f'<div>{STORY}</div><section id="comments">{f"<article><p>{OTHER}</article>" * 9}',
+    "long comments": f'<div>{STORY}</div><section id="comments">'
+    + f"<article><p>{OTHER}</article>" * 9,
     "unnamed comments": f"<article>{STORY}</article><div>{f'<div><p>{OTHER}</div>' * 5}</div>",
     "nothing named": f"<div>We use cookies, sorry.</div><div>{STORY}</div>"
     f"<div>{f'<div><a href=/>Ann</a><p>Nice, thanks.</div>' * 6}</div><p>Site, 2025.</p>",
@@ -52,7 +53,7 @@ def test_everything_within_the_article_is_kept_in_order():
     assert extract_main_text(page).split("\n\n") == blocks
 
 
-@given(st.lists(st.sampled_from('< > / " = ! -- &# p a div li td svg br script href x'.split() + [" "])))
+@given(st.lists(st.sampled_from([*'<>/"=! pax', *"-- &# div li td svg br script href".split()])))
 def test_broken_markup_is_no_error(parts):
     text = extract_main_text("".join(parts))
     assert text == text.strip()

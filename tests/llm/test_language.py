@@ -53,7 +53,7 @@ def model(spark):
 
 def test_scores_equal_those_of_a_plain_back_off(spark, model):
     late_switch = f"{prose(30, 3, GERMAN)} " * 1500 + f"{prose(40, 4)} " * 3000
-    texts = ["The", "keitkeitkeitkeitkeit", "zzäzz", "of, und 7 x", "漢字", prose(9, 5), late_switch]
+    texts = ["The", "keit" * 5, "zzäzz", "of, und 7 x", "漢字", prose(9, 5), late_switch]
     found = documents(spark, texts).coalesce(1).select("doc_id", model.identify("text").alias("is"))
     expected = [(n, *plain_identification(text)) for n, text in enumerate(texts)]
     assert_rows(found.select("doc_id", "is.*"), expected)

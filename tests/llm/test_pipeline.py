@@ -4,7 +4,7 @@ import corpus_pipeline
 from fundsieve.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_DOCUMENTS
+from tests.llm.corpus import ODD_DOCUMENTS, SECRET
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_dir):
@@ -21,14 +21,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_dir):
 
     last_id_first = sorted(identified, key=lambda row: (row.doc_id is None, row.doc_id or 0))[::-1]
     shortest_first = sorted(last_id_first, key=lambda row: len(row.text))
-    assert_rows(unique, {b"".join(row.text.encode().split()): row for row in shortest_first}.values())
+    best = {b"".join(row.text.encode().split()): row for row in shortest_first}
+    assert_rows(unique, best.values())
 
     prints = {row: brute_force.fingerprint(row.text) for row in last_id_first if row in unique}
     reach = brute_force.components(set(prints.values()))
     assert_rows(distinct, {reach[value]: row for row, value in prints.items()}.values())
     assert len(distinct) < len(unique) < len(identified)
 
-    texts = [(row.doc_id, row.text.replace("0123456789abcdef0123", "[REDACTED]")) for row in distinct]
+    texts = [(row.doc_id, row.text.replace(SECRET, "[REDACTED]")) for row in distinct]
     assert_rows([(*row[:2], row.n_chars) for row in masked], [(*t, len(t[1])) for t in texts])
     assert any("[REDACTED]" in row.text for row in masked)
 

@@ -71,7 +71,7 @@ def test_document_languages(result, data_dir, small_dir):
     assert_rows([(*row[:2], row.lang_pred != "und") for row in rows], expected)
     assert all(0 <= row.score <= 1 for row in rows)
     labels = {n: lang for n, text, lang in stored if lang and len(text or "") > 100}
-    tested = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out and row[0] in labels]
+    tested = [found == labels[n] for n, held_out, found, _ in rows if held_out and n in labels]
     assert sum(tested) >= 0.99 * len(tested) and (data_dir != small_dir or len(tested) > 200)
 
 
@@ -93,7 +93,8 @@ def test_token_round_trip(result, texts):
     encoding, expected = brute_force.library_encoding(brute_force.multilingual_ranks()), []
     for doc_id, text in texts:
         ids = encoding.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *map(brute_force.sha256, [",".join(map(str, ids)), text])))
+        digests = map(brute_force.sha256, [",".join(map(str, ids)), text])
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(result, expected)
 
 

@@ -47,4 +47,5 @@ def test_a_group_larger_than_a_shard_fills_one_and_the_files_are_in_order(spark,
 
     write_shards(placed, f"{tmp_path}/shards")
     files = sorted((tmp_path / "shards/shard=3").glob("part-*"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(60)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(60))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fundsieve.llm import __main__ as commands
 from fundsieve.llm.bloom import BlockedBloomFilter
 from fundsieve.llm.reports import url_verdicts
 from fundsieve.llm.url_filter import canonical_url, judge_urls
@@ -62,5 +63,16 @@ def test_the_bloom_filter_passes_all_members_and_few_strangers_without_a_shuffle
     bloom = BlockedBloomFilter(spark.range(8000), F.col("id"), 8000)
     passed = bloom.probe(spark.range(108_000), F.col("id")).where("maybe_member")
     assert "Exchange" not in operators(passed)
-    n_members, n_strangers = passed.selectExpr("count_if(id < 8000)", "count_if(id >= 8000)").first()
-    assert n_members == 8000 and 0 < n_strangers < 200
+    n_members, n_passed = passed.selectExpr("count_if(id < 8000)", "count(*)").first()
+    assert n_members == 8000 and 0 < n_passed - n_members < 200
+
+
+def test_the_command_reads_a_blocklist_from_a_text_file(spark, tmp_path, monkeypatch):
+    pages = urls(spark, ["http://good.example/", "http://bad.example/"])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "list.txt").write_text("https://www.bad.example\n")
+    paths = [f"--data={tmp_path}", f"--blocklist={tmp_path}/list.txt", f"--output={tmp_path}/out"]
+    monkeypatch.setattr(commands, "build_session", lambda: spark)
+    commands.main(["url_verdicts", *paths])
+    verdicts = spark.read.parquet(f"{tmp_path}/out").select("page_id", "verdict")
+    assert_rows(verdicts, [(0, "allow"), (1, "block")])
