@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folder beside each job's code. They are written for clarity, not
 for scale, and the tests hold the jobs to them. A line ``-- uses: a, b`` makes other statements
-available under their file names.
+available under their file names. They are part of the source tree only, not of a built package.
 """
 
 import re

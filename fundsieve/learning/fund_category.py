@@ -30,13 +30,15 @@ def class_shares(holdings: DataFrame) -> DataFrame:
         value = F.aggregate(inside, F.lit(0.0), lambda total, each: total + each["value"])
         return or_zero(clip(ratio(value, F.col("total"))))
 
+    # A list has at most one entry per combination of cells.
+    held = F.collect_list(F.struct("cells", "value"))
     return (
         complete_rows(holdings, *FUND_MONTH)
         .withColumn("value", parse_number(MARKET_VALUE))
         .groupBy(*FUND_MONTH, F.array(*cells).alias("cells"))
         .agg(net_sum("value").alias("value"))
         .groupBy(*FUND_MONTH)
-        .agg(F.collect_list(F.struct("cells", "value")).alias("held"), net_sum("value").alias("total"))
+        .agg(held.alias("held"), net_sum("value").alias("total"))
         .select(*FUND_MONTH, F.transform(F.lit([*range(_N_CELLS)]), share).alias("shares"))
     )
 

@@ -19,7 +19,7 @@ from fundsieve.sources.catalog import load
 
 PORTFOLIO_INPUTS = ("log_aum", "credito_share", "related_party_share")
 
-# The size around which a Sharpe ratio turns from remarkable into an artefact of a nearly flat price.
+# The size around which a Sharpe ratio is likely to be an artefact of a nearly flat price.
 OUTLIER_SCALE = 100.0
 
 

@@ -67,8 +67,8 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """
     types = defaultdict(dict)
     for table in tables:
-        for field in table.schema:
-            types[field.name][field.dataType.simpleString()] = isinstance(field.dataType, NumericType)
+        for name, kind in table.dtypes:
+            types[name][kind] = isinstance(table.schema[name].dataType, NumericType)
     mixed = {name for name, kinds in types.items() if len(kinds) > 1 and not all(kinds.values())}
     aligned = [
         table.withColumns({n: column(n).cast("string") for n in table.columns if n in mixed})
@@ -123,7 +123,8 @@ class _Files:
 
     def _parquet(self, paths: list[str]) -> DataFrame:
         merged = self._reader("parquet").option("mergeSchema", True).load(paths).schema
-        return self._reader("parquet").schema(with_text_columns(merged, self.partitions)).load(paths)
+        schema = with_text_columns(merged, self.partitions)
+        return self._reader("parquet").schema(schema).load(paths)
 
     def _listing(self, storage: str) -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{storage}"}

@@ -112,7 +112,8 @@ def test_the_classifier_copes_with_one_label_or_none(spark, tmp_path, classe, ch
 
 def test_every_asset_class_counts_however_rare(spark):
     lines = [line(f"F{number}", 5, asset_class=f"class {number}") for number in range(60)]
-    vectors = [row.shares for row in class_shares(catalog_table(spark, "fund_holdings", lines)).collect()]
+    holdings = catalog_table(spark, "fund_holdings", lines)
+    vectors = [row.shares for row in class_shares(holdings).collect()]
     assert all(sum(vector) == 3 for vector in vectors) and len(set(map(tuple, vectors))) > 55
 
 
@@ -128,7 +129,7 @@ def test_a_model_is_retrained_in_place_and_reports_its_quality(spark, small_dir,
 @pytest.mark.parametrize(
     ("learn", "figure"), [(learned_reranker, "area_under_roc"), (recommend_from_choices, "recall")]
 )
-def test_a_second_run_replaces_the_output_and_its_report(spark, awkward_dir, tmp_path, learn, figure):
+def test_a_rerun_replaces_the_output_and_its_report(spark, awkward_dir, tmp_path, learn, figure):
     for _ in range(2):
         learn(spark, awkward_dir, str(tmp_path))
         assert 0 < read_report(spark, str(tmp_path))[figure] <= 1

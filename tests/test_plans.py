@@ -62,7 +62,8 @@ def test_a_rank_shuffles_its_rows_once_and_spreads_a_hot_value(spark, intermedia
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_monthly_rankings_are_the_same_in_many_slices(spark, small_dir):
-    assert_matches_sql(rankings_monthly(spark, small_dir), small_dir, definition("rankings_monthly"))
+    ranked = rankings_monthly(spark, small_dir)
+    assert_matches_sql(ranked, small_dir, definition("rankings_monthly"))
 
 
 def test_responses_are_chosen_without_moving_any_body(spark, small_dir, intermediates):
