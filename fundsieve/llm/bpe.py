@@ -34,7 +34,8 @@ class BytePairEncoding:
     """Column functions for the vocabulary of a rank file, which is broadcast once.
 
     Each match of ``vocabulary.SPLIT_PATTERN`` is encoded separately and there are no special
-    tokens, so the ids are those of tiktoken's ``encode_ordinary``.
+    tokens, so the ids are those of tiktoken's ``encode_ordinary``. Of pairs that tie, the leftmost
+    merges first. A text is encoded whole, and its ids depend on no other row or column.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str):

@@ -36,7 +36,8 @@ def mark_duplicates(
 
     Texts are equal if they are identical without ASCII white space; null counts as empty. Of equal
     texts the one with the most code points stays, then the smallest id, a null id last. Repeated
-    rows all count and all come back, and exactly one row of each group is ``kept``.
+    rows all count and all come back, and exactly one row of each group is ``kept``. Texts of any
+    length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _narrowed(docs, id_column, text_column)
     members = _verified_groups(rows, F.monotonically_increasing_id(), fan_in)

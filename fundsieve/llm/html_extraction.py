@@ -48,7 +48,9 @@ def main_text(page: Column | str) -> Column:
     """The article of a whole page: its blocks in page order, with an empty line between them.
 
     Character references are decoded and white space within a block becomes one space. The text is
-    empty for a null page and for one with nothing but furniture. Broken markup is never an error.
+    empty for a null page and for one with nothing but furniture. Broken markup is never an error,
+    no page is too long, and of containers that tie, the first to earn points wins. The result
+    depends on nothing but the page, so repeated rows and other columns do not matter.
     """
     return map_text(page, extract_main_text, "string")
 

@@ -56,7 +56,8 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` of a whole text and its ``score`` from 0 to 1.
 
         Ties, as for a script that was never seen, go to the first language by name. The result is
-        ``und`` and 0 if the text is null or has no letter, or if no language was learned.
+        ``und`` and 0 if the text is null or has no letter, or if no language was learned. Every
+        word of even the longest text counts; other rows and other columns do not.
         """
         return map_text_slices(text, lambda: _Scorer(self).identify, "lang string, score double")
 

@@ -53,7 +53,8 @@ def pack_documents(
     integers), ``sequence_id`` and ``offset``. Every document ends in ``end_id``, so a null or empty
     one has one token. Only a document longer than ``capacity`` is cut: into full pieces, after a
     first one with the remainder. Ids are only passed along, so null and repeated ones are packed
-    like any other.
+    like any other. Pieces of equal length are placed in the order of their rows. Other columns are
+    ignored, and an empty table gives no rows.
     """
     open_encoder = encoder_factory(docs.sparkSession, tokenizer_file)
     texts = docs.select(column(id_column).alias("id"), utf8(text_column).alias("text"))

@@ -129,7 +129,8 @@ class Cascade:
     def judge(self, text: Column | str) -> Column:
         """A struct of the reported counts and ``rejected_by``: the first failed rule, else null.
 
-        A null or empty text has no words, so all its counts are 0 and it is too short.
+        A null or empty text has no words, so all its counts are 0 and it is too short. A text is
+        judged whole and on its own, so repeated rows and other columns do not matter.
         """
 
         def judge_text(text: str) -> tuple:

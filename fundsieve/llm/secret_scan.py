@@ -63,7 +63,10 @@ class Finding(NamedTuple):
 
 
 def secret_spans(text: Column | str, detectors: Sequence[Detector] = DETECTORS) -> Column:
-    """The array of ``find_secrets`` structs; empty for a null or clean text."""
+    """The array of ``find_secrets`` structs; empty for a null, empty or clean text.
+
+    A text is scanned whole and on its own, so repeated rows and other columns do not matter.
+    """
     return map_text(text, partial(find_secrets, detectors=detectors), _FINDINGS)
 
 

@@ -36,7 +36,8 @@ def shard_documents(
 
     The shards' row counts are at most one apart. Rows that agree in any of the ``link_by`` values
     are linked, and share a shard as far as the counts allow; null links nothing. Repeated rows get
-    a slot each. The result depends only on the rows, not on their order or partitioning.
+    a slot each. The result depends only on the rows, not on their order or partitioning. Columns
+    named ``shard`` or ``slot`` are replaced, all others pass whole, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -41,7 +41,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Every pair ``low`` < ``high`` of ``fingerprint`` values within ``max_distance`` bits.
 
-    No pair is missed. One that shares several keys of a layout comes more than once.
+    No pair is missed. One that shares several keys of a layout comes more than once. A fingerprint
+    has only so many close values, 2,080 at two bits, so the pairs grow no faster than the input.
     """
     code = GolayCode()
 
@@ -80,7 +81,9 @@ def mark_near_duplicates(
 
     Rows link if their fingerprints differ in at most ``max_distance`` bits, and a component is
     named by the smallest id that can be reached; null only if all are null. Ids play no part in
-    linking, so rows that repeat one stay apart unless their texts are close.
+    linking, so rows that repeat one stay apart unless their texts are close. Null and empty texts
+    share the fingerprint 0, long ones are read whole, and repeated rows all come back. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints = docs.select(
         F.struct(*id_order(column(id_column))).alias("entry"),
