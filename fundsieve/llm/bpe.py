@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from fundsieve.functions.names import as_column
 from fundsieve.llm.arrays import offsets_of, range_members
 from fundsieve.llm.bpe_leaves import INSIDE, PairMerger, PieceSplitter, byte_strings, distinct_spans
-from fundsieve.llm.texts import map_text_slices
+from fundsieve.llm.texts import BATCH_BYTES, map_text_slices
 from fundsieve.llm.vocabulary import read_ranks
 
 LEAF_BYTES = 8
 LEAF_TOKENS = 512
 
-_SLICE_BYTES = 3 << 20
-
 
 class BytePairEncoding:
     """Column functions for the vocabulary of a rank file, which is broadcast once.
@@ -70,7 +68,7 @@ class BytePairEncoding:
         def start_task() -> Callable[[list[str]], list]:
             return partial(function, self._open_coder())
 
-        return map_text_slices(text, start_task, result_type, _SLICE_BYTES)
+        return map_text_slices(text, start_task, result_type, BATCH_BYTES)
 
 
 class TreeCoder:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fundsieve.functions.names import column
 from fundsieve.llm.arrays import offsets_of, range_numbers
-from fundsieve.llm.texts import text_slices, utf8
+from fundsieve.llm.texts import limit_batches, text_slices, utf8
 from fundsieve.llm.vocabulary import TextEncoder, encoder_factory
 from fundsieve.scratch import materialize_measuring
 
@@ -56,6 +56,7 @@ def pack_documents(
     like any other. Pieces of equal length are placed in the order of their rows. Other columns are
     ignored, and an empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     open_encoder = encoder_factory(docs.sparkSession, tokenizer_file)
     texts = docs.select(column(id_column).alias("id"), utf8(text_column).alias("text"))
 

@@ -7,15 +7,28 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fundsieve.functions.names import as_column
+from fundsieve.llm.arrays import offsets_of
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has chosen a size of its own.
+
+    Texts fill the default of 64 MiB, and both sides hold a batch several times over per task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text."""
@@ -29,8 +42,8 @@ def utf8(text: Column | str) -> Column:
 
 def text_slices(encoded: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
     """Decode ``utf8`` values in consecutive lists of at most ``slice_bytes`` plus one text."""
-    ends = np.cumsum(pc.binary_length(encoded).to_numpy(), dtype=np.int64)
-    firsts = np.unique(ends // slice_bytes, return_index=True)[1]
+    starts = offsets_of(pc.binary_length(encoded).to_numpy())[:-1]
+    firsts = np.unique(starts // slice_bytes, return_index=True)[1]
     for first, last in pairwise([*firsts.tolist(), len(encoded)]):
         yield [data.decode(errors="replace") for data in encoded[first:last].to_pylist()]
 
@@ -45,6 +58,7 @@ def map_text_slices(
 
     ``start_task`` makes that function once per task, so it may load a model or keep a cache.
     """
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
