@@ -27,7 +27,8 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pager pagination popup promo related replies reply share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as "has-sidebar" or "tag-social" says nothing about what the element itself is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,7 +42,7 @@ _FULL_PARAGRAPH_CHARS = 25
 _MAX_LINK_DENSITY = 0.5
 # A sibling continues the article with a fifth of its points and at least ten, or else with half.
 _SIBLING_SHARE, _SIBLING_POINTS, _PEER_SHARE = 0.2, 10, 0.5
-_LONE_PARAGRAPH_CHARS = 80
+_LEAD_CHARS = 80
 
 
 def main_text(page: Column | str) -> Column:
@@ -133,13 +134,13 @@ def _prior(element: Element) -> float:
 
 
 def _widened(best: Element) -> Element:
-    """The article that the best container is a part of, or else its outermost bare wrapper."""
+    """The article or main element around the best container, else its outermost bare wrapper."""
     ancestor = best
-    while ancestor and ancestor.tag != "article":
+    while ancestor and ancestor.tag != "article" and not _is_main(ancestor):
         ancestor = ancestor.parent
     if ancestor:
         return ancestor
-    while best.parent and best.parent.n_chars == best.n_chars and not _is_main(best):
+    while best.parent and best.parent.n_chars == best.n_chars:
         best = best.parent
     return best
 
@@ -151,25 +152,29 @@ def _continuations(
 
     A sibling counts with its best run of paragraphs, so a thread of many short posts stays out.
     """
-    best_run = Counter(own_points)
+    best_run, first_tags = Counter(own_points), {}
     for element in reversed(elements[1:]):
         best_run[element.parent] = max(best_run[element.parent], best_run[element])
+        first_tags[element.parent] = first_tags.get(element, element.tag)
     needed = min(max(_SIBLING_SHARE * best_points, _SIBLING_POINTS), _PEER_SHARE * best_points)
     style = container.attributes.get("class")
+    is_complete = container.tag == "article" or _is_main(container)
 
     def continues(sibling: Element) -> bool:
         is_alike = sibling.tag == container.tag and sibling.attributes.get("class") == style
         scores_well = best_run[sibling] * (1 - _link_density(sibling)) >= needed
-        if container.tag == "article" or _is_main(container):
+        if is_complete:
             return is_alike and scores_well
-        is_prose = sibling.tag in _TEXT_TAGS and sibling.n_chars > _LONE_PARAGRAPH_CHARS
-        return scores_well or is_prose or is_alike and bool(style or sibling.tag == "section")
+        opening = first_tags.get(sibling)
+        is_lead = sibling.tag in _TEXT_TAGS or opening == "h1"
+        is_chapter = bool(style) or opening in HEADINGS and opening == first_tags.get(container)
+        return scores_well or is_lead and sibling.n_chars > _LEAD_CHARS or is_alike and is_chapter
 
     siblings = [each for each in elements if each.parent is container.parent]
     siblings = [each for each in siblings if each is container or not _is_link_list(each)]
     places = {n for n, each in enumerate(siblings) if each is container or continues(each)}
     first, last = min(places), max(places)
-    while first and siblings[first - 1].tag in HEADINGS and container.tag != "article":
+    while first and siblings[first - 1].tag in HEADINGS and not is_complete:
         first -= 1
     # Headings before the kept parts, and any running text between them, go with them.
     between = enumerate(siblings[first : last + 1], first)
@@ -180,7 +185,8 @@ def _claims_furniture(element: Element) -> bool:
     words = _name_words(element)
     if element.tag == "header" or "header" in words:
         # The head of an article holds its title, which belongs to it.
-        if element.parent.tag in ("article", "section") or _is_main(element.parent):
+        in_article = element.parent.tag in ("article", "section") or _is_main(element.parent)
+        if in_article or (words | _name_words(element.parent)) & _ARTICLE_WORDS:
             return bool(words & _FURNITURE_WORDS - {"header"})
     return (
         element.tag in _FURNITURE_TAGS

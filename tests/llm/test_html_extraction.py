@@ -53,6 +53,21 @@ def test_everything_within_the_article_is_kept_in_order():
     assert extract_main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>T</h1><p>{lead}<div><h2>A</h2>{body}</div><h2>B</h2><p>End.</main>",
+        "<div><h1>T</h1><p>{lead}</div><div><h2>A</h2>{body}</div><div><h2>B</h2><p>End.</div>",
+        '<div class="post-header"><h1>T</h1><p>{lead}</div><div class="x"><h2>A</h2>{body}</div>'
+        '<div class="y">Buy now!</div><h2>B</h2><div class="x">End.</div>',
+    ],
+)
+def test_short_parts_beside_a_long_one_are_kept(page):
+    lead = f"{ONE} {ONE}"
+    found = extract_main_text(page.format(lead=lead, body=f"<p>{TWO}" * 30))
+    assert found.split("\n\n") == ["T", lead, "A", *[TWO] * 30, "B", "End."]
+
+
 @given(st.lists(st.sampled_from([*'<>/"=! pax', *"-- &# div li td svg br script href".split()])))
 def test_broken_markup_is_no_error(parts):
     text = extract_main_text("".join(parts))
