@@ -88,11 +88,12 @@ def peak_part(rows: DataFrame, name: str) -> Part:
     return Part(("peak", name), F.max, numeric(rows, name))
 
 
-def summed_parts(rows: DataFrame, name: str) -> tuple[Part, Part]:
+def summed_parts(rows: DataFrame, name: str) -> tuple[Part, ...]:
     """The sums of a column's units and millionths, as ``netted`` needs them."""
     name = require_column(rows, name)
-    units, millionths = amount_parts(numeric(rows, name))
-    return Part(("units", name), F.sum, units), Part(("millionths", name), F.sum, millionths)
+    inputs = {f"_amount_{name}": numeric(rows, name)}
+    parts = zip(("units", "millionths"), amount_parts(*inputs))
+    return tuple(Part((kind, name), F.sum, value, inputs) for kind, value in parts)
 
 
 def net_total(*subtotals: Column) -> Column:

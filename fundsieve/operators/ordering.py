@@ -35,9 +35,15 @@ Ordering = Sequence[Column | str]
 
 def descending(number: Column | str) -> Column:
     """A value that ascends as ``number`` descends, and puts null last."""
-    number = as_column(number)
-    parts = {"is_null": number.isNull(), "is_number": ~F.isnan(number), "negated": -number}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+    return _struct_of(_descending_parts(as_column(number)))
+
+
+def _descending_parts(number: Column) -> list[Column]:
+    return [number.isNull(), ~F.isnan(number), -number]
+
+
+def _struct_of(values: Ordering) -> Column:
+    return F.struct(*(as_column(value).alias(f"_{n}") for n, value in enumerate(values)))
 
 
 def _numbered(df: DataFrame) -> tuple[DataFrame, int]:
@@ -79,17 +85,14 @@ class _Slices:
         order_by: Ordering,
         windowed: Callable[[WindowSpec], Mapping[str, Column]],
     ):
-        def struct_of(values: Ordering) -> Column:
-            return F.struct(*(as_column(value).alias(f"_{n}") for n, value in enumerate(values)))
-
         n_slices = _slice_count(rows.sparkSession, n_rows)
         self.is_single = n_slices <= 1
-        self._group = struct_of([F.lit(0), *partition_by])
+        self._group = _struct_of([F.lit(0), *partition_by])
         if self.is_single:
             sliced = rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
         else:
             # Ending the key with the row's id lets one hot value span several slices.
-            key = struct_of([self._group, *order_by, _ROW])
+            key = _struct_of([self._group, *order_by, _ROW])
             self._boundaries = _boundaries(rows, n_rows, key, n_slices)
             sliced = rows.withColumn(_SLICE, count_at_most(key, self._boundaries, n_slices - 1))
             sliced = sliced.repartitionById(n_slices, _SLICE)
@@ -150,7 +153,7 @@ def _dense_ranked(
         rows.withColumn("_ranked_value", value),
         n_rows,
         partition_by,
-        [descending(ranked_value)],
+        _descending_parts(ranked_value),
         lambda order: {name: or_zero(F.when(has_value, F.dense_rank().over(order))).cast("long")},
     )
     if slices.is_single:

@@ -22,12 +22,14 @@ _MEMBER = "_member"
 class Part:
     """A row value and the aggregate, ``sum``, ``max`` or ``min``, that subtotals it.
 
-    Parts with equal ``identity`` are computed once, however many measures use them.
+    Parts with equal ``identity`` are computed once, however many measures use them. ``value`` may
+    read ``inputs``, costly columns that are added to the rows first.
     """
 
     identity: Hashable
     combine: Callable[[Column], Column] = field(compare=False)
     value: Column = field(compare=False)
+    inputs: Mapping[str, Column] = field(compare=False, default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,8 @@ class Rollup:
             for by, grain in self._grains.items()
         ]
         values = [part.value.alias(name) for part, name in self._part_names.items()]
-        return rows.select(*quoted(keys), *members, *values)
+        inputs = {name: value for part in self._part_names for name, value in part.inputs.items()}
+        return rows.withColumns(inputs).select(*quoted(keys), *members, *values)
 
     def _grain(self, measure: Measure) -> str:
         return self._grains[measure.by or next(iter(self._grains))]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,11 +101,16 @@ def records_of(bundles: DataFrame, carried: Sequence[str], fields: Mapping[str,
     and null where the header lacks the name, the record is short or it has a missing marker.
     """
     places = F.array(*(F.array_position("header", name) - 1 for name in fields.values()))
-    origin, markers = [*carried, *MEMBER_KEY], [F.lit(marker) for marker in MISSING_MARKERS]
-    placed = bundles.withColumn("_places", places.cast("array<int>"))
-    values = {name: F.expr(f"get(_record, _places[{n}])") for n, name in enumerate(fields)}
-    return placed.select(*origin, "_places", F.explode("records").alias("_record")).select(
-        *origin, *(F.when(~value.isin(markers), value).alias(n) for n, value in values.items())
+    origin, markers = [*carried, *MEMBER_KEY], ", ".join(map(repr, MISSING_MARKERS))
+
+    def field(number: int) -> Column:
+        value = f"get(_record, _places[{number}])"
+        return F.expr(f"if({value} IN ({markers}), NULL, {value})")
+
+    return (
+        bundles.withColumn("_places", places.cast("array<int>"))
+        .withColumn("_record", F.explode("records"))
+        .select(*origin, *(field(number).alias(name) for number, name in enumerate(fields)))
     )
 
 

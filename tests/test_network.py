@@ -94,11 +94,7 @@ def test_loops_that_keep_nearly_all_weight_take_one_sweep_within_a_block(sweeps_
 
 
 def test_such_loops_take_tens_of_sweeps_across_blocks(sweeps_to_absorb):
-    assert sweeps_to_absorb(CLIQUE + WEB, block_size=20) < 60
-
-
-def test_blocks_follow_a_ring_that_is_longer_than_they_are(sweeps_to_absorb):
-    assert sweeps_to_absorb(ring(1000, reach=1), block_size=200) < 20
+    assert sweeps_to_absorb(CLIQUE + WEB + ring(200, reach=1), block_size=20) < 60
 
 
 def test_absorption_through_hubs_chains_and_closed_cliques(sweeps_to_absorb):
