@@ -101,13 +101,17 @@ class _Slices:
         self.table = materialize(sliced.withColumns(dict(results)))
 
     def edges(self, *summaries: Column) -> DataFrame:
-        """``summaries`` of each slice's part of the groups that its boundaries fall into."""
+        """``summaries`` of each slice's part of the groups that its boundaries fall into.
+
+        They are so few that one task finishes them and the windows over them, with no more shuffle.
+        """
         cut_groups, number = self._boundaries["_0"], F.col(_SLICE)
         return (
             self.table.withColumn(_GROUP, self._group)
             .where(F.col(_GROUP).isin(F.get(cut_groups, number - 1), F.get(cut_groups, number)))
             .groupBy(_SLICE, _GROUP)
             .agg(*summaries)
+            .coalesce(1)
         )
 
     def corrected(self, corrections: DataFrame, results: Mapping[str, Column]) -> DataFrame:
