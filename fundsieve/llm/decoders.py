@@ -27,7 +27,7 @@ _ESCAPE = re.compile(
     r"|(?P<unicode>\\(?:u005[Cc]|x5[Cc])*"
     r"(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\})"
     r"|%u[0-9A-Fa-f]{4})"
-    r"""|(?P<quoted>\\+["'/]|\\{2,}(?=[uUx]))"""
+    r"""|(?P<quoted>(?<!\\)(?:\\++["'/]|\\{2,}+(?=[uUx])))"""
     r"|(?P<entity>&(?:amp;)*(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});)"
     r"|(?P<utf8>[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})"
     r"|(?P<invisible>[\x00\xad\u200b-\u200f\u2060\ufeff]+)"
@@ -60,6 +60,8 @@ _INFLATERS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
+# An inflater copies all the input that it leaves unread, so it gets a stream in small portions.
+_PORTION_BYTES = 4096
 
 
 class Decoded(NamedTuple):
@@ -143,8 +145,11 @@ def _inflate(stream: memoryview, encoding: str, limit: int) -> tuple[bytes, int]
     """The content of a stream, and how many bytes are known to lie beyond its end."""
     if encoding == "zstd":
         return zstandard.ZstdDecompressor().stream_reader(stream).read(limit), 0
-    inflater = _INFLATERS[encoding]()
-    return inflater.decompress(stream, limit), len(inflater.unused_data)
+    inflater, data = _INFLATERS[encoding](), bytearray()
+    while stream and len(data) < limit and not inflater.eof:
+        data += inflater.decompress(stream[:_PORTION_BYTES], limit - len(data))
+        stream = stream[_PORTION_BYTES:]
+    return bytes(data), len(inflater.unused_data) + len(stream) if inflater.eof else 0
 
 
 def _whole(data: bytes, encoding: str, span: Span) -> Decoded:

@@ -22,10 +22,12 @@ from fundsieve.llm.decoders import COMPRESSED, Decoded, Span, decodings
 from fundsieve.llm.texts import map_text
 
 PLACEHOLDER = "[REDACTED]"
-# The kind of a span that inflates beyond the limit. It cannot be cleared, so it counts as a secret.
+# The kind of a span that unfolds beyond the limit. It cannot be cleared, so it counts as a secret.
 OPAQUE = "opaque"
 MAX_INFLATED_BYTES = 16 << 20
 
+# Every layer is held until those below it are done, so ones deeper than this count as inflation.
+_ORDINARY_DEPTH = 64
 _FINDINGS = "array<struct<kind string, start bigint, end bigint, value_start bigint, under string>>"
 
 
@@ -84,29 +86,34 @@ def find_secrets(
     A span is the whole match, of which the value is the part from ``value_start`` on. Under escapes
     it covers just the characters that spell the match; under base64, hex or compression, the whole
     encoded run. ``under`` is empty for a secret in plain sight.
+
+    Memory is bounded by ``max_inflated``. A run is reported whole, as ``opaque``, if it inflates to
+    more, or if the text's layers below the 64th add up to more.
     """
     found: dict[tuple, Finding] = {}
     seen, inflated = set(), Counter()
-    worklist = [iter([_Layer(Decoded(text, "", lambda start, end: (start, end)), None)])]
+    plain = Decoded(text, "", lambda start, end: (start, end))
+    worklist = [iter([_Layer(plain, None, (0, len(text)))])]
     while worklist:
         if (layer := next(worklist[-1], None)) is None:
             worklist.pop()
             continue
-        content = layer.decoded.text
+        content, origin = layer.decoded.text, layer.span
         if layer.parent:
-            origin = layer.origin(0, len(content))
             identity = origin, hashlib.sha256(content.encode(errors="surrogatepass")).digest()
             if identity in seen:
                 continue
             seen.add(identity)
-            if layer.decoded.encoding in COMPRESSED:
-                inflated[origin] += len(content)
-                if inflated[origin] > max_inflated:
+            is_deep = len(worklist) - 1 > _ORDINARY_DEPTH
+            if is_deep or layer.decoded.encoding in COMPRESSED:
+                account = "deep layers" if is_deep else origin
+                inflated[account] += len(content)
+                if inflated[account] > max_inflated:
                     found[OPAQUE, *origin] = Finding(OPAQUE, *origin, origin[0], layer.encodings())
                     continue
         for finding in layer.scan(detectors):
             found.setdefault(finding[:3], finding)
-        worklist.append(map(partial(_Layer, parent=layer), decodings(content, max_inflated + 1)))
+        worklist.append(map(layer.below, decodings(content, max_inflated + 1)))
 
     kinds = [*(detector.kind for detector in detectors), OPAQUE]
     return sorted(found.values(), key=lambda each: (each.start, kinds.index(each.kind), each.end))
@@ -126,6 +133,10 @@ def redact(text: str, detectors: Sequence[Detector] = DETECTORS) -> str:
 class _Layer:
     decoded: Decoded
     parent: "_Layer | None"
+    span: Span
+
+    def below(self, decoded: Decoded) -> "_Layer":
+        return _Layer(decoded, self, self.origin(*decoded.source(0, len(decoded.text))))
 
     def scan(self, detectors: Sequence[Detector]) -> Iterator[Finding]:
         for detector in detectors:
@@ -137,6 +148,8 @@ class _Layer:
     def origin(self, start: int, end: int) -> Span:
         """The span of the original text that a span of this layer was decoded from."""
         for layer in self._outwards():
+            if (start, end) == (0, len(layer.decoded.text)):
+                return layer.span
             start, end = layer.decoded.source(start, end)
         return start, end
 
