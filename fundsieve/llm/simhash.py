@@ -1,12 +1,15 @@
 """Near duplicates: SimHash fingerprints that meet on Golay keys and are verified bit by bit.
 
 Texts are read once and never shuffled. Only distinct fingerprints get keys, so a group of copies of
-any size takes part in the join as a single row.
+any size takes part in the join as a single row. A large cloud of near copies crowds into few keys
+while most of its pairs are not close. Keys are therefore counted first, and the members of crowded
+ones are joined on the values between them, which finds the same links in linear time.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,15 @@ from fundsieve.llm.rows import ROW_KEY, id_order, keep_winners, row_key
 from fundsieve.llm.texts import map_text
 from fundsieve.operators.components import component_roots
 from fundsieve.operators.joins import lookup_join
-from fundsieve.scratch import materialize
+from fundsieve.scratch import materialize, materialize_measuring
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
+_BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
+_PRINTS_PER_TASK = 100_000
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -38,35 +43,33 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return map_text(text, partial(_fingerprint, shingle_words=shingle_words), "bigint")
 
 
-def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int | None = None
+) -> DataFrame:
     """Every pair ``low`` < ``high`` of ``fingerprint`` values within ``max_distance`` bits.
 
-    No pair is missed. One that shares several keys of a layout comes more than once. A fingerprint
-    has only so many close values, 2,080 at two bits, so the pairs grow no faster than the input.
+    No pair is missed, and one may come more than once. A fingerprint has only so many close values,
+    2,080 at two bits, so the pairs grow no faster than the input. Nor does the work: those that
+    share a key are compared with each other only if they are at most ``max_bucket``, and else meet
+    halfway. The pairs are the same either way; the default is where both cost about as much.
     """
-    code = GolayCode()
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for mask, owners, keys in fuzzy_keys(code, batch[0].to_numpy(), max_distance):
-                masks = np.full(len(keys), mask, np.int8)
-                yield pa.record_batch({"key": keys, "fingerprint": owners, "mask": masks})
-
+    max_bucket = max_bucket or 4 * comb(_BITS, ceil(max_distance / 2))
     distinct = fingerprints.select("fingerprint").distinct()
-    keyed = distinct.mapInArrow(add_keys, "key bigint, fingerprint bigint, mask tinyint")
-    low, high = F.col("low"), F.col("high")
-    errors = low.bitwiseXOR(high)
-    differing_segments = sum(
-        F.when(F.shiftright(errors, shift).bitwiseAND((1 << width) - 1) != 0, 1 << n).otherwise(0)
-        for n, (shift, width) in enumerate(SEGMENTS)
-    )
-    # These conditions run inside the join, so only verified pairs leave it, each in its own layout.
-    return (
-        keyed.withColumnRenamed("fingerprint", "low")
-        .join(keyed.withColumnRenamed("fingerprint", "high"), ["key", "mask"])
-        .where((low < high) & (F.bit_count(errors) <= max_distance))
-        .where(differing_segments == F.col("mask"))
-        .select(low, high)
+    distinct, seen = materialize_measuring(distinct, n_prints=F.count("*"))
+    # Spark sizes tasks by their input, which the keys outgrow a hundredfold.
+    n_cores = distinct.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, ceil(seen["n_prints"] / _PRINTS_PER_TASK))
+    keyed = _with_keys(distinct.repartition(n_tasks), max_distance)
+
+    crowded = keyed.groupBy("key").count().where(F.col("count") > max_bucket).select("key")
+    crowded, seen = materialize_measuring(crowded, n_keys=F.count("*"))
+    if not seen["n_keys"]:
+        return _pairs_in_buckets(keyed, max_distance)
+    marked = lookup_join(keyed, crowded.withColumn("is_crowded", F.lit(True)), ["key"], "left")
+    crowd = materialize(marked.where("is_crowded").select("fingerprint").distinct())
+    sparse = marked.where(F.isnull("is_crowded")).drop("is_crowded")
+    return _pairs_in_buckets(sparse, max_distance).union(
+        _pairs_meeting_halfway(crowd.repartition(n_tasks), max_distance)
     )
 
 
@@ -128,6 +131,57 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
     return lookup_join(members, components, ["root"])
 
 
+def _with_keys(prints: DataFrame, max_distance: int) -> DataFrame:
+    """A row for each Golay ``key`` of each fingerprint, with the ``mask`` of the key's layout."""
+    code = GolayCode()
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mask, owners, keys in fuzzy_keys(code, batch[0].to_numpy(), max_distance):
+                masks = np.full(len(keys), mask, np.int8)
+                yield pa.record_batch({"key": keys, "fingerprint": owners, "mask": masks})
+
+    return prints.mapInArrow(add_keys, "key bigint, fingerprint bigint, mask tinyint")
+
+
+def _pairs_in_buckets(keyed: DataFrame, max_distance: int) -> DataFrame:
+    """The close pairs among the fingerprints that share a key."""
+    low, high = F.col("low"), F.col("high")
+    errors = low.bitwiseXOR(high)
+    differing_segments = sum(
+        F.when(F.shiftright(errors, shift).bitwiseAND((1 << width) - 1) != 0, 1 << n).otherwise(0)
+        for n, (shift, width) in enumerate(SEGMENTS)
+    )
+    # Spark takes the keys to be as few as the fingerprints, and might broadcast them.
+    highs = keyed.withColumnRenamed("fingerprint", "high").hint("merge")
+    # These conditions run inside the join, so only verified pairs leave it, each in its own layout.
+    return (
+        keyed.withColumnRenamed("fingerprint", "low")
+        .join(highs, ["key", "mask"])
+        .where((low < high) & (F.bit_count(errors) <= max_distance))
+        .where(differing_segments == F.col("mask"))
+        .select(low, high)
+    )
+
+
+def _pairs_meeting_halfway(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The close pairs, joined on a value between them. Fingerprints further apart never meet."""
+
+    def reach(name: str, n_flips: int) -> DataFrame:
+        rows = prints.selectExpr(f"fingerprint AS {name}", "fingerprint AS midpoint", "-1 AS bit")
+        # Bits are flipped in ascending order, and the one beyond the last stands for no flip.
+        later_bits = F.sequence(F.least(F.col("bit") + 1, F.lit(_BITS)), F.lit(_BITS))
+        flip = F.when(F.col("bit") < _BITS, F.expr("shiftleft(1L, bit)")).otherwise(0)
+        for _ in range(n_flips):
+            rows = rows.withColumn("bit", F.explode(later_bits))
+            rows = rows.withColumn("midpoint", F.col("midpoint").bitwiseXOR(flip))
+        return rows.drop("bit")
+
+    lows, highs = reach("low", ceil(max_distance / 2)), reach("high", max_distance // 2)
+    met = lows.join(highs.hint("merge"), "midpoint")
+    return met.where(F.col("low") < F.col("high")).select("low", "high")
+
+
 def _fingerprint(text: str, shingle_words: int) -> int:
     words = text.encode().lower().split()
     if not words:

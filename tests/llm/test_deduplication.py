@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundsieve.llm import exact_dedup
+from fundsieve.llm import exact_dedup, simhash
 from fundsieve.llm.exact_dedup import mark_duplicates, merge_runs
 from fundsieve.llm.golay import GolayCode, fuzzy_keys
 from fundsieve.llm.simhash import close_fingerprints
@@ -55,8 +55,10 @@ def test_unrelated_fingerprints_have_few_keys_and_share_none():
     assert len(np.unique(keys)) == len(keys) < 50 * len(prints)
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_exactly_the_close_pairs_are_found(spark, max_distance):
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket"), [(0, None), (1, 10**6), (2, 10**6), (3, None), (1, 2), (3, 20)]
+)
+def test_exactly_the_close_pairs_are_found(spark, max_distance, max_bucket):
     dice = random.Random(max_distance)
     centres, bits = [dice.getrandbits(64) for _ in range(40)], [1 << n for n in range(64)]
     errors = [sum(some) for n in range(5) for some in combinations(dice.sample(bits, 6), n)]
@@ -65,5 +67,23 @@ def test_exactly_the_close_pairs_are_found(spark, max_distance):
         values |= {centres[0] ^ (a | b) for a in bits for b in bits}
     signed = {value - (value >> 63 << 64) for value in values}
     table = literal_table(spark, [(value,) for value in [*signed, *signed]], "fingerprint bigint")
-    found = close_fingerprints(table, max_distance).distinct().toArrow().to_pydict()
+    found = close_fingerprints(table, max_distance, max_bucket).distinct().toArrow().to_pydict()
     assert set(zip(*found.values())) == close_pairs(signed, max_distance)
+
+
+def test_a_cloud_of_near_copies_is_linked_without_comparing_all_its_pairs(spark, monkeypatch):
+    compare, bucket_sizes = simhash._pairs_in_buckets, []
+
+    def note_and_compare(keyed, max_distance):
+        bucket_sizes.append(keyed.groupBy("key").count().agg(F.max("count")).first()[0])
+        return compare(keyed, max_distance)
+
+    monkeypatch.setattr(simhash, "_pairs_in_buckets", note_and_compare)
+    dice, unsteady_bits = random.Random(0), [-(2**63), *(1 << n for n in range(0, 63, 3))]
+    values = {sum(dice.sample(unsteady_bits, dice.randint(0, 5))) for _ in range(5000)}
+    table = literal_table(spark, [(value,) for value in values], "fingerprint bigint")
+    found = close_fingerprints(table).distinct().toArrow().to_pydict()
+    assert set(zip(*found.values())) == close_pairs(values, 2)
+    assert max(bucket_sizes) <= 256
+    keys = np.concatenate([keys for *_, keys in fuzzy_keys(GolayCode(), np.array([*values]), 2)])
+    assert np.unique(keys, return_counts=True)[1].max() > 256
