@@ -55,12 +55,14 @@ def judge_urls(
     The longest fitting rule gives the verdict; of equally long ones, the first. Without one, a URL
     is blocked if it is ``listed``: if a ``url`` of the blocklist has the same canonical form. A URL
     that is null or lacks ``://`` has an empty host and path, and is allowed. Repeated pages all
-    come back, and repeats in the list change nothing. Either table may be empty. Columns that bear
-    one of the six names are replaced.
+    come back, and repeats or URLs without a host in the list change nothing. Either table may be
+    empty. Columns that bear one of the six names are replaced.
     """
     listed = blocklist.select(canonical_url("url").alias("canonical_url")).distinct()
     listed, seen = materialize_measuring(listed, n_urls=F.count("*"))
     canonical = F.col("canonical_url")
+    # A null in the filter would send all pages without a host into the join, under one key.
+    listed = listed.where(canonical.isNotNull())
     bloom = BlockedBloomFilter(listed, canonical, seen["n_urls"], max_blocks)
 
     others = quoted(name for name in pages.columns if name.lower() not in _RESULT)

@@ -67,6 +67,18 @@ def test_the_bloom_filter_passes_all_members_and_few_strangers_without_a_shuffle
     assert n_members == 8000 and 0 < n_passed - n_members < 200
 
 
+def test_a_blank_line_in_the_list_sends_no_page_without_a_host_to_the_join(spark, monkeypatch):
+    probe, probed = BlockedBloomFilter.probe, []
+
+    def probe_and_note(*args):
+        probed.append(probe(*args))
+        return probed[-1]
+
+    monkeypatch.setattr(BlockedBloomFilter, "probe", probe_and_note)
+    judge_urls(urls(spark, [None, "", "no host", "x://bad"]), urls(spark, ["", "x://bad"]))
+    assert_rows(probed[0].where("maybe_member").select("host"), [("bad",)])
+
+
 def test_the_command_reads_a_blocklist_from_a_text_file(spark, tmp_path, monkeypatch):
     pages = urls(spark, ["http://good.example/", "http://bad.example/"])
     pages.write.parquet(f"{tmp_path}/pages.parquet")
