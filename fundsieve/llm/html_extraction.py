@@ -3,35 +3,31 @@
 Elements that declare themselves to be menus, adverts, comments and the like are left out first.
 Every other paragraph passes points for its length and its commas to its ancestors, fewer the
 further up they are. A container's points are discounted by the share of its text that is links.
-The best container is kept, along with the siblings that look like more of the same.
+The best container is kept, along with the siblings that look like more of the same. The posts of a
+thread share the points of one, so no number of comments outweighs the article that they follow.
 """
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 
-from fundsieve.llm.html_tree import HEADINGS, Element, Paragraph, is_hidden, read_page
-from fundsieve.llm.texts import map_text
-
-# Tags, roles, and words in a class or id, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
-    " toolbar".split()
+from fundsieve.llm.html_furniture import (
+    claims_content,
+    find_furniture,
+    is_left_out,
+    is_main,
+    thread_sizes,
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+from fundsieve.llm.html_tree import (
+    HEADINGS,
+    Element,
+    Paragraph,
+    measure,
+    read_page,
+    with_ancestors,
+    with_descendants,
 )
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
-# A class such as "has-sidebar" or "tag-social" says nothing about what the element itself is.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from fundsieve.llm.texts import map_text
 
 # Elements that are parts of a running text, and so never its container.
 _TEXT_TAGS = HEADINGS | frozenset("address blockquote caption figcaption p pre".split())
@@ -58,20 +54,17 @@ def main_text(page: Column | str) -> Column:
 
 def extract_main_text(page: str) -> str:
     """``main_text`` of one page."""
-    elements, paragraphs = read_page(page)
-    _measure(elements, paragraphs)
-    titled = _with_ancestors(element for element in elements if element.tag == "h1")
-    framing = _with_ancestors(filter(_is_main, elements))
-
-    def is_furniture(element: Element) -> bool:
-        share = element.n_chars / max(elements[0].n_chars, 1)
-        wraps_article = element in framing or element in titled and share > 0.5
-        return is_hidden(element.attributes) or _claims_furniture(element) and not wraps_article
-
-    furniture = _with_descendants(elements, is_furniture)
+    elements, paragraphs = read_page(page, is_left_out)
+    measure(elements, paragraphs)
+    titled = with_ancestors(element for element in elements if element.tag == "h1")
+    furniture = find_furniture(elements, paragraphs, titled)
+    elements = [each for each in elements if each not in furniture]
     paragraphs = [each for each in paragraphs if each.parent not in furniture]
-    _measure(elements, paragraphs)
-    points, own_points = _container_points(elements, paragraphs)
+    if not paragraphs:
+        return ""
+    measure(elements, paragraphs)
+    threads = thread_sizes(elements, paragraphs, titled)
+    points, own_points = _container_points(elements, paragraphs, threads)
 
     def score(element: Element) -> float:
         earned = points[element] + own_points[element] * (element in titled)
@@ -82,27 +75,18 @@ def extract_main_text(page: str) -> str:
         return ""
     container = _widened(best)
     chosen = {container, *_continuations(container, elements, own_points, points[best])}
-    kept = _with_descendants(elements, chosen.__contains__)
-    kept -= _with_descendants(
+    kept = with_descendants(elements, chosen.__contains__)
+    kept -= with_descendants(
         elements, lambda each: each in kept and each.n_chars < best.n_chars and _is_link_list(each)
     )
+    if threads and best not in threads:
+        article = container if container.tag == "article" else best
+        kept -= threads.keys() - with_descendants(elements, lambda each: each is article)
     return "\n\n".join(each.text for each in paragraphs if each.parent in kept)
 
 
-def _measure(elements: list[Element], paragraphs: list[Paragraph]) -> None:
-    """Set each element's totals to those of the given paragraphs inside it."""
-    for element in elements:
-        element.n_chars = element.n_link_chars = 0
-    for paragraph in paragraphs:
-        paragraph.parent.n_chars += len(paragraph.text)
-        paragraph.parent.n_link_chars += paragraph.n_link_chars
-    for element in reversed(elements[1:]):
-        element.parent.n_chars += element.n_chars
-        element.parent.n_link_chars += element.n_link_chars
-
-
 def _container_points(
-    elements: list[Element], paragraphs: list[Paragraph]
+    elements: list[Element], paragraphs: list[Paragraph], threads: dict[Element, int]
 ) -> tuple[Counter[Element], Counter[Element]]:
     """All points of each container, and those from the paragraphs directly in it."""
     nearest_container = {None: None}
@@ -115,6 +99,7 @@ def _container_points(
         text, holder = paragraph.text, paragraph.parent
         n_commas = sum(map(text.count, ",，、،"))
         earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + n_commas + min(len(text) / 100, 3)
+        earned /= threads.get(holder, 1)
         # A division that holds just this text is a paragraph in all but name.
         is_paragraph = holder.tag in ("div", "td") and holder.n_chars == len(text)
         ancestor = nearest_container[holder.parent if is_paragraph else holder]
@@ -130,13 +115,13 @@ def _prior(element: Element) -> float:
     """How much more an element's points count because it calls itself content."""
     if element.tag == "article":
         return 3.0
-    return 1.25 if _is_main(element) or _name_words(element) & _CONTENT_WORDS else 1.0
+    return 1.25 if claims_content(element) else 1.0
 
 
 def _widened(best: Element) -> Element:
     """The article or main element around the best container, else its outermost bare wrapper."""
     ancestor = best
-    while ancestor and ancestor.tag != "article" and not _is_main(ancestor):
+    while ancestor and ancestor.tag != "article" and not is_main(ancestor):
         ancestor = ancestor.parent
     if ancestor:
         return ancestor
@@ -158,7 +143,7 @@ def _continuations(
         first_tags[element.parent] = first_tags.get(element, element.tag)
     needed = min(max(_SIBLING_SHARE * best_points, _SIBLING_POINTS), _PEER_SHARE * best_points)
     style = container.attributes.get("class")
-    is_complete = container.tag == "article" or _is_main(container)
+    is_complete = container.tag == "article" or is_main(container)
 
     def continues(sibling: Element) -> bool:
         is_alike = sibling.tag == container.tag and sibling.attributes.get("class") == style
@@ -181,31 +166,6 @@ def _continuations(
     return [each for n, each in between if n in places or each.tag in _TEXT_TAGS | _LIST_TAGS]
 
 
-def _claims_furniture(element: Element) -> bool:
-    words = _name_words(element)
-    if element.tag == "header" or "header" in words:
-        # The head of an article holds its title, which belongs to it.
-        in_article = element.parent.tag in ("article", "section") or _is_main(element.parent)
-        if in_article or (words | _name_words(element.parent)) & _ARTICLE_WORDS:
-            return bool(words & _FURNITURE_WORDS - {"header"})
-    return (
-        element.tag in _FURNITURE_TAGS
-        or element.attributes.get("role") in _FURNITURE_ROLES
-        or bool(words & _FURNITURE_WORDS)
-    )
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))}
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
 def _is_link_list(element: Element) -> bool:
     is_group = element.tag in ("div", "dl", "ol", "section", "table", "ul")
     return is_group and _link_density(element) > _MAX_LINK_DENSITY
@@ -213,20 +173,3 @@ def _is_link_list(element: Element) -> bool:
 
 def _link_density(element: Element) -> float:
     return element.n_link_chars / max(element.n_chars, 1)
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
-def _with_descendants(elements: list[Element], matches: Callable[[Element], bool]) -> set[Element]:
-    found = set()
-    for element in elements:
-        if element.parent in found or matches(element):
-            found.add(element)
-    return found

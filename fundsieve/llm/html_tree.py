@@ -6,6 +6,7 @@ Reading takes linear time and no recursion, whatever is unclosed, misnested or n
 import html
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -30,23 +31,29 @@ _ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
     r"""|(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
     r"|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as "has-sidebar" or "comments-open" says nothing about what the element itself is.
+_DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*"
+    r"|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. The totals cover all that it holds."""
+    """A block element with its ``name_words``. The totals cover all that it holds."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None" = field(repr=False)
+    names: frozenset[str] = frozenset()
     n_chars: int = 0
     n_link_chars: int = 0
 
@@ -60,9 +67,14 @@ class Paragraph:
     parent: Element
 
 
-def read_page(page: str) -> tuple[list[Element], list[Paragraph]]:
-    """The block elements, starting with a root, and the visible paragraphs, in page order."""
-    tree, place = _Tree(), 0
+def read_page(
+    page: str, is_left_out: Callable[[dict[str, str]], bool]
+) -> tuple[list[Element], list[Paragraph]]:
+    """The block elements, starting with a root, and the paragraphs, in page order.
+
+    ``is_left_out`` tells from the attributes of an inline element whether to skip its text.
+    """
+    tree, place = _Tree(is_left_out), 0
     while markup := _MARKUP.search(page, place):
         tree.add_text(page[place : markup.start()])
         place = markup.end()
@@ -70,6 +82,8 @@ def read_page(page: str) -> tuple[list[Element], list[Paragraph]]:
         if is_end:
             tree.close(tag)
         elif tag in _RAW:
+            if markup[3].endswith("/"):
+                continue
             end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, place)
             place = end.start() if end else len(page)
         elif tag:
@@ -79,17 +93,59 @@ def read_page(page: str) -> tuple[list[Element], list[Paragraph]]:
     return tree.elements, tree.paragraphs
 
 
-def is_hidden(attributes: dict[str, str]) -> bool:
-    """Whether an element's own attributes keep it from being shown."""
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    )
+def name_words(attributes: dict[str, str]) -> frozenset[str]:
+    """The lower-case words of a class and an id, such as "cookie" and "bar" of ``cookieBar``."""
+    if "class" not in attributes and "id" not in attributes:
+        return frozenset()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))))
+
+
+def measure(elements: list[Element], paragraphs: list[Paragraph]) -> None:
+    """Set each element's totals to those of the given paragraphs inside it."""
+    for element in elements:
+        element.n_chars = element.n_link_chars = 0
+    for paragraph in paragraphs:
+        paragraph.parent.n_chars += len(paragraph.text)
+        paragraph.parent.n_link_chars += paragraph.n_link_chars
+    for element in reversed(elements[1:]):
+        element.parent.n_chars += element.n_chars
+        element.parent.n_link_chars += element.n_link_chars
+
+
+def openings(paragraphs: list[Paragraph]) -> dict[Element, Paragraph]:
+    """The first paragraph of each element that has one; inner elements before outer ones."""
+    found = {}
+    for paragraph in paragraphs:
+        element = paragraph.parent
+        while element and element not in found:
+            found[element] = paragraph
+            element = element.parent
+    return found
+
+
+def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all that they lie in."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def with_descendants(elements: list[Element], matches: Callable[[Element], bool]) -> set[Element]:
+    """Of all elements in page order, those that match or lie in one that does."""
+    found = set()
+    for element in elements:
+        if element.parent in found or matches(element):
+            found.add(element)
+    return found
 
 
 class _Tree:
-    def __init__(self):
+    def __init__(self, is_left_out: Callable[[dict[str, str]], bool]):
+        self._is_left_out = is_left_out
         self.elements, self.paragraphs = [Element("html", {}, None)], []
         # For each open tag: the block that it is or lies in, and whether its text is left out.
         self._open = [("", self.elements[0], False)]
@@ -110,16 +166,19 @@ class _Tree:
         found = _ATTRIBUTE.findall(attribute_text)
         attributes = {name.lower(): "".join(value) for name, *value in reversed(found)}
         if tag in _INLINE or tag in _EMBEDDED or is_mute:
-            is_mute = is_mute or tag in _EMBEDDED or is_hidden(attributes)
+            is_mute = is_mute or tag in _EMBEDDED or self._is_left_out(attributes)
             if tag == "a":
                 self.close("a")
-                if "href" not in attributes and not is_mute:
+                # A heading's link to a place in the page is only a bookmark.
+                target = attributes.get("href")
+                is_anchor = target is None or target.startswith("#") and block.tag in HEADINGS
+                if is_anchor and not is_mute:
                     return
         else:
             self.end_paragraph()
             while self._open[-1][1].tag in ("p", *_ENDS.get(tag, ())):
                 self.close(self._open[-1][1].tag)
-            block = Element(tag, attributes, self._open[-1][1])
+            block = Element(tag, attributes, self._open[-1][1], name_words(attributes))
             self.elements.append(block)
         self._open.append((tag, block, is_mute))
         self._n_open[tag] += 1

@@ -13,6 +13,13 @@ TWO = "Ships arrived from the north, loaded with timber, salt and a great deal o
 OTHER = "Some other text, long enough to score, with commas, that is not the article at all."
 LINKS = "".join(f'<li><a href="/{n}">A link with a long label, no. {n}</a>' for n in range(9))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
+UNTITLED = STORY.replace("h1>", "h2>")
+
+
+def posts(n_posts: int, text: str = OTHER, tag: str = "div") -> str:
+    """A thread whose markup does not say that it is one."""
+    return f'<{tag} class="k7"><a href="/ann">Ann</a><p>{text}</p></{tag}>' * n_posts
+
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -36,6 +43,22 @@ LAYOUTS = {
     "scripts": f'<title>x</title><script>"<p>{OTHER}"</script><!-- <p>{OTHER} -->'
     f'<DIV title="a>b"><svg><path/><text>x</text></svg>{STORY}<button>More</button></DIV>',
     "deep nesting": "<div>" * 20_000 + STORY,
+    "empty comment and title": f"<!--><svg><title/></svg><div>{STORY}</div>",
+    "wrapper named after its sidebar": f'<div class="sidebar-left"><article>{UNTITLED}</article>'
+    f'<div class="sidebar">{OTHER}',
+    "form without a main part": f'<form><ul>{LINKS}</ul><div class="content">{UNTITLED}</form>',
+    "article open for comments": f'<article class="comments-open">{STORY}</article><nav>{LINKS}',
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>{OTHER}",
+    "content of a sidebar": f'<div>{STORY}</div><div class="sidebar"><div class="text">{OTHER * 9}',
+    "compound names": f'<div>{STORY}<p class="adslot">{OTHER}<ol class="commentlist"><li>{OTHER}',
+    "inline advert": f'<article>{STORY}<span class="ad">{OTHER}</span></article>',
+    "thread in the main part": f"<main><div>{STORY}</div><div>{posts(4)}</div></main>",
+    "long thread": f"<div><div>{STORY}</div><div>{posts(200)}</div></div>",
+    "long posts": f"<div><div>{STORY}</div><div>{posts(2, OTHER * 4)}</div></div>",
+    "thread as a list": f"<div><div>{STORY}</div><ol>{posts(6, tag='li')}</ol></div>",
+    "announced thread": f"<article>{STORY}<section><h3>Comments (4)</h3>{posts(4)}</article>",
+    "teasers": f"<div>{STORY}</div><div>"
+    + f"<article><h3><a href=/>More</a></h3><p>{OTHER}</article>" * 3,
 }
 
 
@@ -68,6 +91,23 @@ def test_short_parts_beside_a_long_one_are_kept(page):
     assert found.split("\n\n") == ["T", lead, "A", *[TWO] * 30, "B", "End."]
 
 
+@pytest.mark.parametrize("page", ["<article>{}<div>{}</div></article>", "<div>{}<ol>{}</ol></div>"])
+def test_linked_items_within_an_article_are_no_comments(page):
+    found = extract_main_text(page.format(STORY, posts(3, tag="li")))
+    assert found.split("\n\n") == ["Title", ONE, TWO, *["Ann", OTHER] * 3]
+
+
+def test_chapters_with_bookmarks_are_no_teasers():
+    chapter = f'<section><h2><a href="#a">A</a></h2><p>{OTHER}</section>'
+    found = extract_main_text(f"<main><div>{STORY}</div>{chapter * 3}</main>")
+    assert found.split("\n\n") == ["Title", ONE, TWO, *["A", OTHER] * 3]
+
+
+def test_a_page_that_is_only_a_thread_keeps_it():
+    found = extract_main_text(f"<nav>{LINKS}</nav><div>{posts(5)}</div>")
+    assert found.split("\n\n") == ["Ann", OTHER] * 5
+
+
 @given(st.lists(st.sampled_from([*'<>/"=! pax', *"-- &# div li td svg br script href".split()])))
 def test_broken_markup_is_no_error(parts):
     text = extract_main_text("".join(parts))
