@@ -41,6 +41,8 @@ _LETTER = r"\p{L}"
 _WHOLE = 0
 # A language that lacks an entry counts as having it this many times as rarely as any in the model.
 _ABSENCE = 10
+# Longer words are known by their n-grams only, which bounds the size of an entry.
+_LONGEST_WORD = 64
 _CHARS_AT_ONCE = 1 << 18
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -55,7 +57,9 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and its ``score`` from 0 to 1.
 
-        Ties, as for a script that was never seen, go to the first language by name. The result is
+        The score is that language's share of the odds, times the share of the text's letters that
+        stand in words of which the model knows anything. So a text in another script scores low
+        even if it quotes some known words. Ties go to the first language by name. The result is
         ``und`` and 0 if the text is null or has no letter, or if no language was learned. Every
         word of even the longest text counts; other rows and other columns do not.
         """
@@ -116,14 +120,24 @@ def drop_unidentified(
 
 
 def _entry_counts(words: DataFrame) -> DataFrame:
-    """From counts of space-padded words, those of the words and their n-grams as ``entry``."""
-    word, width = F.col("word"), F.col("width")
-    widths = F.sequence(F.lit(_WHOLE), F.least(F.length(word), F.lit(LONGEST_NGRAM)))
-    length = F.when(width == _WHOLE, F.length(word)).otherwise(width)
+    """From counts of space-padded words, those of the words and their n-grams as ``entry``.
+
+    Spark finds a place in a string by walking to it. So that a word of any length takes linear
+    time, its n-grams are cut from short stretches that overlap.
+    """
+    step = _LONGEST_WORD + 2
+    stretches = f"(?=(.{{1,{step + LONGEST_NGRAM - 1}}})).{{1,{step}}}"
+    stretch, width = F.col("stretch"), F.col("width")
+    first_width = F.when(F.length("word") <= step, _WHOLE).otherwise(1)
+    widths = F.sequence("first_width", F.least(F.length(stretch), F.lit(LONGEST_NGRAM)))
+    length = F.when(width == _WHOLE, F.length(stretch)).otherwise(width)
+    starts = F.sequence(F.lit(1), F.least(F.length(stretch) - length + 1, F.lit(step)))
     return (
-        words.withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(word) - length + 1)))
-        .withColumn("entry", word.substr(F.col("start"), length))
+        words.withColumn("first_width", first_width)
+        .withColumn("stretch", F.explode(F.regexp_extract_all("word", F.lit(stretches))))
+        .withColumn("width", F.explode(widths))
+        .withColumn("start", F.explode(starts))
+        .withColumn("entry", stretch.substr(F.col("start"), length))
         .where(F.col("entry") != " ")
         .groupBy("lang", "width", "entry")
         .agg(F.sum("count").alias("count"))
@@ -160,6 +174,16 @@ class _SpanKeys:
         return keys
 
 
+@dataclass
+class _Tally:
+    """Per text: each language's points, its words and letters, and the letters in unknown words."""
+
+    totals: np.ndarray
+    n_words: np.ndarray
+    n_letters: np.ndarray
+    n_strange_letters: np.ndarray
+
+
 class _Scorer:
     """A model inside a task. It scores all the words of many texts in each array operation."""
 
@@ -178,29 +202,31 @@ class _Scorer:
             return [(UNDETERMINED, 0.0)] * len(texts)
         lowered = [text.lower() for text in texts]
         text_ends = np.cumsum([len(text) + 1 for text in lowered])
-        totals, n_words = np.zeros((len(texts), len(self._languages))), np.zeros(len(texts))
+        totals = np.zeros((len(texts), len(self._languages)))
+        tally = _Tally(totals, *np.zeros((3, len(texts))))
         for offset, block in _blocks(" ".join(lowered)):
-            self._score_block(block, text_ends - offset, totals, n_words)
+            self._score_block(block, text_ends - offset, tally)
 
         # Words are not independent, so their evidence grows with the root of their number.
-        evidence = totals / np.sqrt(np.maximum(n_words, 1))[:, None]
-        scores = 1 / np.exp(evidence - evidence.max(1, keepdims=True)).sum(1)
+        evidence = totals / np.sqrt(np.maximum(tally.n_words, 1))[:, None]
+        known_share = 1 - tally.n_strange_letters / np.maximum(tally.n_letters, 1)
+        scores = known_share / np.exp(evidence - evidence.max(1, keepdims=True)).sum(1)
         return [
             (self._languages[best], score) if self._has_letter(text) else (UNDETERMINED, 0.0)
             for text, best, score in zip(texts, totals.argmax(1), scores.round(9).tolist())
         ]
 
-    def _score_block(
-        self, block: str, text_ends: np.ndarray, totals: np.ndarray, n_words: np.ndarray
-    ) -> None:
-        """Add the block's words to the ``totals`` and ``n_words`` of the texts they stand in."""
+    def _score_block(self, block: str, text_ends: np.ndarray, tally: _Tally) -> None:
+        """Add the block's words to the tally of the texts that they stand in."""
+        totals = tally.totals
         codes = code_points(f" {block} ")
         in_word = self._is_word_char[codes]
         keys_of = self._span_keys.over(np.where(in_word, codes, np.uint32(ord(" "))))
         edges = np.flatnonzero(np.diff(in_word))
         starts, ends = edges[0::2], edges[1::2] + 2
         owners = np.searchsorted(text_ends, starts, side="right")
-        n_words += np.bincount(owners, minlength=len(n_words))
+        tally.n_words += np.bincount(owners, minlength=len(totals))
+        tally.n_letters += np.bincount(owners, ends - starts - 2, len(totals))
 
         for width in (_WHOLE, *range(LONGEST_NGRAM, 0, -1)):
             if width == _WHOLE:
@@ -217,6 +243,7 @@ class _Scorer:
             cells = owners[words] * totals.shape[1] + self._entries["lang"][rows]
             np.add.at(totals.reshape(-1), cells, self._entries["gain"][rows] / n_found[words])
             starts, ends, owners = (values[n_found == 0] for values in (starts, ends, owners))
+        tally.n_strange_letters += np.bincount(owners, ends - starts - 2, len(totals))
 
 
 def _blocks(text: str) -> Iterator[tuple[int, str]]:

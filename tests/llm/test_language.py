@@ -2,11 +2,12 @@
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from fundsieve.llm.language import drop_unidentified, learn_languages
+from fundsieve.llm.language import _entry_counts, drop_unidentified, learn_languages
 from fundsieve.sources.tables import literal_table
 from tests.compare import assert_rows
 from tests.llm.corpus import GERMAN, documents, prose
@@ -32,6 +33,7 @@ def plain_identification(text: str) -> tuple[str, float]:
     absent = min(min(known.values()) for known in frequencies.values()) / 10
 
     totals, words = dict.fromkeys(TRAINING, 0.0), re.findall(r"[^\W\d_]+", text.lower())
+    n_known_letters = 0
     for word, copies in Counter(words).items():
         for width in (0, 5, 4, 3, 2, 1):
             known = list(filter(None, (frequencies[width, part] for part in features(word, width))))
@@ -39,10 +41,11 @@ def plain_identification(text: str) -> tuple[str, float]:
                 logs = [math.log(each.get(language, absent)) for each in known]
                 totals[language] += copies * sum(logs) / max(len(logs), 1)
             if known:
+                n_known_letters += copies * len(word)
                 break
     best = max(totals, key=totals.get)
     odds = (math.exp((total - totals[best]) / len(words) ** 0.5) for total in totals.values())
-    return best, 1 / sum(odds)
+    return best, n_known_letters / sum(map(len, words)) / sum(odds)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +56,8 @@ def model(spark):
 
 def test_scores_equal_those_of_a_plain_back_off(spark, model):
     late_switch = f"{prose(30, 3, GERMAN)} " * 1500 + f"{prose(40, 4)} " * 3000
-    texts = ["The", "keit" * 5, "zzäzz", "of, und 7 x", "漢字", prose(9, 5), late_switch]
+    texts = ["The", "keit" * 5, "zzäzz", "of, und 7 x", "漢字", "the 漢字", prose(9, 5)]
+    texts.append(late_switch)
     found = documents(spark, texts).coalesce(1).select("doc_id", model.identify("text").alias("is"))
     expected = [(n, *plain_identification(text)) for n, text in enumerate(texts)]
     assert_rows(found.select("doc_id", "is.*"), expected)
@@ -64,6 +68,25 @@ def test_texts_without_letters_or_in_an_unseen_script_are_dropped(spark, model):
     assert_rows(drop_unidentified(docs, model).select("doc_id"), [(0,)])
 
 
+@pytest.mark.parametrize("labels", [["en"], ["de", "en"]])
+def test_a_few_known_words_do_not_save_a_text_in_another_script(spark, labels):
+    model = learn_languages(literal_table(spark, [(n, TRAINING[n]) for n in labels], SCHEMA))
+    texts = [f"{prose(30, 6)} слово", f"{'слово ' * 50}{prose(10, 6)}", "слово"]
+    assert_rows(drop_unidentified(documents(spark, texts), model).select("doc_id"), [(0,)])
+
+
+def test_the_ngrams_of_a_word_of_any_length_are_counted_in_linear_time(spark):
+    letters = prose(60_000, 7, GERMAN).replace(" ", "𐐨")
+    words = [letters[:length] for length in (*range(1, 140), len(letters))]
+    table = literal_table(spark, [(f" {word} ",) for word in words], "word string")
+    started = time.monotonic()
+    found = _entry_counts(table.selectExpr("word", "'de' AS lang", "1 AS count")).collect()
+    assert time.monotonic() - started < 60
+    widths = [(word, width) for word in words for width in range(6) if width or len(word) <= 64]
+    expected = Counter((width, part) for word, width in widths for part in features(word, width))
+    assert {(width, entry): count for _, width, entry, count in found} == expected
+
+
 def test_without_labels_only_texts_without_letters_are_dropped(spark):
     docs = literal_table(spark, [(None, "word"), (None, "123")], SCHEMA)
     assert_rows(drop_unidentified(docs, learn_languages(docs)), [(None, "word")])
