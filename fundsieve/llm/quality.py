@@ -5,6 +5,7 @@ for English only. On a sample, every rule is timed and its rejections are counte
 tries first whichever rejects the most remaining texts per second, which changes no verdict.
 """
 
+import operator
 import re
 import time
 from collections import Counter
@@ -80,6 +81,11 @@ class TextFacts:
                 covered_until = start + _WINDOW_WORDS
         return n_covered
 
+    @cached_property
+    def n_echoed_words(self) -> int:
+        """Words that equal the one before."""
+        return sum(map(operator.eq, self.words, islice(self.words, 1, None)))
+
     @cached_property
     def n_letterless_words(self) -> int:
         return sum(not _LETTER.search(word) for word in self.words if not word.isalpha())
@@ -109,6 +115,7 @@ RULES = (
     Rule("too_short", lambda t: t.n_words < MIN_WORDS),
     Rule("repeated_passages", lambda t: 100 * t.n_repeat_words > MAX_REPEAT_PERCENT * t.n_words),
     Rule("repeated_lines", lambda t: t.dup_line_chars > 0.2 * len(t.text)),
+    Rule("stuttering", lambda t: t.n_echoed_words > 0.4 * t.n_words),
     Rule("one_word_dominates", lambda t: t.top_word_count > max(0.3 * t.n_words, MIN_WORDS)),
     Rule("odd_word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
     Rule("symbols", lambda t: t.n_symbols > 0.1 * t.n_words),

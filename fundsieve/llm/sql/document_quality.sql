@@ -28,6 +28,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     NOT base_failed
         AND length(array_to_string(lines, '')) - length(array_to_string(list_distinct(lines), ''))
             <= 2e-1 * length(body)
+        AND len([p FOR p IN list_zip(words, words[2:]) IF p[1] = p[2]]) <= 4e-1 * n_words
         AND list_max(map_values(list_aggregate(words, 'histogram'))) <= greatest(3e-1 * n_words, 10)
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words
         AND n_symbols <= 1e-1 * n_words

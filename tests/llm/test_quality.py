@@ -11,6 +11,7 @@ JUNK = {
     "too_short": prose(9, seed=1),
     "repeated_passages": f"{CLEAN} {CLEAN}",
     "repeated_lines": "".join(f"{prose(4, seed)}\nContinue reading here\n" for seed in range(9)),
+    "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
     "one_word_dominates": CLEAN.replace(" ", " buy "),
     "odd_word_length": " ".join(word * 5 for word in CLEAN.split()),
     "symbols": CLEAN.replace(" ", "# "),
