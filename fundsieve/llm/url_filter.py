@@ -107,15 +107,9 @@ def canonical_url(url: Column | str) -> Column:
     parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?((www\d?|m)\.(?=.+\.))?|\.?(:(80|443)?)?$", "")
-
-    def descend(folders: Column, name: Column) -> Column:
-        parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
-        return F.when(name == "..", parent).otherwise(F.array_append(folders, name))
-
     segments = F.split(_with_plain_escapes(url_path(url)), "/")
     names = F.filter(segments, lambda name: ~name.isin("", "."))
-    resolved = F.aggregate(names, F.array().cast("array<string>"), descend)
-    folders = F.when(F.array_contains(names, ".."), resolved).otherwise(names)
+    folders = F.when(F.array_contains(names, ".."), _resolved(names)).otherwise(names)
     path = F.regexp_replace(F.array_join(folders, "/"), r"(^|/)index\.(html?|php)$", "")
     parameters = F.split(_with_plain_escapes(_part(url, 3)), "&")
     telling = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
@@ -128,6 +122,29 @@ def _part(url: Column | str, number: int) -> Column:
     return F.regexp_extract(text_or_empty(url), _PARTS, number)
 
 
+def _resolved(names: Column) -> Column:
+    """The names of a path that no ``..`` takes back, by a sort: a fold would copy them per step.
+
+    A name's height is the number of names after it less the number of ``..`` after it. The path
+    consists of the last name of each height, down to 0.
+    """
+
+    def with_place(name: Column, n_later: Column) -> Column:
+        return F.struct(n_later.alias("n_later"), name.alias("name"))
+
+    def with_height(entry: Column, n_later_names: Column) -> Column:
+        height = n_later_names - (entry["n_later"] - n_later_names)
+        return F.struct(height.alias("height"), entry.alias("entry"))
+
+    def name_if_last(own: Column, following: Column) -> Column:
+        is_last = ~own["height"].eqNullSafe(following["height"])
+        return F.when(is_last & (own["height"] >= 0), own["entry"]["name"])
+
+    entries = F.filter(F.transform(F.reverse(names), with_place), lambda each: each["name"] != "..")
+    ordered = F.sort_array(F.transform(entries, with_height), asc=False)
+    return F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(names)), name_if_last))
+
+
 def _with_plain_escapes(text: Column) -> Column:
     """Decode the percent escapes that are never needed, and write the others in capitals."""
 

@@ -1,5 +1,9 @@
 """Canonical URLs, site rules, and a blocklist behind a Bloom filter. All URLs are made up."""
 
+import posixpath
+import time
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +33,22 @@ def test_canonical_forms(spark):
     assert_rows(urls(spark, forms).select("url", canonical_url("url")), forms.items())
 
 
+def test_dot_segments_resolve_like_a_file_path_however_many_there_are(spark):
+    steps = [each for n in range(1, 8) for each in product(["a", "b", ".."], repeat=n)]
+    paths = [*("/" + "/".join(each) for each in steps), "/x" * 60_000 + "/..", "/x/y/.." * 30_000]
+    table, started = urls(spark, [f"http://h{path}" for path in paths]), time.monotonic()
+    expected = enumerate(f"h{posixpath.normpath(path)}" for path in paths)
+    assert_rows(table.select("page_id", canonical_url("url")), expected)
+    assert time.monotonic() - started < 30
+
+
+def test_very_long_urls_of_any_make_are_judged_and_found_in_the_list(spark):
+    tails = ["a@" * 100_000 + "h", "h/" + "%41" * 100_000, "h?" + "a=1&" * 100_000, "h." * 100_000]
+    tails += ["h" + "?" * 200_000, "h/%", "h/%%4"]
+    table = urls(spark, [f"http://{tail}" for tail in tails])
+    assert_rows(judge_urls(table, table).groupBy("verdict").count(), [("block", 7)])
+
+
 def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
     long_path = "/x" * 2000
     cases = {
