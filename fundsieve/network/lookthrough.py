@@ -1,7 +1,11 @@
 """Issuer concentration seen through the funds that a fund holds.
 
+A fund that holds no fund is finished from its own totals, and its positions go no further unless
+another fund holds it.
+
 Only the weight that moves between funds is propagated. It ends as *stakes* in *blocks*: lists of
-issuer weights that many funds share, each named by a ``held`` fund and a ``layer``.
+issuer weights that many funds share, each named by a ``held`` fund and a ``layer``. A block lists
+each issuer's ``value``, and a stake carries the ``total`` that turns those into weights.
 
 * Layer 0 is a fund's own issuers, without the funds that it holds.
 * Layer n exists only for a hub, a fund that holds many funds. It is all that becomes of weight
@@ -29,6 +33,9 @@ from fundsieve.sources.catalog import load
 # A fund that holds more funds than this is a hub. The number affects speed, but no result.
 HUB_LINKS = 32
 
+# A block is copied to its holders if that adds at most so many rows. No result depends on this.
+COPIED_ROWS = 512
+
 _BLOCK = ["held", PERIOD, "layer"]
 
 # The layers of weight that still lies on a fund, or on a hub, and is yet to be passed on.
@@ -36,62 +43,98 @@ _ON_FUND, _ON_HUB = -1, -2
 
 
 def concentration_through_funds(
-    holdings: DataFrame, depth: int = 5, hub_links: int = HUB_LINKS
+    holdings: DataFrame, depth: int = 5, hub_links: int = HUB_LINKS, copied_rows: int = COPIED_ROWS
 ) -> DataFrame:
     """Per fund and period, concentration before and after passing weight on ``depth`` times.
 
     An issuer is *open* if it is itself a fund with positions in that period. ``open_weight`` is
     what still lies on such issuers at the end, and ``n_issuers`` counts the others.
     """
-    direct = materialize(_direct_weights(holdings))
-    portfolios = direct.where("NOT is_open").withColumnRenamed(FUND, "held")
-    funds, seen = materialize_measuring(_fund_figures(direct), most_links=F.max("n_links"))
+    positions = materialize(long_positions(complete_rows(holdings, ISSUER), ISSUER))
+    figures = materialize(_fund_figures(positions))
+    links, closed = _split_by_openness(positions, figures)
+    funds, seen = materialize_measuring(_linked_funds(links, figures), most_links=F.max("n_links"))
     has_hubs = (seen["most_links"] or 0) > hub_links
-    hubs = funds.where(F.lit(has_hubs) & (F.col("n_links") > hub_links))
-    stakes = materialize(_stakes(direct.where("is_open"), funds, hubs, depth))
+    hubs = funds.where(F.lit(has_hubs) & (F.col("n_links") > hub_links)).drop("total")
+    stakes = materialize(_with_totals(_stakes(links, funds, hubs, depth), funds))
 
-    blocks = portfolios.withColumn("layer", F.lit(0))
+    portfolios = materialize(_among(closed, funds, FUND)).withColumnRenamed(FUND, "held")
+    blocks = portfolios.withColumns({"layer": F.lit(0), "is_open": F.lit(False)})
     if has_hubs:
-        entering = _unfolded(stakes.where("entry > 0"), blocks, "entry")
-        hub_blocks = materialize(entering.withColumnsRenamed({FUND: "held", "entry": "layer"}))
-        blocks = blocks.unionByName(hub_blocks)
-    blends = _blends(stakes.where("entry = 0").drop("entry"), blocks)
-    return funds.select(*FUND_MONTH, "direct_hhi").join(blends, FUND_MONTH)
-
-
-def _direct_weights(holdings: DataFrame) -> DataFrame:
-    positions = long_positions(complete_rows(holdings, ISSUER), ISSUER)
-    totals = positions.groupBy(*FUND_MONTH).agg(F.sum("value").alias("total"))
-    as_issuers = totals.toDF(ISSUER, PERIOD, "own_total")
-    with_totals = lookup_join(positions, totals, FUND_MONTH)
-    return lookup_join(with_totals, as_issuers, [ISSUER, PERIOD], "left").select(
+        of_hubs = stakes.where("entry > 0")
+        entering = _unfolded(of_hubs, _among(blocks, of_hubs, "held"), "entry")
+        as_block = {FUND: "held", "entry": "layer", "weight": "value"}
+        blocks = blocks.unionByName(materialize(entering.withColumnsRenamed(as_block)))
+    blends = _blends(stakes.where("entry = 0").drop("entry"), blocks, copied_rows)
+    return figures.join(blends, FUND_MONTH, "left").selectExpr(
         *FUND_MONTH,
-        ISSUER,
-        F.col("own_total").isNotNull().alias("is_open"),
-        (F.col("value") / F.col("total")).alias("weight"),
+        "direct_hhi",
+        "coalesce(lookthrough_hhi, direct_hhi) AS lookthrough_hhi",
+        "coalesce(n_issuers, n_positions) AS n_issuers",
+        "zeroifnull(open_weight) AS open_weight",
+    )
+
+
+def _fund_figures(positions: DataFrame) -> DataFrame:
+    value, total = F.col("value"), F.sum("value")
+
+    def hhi(unit: float) -> Column:
+        return F.try_divide(F.sum(F.pow(value / unit, 2)), F.pow(total / unit, 2))
+
+    # Extreme amounts are taken in another unit, so that their squares stay within a double.
+    index = F.when(total > 1e100, hhi(2.0**600)).when(total < 1e-100, hhi(2.0**-600))
+    return positions.groupBy(*FUND_MONTH).agg(
+        total.alias("total"),
+        index.otherwise(hhi(1.0)).alias("direct_hhi"),
+        F.count("*").alias("n_positions"),
+    )
+
+
+def _among(positions: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The positions whose id in the named column occurs in ``wanted``, in whatever period.
+
+    Without their periods the ids are few. Once stored their size is known, so the positions are
+    usually thinned out before any shuffle.
+    """
+    return positions.join(materialize(wanted.select(name).distinct()), name, "semi")
+
+
+def _split_by_openness(positions: DataFrame, figures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positions in open issuers, and the others. Only ids of funds are matched by period."""
+    as_issuers = figures.select(F.col(FUND).alias(ISSUER), PERIOD, F.lit(True).alias("is_open"))
+    issuer_ids, fund_ids = (side.select(ISSUER).distinct() for side in (positions, as_issuers))
+    held_ids = materialize(issuer_ids.join(fund_ids, ISSUER))
+    in_funds = materialize(
+        positions.join(held_ids, ISSUER, "semi").join(as_issuers, [ISSUER, PERIOD], "left")
     )
+    absent = in_funds.where("is_open IS NULL").drop("is_open")
+    return in_funds.where("is_open"), positions.join(held_ids, ISSUER, "anti").unionByName(absent)
 
 
-def _fund_figures(direct: DataFrame) -> DataFrame:
-    return direct.groupBy(*FUND_MONTH).agg(
-        F.sum(F.pow("weight", 2)).alias("direct_hhi"), F.count_if("is_open").alias("n_links")
+def _linked_funds(links: DataFrame, figures: DataFrame) -> DataFrame:
+    """The funds that hold a fund or are held, with their ``total`` and how many they hold."""
+    ends = links.select(*FUND_MONTH, F.lit(True).alias("holds")).union(
+        links.select(ISSUER, PERIOD, F.lit(False))
     )
+    counted = ends.groupBy(*FUND_MONTH).agg(F.count_if("holds").alias("n_links"))
+    return counted.join(figures.select(*FUND_MONTH, "total"), FUND_MONTH)
 
 
 def _stakes(links: DataFrame, funds: DataFrame, hubs: DataFrame, depth: int) -> DataFrame:
-    """The final stakes of each fund, with ``entry`` 0, and of a unit entering a hub in step n."""
+    """The final stakes of each holder, with ``entry`` 0, and of a unit entering a hub in step n."""
 
     def stake(on: DataFrame, held: str, layer: Column | int, weight: Column | float) -> DataFrame:
         chosen = on.select(*FUND_MONTH, held, F.lit(layer), F.lit(weight))
         return chosen.toDF(*FUND_MONTH, "held", "layer", "stake")
 
-    to_hubs = links.join(hubs.withColumnRenamed(FUND, ISSUER), [ISSUER, PERIOD], "left")
+    weighted = lookup_join(links, funds.drop("n_links"), FUND_MONTH)
+    to_hubs = weighted.join(hubs.withColumnRenamed(FUND, ISSUER), [ISSUER, PERIOD], "left")
     lies_on = F.when(F.isnull("n_links"), _ON_FUND).otherwise(_ON_HUB)
-    direct = materialize(
-        stake(to_hubs, ISSUER, lies_on, F.col("weight")).union(stake(funds, FUND, 0, 1.0))
-    )
-    step = direct.toDF("held", PERIOD, "next_held", "layer", "share")
+    passed_on = materialize(stake(to_hubs, ISSUER, lies_on, F.col("value") / F.col("total")))
+    step = passed_on.union(stake(funds, FUND, 0, 1.0))
+    step = step.toDF("held", PERIOD, "next_held", "layer", "share")
 
+    direct = passed_on.union(stake(funds.where("n_links > 0"), FUND, 0, 1.0))
     stakes, at_rest, layer = direct.withColumn("entry", F.lit(0)), [], F.col("layer")
     for number in range(1, depth + 1):
         at_hub = F.when(F.col("entry") == 0, number).otherwise(_ON_FUND)
@@ -108,18 +151,31 @@ def _stakes(links: DataFrame, funds: DataFrame, hubs: DataFrame, depth: int) ->
     return every_step.groupBy(FUND, "entry", *_BLOCK).agg(F.sum("stake").alias("stake"))
 
 
+def _with_totals(stakes: DataFrame, funds: DataFrame) -> DataFrame:
+    """Add the ``total`` of each stake's block; a hub's layers are parts of 1 already."""
+    totals = funds.select(F.col(FUND).alias("held"), PERIOD, "total")
+    total = F.when(F.col("layer") == 0, F.col("total")).otherwise(1.0)
+    return lookup_join(stakes, totals, ["held", PERIOD]).withColumn("total", total)
+
+
+def _with_issuers(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each row once per issuer of its block, with that issuer's ``weight`` in the block."""
+    joined = lookup_join(rows, blocks, _BLOCK)
+    return joined.withColumn("weight", F.col("value") / F.col("total")).drop("value")
+
+
 def _unfolded(stakes: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
     """Each fund's ``weight`` per issuer; a fund on which weight still lies is an open issuer."""
     as_issuer = {ISSUER: F.col("held"), "is_open": F.lit(True), "weight": F.lit(1.0)}
     return (
-        lookup_join(stakes, blocks, _BLOCK)
+        _with_issuers(stakes, blocks)
         .unionByName(stakes.where("layer < 0").withColumns(as_issuer))
         .groupBy(*FUND_MONTH, *carried, ISSUER, "is_open")
         .agg(F.sum(F.col("stake") * F.col("weight")).alias("weight"))
     )
 
 
-def _bundled(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
+def _bundled(stakes: DataFrame, blocks: DataFrame, copied_rows: int) -> DataFrame:
     """The stakes that stay folded, each with its ``bundle`` and its ``place`` in that.
 
     A fund lines up its blocks by the rows that copying them to all holders would make, and bundles
@@ -127,9 +183,10 @@ def _bundled(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     sizes = blocks.groupBy(*_BLOCK).agg(F.count("*").alias("size"))
     demand = stakes.groupBy(*_BLOCK).agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    costly = demand.join(sizes, _BLOCK).where(F.expr("size * (n_holders - 1)") > copied_rows)
     set_hashes = {half: running_xor(F.xxhash64(F.lit(half), *_BLOCK)) for half in ("high", "low")}
     lined_up = with_running(
-        lookup_join(stakes, demand.join(sizes, _BLOCK), _BLOCK),
+        lookup_join(stakes, costly, _BLOCK),
         FUND_MONTH,
         [descending(F.col("size") * F.col("n_holders")), "held", "layer"],
         n_blocks=running_sum(F.lit(1)),
@@ -149,7 +206,7 @@ def _bundled(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         lookup_join(lined_up, choices, FUND_MONTH)
         .where("n_blocks <= best.n_blocks")
-        .selectExpr(FUND, *_BLOCK, "stake", "best.bundle", "int(n_blocks - 1) AS place")
+        .selectExpr(FUND, *_BLOCK, "stake", "total", "best.bundle", "int(n_blocks - 1) AS place")
     )
 
 
@@ -174,17 +231,17 @@ def _bundle_figures(contents: DataFrame) -> DataFrame:
     )
 
 
-def _blends(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
+def _blends(stakes: DataFrame, blocks: DataFrame, copied_rows: int) -> DataFrame:
     """Each fund's final figures: those of its bundle, plus what its other stakes add.
 
     An issuer with weight b from the bundle and a from the others adds a * (a + 2b) to the sum of
     squares. A bundle saves something only with fewer blocks than the root of its rows, which
     bounds the lists made here.
     """
-    bundled = materialize(_bundled(stakes, blocks))
-    members = bundled.select("bundle", "place", *_BLOCK).distinct()
+    bundled = materialize(_bundled(stakes, blocks, copied_rows))
+    members = bundled.select("bundle", "place", "total", *_BLOCK).distinct()
     contents = materialize(
-        lookup_join(members, blocks, _BLOCK)
+        _with_issuers(members, _among(blocks, bundled, "held"))
         .groupBy("bundle", ISSUER, "is_open")
         .agg(F.collect_list(F.struct("place", "weight")).alias("weights"))
     )
@@ -198,16 +255,18 @@ def _blends(stakes: DataFrame, blocks: DataFrame) -> DataFrame:
         "n_issuers",
         "stakes[own_place] * open_weight AS open_weight",
     )
-    of_the_others = (
-        _unfolded(stakes.join(bundled, [FUND, *_BLOCK], "anti"), blocks)
-        .transform(lookup_join, holders, FUND_MONTH, "left")
+    unbundled = stakes.join(bundled, FUND_MONTH, "semi").join(bundled, [FUND, *_BLOCK], "anti")
+    beside_a_bundle = (
+        _unfolded(unbundled, blocks)
+        .transform(lookup_join, holders, FUND_MONTH)
         .join(contents, ["bundle", ISSUER, "is_open"], "left")
-        .selectExpr(
-            *FUND_MONTH,
-            f"weight * (weight + 2 * {blended}) AS lookthrough_hhi",
-            "if(NOT is_open AND weights IS NULL, 1, 0) AS n_issuers",
-            "if(is_open, weight, 0) AS open_weight",
-        )
+    )
+    without_one = _unfolded(stakes.join(bundled, FUND_MONTH, "anti"), blocks)
+    of_the_others = beside_a_bundle.unionByName(without_one, allowMissingColumns=True).selectExpr(
+        *FUND_MONTH,
+        f"weight * (weight + 2 * {blended}) AS lookthrough_hhi",
+        "if(NOT is_open AND weights IS NULL, 1, 0) AS n_issuers",
+        "if(is_open, weight, 0) AS open_weight",
     )
     sums = [or_zero(F.sum(n)).alias(n) for n in ("lookthrough_hhi", "n_issuers", "open_weight")]
     return of_the_bundle.unionByName(of_the_others).groupBy(*FUND_MONTH).agg(*sums)

@@ -128,6 +128,20 @@ def test_two_masters_are_not_copied_to_their_feeders(spark, intermediates):
     assert n_folded >= 2 * len(expected) and max(sizes.values()) <= len(lines)
 
 
+def test_positions_of_unlinked_funds_are_stored_once_and_get_no_stakes(spark, intermediates):
+    lines = [line(f"U{fund}", 1, f"I{n}") for fund in range(30) for n in range(4)]
+    lines += [line("F", 1, "M"), line("F", 1, "I0"), line("M", 1, "I0"), line("M", 1, "I1")]
+    lines += [line("F", 1, "M", period="202502")]
+    lines += [line(size, size, issuer) for size in ("1e200", "1e-200") for issuer in "AB"]
+    expected = [(f"U{fund}", "202501", 0.25, 0.25, 4, 0.0) for fund in range(30)]
+    expected += [(fund, "202501", 0.5, 0.5, 2, 0.0) for fund in ("M", "1e200", "1e-200")]
+    expected += [("F", "202501", 0.5, 0.625, 2, 0.0), ("F", "202502", 1.0, 1.0, 1, 0.0)]
+    assert_rows(concentration_through_funds(catalog_table(spark, "fund_holdings", lines)), expected)
+
+    sizes = [ds.dataset(path).count_rows() for path in intermediates]
+    assert [n_rows for n_rows in sizes if n_rows >= 30] == [len(lines), len(expected)]
+
+
 @pytest.mark.parametrize("hub_links", [0, 1])
 def test_lookthrough_is_the_same_whichever_funds_count_as_hubs(spark, awkward_dir, hub_links):
     holdings = load(spark, awkward_dir, "fund_holdings")
@@ -135,6 +149,13 @@ def test_lookthrough_is_the_same_whichever_funds_count_as_hubs(spark, awkward_di
     assert_matches_sql(found, awkward_dir, definition("lookthrough_concentration"))
 
 
+@pytest.mark.parametrize("hub_links", [0, 1])
+def test_lookthrough_is_the_same_when_small_blocks_are_bundled(spark, awkward_dir, hub_links):
+    holdings = load(spark, awkward_dir, "fund_holdings")
+    found = concentration_through_funds(holdings, hub_links=hub_links, copied_rows=0)
+    assert_matches_sql(found, awkward_dir, definition("lookthrough_concentration"))
+
+
 @of_jobs(indirect_credit_exposure)
 @on_folders("small_dir", "awkward_dir")
 def test_indirect_credit_exposure(result, data_dir):
