@@ -96,12 +96,16 @@ class IncrementalFeatures:
         return self._rollup.subtotals(keyed_rows(batch, self._keys), also_by)
 
     def merged(self, subtotals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-        """The subtotals of several batches, compacted."""
+        """The subtotals of any number of batches, compacted."""
         return self._rollup.merged(subtotals, also_by)
 
+    def finished(self, merged: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """The features per group and ``also_by``, from subtotals that are ``merged`` likewise."""
+        return _adjusted(self._rollup.finished(merged, also_by), self._specs, self._methods)
+
     def features(self, subtotals: DataFrame) -> DataFrame:
         """The features of all the rows behind ``subtotals``."""
-        return _adjusted(self._rollup.combine(subtotals), self._specs, self._methods)
+        return self.finished(self.merged(subtotals))
 
 
 def check_specs(keys: Sequence[str], specs: Specs, methods: Methods = BUILT_IN) -> None:

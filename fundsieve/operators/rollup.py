@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.names import column, quoted
 
+MEMBER = "_member"
+
 _GRAIN = "_grain"
-_MEMBER = "_member"
 
 
 @dataclass(frozen=True)
@@ -68,27 +69,35 @@ class Rollup:
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """One row per group of ``rows`` with all measures."""
-        return self.combine(self._reduced(rows, self._keys))
+        return self.finished(self.merged(self.subtotals(rows)))
 
     def subtotals(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-        """Mergeable subtotals, never more than ``rows``, that keep values of ``also_by`` apart."""
-        return self.merged(self._reduced(rows, [*self._keys, *also_by]), also_by)
+        """Each row as a subtotal of its own in every grain, with its values of ``also_by``."""
+        keys = [*self._keys, *also_by]
+        carried, grains = quoted([*keys, *self._part_names.values()]), list(self._grains.values())
+        by_grain = self._reduced(rows, keys).unpivot(carried, grains, _GRAIN, MEMBER)
+        parts = []
+        for part, name in self._part_names.items():
+            users = sorted({self._grain(m) for m in self._measures.values() if part in m.parts})
+            parts.append(F.when(F.col(_GRAIN).isin(users), F.col(name)).alias(name))
+        return by_grain.select(*quoted(keys), _GRAIN, MEMBER, *parts)
 
     def merged(self, subtotals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-        """The united ``subtotals`` of several batches, as if they had been one batch."""
+        """The ``subtotals`` of any number of batches as one per group, ``also_by`` and member."""
         totals = [part.combine(F.col(name)).alias(name) for part, name in self._part_names.items()]
-        return _aggregate(subtotals, [*self._keys, *also_by, *self._grains.values()], totals)
+        return _aggregate(subtotals, [*self._keys, *also_by, _GRAIN, MEMBER], totals)
 
-    def combine(self, subtotals: DataFrame) -> DataFrame:
-        """``compute`` for all the rows behind the united ``subtotals`` of any number of batches."""
-        carried = quoted([*self._keys, *self._part_names.values()])
-        by_grain = subtotals.unpivot(carried, list(self._grains.values()), _GRAIN, _MEMBER)
-        totals = []
-        for part, name in self._part_names.items():
-            grains = sorted({self._grain(m) for m in self._measures.values() if part in m.parts})
-            wanted = F.when(F.col(_GRAIN).isin(grains), F.col(name))
-            totals.append(part.combine(wanted).alias(name))
-        return self._finish(_aggregate(by_grain, [*self._keys, _GRAIN, _MEMBER], totals))
+    def finished(self, merged: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """All measures per group and ``also_by``, from subtotals that are ``merged`` likewise."""
+        results = []
+        for name, measure in self._measures.items():
+            in_grain = F.col(_GRAIN) == self._grain(measure)
+            member = F.when(in_grain, F.col(MEMBER))
+            parts = [F.when(in_grain, F.col(self._part_names[part])) for part in measure.parts]
+            results.append(measure.finish(member, *parts).alias(name))
+            if measure.needs_member:
+                results.append((F.count(member) > 0).alias(exists_flag(name)))
+        return _aggregate(merged, [*self._keys, *also_by], results)
 
     def _reduced(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each row as a subtotal of its own: the keys, a member per grain and the parts."""
@@ -103,17 +112,6 @@ class Rollup:
     def _grain(self, measure: Measure) -> str:
         return self._grains[measure.by or next(iter(self._grains))]
 
-    def _finish(self, subtotals: DataFrame) -> DataFrame:
-        results = []
-        for name, measure in self._measures.items():
-            in_grain = F.col(_GRAIN) == self._grain(measure)
-            member = F.when(in_grain, F.col(_MEMBER))
-            parts = [F.when(in_grain, F.col(self._part_names[part])) for part in measure.parts]
-            results.append(measure.finish(member, *parts).alias(name))
-            if measure.needs_member:
-                results.append((F.count(member) > 0).alias(exists_flag(name)))
-        return _aggregate(subtotals, self._keys, results)
-
 
 def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     if not aggregates:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from fundsieve.scratch import materialize_measuring
 from fundsieve.sources.files import Location
 from fundsieve.sources.tables import in_whole_files, literal_table, write_partitions
 
+# About how many rows of a cell one task of ``merge`` takes.
+ROWS_PER_LANE = 400_000
+
+_SAMPLES_PER_LANE = 200
+_LANE = "_lane"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -54,6 +61,10 @@ class CellTable:
         staged, seen = materialize_measuring(rows, cells=F.collect_set(self._cell()))
         return staged, sorted(seen["cells"])
 
+    def cells_of(self, rows: DataFrame) -> list[str]:
+        """The cells of rows that are cheaper to scan again than to ``stage``."""
+        return sorted(rows.agg(F.collect_set(self._cell())).first()[0])
+
     def whole_months(self, cells: Collection[str]) -> list[str]:
         """The stored cells that share a month with any of these."""
         months = {cell.rpartition("-")[0] for cell in cells}
@@ -72,21 +83,79 @@ class CellTable:
         self, batch_id: int, cells: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the cells with what ``resolve`` makes of their rows; it must leave each a row."""
+
+        def arranged(stored: DataFrame, folder: Column) -> DataFrame:
+            rows = resolve(stored).select(*quoted(self.schema.names), folder)
+            return in_whole_files(rows, ["cell"])
+
+        self._replace(batch_id, cells, arranged)
+
+    def merge(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        member: str,
+        aggregate: Callable[[DataFrame, str], DataFrame],
+    ) -> list[str]:
+        """Aggregate ``rows`` with the stored rows of their cells in one shuffle; return the cells.
+
+        ``aggregate`` must group by the entity, the month, ``member`` and the column named to it.
+        """
+        cells = self.cells_of(rows)
+
+        def arranged(stored: DataFrame, folder: Column) -> DataFrame:
+            merged = aggregate(self._in_lanes(stored.unionByName(rows), cells, member), _LANE)
+            in_folders = merged.select(*quoted(self.schema.names), folder)
+            # Rows of one entity compress well side by side, on disk and in the next shuffle.
+            return in_folders.sortWithinPartitions("cell", self._entity)
+
+        self._replace(batch_id, cells, arranged)
+        return cells
+
+    def upsert(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store ``rows`` in place of the stored rows with the same ``key``."""
+        rows, cells = self.stage(rows)
+        self.rewrite(batch_id, cells, lambda old: old.join(rows, [*key], "anti").unionByName(rows))
+
+    def _replace(
+        self,
+        batch_id: int,
+        cells: Sequence[str],
+        arranged: Callable[[DataFrame, Column], DataFrame],
+    ) -> None:
+        """Write what ``arranged`` makes of the cells' rows and the column naming their folder."""
         version = self._version()
         if not cells or version.batch_id == batch_id:
             return
         slots = {cell: 1 - version.slots.get(cell, 1) for cell in cells}
         slot = self._cell().isin([cell for cell in cells if slots[cell]]).cast("int")
         folder = F.concat(self._cell(), F.lit("-slot"), slot.cast("string")).alias("cell")
-        rows = resolve(self.read(cells)).select(*quoted(self.schema.names), folder)
-        write_partitions(in_whole_files(rows, ["cell"]), self.path, ["cell"])
+        write_partitions(arranged(self.read(cells), folder), self.path, ["cell"])
         version = _Version(self.n_buckets, version.number + 1, batch_id, version.slots | slots)
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
 
-    def upsert(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with the same ``key``."""
-        rows, cells = self.stage(rows)
-        self.rewrite(batch_id, cells, lambda old: old.join(rows, [*key], "anti").unionByName(rows))
+    def _in_lanes(self, rows: DataFrame, cells: Sequence[str], member: str) -> DataFrame:
+        """Shuffle each cell's rows into lanes of its own, as many as a sample says it needs.
+
+        An entity stays in one lane, unless its cell has one that is too large for that. Then the
+        cell's entities are dealt by ``member`` over as many lanes as the largest needs.
+        """
+        placed = rows.withColumn("_cell", self._cell())
+        fraction = min(1.0, _SAMPLES_PER_LANE / ROWS_PER_LANE)
+        entities = placed.sample(fraction, seed=0).groupBy("_cell", self._entity).count()
+        sizes = entities.groupBy("_cell").agg(F.sum("count"), F.max("count"))
+        sampled = {cell: counts for cell, *counts in sizes.collect()}
+        layout, n_lanes = [], 0
+        for cell in cells:
+            width, spread = (ceil(n / fraction / ROWS_PER_LANE) for n in sampled.get(cell, (1, 1)))
+            layout.append((cell, n_lanes, width, spread))
+            n_lanes += width
+        schema = "_cell string, _from int, _width int, _spread int"
+        lanes = literal_table(self.spark, layout, schema)
+        shift = F.pmod(F.hash(member), "_spread").cast("long")
+        lane = F.col("_from") + F.pmod(F.hash(self._entity) + shift, "_width")
+        dealt = placed.join(F.broadcast(lanes), "_cell").withColumn(_LANE, lane.cast("int"))
+        return dealt.select(*quoted(rows.columns), _LANE).repartitionById(n_lanes, _LANE)
 
     def _cell(self) -> Column:
         bucket = F.pmod(F.xxhash64(self._entity), F.lit(self.n_buckets))

@@ -1,21 +1,31 @@
 """Features and rankings that follow a stream of holdings rows.
 
 Each batch is reduced to subtotals, which are merged into those stored for its months and buckets of
-funds. The features of these cells are then finished from their subtotals, so no raw row is kept or
-read twice, distinct counts stay exact, and no row is ever too late.
+funds in a single shuffle. The features of these cells are then finished from their subtotals, so no
+raw row is kept, distinct counts stay exact, and no row is ever too late.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundsieve.columns import FILING, FUND, PERIOD, REPORTED_DAY
 from fundsieve.operators.features import IncrementalFeatures
 from fundsieve.operators.profiles import add_profile_ranks
+from fundsieve.operators.rollup import MEMBER
 from fundsieve.operators.scores import add_scores
-from fundsieve.plans.filings import REPORT_DATE, REPORT_MONTH, usable_lines, without_superseded
+from fundsieve.plans.filings import (
+    FILING_KEY,
+    REPORT_DATE,
+    REPORT_MONTH,
+    usable_lines,
+    without_superseded,
+)
+from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import load
+from fundsieve.sources.files import Location
 from fundsieve.sources.partitioned import PartitionedTable
 from fundsieve.standard import FEATURE_INPUTS, HOLDINGS, MONTHLY_MODEL
 from fundsieve.streaming.cells import CellTable
@@ -29,10 +39,12 @@ class LiveFeatures(BatchJob):
         self, stream: DataFrame, folder: str, month: str = PERIOD, kept_apart: Sequence[str] = ()
     ):
         super().__init__(stream, folder)
+        if Location(self.spark, f"{folder}/subtotals").exists():
+            raise ValueError(f"{folder} keeps its subtotals in an older layout; use a new folder.")
         self._kept_apart = kept_apart
         self._model = IncrementalFeatures(stream, [FUND, month], MONTHLY_MODEL.features[HOLDINGS])
         like = self._model.subtotals(stream, kept_apart)
-        self._subtotals = CellTable(self.spark, f"{folder}/subtotals", like.schema, FUND, month)
+        self._subtotals = CellTable(self.spark, f"{folder}/members", like.schema, FUND, month)
         schema, n_buckets = self._model.features(like).schema, self._subtotals.n_buckets
         self.features = CellTable(self.spark, f"{folder}/features", schema, FUND, month, n_buckets)
 
@@ -44,20 +56,20 @@ class LiveFeatures(BatchJob):
 
     def _update_features(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Renew the cells that the batch has rows for, and return their names."""
-        arrived, cells = self._subtotals.stage(self._model.subtotals(batch, self._kept_apart))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            return self._model.merged(stored.unionByName(arrived), self._kept_apart)
+        def merge(subtotals: DataFrame, lane: str) -> DataFrame:
+            return self._model.merged(subtotals, [*self._kept_apart, lane])
 
         def finish(_: DataFrame) -> DataFrame:
-            return self._model.features(self._that_count(self._subtotals.read(cells)))
+            return self._features_of(self._subtotals.read(cells))
 
-        self._subtotals.rewrite(batch_id, cells, merge)
+        arrived = self._model.subtotals(batch, self._kept_apart)
+        cells = self._subtotals.merge(batch_id, arrived, MEMBER, merge)
         self.features.rewrite(batch_id, cells, finish)
         return cells
 
-    def _that_count(self, subtotals: DataFrame) -> DataFrame:
-        return subtotals
+    def _features_of(self, subtotals: DataFrame) -> DataFrame:
+        return self._model.features(subtotals)
 
 
 class LiveRankings(LiveFeatures):
@@ -80,8 +92,15 @@ class LiveRankings(LiveFeatures):
     def result(self) -> DataFrame:
         return self.rankings.read()
 
-    def _that_count(self, subtotals: DataFrame) -> DataFrame:
-        return without_superseded(subtotals, filings=subtotals)
+    def _features_of(self, subtotals: DataFrame) -> DataFrame:
+        """A fund's only report of a month gives its features; only several need merging again."""
+        filings = materialize(self._model.finished(subtotals, self._kept_apart))
+        reports = without_superseded(filings, filings)
+        n_reports = F.count("*").over(Window.partitionBy(FUND, REPORT_MONTH))
+        counted = reports.withColumn("n_reports", n_reports)
+        pooled = materialize(counted.where("n_reports > 1").select(*FILING_KEY))
+        sole = reports.join(pooled, FILING_KEY, "anti").drop(*self._kept_apart)
+        return sole.unionByName(self._model.features(subtotals.join(pooled, FILING_KEY, "semi")))
 
 
 def stream_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,8 +6,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundsieve.operators.features import IncrementalFeatures
+from fundsieve.plans.monthly import monthly_features, rank_features
 from fundsieve.sources.catalog import SCHEMAS
 from fundsieve.sources.files import Location
+from fundsieve.streaming import cells
 from fundsieve.streaming.cells import CellTable
 from fundsieve.streaming.feedback import Conversions, FeedbackCounts
 from fundsieve.streaming.holdings import LiveFeatures, LiveRankings
@@ -121,6 +124,42 @@ def test_a_late_second_filing_reranks_only_the_month_it_reports_on(deliver, tmp_
     assert untouched and data_files(tmp_path / "job/rankings/report_month=202502") == untouched
 
 
+def test_only_funds_with_several_reports_in_a_month_are_merged_again(spark, deliver, monkeypatch):
+    merged_again, features = set(), IncrementalFeatures.features
+
+    def note_and_compute(model, subtotals):
+        if not subtotals.isStreaming:
+            merged_again.update(row.cnpj_fundo_classe for row in subtotals.collect())
+        return features(model, subtotals)
+
+    monkeypatch.setattr(IncrementalFeatures, "features", note_and_compute)
+    current = [line("F", 1, "A"), line("F", 2, "B"), line("G", 1, "A"), line("G", 5, "B")]
+    current += [line("F", 4, "A", dt_comptc="2025-01-15", id_doc="3"), line("H", 1, "A")]
+    superseded = [line("F", 9, "C", dt_comptc="2025-01-15"), line("G", 9, "C", id_doc="0")]
+    ranks = deliver(LiveRankings, "fund_holdings", current + superseded).drop("report_month")
+    expected = rank_features(monthly_features(catalog_table(spark, "fund_holdings", current)))
+    assert_rows(ranks, expected.select(ranks.columns))
+    assert merged_again == {"F"}
+
+
+def test_a_huge_portfolio_is_merged_by_several_tasks(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_LANE", 100)
+    rows = [line("F", n, f"I{n}", cd_ativo=f"A{n % 150}") for n in range(200)]
+    rows += [line(f"G{n % 9}", n, f"I{n % 4}") for n in range(40)]
+    deliver(LiveFeatures, "fund_holdings", rows)
+    stored = spark.read.parquet(f"{tmp_path}/job/members").where("cnpj_fundo_classe = 'F'")
+    by_task = [n_rows for _, n_rows in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(by_task) == 350 and max(by_task) < 120
+    twice = catalog_table(spark, "fund_holdings", rows * 2)
+    assert_rows(deliver(LiveFeatures, "fund_holdings", rows), monthly_features(twice))
+
+
+def test_a_folder_with_subtotals_in_the_older_layout_is_refused(deliver, tmp_path):
+    (tmp_path / "job/subtotals").mkdir(parents=True)
+    with pytest.raises(ValueError, match="older layout"):
+        deliver(LiveFeatures, "fund_holdings", [line("F", 1)])
+
+
 def test_latest_quotes_take_corrections_but_not_older_days(deliver):
     deliver(LatestQuotes, "fund_quotes", [quote("F", "2025-01-06", 4), quote("F", "2025-01-07", 6)])
     late = [quote("F", "2025-01-06", 3, "202502"), quote("F", "2025-01-03", 9, "202503")]
