@@ -69,7 +69,7 @@ class LiveFeatures(BatchJob):
         return cells
 
     def _features_of(self, subtotals: DataFrame) -> DataFrame:
-        return self._model.features(subtotals)
+        return self._model.finished(subtotals)
 
 
 class LiveRankings(LiveFeatures):

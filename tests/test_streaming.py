@@ -1,10 +1,12 @@
 """Streaming jobs under crashes, late corrections and a bounded horizon."""
 
 import datetime
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from fundsieve.operators.features import IncrementalFeatures
 from fundsieve.plans.monthly import monthly_features, rank_features
@@ -18,6 +20,7 @@ from fundsieve.streaming.jobs import replay
 from fundsieve.streaming.quotes import LatestQuotes, WeeklyFlows
 from tests.builders import catalog_table, data_files, line, quote
 from tests.compare import assert_rows
+from tests.plans import plan_of
 
 MONDAY = datetime.date(2025, 1, 6)
 
@@ -96,6 +99,21 @@ def test_a_batch_of_one_fund_reads_and_writes_only_its_bucket(deliver, tmp_path)
     assert others and len(written) == 2 and all(own_cell in str(file) for file, _ in written)
 
 
+def test_a_batch_of_features_shuffles_the_subtotals_once(deliver, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, *args):
+        plans.append(plan_of(writer._df))
+        save(writer, *args)
+
+    deliver(LiveFeatures, "fund_holdings", [line("F", 1, "A"), line("F", 2, "B")])
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    features = deliver(LiveFeatures, "fund_holdings", [line("F", 1, "A")])
+    assert_rows(features.select("n_emissores", "issuer_hhi"), [(2, 0.5)])
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum("_part_0" in columns for columns in shuffled) == 1
+
+
 def test_cells_change_only_once_their_version_is_written(spark, tmp_path, monkeypatch):
     old, new = (spark.range(9).selectExpr("id", f"'{age}' AS age") for age in ("old", "new"))
     table = CellTable(spark, str(tmp_path), old.schema, "id")
