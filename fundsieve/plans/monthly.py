@@ -17,6 +17,7 @@ from fundsieve.operators.reshape import complete_rows
 from fundsieve.operators.scores import add_scores
 from fundsieve.plans.stages import FEATURE_TABLE, RANK_TABLE, SCORE_TABLE, stage_path
 from fundsieve.scratch import materialize, new_folder, scratch_scope
+from fundsieve.session import small_splits
 from fundsieve.sources.catalog import load
 from fundsieve.sources.partitioned import PartitionedTable
 from fundsieve.sources.tables import publish
@@ -30,7 +31,9 @@ def monthly_features(holdings: DataFrame, names: Sequence[str] = FEATURES) -> Da
 
 def with_criteria(features: DataFrame, cross_section: Sequence[str] = (PERIOD,)) -> DataFrame:
     """Store a table of the standard features, and append the six scores."""
-    return add_scores(materialize(features), MONTHLY_MODEL.scores, cross_section)
+    with small_splits(features.sparkSession):
+        stored = materialize(features)
+    return add_scores(stored, MONTHLY_MODEL.scores, cross_section)
 
 
 def rank_features(
@@ -72,7 +75,7 @@ class MonthlyStore:
 
         Scores depend only on their own month, so no other period is recomputed or rewritten.
         """
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), small_splits(self.spark):
             features = materialize(monthly_features(holdings))
             scores = add_scores(features, MONTHLY_MODEL.scores, MONTHLY_MODEL.cross_section)
             self._table(FEATURE_TABLE, features).replace_partitions(features)

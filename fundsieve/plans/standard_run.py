@@ -22,6 +22,7 @@ from fundsieve.plans.stages import (
     write_scores,
 )
 from fundsieve.scratch import materialize, new_folder
+from fundsieve.session import small_splits
 from fundsieve.sources.catalog import load
 from fundsieve.sources.datasets import dataset_path
 from fundsieve.sources.tables import write_partitions, write_table
@@ -56,7 +57,8 @@ def run_on_holdings(
 
 def standard_scores(holdings: DataFrame) -> DataFrame:
     """The standard features and scores, without keeping any stage table."""
-    features = materialize(_features(holdings))
+    with small_splits(holdings.sparkSession):
+        features = materialize(_features(holdings))
     return add_scores(features, STANDARD_MODEL.scores, STANDARD_MODEL.cross_section)
 
 

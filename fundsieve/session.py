@@ -1,9 +1,14 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
+# Filings unpack to about twenty times their stored size, and a task may hold all of its split.
+SPLIT_BYTES = 16 << 20
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs a further shuffle.
@@ -25,3 +30,24 @@ def build_session(
     """Return a session; leave ``master`` out to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName("fundsieve").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, a task scans at most ``SPLIT_BYTES``: more input makes more tasks."""
+    name = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.search(r"([0-9]+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    is_small = int(number) * 1024 ** "bkmgtp".index(unit or "b") <= SPLIT_BYTES
+    return nullcontext() if is_small else _setting(spark, name, str(SPLIT_BYTES))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fundsieve.session import SPLIT_BYTES, small_splits
 from fundsieve.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,8 @@ _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_READ = {**_CSV_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF) * 3}
 
 _WRITE_OPTIONS = {
-    "parquet": {},
+    # A row group is the least that a task can read.
+    "parquet": {"parquet.block.size": SPLIT_BYTES},
     "csv": {
         **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": False,
@@ -134,7 +136,8 @@ def _write(df: DataFrame, path: str, storage: str, partition_by: Sequence[str],
     written = Observation()
     writer = df.observe(written, F.count("*").alias("n_rows")).write
     writer = writer.options(**_WRITE_OPTIONS[storage], partitionOverwriteMode=scope)
-    writer.save(path, storage, "overwrite", list(partition_by) or None)
+    with small_splits(df.sparkSession):
+        writer.save(path, storage, "overwrite", list(partition_by) or None)
     n_rows = written.get["n_rows"]
     log.info("Wrote %d rows to %s.", n_rows, path)
     return n_rows

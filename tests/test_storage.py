@@ -4,6 +4,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fundsieve.manifest import Manifest
 from fundsieve.plans.stages import write_ranks, write_scores
@@ -176,3 +177,14 @@ def test_names_from_data_cannot_leave_or_hide_their_folder():
     names = [folder_name(text) for text in ["cda", "..", "a/../b", "_reports", "", "+.."]]
     assert names[0] == "cda" and len(set(names)) == len(names)
     assert all("/" not in name and name[0] not in "._" for name in names)
+
+
+def test_a_large_file_is_scanned_in_small_splits_while_writing(spark, tmp_path, configure):
+    configure({"files.minPartitionNum": "1", "files.maxPartitionBytes": "128MB"})
+    hashes = spark.range(0, 5_000_000, numPartitions=1).select(F.xxhash64("id").alias("hash"))
+    n_rows = write_table(hashes, f"{tmp_path}/hashes")
+    scan = read_table(spark, f"{tmp_path}/hashes").withColumn("task", F.spark_partition_id())
+    write_table(scan.groupBy("task").count(), f"{tmp_path}/tasks")
+    by_task = [count for _, count in read_table(spark, f"{tmp_path}/tasks").collect()]
+    assert sum(by_task) == n_rows and max(by_task) < n_rows / 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128MB"
