@@ -51,3 +51,9 @@ def small_splits(spark: SparkSession) -> AbstractContextManager:
     number, unit = re.search(r"([0-9]+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
     is_small = int(number) * 1024 ** "bkmgtp".index(unit or "b") <= SPLIT_BYTES
     return nullcontext() if is_small else _setting(spark, name, str(SPLIT_BYTES))
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, a task fills several partitions at once, unless the session has a limit."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    return nullcontext() if spark.conf.get(name, None) else _setting(spark, name, SETTINGS[name])

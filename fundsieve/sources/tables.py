@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fundsieve.session import SPLIT_BYTES, small_splits
+from fundsieve.session import SPLIT_BYTES, small_splits, unsorted_writes
 from fundsieve.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -136,7 +136,7 @@ def _write(df: DataFrame, path: str, storage: str, partition_by: Sequence[str],
     written = Observation()
     writer = df.observe(written, F.count("*").alias("n_rows")).write
     writer = writer.options(**_WRITE_OPTIONS[storage], partitionOverwriteMode=scope)
-    with small_splits(df.sparkSession):
+    with small_splits(df.sparkSession), unsorted_writes(df.sparkSession):
         writer.save(path, storage, "overwrite", list(partition_by) or None)
     n_rows = written.get["n_rows"]
     log.info("Wrote %d rows to %s.", n_rows, path)

@@ -4,6 +4,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundsieve.manifest import Manifest
@@ -188,3 +189,21 @@ def test_a_large_file_is_scanned_in_small_splits_while_writing(spark, tmp_path,
     by_task = [count for _, count in read_table(spark, f"{tmp_path}/tasks").collect()]
     assert sum(by_task) == n_rows and max(by_task) < n_rows / 2
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128MB"
+
+
+def test_a_plain_session_fills_a_year_of_partitions_without_sorting(spark, tmp_path, monkeypatch):
+    setting, plain = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    plain.conf.unset(setting)
+    open_files, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, *args):
+        open_files.append(int(plain.conf.get(setting)))
+        save(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    rows = plain.range(0, 48, numPartitions=1).selectExpr(
+        "string(id) AS id", "string(202501 + id % 12) AS period"
+    )
+    write_partitions(rows, str(tmp_path), ["period"], "csv")
+    assert_rows(read_dataset(spark, str(tmp_path)), rows)
+    assert min(open_files) > 12 and plain.conf.get(setting, None) is None
