Stop rebuilding the state of stream_conversions at every start

Symptom: stream_conversions spent most of its CPU in its RocksDB state stores, more with every restart, and the stores reserved over 0.3 GB of disk for 7,215 events.
Evidence: each start replayed all earlier changelogs, so on 730,105 events the join took 17, 26 and 35 JVM seconds for three equal batches; the join also kept four stores per partition, and each write was preceded by a lookup just to count rows.
Fix: new state store defaults: a job that stops once caught up saves snapshots, a join keeps one store, and stores neither count rows nor reserve disk; the session's settings go first and existing checkpoints carry on.
Effect: at 1 GB of input CPU 1641 -> 832 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10858 -> 5191 s, shuffle 4.43 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 368 -> 176 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1432 -> 870 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,16 +19,26 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Settings for a query that starts inside the block, where the session has none of its own.
 
-    State outgrows the heap, so it goes to RocksDB, in one store per core.
+    State outgrows the heap, so it goes to RocksDB, in one store per core. Only a query that
+    ``keeps_running`` saves it as changelogs, which Spark folds into snapshots in the background.
+    One that stops sooner would have to put all their rows into its stores again at every start.
     """
+    store = "spark.sql.streaming.stateStore"
     defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.providerClass": _ROCKSDB,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        # Counting the rows for the progress report costs a lookup before every write.
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        # Else each store reserves megabytes of disk, however little it holds.
+        f"{store}.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if spark.conf.get(f"{store}.providerClass", _ROCKSDB) == _ROCKSDB:
+        # A join then has one store to save and load instead of four. Only RocksDB can do that.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -60,7 +70,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start with a trigger, such as ``processingTime``; by default, stop once caught up."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        with _state_defaults(self.spark, keeps_running="processingTime" in trigger):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

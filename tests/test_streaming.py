@@ -2,7 +2,9 @@
 
 import datetime
 import re
+from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -215,3 +217,44 @@ def test_the_showings_of_one_investor_and_fund_are_spread_over_tasks(deliver):
     pairs = deliver(Conversions, "fund_feedback", events)
     by_task = [n_pairs for _, n_pairs in pairs.groupBy("_metadata.file_name").count().collect()]
     assert sum(by_task) == 200 and max(by_task) < 100
+
+
+def saved_state(folder: Path) -> Counter[str]:
+    """How many stores of the first partition have saved each snapshot and changelog."""
+    files = folder.glob("checkpoint/state/*/0/**/*")
+    return Counter(file.name for file in files if file.suffix in (".zip", ".changelog"))
+
+
+def test_a_job_that_stops_once_caught_up_leaves_no_changelog_to_replay(deliver, tmp_path):
+    odd = [{"investor_id": None}, {"cnpj_fundo_classe": None}, {"event_time": None}]
+    events = [event(1, "shown", 0), event(2, "invested", 1), event(3, "Shown", 0)]
+    events += [event(10 + n, "shown", 0) | nulls for n, nulls in enumerate(odd)]
+    events += [event(20 + n, "invested", 1) | nulls for n, nulls in enumerate(odd)]
+    for _ in range(2):
+        pairs = deliver(Conversions, "fund_feedback", events * 2)
+        assert_rows(pairs, [(1, 2, 1, "F", 3600, None)])
+    assert saved_state(tmp_path / "job") == {"1.zip": 3, "2.zip": 3}
+
+
+def test_a_scheduled_job_carries_on_from_changelogs_and_a_join_in_four_stores(
+    spark, deliver, configure, tmp_path
+):
+    first = [event(1, "shown", 0), event(2, "invested", 1)]
+    catalog_table(spark, "fund_feedback", first).write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(SCHEMAS["fund_feedback"]).parquet(f"{tmp_path}/inbox")
+    configure({"streaming.join.stateFormatVersion": "2"})
+    query = Conversions(stream, f"{tmp_path}/job").start(processingTime="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert saved_state(tmp_path / "job")["1.changelog"] == 6
+
+    spark.conf.unset("spark.sql.streaming.join.stateFormatVersion")
+    pairs = deliver(Conversions, "fund_feedback", [*first, event(3, "invested", 2)])
+    assert_rows(pairs.select("shown_id", "invested_id"), [(1, 2), (1, 3)])
+
+
+def test_conversions_run_on_the_state_store_that_the_session_names(deliver, configure):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({"streaming.stateStore.providerClass": on_heap})
+    pairs = deliver(Conversions, "fund_feedback", [event(1, "shown", 0), event(2, "invested", 1)])
+    assert_rows(pairs.select("shown_id", "invested_id"), [(1, 2)])
