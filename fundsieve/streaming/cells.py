@@ -20,15 +20,22 @@ ROWS_PER_LANE = 400_000
 _SAMPLES_PER_LANE = 200
 _LANE = "_lane"
 
+# Per cell, its number of rows and about that of its largest entity.
+Sizes = dict[str, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class _Version:
-    """The state after a batch. ``slots`` says which of its two folders holds each cell."""
+    """The state after a batch. ``slots`` says which of its two folders holds each cell.
+
+    ``sizes`` are those of the rows that went into each merged cell. They only steer the shuffle.
+    """
 
     n_buckets: int
     number: int = 0
     batch_id: int | None = None
     slots: dict[str, int] = field(default_factory=dict)
+    sizes: Sizes = field(default_factory=dict)
 
 
 class CellTable:
@@ -61,9 +68,19 @@ class CellTable:
         staged, seen = materialize_measuring(rows, cells=F.collect_set(self._cell()))
         return staged, sorted(seen["cells"])
 
-    def cells_of(self, rows: DataFrame) -> list[str]:
-        """The cells of rows that are cheaper to scan again than to ``stage``."""
-        return sorted(rows.agg(F.collect_set(self._cell())).first()[0])
+    def cells_of(self, rows: DataFrame) -> Sizes:
+        """The cells, with their sizes, of rows that are cheaper to scan again than to ``stage``."""
+        fraction = min(1.0, _SAMPLES_PER_LANE / ROWS_PER_LANE)
+        # Every row counts for its cell, but only a sample for its entity, so the groups stay few.
+        sampled = F.when(F.rand(seed=0) < fraction, F.col(self._entity))
+        sizes = (
+            rows.select(self._cell().alias("cell"), sampled.alias("entity"))
+            .groupBy("cell", "entity")
+            .agg(F.count("*").alias("n_rows"), F.count("entity").alias("n_sampled"))
+            .groupBy("cell")
+            .agg(F.sum("n_rows"), F.ceil(F.max("n_sampled") / fraction))
+        )
+        return {cell: (n_rows, largest) for cell, n_rows, largest in sorted(sizes.collect())}
 
     def whole_months(self, cells: Collection[str]) -> list[str]:
         """The stored cells that share a month with any of these."""
@@ -88,7 +105,7 @@ class CellTable:
             rows = resolve(stored).select(*quoted(self.schema.names), folder)
             return in_whole_files(rows, ["cell"])
 
-        self._replace(batch_id, cells, arranged)
+        self._replace(batch_id, cells, arranged, sizes={})
 
     def merge(
         self,
@@ -101,15 +118,16 @@ class CellTable:
 
         ``aggregate`` must group by the entity, the month, ``member`` and the column named to it.
         """
-        cells = self.cells_of(rows)
+        sizes = self._with_stored(self.cells_of(rows))
+        cells = list(sizes)
 
         def arranged(stored: DataFrame, folder: Column) -> DataFrame:
-            merged = aggregate(self._in_lanes(stored.unionByName(rows), cells, member), _LANE)
+            merged = aggregate(self._in_lanes(stored.unionByName(rows), sizes, member), _LANE)
             in_folders = merged.select(*quoted(self.schema.names), folder)
             # Rows of one entity compress well side by side, on disk and in the next shuffle.
             return in_folders.sortWithinPartitions("cell", self._entity)
 
-        self._replace(batch_id, cells, arranged)
+        self._replace(batch_id, cells, arranged, sizes)
         return cells
 
     def upsert(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
@@ -122,6 +140,7 @@ class CellTable:
         batch_id: int,
         cells: Sequence[str],
         arranged: Callable[[DataFrame, Column], DataFrame],
+        sizes: Sizes,
     ) -> None:
         """Write what ``arranged`` makes of the cells' rows and the column naming their folder."""
         version = self._version()
@@ -131,23 +150,42 @@ class CellTable:
         slot = self._cell().isin([cell for cell in cells if slots[cell]]).cast("int")
         folder = F.concat(self._cell(), F.lit("-slot"), slot.cast("string")).alias("cell")
         write_partitions(arranged(self.read(cells), folder), self.path, ["cell"])
-        version = _Version(self.n_buckets, version.number + 1, batch_id, version.slots | slots)
+        untouched = {cell: size for cell, size in version.sizes.items() if cell not in slots}
+        version = _Version(
+            self.n_buckets, version.number + 1, batch_id, version.slots | slots, untouched | sizes
+        )
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
 
-    def _in_lanes(self, rows: DataFrame, cells: Sequence[str], member: str) -> DataFrame:
-        """Shuffle each cell's rows into lanes of its own, as many as a sample says it needs.
+    def _with_stored(self, arrived: Sizes) -> Sizes:
+        """Add the sizes that the version has for the same cells, which spares scanning them.
+
+        Such sums err upwards. So a stored cell is counted anew if they would split its entities
+        over several lanes, as is one that the version has no size for.
+        """
+        version = self._version()
+        stored = {
+            cell: (n_rows, largest)
+            for cell, (n_rows, largest) in version.sizes.items()
+            if largest <= ROWS_PER_LANE
+        }
+        if unsure := (arrived.keys() & version.slots.keys()) - stored.keys():
+            stored |= self.cells_of(self.read(unsure))
+        sizes = {}
+        for cell, (n_rows, largest) in arrived.items():
+            n_stored, largest_stored = stored.get(cell, (0, 0))
+            sizes[cell] = (n_rows + n_stored, largest + largest_stored)
+        return sizes
+
+    def _in_lanes(self, rows: DataFrame, sizes: Sizes, member: str) -> DataFrame:
+        """Shuffle each cell's rows into lanes of its own, as many as its size needs.
 
         An entity stays in one lane, unless its cell has one that is too large for that. Then the
         cell's entities are dealt by ``member`` over as many lanes as the largest needs.
         """
         placed = rows.withColumn("_cell", self._cell())
-        fraction = min(1.0, _SAMPLES_PER_LANE / ROWS_PER_LANE)
-        entities = placed.sample(fraction, seed=0).groupBy("_cell", self._entity).count()
-        sizes = entities.groupBy("_cell").agg(F.sum("count"), F.max("count"))
-        sampled = {cell: counts for cell, *counts in sizes.collect()}
         layout, n_lanes = [], 0
-        for cell in cells:
-            width, spread = (ceil(n / fraction / ROWS_PER_LANE) for n in sampled.get(cell, (1, 1)))
+        for cell, size in sizes.items():
+            width, spread = (max(1, ceil(n_rows / ROWS_PER_LANE)) for n_rows in size)
             layout.append((cell, n_lanes, width, spread))
             n_lanes += width
         schema = "_cell string, _from int, _width int, _spread int"

@@ -1,6 +1,7 @@
 """Streaming jobs under crashes, late corrections and a bounded horizon."""
 
 import datetime
+import json
 import re
 from collections import Counter
 from functools import partial
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fundsieve.operators.features import IncrementalFeatures
 from fundsieve.plans.monthly import monthly_features, rank_features
@@ -116,6 +118,48 @@ def test_a_batch_of_features_shuffles_the_subtotals_once(deliver, monkeypatch):
     assert sum("_part_0" in columns for columns in shuffled) == 1
 
 
+def test_a_batch_of_features_is_sized_in_one_scan_without_the_stored_rows(
+    spark, deliver, monkeypatch
+):
+    frame = type(spark.range(0))
+    plans, collect = [], frame.collect
+
+    def note_and_collect(df):
+        plans.append(plan_of(df))
+        return collect(df)
+
+    rows = [line("F", 1, "A"), line("F", 1, "A"), line("F", None), line("", "x", "")]
+    rows += [line(None, 2, "A"), line("G", 3, period=None), line("G", 4, "B", period="late")]
+    assert deliver(LiveFeatures, "fund_holdings", [line(None, 1)]).count() == 0
+    deliver(LiveFeatures, "fund_holdings", rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", note_and_collect)
+        features = deliver(LiveFeatures, "fund_holdings", rows)
+    assert_rows(features, monthly_features(catalog_table(spark, "fund_holdings", rows * 2)))
+    assert len(re.findall(r"^\(\d+\) Scan", "".join(plans), re.MULTILINE)) == 1
+
+
+def test_cells_are_counted_anew_if_their_size_is_unknown_or_would_split_an_entity(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cells, "ROWS_PER_LANE", 25)
+    rows = spark.range(10).selectExpr("'F' AS fund", "id AS asset")
+    table = CellTable(spark, str(tmp_path), rows.schema, "fund", n_buckets=1)
+    files = [Location(spark, f"{tmp_path}/_version{number}.json") for number in (1, 0)]
+
+    def version_after(batch_id: int, fund: str) -> dict:
+        arrived = rows.withColumn("fund", F.lit(fund))
+        table.merge(batch_id, arrived, "asset", lambda both, _: both.distinct())
+        return json.loads(files[batch_id % 2].read_text())
+
+    version = version_after(0, "F")
+    assert version.pop("sizes") == {"0": [10, 10]}
+    files[0].write_text(json.dumps(version))
+    batches = [(1, "G"), (1, "G"), (2, "H"), (3, "I")]
+    sizes = [version_after(*batch)["sizes"]["0"] for batch in batches]
+    assert sizes == [[20, 20], [20, 20], [30, 30], [40, 20]] and table.read().count() == 40
+
+
 def test_cells_change_only_once_their_version_is_written(spark, tmp_path, monkeypatch):
     old, new = (spark.range(9).selectExpr("id", f"'{age}' AS age") for age in ("old", "new"))
     table = CellTable(spark, str(tmp_path), old.schema, "id")
