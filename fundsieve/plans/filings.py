@@ -39,14 +39,14 @@ def unusable_lines(holdings: DataFrame) -> DataFrame:
 
 
 def without_superseded(rows: DataFrame, filings: DataFrame) -> DataFrame:
-    """The rows whose report has no filing with a greater number in ``filings``.
+    """The rows whose report has no filing with a greater number in ``filings``, which has theirs.
 
-    Few filings are superseded. Once stored their size is known, so ``rows`` rarely need a shuffle.
+    Few reports are filed again. Once stored their size is known, so ``rows`` rarely need a shuffle.
     """
-    seen = filings.select(*FILING_KEY).distinct()
-    latest = seen.groupBy(*REPORT_KEY).agg(F.max(FILING).alias(FILING))
-    superseded = materialize(seen.join(latest, FILING_KEY, "anti"))
-    return rows.join(superseded, FILING_KEY, "anti").select(*rows.columns)
+    numbers = F.min(FILING).alias("_first"), F.max(FILING).alias("_latest")
+    refiled = materialize(filings.groupBy(*REPORT_KEY).agg(*numbers).where("_first < _latest"))
+    is_current = f"(_first <= {FILING} AND {FILING} < _latest) IS NOT TRUE"
+    return rows.join(refiled, REPORT_KEY, "left").where(is_current).select(*rows.columns)
 
 
 class CurrentHoldings:

@@ -98,9 +98,11 @@ class LiveRankings(LiveFeatures):
         reports = without_superseded(filings, filings)
         n_reports = F.count("*").over(Window.partitionBy(FUND, REPORT_MONTH))
         counted = reports.withColumn("n_reports", n_reports)
-        pooled = materialize(counted.where("n_reports > 1").select(*FILING_KEY))
+        several = counted.where("n_reports > 1").select(*FILING_KEY, REPORT_MONTH)
+        pooled, cells = self._subtotals.stage(several)
         sole = reports.join(pooled, FILING_KEY, "anti").drop(*self._kept_apart)
-        return sole.unionByName(self._model.features(subtotals.join(pooled, FILING_KEY, "semi")))
+        members = self._subtotals.read(cells).join(pooled, FILING_KEY, "semi")
+        return sole.unionByName(self._model.features(members))
 
 
 def stream_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

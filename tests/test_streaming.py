@@ -13,9 +13,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundsieve.operators.features import IncrementalFeatures
+from fundsieve.plans.filings import FILING_KEY, without_superseded
 from fundsieve.plans.monthly import monthly_features, rank_features
+from fundsieve.scratch import materialize
 from fundsieve.sources.catalog import SCHEMAS
 from fundsieve.sources.files import Location
+from fundsieve.sources.tables import literal_table
 from fundsieve.streaming import cells
 from fundsieve.streaming.cells import CellTable
 from fundsieve.streaming.feedback import Conversions, FeedbackCounts
@@ -24,7 +27,7 @@ from fundsieve.streaming.jobs import replay
 from fundsieve.streaming.quotes import LatestQuotes, WeeklyFlows
 from tests.builders import catalog_table, data_files, line, quote
 from tests.compare import assert_rows
-from tests.plans import plan_of
+from tests.plans import operators, plan_of
 
 MONDAY = datetime.date(2025, 1, 6)
 
@@ -189,21 +192,38 @@ def test_a_late_second_filing_reranks_only_the_month_it_reports_on(deliver, tmp_
 
 
 def test_only_funds_with_several_reports_in_a_month_are_merged_again(spark, deliver, monkeypatch):
-    merged_again, features = set(), IncrementalFeatures.features
+    merged_again, folders, features = set(), set(), IncrementalFeatures.features
 
     def note_and_compute(model, subtotals):
         if not subtotals.isStreaming:
             merged_again.update(row.cnpj_fundo_classe for row in subtotals.collect())
+            folders.update(Path(file).parent.name for file in subtotals.inputFiles())
         return features(model, subtotals)
 
     monkeypatch.setattr(IncrementalFeatures, "features", note_and_compute)
     current = [line("F", 1, "A"), line("F", 2, "B"), line("G", 1, "A"), line("G", 5, "B")]
     current += [line("F", 4, "A", dt_comptc="2025-01-15", id_doc="3"), line("H", 1, "A")]
     superseded = [line("F", 9, "C", dt_comptc="2025-01-15"), line("G", 9, "C", id_doc="0")]
-    ranks = deliver(LiveRankings, "fund_holdings", current + superseded).drop("report_month")
+    current += [line(f"K{n % 9}", n % 9, "A") for n in range(18)]
+    unusable = [line(None, 1), line("G", 1, id_doc=None), line("G", 1, dt_comptc=None)]
+    arrived = current + superseded + unusable
+    ranks = deliver(LiveRankings, "fund_holdings", arrived).drop("report_month")
     expected = rank_features(monthly_features(catalog_table(spark, "fund_holdings", current)))
     assert_rows(ranks, expected.select(ranks.columns))
     assert merged_again == {"F"}
+    assert sum(folder.startswith("cell=") for folder in folders) == 1
+
+
+def test_superseded_filings_are_found_in_one_scan_and_shuffle(spark, intermediates):
+    current = [("F", MONDAY, 7), ("F", MONDAY, None), ("G", MONDAY, 1), ("H", MONDAY, None)]
+    current += [(None, MONDAY, 1), (None, MONDAY, 2), ("F", None, 1), ("F", None, 2)]
+    rows = [*current, ("F", MONDAY, 1), ("F", MONDAY, 3)] * 2
+    table = literal_table(spark, rows, "fund string, day date, filing bigint")
+    filings = materialize(table.toDF(*FILING_KEY))
+    assert Counter(without_superseded(filings, filings).collect()) == Counter(current * 2)
+    steps = Counter(operators([*intermediates.values()][-1]))
+    assert steps["Scan"] == steps["Exchange"] == 1
+    assert without_superseded(filings, filings.limit(0)).count() == len(rows)
 
 
 def test_a_huge_portfolio_is_merged_by_several_tasks(spark, deliver, tmp_path, monkeypatch):
